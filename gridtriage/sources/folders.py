@@ -1,4 +1,4 @@
-"""Look into folders on any file system that the session can reach, without reading files.
+"""Folders on any file system that the session can reach.
 
 Spark's own file sources hide names that start with '_' or '.', so this asks Hadoop directly.
 """
@@ -10,9 +10,10 @@ from pyspark.sql import SparkSession
 GLOB_CHARACTER = re.compile(r"([\\*?\[\]{}])")
 
 
-def folder_exists(spark: SparkSession, folder: str) -> bool:
+def make_folder(spark: SparkSession, folder: str) -> bool:
+    """Create the folder unless it exists, and tell whether it was created."""
     file_system, path = _resolve(spark, folder)
-    return file_system.exists(path)
+    return not file_system.exists(path) and file_system.mkdirs(path)
 
 
 def holds_name_containing(spark: SparkSession, folder: str, text: str) -> bool:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtriage.functions.conditions import all_of
-from gridtriage.sources.folders import folder_exists
+from gridtriage.sources.folders import make_folder
 
 Partition = tuple
 """The values of a scheme's columns, such as (2022, 9). Later partitions compare greater."""
@@ -162,8 +162,9 @@ class PartitionedTable(Table):
         if self.exists():
             return
         folder = self._folder()
+        is_new = make_folder(self.spark, folder)
         self._create(schema, folder, self.scheme.columns)
-        if folder_exists(self.spark, folder):
+        if not is_new:
             self.spark.catalog.recoverPartitions(self.identifier)
 
     def overwrite_partition(self, rows: DataFrame, partition: Partition) -> None:
@@ -171,18 +172,19 @@ class PartitionedTable(Table):
 
         Columns are matched by name. Partition values in the rows give way to `partition`.
         """
-        rows = rows.withColumns(self.scheme.literals(partition))
-        self.create(rows.schema)
-        if partition not in self.partitions():
-            self._fill(rows, partition)
-            return
-        # Overwriting by name would clear the partition before the new rows exist. Overwriting by
-        # value keeps the old files until the commit, but keeps them for good if no row comes.
-        before = self.read_partitions(partition)
-        old_files = set(before.inputFiles())
-        self.overwrite_partitions(rows)
-        if set(self.read_partitions(partition).inputFiles()) == old_files:
-            self._fill(_no_rows(self.spark, before.schema), partition)
+        # Naming the partition in the insert would clear it before the new rows exist. Going by
+        # their values keeps the old files until the commit, but for good if no row comes.
+        old_files = self._files(partition)
+        self.overwrite_partitions(rows.withColumns(self.scheme.literals(partition)))
+        if self._files(partition) == old_files:
+            self.empty_partition(partition)
+
+    def empty_partition(self, partition: Partition) -> None:
+        """Leave the partition listed but without rows."""
+        named = zip(self.scheme.columns, partition)
+        spec = ", ".join(f"{name} = {_text(str(value))}" for name, value in named)
+        no_rows = _no_rows(self.spark, self.read().schema)
+        self._insert("OVERWRITE", no_rows, f"PARTITION ({spec})", given=self.scheme.columns)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace, in one job, the partitions that the rows fall in and no others."""
@@ -203,11 +205,8 @@ class PartitionedTable(Table):
         self.create(rows.schema)
         self._insert("INTO", rows)
 
-    def _fill(self, rows: DataFrame, partition: Partition) -> None:
-        """Overwrite a partition by name. A new one is listed only once it is complete."""
-        named = zip(self.scheme.columns, partition)
-        spec = ", ".join(f"{name} = {_text(str(value))}" for name, value in named)
-        self._insert("OVERWRITE", rows, f"PARTITION ({spec})", given=self.scheme.columns)
+    def _files(self, partition: Partition) -> set[str]:
+        return set(self.read_partitions(partition).inputFiles()) if self.exists() else set()
 
     def _insert(
         self, mode: str, rows: DataFrame, clause: str = "", given: Sequence[str] = ()

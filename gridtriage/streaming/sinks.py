@@ -13,6 +13,8 @@ def store_updates(stream: DataFrame, store: Callable[[DataFrame], object]) -> Da
 
     def store_batch(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch):
+            # Spark commits the state of a batch only if all of it is read, which `store` need not.
+            batch.count()
             store(batch)
 
     return stream.writeStream.outputMode("update").foreachBatch(store_batch)
