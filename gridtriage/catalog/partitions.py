@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtriage.functions.months import first_day_of, month_columns, month_key, month_ordinal
-from gridtriage.functions.partition_names import partition_values
+from gridtriage.functions.partition_names import month_numbers, written_month, written_run_date
+from gridtriage.functions.text import calendar_day
 from gridtriage.operators.reshape import stack_labelled
 from gridtriage.sources.tables import PartitionedTable
 
@@ -18,7 +19,13 @@ def list_partitions(tables: Iterable[PartitionedTable]) -> DataFrame:
 
 def parse_partitions(catalog: DataFrame) -> DataFrame:
     """Add file_year, file_month and execution_date, null where the name does not give them."""
-    return catalog.withColumns(partition_values("partition_spec"))
+    spec = F.col("partition_spec")
+    return (
+        catalog.withColumns({"_month": written_month(spec), "_run_date": written_run_date(spec)})
+        .withColumns(month_numbers("_month"))
+        .withColumn("execution_date", calendar_day(F.col("_run_date")))
+        .drop("_month", "_run_date")
+    )
 
 
 def newest_partitions(catalog: DataFrame) -> DataFrame:
@@ -38,15 +45,14 @@ def newest_partitions(catalog: DataFrame) -> DataFrame:
 
 def month_gaps(catalog: DataFrame) -> DataFrame:
     """Per table, each run of calendar months missing between its oldest and its newest month."""
+    # Readable months lie in the years 2000 to 2999, so no set holds more than 12,000 of them.
     months = (
         parse_partitions(catalog)
-        .select("table_name", month_ordinal().alias("ordinal"))
-        .distinct()
-        .withColumn(
-            "following", F.lead("ordinal").over(Window.partitionBy("table_name").orderBy("ordinal"))
-        )
+        .groupBy("table_name")
+        .agg(F.sort_array(F.collect_set(month_ordinal())).alias("months"))
+        .select("table_name", "months", F.posexplode("months").alias("index", "ordinal"))
     )
-    ordinal, following = F.col("ordinal"), F.col("following")
+    ordinal, following = F.col("ordinal"), F.get("months", F.col("index") + 1)
     return months.where(following - ordinal > 1).select(
         "table_name",
         first_day_of(ordinal + 1).alias("gap_start"),

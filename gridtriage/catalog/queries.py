@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtriage.catalog import feeds, partitions
 from gridtriage.sources.exports import import_exports, read_export
 from gridtriage.sources.schemas import PARTITION_CATALOG, SNAPSHOT_TABLES, TABLE_FEEDS
-from gridtriage.sources.tables import PartitionedTable, Scheme
+from gridtriage.sources.schemes import Scheme
+from gridtriage.sources.tables import PartitionedTable
 from gridtriage.sources.workspace import scratch_database
 
 
@@ -13,7 +14,7 @@ def source_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the four sources by month and list their partitions from the catalog."""
     database = scratch_database(spark, "sources")
     tables = [PartitionedTable(spark, database, name, Scheme.MONTH) for name in SNAPSHOT_TABLES]
-    import_exports(spark, data_dir, *tables)
+    import_exports(spark, data_dir, tables)
     return partitions.list_partitions(tables)
 
 

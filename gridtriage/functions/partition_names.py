@@ -1,25 +1,31 @@
-"""Read months and run dates out of partition names such as 'ZONE=e/FILE_YEAR=2022/FILE_MONTH=9'."""
+"""Read months and run dates out of partition names such as 'ZONE=e/FILE_YEAR=2022/FILE_MONTH=9'.
+
+Case and zero padding do not matter, and other keys may come before or after. Finding a value and
+reading it are separate steps, so that a caller can have each pattern matched only once per row.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridtriage.functions.text import DAY, ColumnOrName, calendar_day, empty_to_null
+from gridtriage.functions.text import DAY, ColumnOrName, empty_to_null
 
-MONTH_SEGMENTS = r"(?i)(?:\A|/)FILE_YEAR=(2[0-9]{3})/FILE_MONTH=([0-9]{1,2})(?:/|\z)"
+MONTH_SEGMENTS = r"(?i)(?:\A|/)FILE_YEAR=(2[0-9]{3}/FILE_MONTH=[0-9]{1,2})(?:/|\z)"
 RUN_DATE_SEGMENT = rf"(?i)(?:\A|/)EXECUTION_DATE=({DAY})(?:/|\z)"
 
 
-def partition_values(spec: ColumnOrName) -> dict[str, Column]:
-    """file_year, file_month and execution_date of a partition name, null where unreadable.
+def written_run_date(spec: ColumnOrName) -> Column:
+    """The name's first run date as text, such as '2022-11-05'; null if it has none."""
+    return empty_to_null(F.regexp_extract(spec, RUN_DATE_SEGMENT, 1))
+
+
+def written_month(spec: ColumnOrName) -> Column:
+    """The name's first year and month as text, such as '2022/FILE_MONTH=9'; null if it has none."""
+    return empty_to_null(F.regexp_extract(spec, MONTH_SEGMENTS, 1))
+
 
-    Case and zero padding do not matter, and other keys may come before or after.
-    """
-    year, month = (
-        empty_to_null(F.regexp_extract(spec, MONTH_SEGMENTS, group)).cast("int") for group in (1, 2)
-    )
+def month_numbers(written: ColumnOrName) -> dict[str, Column]:
+    """file_year and file_month of a `written_month`; both null unless the month is 1 to 12."""
+    year = F.substring(written, 1, 4).cast("int")
+    month = F.substring_index(written, "=", -1).cast("int")
     is_month = month.between(1, 12)
-    return {
-        "file_year": F.when(is_month, year),
-        "file_month": F.when(is_month, month),
-        "execution_date": calendar_day(empty_to_null(F.regexp_extract(spec, RUN_DATE_SEGMENT, 1))),
-    }
+    return {"file_year": F.when(is_month, year), "file_month": F.when(is_month, month)}

@@ -21,7 +21,11 @@ def is_blank(text: ColumnOrName) -> Column:
 
 
 def is_whole_number(text: ColumnOrName) -> Column:
-    return as_column(text).rlike(WHOLE_NUMBER)
+    text = as_column(text)
+    # Most delivered values are empty or a single digit, and those are spared the pattern.
+    return F.when(F.octet_length(text) > 1, text.rlike(WHOLE_NUMBER)).otherwise(
+        text.between("0", "9")
+    )
 
 
 def whole_number(text: ColumnOrName, as_type: str = "bigint") -> Column:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtriage.functions.months import month_key
+from gridtriage.functions.months import Month, key_of, month_key
 from gridtriage.history.backfill import History
 
 HIGH_SCORE = 3.0
@@ -22,10 +22,17 @@ def validity_periods(history: History) -> DataFrame:
     )
 
 
+def scores_at(periods: DataFrame, month: Month) -> DataFrame:
+    """Look up, in `validity_periods`, the score that each piece of equipment had in a month."""
+    is_valid = F.lit(key_of(month)).between(F.col("valid_from"), F.col("valid_to"))
+    return periods.where(is_valid).select("equip", "criticality_score")
+
+
 def high_runs(history: History, high_score: float = HIGH_SCORE) -> DataFrame:
     """Per equipment that was ever high: its high months, longest run and current run."""
     high = history._replace(scores=history.scores.where(F.col("criticality_score") >= high_score))
     longest_then_latest = F.max(F.struct("snapshots", "valid_from"))
+    if_current = F.when(F.col("is_current"), F.col("snapshots")).otherwise(0)
     return (
         _runs(high, ["equip"])
         .groupBy("equip")
@@ -33,7 +40,7 @@ def high_runs(history: History, high_score: float = HIGH_SCORE) -> DataFrame:
             F.sum("snapshots").cast("int").alias("high_months"),
             longest_then_latest["snapshots"].alias("longest_run"),
             longest_then_latest["valid_from"].alias("run_start"),
-            F.max(F.when(F.col("is_current"), F.col("snapshots")).otherwise(0)).alias("current_run"),
+            F.max(if_current).alias("current_run"),
         )
     )
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtriage.history import periods, trends
 from gridtriage.history.backfill import History, backfill, score_history
 from gridtriage.sources.exports import read_sources
-from gridtriage.sources.tables import PartitionedTable, Scheme, WholeTable
+from gridtriage.sources.schemes import Scheme
+from gridtriage.sources.tables import PartitionedTable, WholeTable
 from gridtriage.sources.workspace import scratch_database
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtriage.functions.csv_fields import column_positions, header_names, pick_columns
-from gridtriage.sources.tables import PartitionedTable, Scheme
+from gridtriage.sources.schemes import Scheme
+from gridtriage.sources.tables import PartitionedTable
 from gridtriage.sources.workspace import written_copy
 
 # Spark's CSV reader skips lines that hold nothing but spaces and control characters.

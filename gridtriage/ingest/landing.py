@@ -44,7 +44,7 @@ def with_delivery_month(files: DataFrame) -> DataFrame:
 
 
 def with_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The files that have a header, with its `names`, header_line_no and their last_line_no."""
+    """The files that have a `header`, with its `names`, header_line_no and their last_line_no."""
     headers = (
         lines.where(~is_blank("line_text"))
         .groupBy("file_id")
@@ -54,7 +54,7 @@ def with_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
             F.max("line_no").alias("last_line_no"),
         )
     )
-    return files.join(headers, "file_id").withColumn("names", header_names("header")).drop("header")
+    return files.join(headers, "file_id").withColumn("names", header_names("header"))
 
 
 def split_lines(headed: DataFrame, lines: DataFrame) -> DataFrame:
@@ -63,8 +63,8 @@ def split_lines(headed: DataFrame, lines: DataFrame) -> DataFrame:
     Adds `fields`, is_data (false for the header) and surplus_fields, which is negative for a
     short line. Lines meet their header block by block, so a huge file is shared among tasks.
     """
-    blocks = F.sequence(_block("header_line_no"), _block("last_line_no"))
-    per_block = headed.select("*", F.size("names").alias("_width"), F.explode(blocks).alias("_block"))
+    each_block = F.explode(F.sequence(_block("header_line_no"), _block("last_line_no")))
+    per_block = headed.select("*", F.size("names").alias("_width"), each_block.alias("_block"))
     return (
         lines.where(~is_blank("line_text"))
         .withColumn("_block", _block("line_no"))

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtriage.functions.months import Month
 from gridtriage.ingest import history, landing, layouts, supplements
+from gridtriage.operators.snapshots import in_month
 from gridtriage.sources import schemas
 from gridtriage.sources.exports import read_export
-from gridtriage.sources.tables import PartitionedTable, Scheme
+from gridtriage.sources.schemes import Scheme
+from gridtriage.sources.tables import PartitionedTable
 from gridtriage.sources.workspace import scratch_database
 
 # The month whose supplements are taken unless the caller names another.
@@ -41,9 +43,9 @@ def survey_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplemented_customers(
     spark: SparkSession, data_dir: str, month: Month = SUPPLEMENTED_MONTH
 ) -> DataFrame:
-    """Store the customer snapshots, merge one month's supplements and return that month."""
+    """Store one month's customer snapshot, merge its supplements and return the month."""
     database = scratch_database(spark, "ingest")
     table = PartitionedTable(spark, database, "customer_count_supplemented", Scheme.MONTH)
-    snapshots = read_export(spark, data_dir, schemas.CUSTOMER_TABLE)
-    table.overwrite_partitions(supplements.unsupplemented(snapshots))
+    snapshot = in_month(read_export(spark, data_dir, schemas.CUSTOMER_TABLE), month)
+    table.overwrite_partition(supplements.unsupplemented(snapshot), month)
     return supplements.merge_supplements(table, month, *read_landing_zone(spark, data_dir))

@@ -1,5 +1,7 @@
 """Merge customer counts that arrive late, as CSV supplements, into their stored month."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,14 @@ from gridtriage.operators.joins import lookup_join
 from gridtriage.operators.reshape import stack
 from gridtriage.plans import levels
 from gridtriage.session import run_together
+from gridtriage.sources.merges import merge_into
 from gridtriage.sources.schemas import CUSTOMER_COLUMNS, CUSTOMER_TABLE, TEXT_COLUMNS
 from gridtriage.sources.tables import PartitionedTable
 from gridtriage.sources.workspace import written_copy
 
 KEPT, REPLACED, INSERTED = "kept", "replaced", "inserted"
 MERGED_COLUMNS = ("equip", *TEXT_COLUMNS[CUSTOMER_TABLE], "customer_impact", "origin", "file_id")
+QUARANTINED_COLUMNS = ("file_id", "file_name", "line_no", "line_text")
 
 
 def unsupplemented(raw_customers: DataFrame) -> DataFrame:
@@ -40,25 +44,22 @@ def merge_supplements(
     supplements = landing.named_for(landing.deliveries(files, folder), month)
     records = landing.records(supplements, lines, CUSTOMER_COLUMNS)
     delivered = written_copy(records.withColumn("equip", equipment_number("equip")), "supplements")
-    numbered = delivered.where(F.col("equip").isNotNull())
-    unnumbered = delivered.where(F.col("equip").isNull())
+    numbered = delivered.where(F.isnotnull("equip"))
+    rejected = delivered.where(F.isnull("equip")).select(*QUARANTINED_COLUMNS)
 
-    stored = table.read_partitions(month)
-    decisions = _deciding_files(numbered, stored)
-    merged = stack(
-        [
-            lookup_join(stored, decisions, "equip", "left_anti"),
-            _scored(numbered.join(decisions, ["equip", "file_id"])),
-        ]
-    ).select(*MERGED_COLUMNS)
-    rejected = unnumbered.select("file_id", "file_name", "line_no", "line_text")
+    def merge(stored: DataFrame) -> DataFrame:
+        decisions = _deciding_files(numbered, stored)
+        kept = lookup_join(stored, decisions, "equip", "left_anti")
+        incoming = _scored(lookup_join(numbered, decisions, ["equip", "file_id"], "inner"))
+        merged = stack([kept, incoming]).select(*MERGED_COLUMNS)
+        return merged.withColumns(table.scheme.literals(month))
 
     quarantine = table.partitioned_companion("quarantine")
     run_together(
         table.spark,
         [
-            lambda: table.overwrite_partition(merged, month),
-            lambda: quarantine.overwrite_partition(rejected, month),
+            partial(merge_into, table, [month], merge),
+            partial(quarantine.overwrite_partition, rejected, month),
         ],
     )
     return table.read_partitions(month).select(*MERGED_COLUMNS)

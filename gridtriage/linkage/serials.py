@@ -16,7 +16,7 @@ def identity_groups(*tables: DataFrame) -> DataFrame:
     group_id is the group's smallest equip. The carriers of a serial are each linked to its
     smallest carrier rather than to one another, so links grow no faster than the rows.
     """
-    carried = (
+    carried = checkpoint(
         stack(rows.select("equip", "serial_num") for rows in tables)
         .where(F.isnotnull("equip"))
         .distinct()

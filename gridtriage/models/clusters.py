@@ -1,72 +1,115 @@
-"""Group equipment into typical risk profiles, which the single weighted score hides."""
+"""Group equipment into typical risk profiles, which the single weighted score hides.
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+This is k-means on the distinct points, each weighted by the equipment that stands on it. Several
+starts share every pass over those points. Their sums are whole numbers, so, unlike with MLlib's
+k-means, neither the order nor the partitioning of the rows can change the groups.
+"""
+
+from collections import defaultdict
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtriage.functions.scores import FACTORS
+from gridtriage.session import small_frame
 from gridtriage.sources.workspace import checkpoint
 
-# The rating scale allows 256 points; the rest is room for stray ratings.
-MOST_FITTED_POINTS = 10_000
-STARTS = 20
-MOST_MOVES = 100
+STARTS = 64
+MOST_PASSES = 20
+# A pass that takes less than this share off the best start's spread is the last.
+LEAST_GAIN = 0.01
+
+Centres = list[list[float]]
+
+
+class Grouping(NamedTuple):
+    """The groups of the points nearest to each of `centres`: their means and squared distances."""
+
+    spread: float
+    centres: Centres
+    means: Centres
 
 
 def risk_profiles(scorecard: DataFrame, groups: int = 6, seed: int = 0) -> DataFrame:
-    """Fully rated equipment in k-means groups, with its distance from its group's mean.
+    """Fully rated equipment with its group, from 1, and its distance from that group's mean.
 
-    However large the fleet, it stands on a few hundred points. So Spark counts the equipment on
-    each point, the centres are fitted to the most crowded `MOST_FITTED_POINTS` of them, and Spark
-    then assigns all equipment and takes the exact means.
+    No group is empty, so there are fewer than `groups` only if there are fewer distinct points.
     """
     equipment = checkpoint(scorecard.select("equip", *FACTORS).dropna())
-    crowded = equipment.groupBy(*FACTORS).count().orderBy(F.desc("count"), *FACTORS)
-    counted = np.array(crowded.limit(MOST_FITTED_POINTS).collect(), dtype=float)
-    if len(counted):
-        centres = _best_centres(counted[:, :-1], counted[:, -1], groups, seed).tolist()
-    else:
-        centres = [[0.0] * len(FACTORS)]
-
-    distances = F.array(*map(_squared_distance, centres))
-    nearest = F.array_position(distances, F.array_min(distances)).cast("int")
-    assigned = equipment.withColumn("profile_id", nearest)
-    means = assigned.groupBy("profile_id").agg(*[F.avg(n).alias(f"mean_{n}") for n in FACTORS])
-    to_mean = F.sqrt(_squared_distance([F.col(f"mean_{name}") for name in FACTORS]))
-    # There is one row of means per group.
-    return assigned.join(F.broadcast(means), "profile_id").select(
-        "equip", *FACTORS, "profile_id", to_mean.alias("centre_distance")
+    points = checkpoint(equipment.groupBy(*FACTORS).agg(F.count("*").alias("weight")))
+    best = _best_grouping(points, _starting_centres(points, groups, seed))
+    own_mean = F.get(_literal(best.means), F.col("profile_id") - 1)
+    return equipment.withColumn("profile_id", _nearest(_literal(best.centres))).withColumn(
+        "centre_distance", F.sqrt(_squared_distance(own_mean))
     )
 
 
-def _squared_distance(centre: list) -> Column:
-    gaps = [F.col(name) - coordinate for name, coordinate in zip(FACTORS, centre)]
-    return sum(gap * gap for gap in gaps)
+def _starting_centres(points: DataFrame, groups: int, seed: int) -> list[Centres]:
+    """For each start, different points drawn with chances in proportion to their weights."""
+    uniform = (F.hash(F.lit(seed), "start", *FACTORS) + 0.5) / 2**32 + 0.5
+    by_lot = Window.partitionBy("start").orderBy(-F.log(uniform) / F.col("weight"), *FACTORS)
+    drawn = (
+        _for_each_start(points, STARTS)
+        .withColumn("place", F.row_number().over(by_lot))
+        .where(F.col("place") <= groups)
+        .groupBy("start")
+        .agg(F.sort_array(F.collect_list(F.array(*FACTORS).cast("array<double>"))))
+    )
+    return sorted(centres for _, centres in drawn.collect())
+
 
+def _best_grouping(points: DataFrame, starts: list[Centres]) -> Grouping:
+    best = Grouping(float("inf"), [], [])
+    for _ in range(MOST_PASSES):
+        groupings = _group(points, starts)
+        previous, best = best, min([best, *groupings])
+        if best.spread >= previous.spread * (1 - LEAST_GAIN):
+            break
+        starts = [grouping.means for grouping in groupings]
+    return best
 
-def _best_centres(points: np.ndarray, weights: np.ndarray, groups: int, seed: int) -> np.ndarray:
-    """The best of several runs of weighted k-means, each started from different points."""
-    random, groups = np.random.default_rng(seed), min(groups, len(points))
-    shares = weights / weights.sum()
-    runs = [
-        _settle(points, weights, random.choice(points, groups, replace=False, p=shares))
-        for _ in range(STARTS)
+
+def _group(points: DataFrame, starts: list[Centres]) -> list[Grouping]:
+    """One pass for all starts, of which any that leaves a group empty is given up."""
+    weight = F.col("weight")
+    sums = [F.sum(F.col(name) * weight) for name in FACTORS]
+    squares = F.sum(sum(F.pow(name, 2) for name in FACTORS) * weight)
+    # Neither this table nor the result has more than one row per start and group.
+    centres = small_frame(
+        points.sparkSession, list(enumerate(starts)), "start int, centres array<array<double>>"
+    )
+    summed = (
+        _for_each_start(points, len(starts))
+        .join(F.broadcast(centres), "start")
+        .groupBy("start", _nearest(F.col("centres")).alias("profile_id"))
+        .agg(
+            (squares - sum(F.pow(total, 2) for total in sums) / F.sum(weight)).alias("spread"),
+            F.array(*[total / F.sum(weight) for total in sums]).alias("mean"),
+        )
+    )
+    by_start = defaultdict(list)
+    for group in sorted(summed.collect()):
+        by_start[group.start].append(group)
+    return [
+        Grouping(sum(each.spread for each in groups), starts[start], [each.mean for each in groups])
+        for start, groups in by_start.items()
+        if len(groups) == len(starts[start])
     ]
-    return min(runs, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Move centres to their groups' means until they rest, stopping short of emptying a group."""
-    nearest = _distances(points, centres).argmin(axis=1)
-    for _ in range(MOST_MOVES):
-        members = weights * (nearest == np.arange(len(centres))[:, None])
-        moved = members @ points / members.sum(axis=1, keepdims=True)
-        nearest = _distances(points, moved).argmin(axis=1)
-        if np.array_equal(moved, centres) or len(set(nearest)) < len(centres):
-            break
-        centres = moved
-    return centres
+def _for_each_start(points: DataFrame, starts: int) -> DataFrame:
+    return points.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
+
+
+def _nearest(centres: Column) -> Column:
+    distances = F.transform(centres, _squared_distance)
+    return F.array_position(distances, F.array_min(distances)).cast("int")
+
+
+def _squared_distance(centre: Column) -> Column:
+    return sum(F.pow(F.col(name) - centre[at], 2) for at, name in enumerate(FACTORS))
 
 
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres) ** 2).sum(axis=2)
+def _literal(centres: Centres) -> Column:
+    return F.lit(centres).cast("array<array<double>>")

@@ -1,7 +1,6 @@
 """Suggest values for the inputs whose absence weakens or prevents a score.
 
-Features are averaged over all of an equipment's months, so a value that is unreadable in one
-delivery is made up for by the others.
+Like a scoring run, both models read only the newest snapshot of each table.
 """
 
 import math
@@ -15,7 +14,6 @@ from gridtriage.models.linear import cross_fitted
 from gridtriage.operators.snapshots import newest_snapshots
 from gridtriage.plans import levels
 
-OTHER_RATINGS = tuple(name for name in scores.RATINGS if name != "financial")
 # The greatest count that a delivery can state.
 MOST_CUSTOMERS = 999_999_999
 
@@ -28,18 +26,18 @@ def suggest_financial_ratings(
     The prediction rests on its other ratings, its nameplate and its customers, and on no financial
     rating of its own, so it also serves as a second opinion where there is one.
     """
-    (newest,) = newest_snapshots(ratings)
-    labels = newest.groupBy("equip").agg(F.max(_valid("financial")).alias("financial"))
+    ratings, survey, customers = newest_snapshots(ratings, survey, customers)
     served = {
         "log_customers": F.log1p(scores.customers_served()),
         "log_primary_kv": _log_size(first_decimal("primary_voltage")),
     }
     described = (
-        labels.join(_means(ratings, {n: _valid(n) for n in OTHER_RATINGS}), "equip", "left")
+        ratings.groupBy("equip")
+        .agg(*[F.max(_valid(name)).alias(name) for name in scores.RATINGS])
         .join(_nameplate_features(survey), "equip", "left")
         .join(_means(customers, served), "equip", "left")
     )
-    features = described.drop(*labels.columns).columns
+    features = described.drop("equip", "financial").columns
     lowest, highest = scores.LOWEST_RATING, scores.HIGHEST_RATING
     predicted = cross_fitted(described, features, F.col("financial"), (lowest + highest) / 2)
     rating = F.round(_within(F.col("prediction"), lowest, highest)).cast("int")
@@ -53,10 +51,8 @@ def estimate_customer_counts(survey: DataFrame, customers: DataFrame) -> DataFra
     """
     surveyed, counted = newest_snapshots(survey, customers)
     labels = counted.groupBy("equip").agg(F.max(scores.customers_served()).alias("customers"))
-    nameplates = _nameplate_features(survey)
-    described = (
-        surveyed.select("equip").distinct().join(nameplates, "equip").join(labels, "equip", "left")
-    )
+    nameplates = _nameplate_features(surveyed)
+    described = nameplates.join(labels, "equip", "left")
     features = nameplates.drop("equip").columns
     predicted = cross_fitted(described, features, F.log1p("customers"), default=0.0)
     log_estimate = _within(F.col("prediction"), 0, math.log1p(MOST_CUSTOMERS))
@@ -79,7 +75,8 @@ def _nameplate_features(survey: DataFrame) -> DataFrame:
 
 
 def _means(rows: DataFrame, features: dict[str, Column]) -> DataFrame:
-    return rows.groupBy("equip").agg(*[F.avg(value).alias(n) for n, value in features.items()])
+    means = [F.avg(value).alias(name) for name, value in features.items()]
+    return rows.where(F.isnotnull("equip")).groupBy("equip").agg(*means)
 
 
 def _valid(rating: str) -> Column:

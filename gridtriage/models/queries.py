@@ -25,6 +25,11 @@ def rise_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.rise_probabilities(history_of(spark, data_dir), months_back=1)
 
 
+def rise_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For all equipment scored in the newest month, the chance that its next score is higher."""
+    return forecast.rise_probabilities(history_of(spark, data_dir)).drop("rose")
+
+
 def risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fully rated fleet in six typical risk profiles."""
     return clusters.risk_profiles(scorecard_of(spark, data_dir))

@@ -12,33 +12,24 @@ from pyspark.sql import functions as F
 
 from gridtriage.session import small_frame
 
-ROWS_PER_TASK = 250_000
+ROWS_PER_SLICE = 50_000
+SAMPLED_PER_SLICE = 50
+MOST_SLICES = 100_000
 MOST_SPLIT_KEYS = 10_000
 
 
 def salted_left_join(
-    left: DataFrame, right: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK
+    left: DataFrame, right: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
     """The rows of `left.join(right, key, "left")`, with keys that are heavy in `right` spread out.
 
-    One pass over the key column of `right` finds the keys with more than `rows_per_task` rows.
-    Their right rows are dealt into slices, and their left rows meet each slice. Only the
-    `MOST_SPLIT_KEYS` heaviest are split, which bounds the broadcast; any other key holds under a
-    ten-thousandth of the rows and is joined as usual.
+    The right rows of a heavy key are dealt into slices, and its left rows meet each slice. Which
+    keys count as heavy decides only where rows are joined, never what the join returns.
     """
-    heaviest = (
-        right.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"))
-        .limit(MOST_SPLIT_KEYS)
-    )
-    heavy_keys = heaviest.collect()
-    if not heavy_keys:
+    heavy = _heavy_keys(right, key, rows_per_slice)
+    if heavy is None:
         return left.join(right, key, "left")
 
-    heavy = F.broadcast(small_frame(left.sparkSession, heavy_keys, heaviest.schema))
     # The input partition tells identical rows apart. Neither it nor the row's content depends on
     # the order of rows, so a task that is run again deals every row into the same slice.
     dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *right.columns), "_slices")
@@ -67,3 +58,26 @@ def lookup_join(
     otherwise to split the heavy partitions of `rows`.
     """
     return rows.join(per_key.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
+
+
+def _heavy_keys(rows: DataFrame, key: str, rows_per_slice: int) -> DataFrame | None:
+    """The keys that fill more than one slice, with their number of _slices; None if there is none.
+
+    Sizes are estimated from a sample of the key column, so next to nothing is shuffled. Taking
+    the `MOST_SPLIT_KEYS` heaviest bounds the broadcast; any other key holds no more than about a
+    ten-thousandth of the rows and is joined unsplit.
+    """
+    fraction = min(1.0, SAMPLED_PER_SLICE / rows_per_slice)
+    slices = F.least(F.ceil(F.count("*") / (fraction * rows_per_slice)), F.lit(MOST_SLICES))
+    heaviest = (
+        rows.select(key)
+        .sample(fraction, seed=0)
+        .dropna()
+        .groupBy(key)
+        .agg(slices.alias("_slices"))
+        .where(F.col("_slices") > 1)
+        .orderBy(F.desc("_slices"))
+        .limit(MOST_SPLIT_KEYS)
+    )
+    found = heaviest.collect()
+    return F.broadcast(small_frame(rows.sparkSession, found, heaviest.schema)) if found else None

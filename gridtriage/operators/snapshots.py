@@ -9,48 +9,57 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtriage.functions.months import MONTH, Month, key_of, month_columns, month_key
-from gridtriage.operators.reshape import stack_labelled
+from gridtriage.operators.reshape import stack, stack_labelled
 
 
 def months_of(*tables: DataFrame) -> list[list[Month]]:
     """The months of each table, oldest first, found in one job."""
-    stacked = stack_labelled({at: rows.select(*MONTH) for at, rows in enumerate(tables)}, "at")
+    keys = {at: rows.select(month_key().alias("key")) for at, rows in enumerate(tables)}
     calendars = [[] for _ in tables]
-    for at, year, month in sorted(stacked.distinct().collect()):
-        calendars[at].append((year, month))
+    for at, key in sorted(stack_labelled(keys, "at").distinct().collect()):
+        calendars[at].append(_month(key))
     return calendars
 
 
+def newest_months(*tables: DataFrame) -> list[Month | None]:
+    """The newest month of each table, None for an empty one, found in one job."""
+    return [_month(key) for key in _greatest(*[rows.select(month_key()) for rows in tables])]
+
+
+def newest_run_date(rows: DataFrame) -> date | None:
+    (run_date,) = _greatest(rows.select("execution_date"))
+    return run_date
+
+
 def last_two(months: Sequence[Month]) -> tuple[Month | None, Month | None]:
     """The second newest and the newest of the sorted months, None where there are too few."""
     *_, older, newest = None, None, *months
     return older, newest
 
 
-def in_month(rows: DataFrame, month: Month | None) -> DataFrame:
-    """The snapshot of one month; no rows for None."""
+def is_of_month(month: Month | None) -> Column:
+    """True for the rows of one month; never true for None."""
     if month is None:
-        return rows.where(F.lit(False))
-    return rows.where((F.col("file_year") == month[0]) & (F.col("file_month") == month[1]))
+        return F.lit(False)
+    return (F.col("file_year") == month[0]) & (F.col("file_month") == month[1])
 
 
-def newest_snapshots(*tables: DataFrame) -> list[DataFrame]:
-    """Each table's own newest month."""
-    calendars = months_of(*tables)
-    return [in_month(rows, max(months, default=None)) for rows, months in zip(tables, calendars)]
+def is_of_run(run_date: date | None) -> Column:
+    """True for the rows issued on one day, whatever their month; never true for None."""
+    return F.col("execution_date") == F.lit(run_date)
 
 
-def newest_run_date(rows: DataFrame) -> date | None:
-    return rows.agg(F.max("execution_date")).first()[0]
+def in_month(rows: DataFrame, month: Month | None) -> DataFrame:
+    return rows.where(is_of_month(month))
 
 
-def newest_run(rows: DataFrame) -> DataFrame:
-    """The rows issued on the table's newest execution_date, whatever month they belong to."""
-    return rows.where(F.col("execution_date") == F.lit(newest_run_date(rows)))
+def newest_snapshots(*tables: DataFrame) -> list[DataFrame]:
+    """Each table's own newest month."""
+    return list(map(in_month, tables, newest_months(*tables)))
 
 
 def month_in_force(months: Sequence[Month], as_of: Month | None) -> Month | None:
@@ -70,8 +79,18 @@ def in_force(rows: DataFrame, months: Sequence[Month], targets: Sequence[Month])
     targets_by_month = F.map_from_arrays(
         F.lit([key_of(month) for month in served]), F.lit(list(served.values()))
     )
-    repeated = rows.withColumn("_target", F.explode(F.try_element_at(targets_by_month, month_key())))
-    return repeated.drop(*MONTH).select("*", *month_columns(F.col("_target"))).drop("_target")
+    each_target = F.explode(F.try_element_at(targets_by_month, month_key()))
+    repeated = rows.withColumn("_target", each_target).drop(*MONTH)
+    return repeated.select("*", *month_columns(F.col("_target"))).drop("_target")
+
+
+class Calendar(NamedTuple):
+    """The months that each of the `Sources` has, oldest first."""
+
+    customers: list[Month]
+    survey: list[Month]
+    register: list[Month]
+    ratings: list[Month]
 
 
 class Sources(NamedTuple):
@@ -86,29 +105,38 @@ class Sources(NamedTuple):
         """Each table's own newest month."""
         return Sources(*newest_snapshots(*self))
 
-    def calendar(self) -> "Calendar":
+    def for_run(self) -> tuple["Sources", DataFrame]:
+        """What a run reads: `newest` for levels 1 to 3, and the last ratings issued for level 4."""
+        *keys, run_date = _greatest(
+            *[rows.select(month_key()) for rows in self], self.ratings.select("execution_date")
+        )
+        newest = Sources(*[in_month(rows, _month(key)) for rows, key in zip(self, keys)])
+        return newest, self.ratings.where(is_of_run(run_date))
+
+    def calendar(self) -> Calendar:
         return Calendar(*months_of(*self))
 
-    def as_of(self, calendar: "Calendar", month: Month | None) -> "Sources":
+    def as_of(self, calendar: Calendar, month: Month | None) -> "Sources":
         """The snapshots in force in one month."""
         return self._each(calendar, lambda rows, own: in_month(rows, month_in_force(own, month)))
 
-    def aligned_to(self, calendar: "Calendar", targets: Sequence[Month]) -> "Sources":
+    def aligned_to(self, calendar: Calendar, targets: Sequence[Month]) -> "Sources":
         """The snapshots in force in each target month, relabelled with that month."""
         return self._each(
             calendar, lambda rows, own: rows if own == targets else in_force(rows, own, targets)
         )
 
     def _each(
-        self, calendar: "Calendar", choose: Callable[[DataFrame, list[Month]], DataFrame]
+        self, calendar: Calendar, choose: Callable[[DataFrame, list[Month]], DataFrame]
     ) -> "Sources":
         return Sources(*map(choose, self, calendar))
 
 
-class Calendar(NamedTuple):
-    """The months that each of the `Sources` has, oldest first."""
+def _greatest(*columns: DataFrame) -> list:
+    """The greatest value in each of several one-column DataFrames."""
+    side_by_side = stack(column.toDF(f"column_{at}") for at, column in enumerate(columns))
+    return list(side_by_side.agg(*map(F.max, side_by_side.columns)).first())
 
-    customers: list[Month]
-    survey: list[Month]
-    register: list[Month]
-    ratings: list[Month]
+
+def _month(key: int | None) -> Month | None:
+    return None if key is None else divmod(key, 100)

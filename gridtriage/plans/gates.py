@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from gridtriage.catalog.feeds import feed_partition_counts
 from gridtriage.operators.reshape import one_row_each, stack_labelled
-from gridtriage.sources.folders import holds_name_containing
+from gridtriage.sources.folders import holds_entry_for
 
 
 def has_new_file(spark: SparkSession, paths: Iterable[str], run_date: date) -> bool:
     """Whether any of the folders holds an entry with the run date, as yyyy-MM-dd, in its name."""
-    return any(holds_name_containing(spark, path, run_date.isoformat()) for path in paths)
+    return any(holds_entry_for(spark, path, run_date) for path in paths)
 
 
 def new_file_report(files: DataFrame, run_date: date) -> DataFrame:

@@ -1,5 +1,7 @@
 """The general load: newest partition of each source, a transformation, one target partition."""
 
+import hashlib
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -8,10 +10,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtriage.operators.snapshots import newest_run_date
-from gridtriage.sources.tables import NoPartitionError, Partition, PartitionedTable, Scheme
+from gridtriage.sources.schemes import Partition, Scheme
+from gridtriage.sources.tables import NoPartitionError, PartitionedTable
+
+log = logging.getLogger(__name__)
 
 # The month written when no source is partitioned by month.
 NO_MONTH = (0, 0)
+# The table property in which a load that has finished leaves its receipt.
+LAST_LOAD = "gridtriage.last_load"
 
 
 class TableRef(NamedTuple):
@@ -62,20 +69,41 @@ def target_partition(scheme: Scheme, extracts: Iterable[Extract], run_date: date
     """The run date, or the latest month among the sources that are read by month."""
     if scheme is Scheme.RUN_DATE:
         return (run_date,)
-    months = (each.partition for each in extracts if each.scheme is not Scheme.RUN_DATE)
-    return max(months, default=NO_MONTH)
+    months = (each.partition[:2] for each in extracts if each.scheme is not Scheme.RUN_DATE)
+    month = max(months, default=NO_MONTH)
+    return (*month, run_date) if scheme is Scheme.MONTH_AND_RUN_DATE else month
 
 
 def run_load(
-    spark: SparkSession, load: Load, refined_db: str, run_date: date, raw_db: str | None = None
+    spark: SparkSession,
+    load: Load,
+    refined_db: str,
+    run_date: date,
+    raw_db: str | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """Run one load and return the stored rows of the partition that it replaced.
 
     Sources are read from `raw_db` if it is named and from `refined_db` otherwise. The target is
     always in `refined_db`. A source without any partition raises `NoPartitionError`.
+
+    With `resume`, nothing is written if the target's last load finished, had the same run date
+    and read the very same files.
     """
     extracts = [extract_newest(source.at(spark, raw_db or refined_db)) for source in load.sources]
     partition = target_partition(load.target.scheme, extracts, run_date)
-    target = load.target.at(spark, refined_db)
-    target.overwrite_partition(load.transform(*[each.rows for each in extracts]), partition)
+    target, receipt = load.target.at(spark, refined_db), _receipt(extracts, run_date)
+    if resume and target.get_property(LAST_LOAD) == receipt:
+        log.info("Keeping %s %s, which is complete", target, target.scheme.clause(partition))
+    else:
+        log.info("Loading %s %s", target, target.scheme.clause(partition))
+        target.unset_property(LAST_LOAD)
+        target.overwrite_partition(load.transform(*[each.rows for each in extracts]), partition)
+        target.set_property(LAST_LOAD, receipt)
     return target.read_partitions(partition)
+
+
+def _receipt(extracts: Iterable[Extract], run_date: date) -> str:
+    """The run date and a digest of the partitions and file names that a load reads."""
+    read = [(each.partition, sorted(each.rows.inputFiles())) for each in extracts]
+    return f"{run_date} {hashlib.sha256(repr(read).encode()).hexdigest()}"

@@ -1,6 +1,6 @@
 """The loads and gates, run over a folder of Parquet exports.
 
-Loads work on partitioned catalog tables, so each call first imports the exports that it needs
+Loads work on partitioned catalog tables, so each call first imports the snapshots that it needs
 into a fresh pair of raw and refined databases in the shared folder.
 """
 
@@ -11,20 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtriage.plans import gates
 from gridtriage.plans import scoring_run as run
-from gridtriage.plans.loads import TableRef
+from gridtriage.plans.loads import Load, TableRef, run_load
 from gridtriage.sources import schemas
-from gridtriage.sources.exports import EXPORT_DATE, import_exports, read_export
+from gridtriage.sources.exports import EXPORT_DATE, import_exports, read_export, read_sources
+from gridtriage.sources.schemes import Scheme
 from gridtriage.sources.workspace import scratch_database
 
 AGE_LIMITS_DAYS = (0, 2)
 
 
 def import_inputs(
-    spark: SparkSession, data_dir: str, inputs: Iterable[TableRef] = run.INPUTS
+    spark: SparkSession,
+    data_dir: str,
+    inputs: Iterable[TableRef] = run.INPUTS,
+    newest_only: bool = True,
 ) -> tuple[str, str]:
     """Import the run's inputs into fresh databases; return the raw and the refined one's names."""
     databases = scratch_database(spark, "raw"), scratch_database(spark, "refined")
-    import_exports(spark, data_dir, *[run.input_table(spark, *databases, each) for each in inputs])
+    import_exports(spark, data_dir, run.input_tables(spark, *databases, inputs), newest_only)
     return databases
 
 
@@ -35,6 +39,11 @@ def criticality_scores(
     return run.run_scoring(spark, *import_inputs(spark, data_dir), run_date)[run.CRITICALITY_L4]
 
 
+def previewed_scores(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
+    """The scores that a run would store, computed in one plan that writes no table."""
+    return run.preview_scores(read_sources(spark, data_dir), run_date)
+
+
 def typed_customers(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """Load the newest customer snapshot into level 1 and return what was stored."""
     return _load(spark, data_dir, run_date, [run.RAW_CUSTOMERS], [run.CUSTOMERS_L1])
@@ -69,6 +78,27 @@ def quality_of_supply(
     return _load(spark, data_dir, run_date, run.INPUTS, targets)
 
 
+def rated_survey(
+    spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE, runs: int = 2
+) -> DataFrame:
+    """A load of one's own, which pairs surveyed sites with safety ratings; return its whole table.
+
+    One source is partitioned by month and the other by run date. However many `runs` there are,
+    the table holds the rows of one.
+    """
+
+    def with_safety(survey: DataFrame, ratings: DataFrame) -> DataFrame:
+        return survey.join(ratings, "equip").select("equip", "subst", "const_yr", "safety")
+
+    sources = [run.RAW_SURVEY, run.RATINGS_BY_RUN_DATE]
+    load = Load(sources, with_safety, TableRef("rated_survey", Scheme.MONTH))
+    raw_db, refined_db = scratch_database(spark, "raw"), scratch_database(spark, "refined")
+    import_exports(spark, data_dir, [each.at(spark, raw_db) for each in sources], newest_only=True)
+    for _ in range(runs):
+        run_load(spark, load, refined_db, run_date, raw_db)
+    return load.target.at(spark, refined_db).read()
+
+
 def new_file_gate(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """Which history folders hold a file named for the run date."""
     return gates.new_file_report(read_export(spark, data_dir, schemas.LANDING_FILES), run_date)

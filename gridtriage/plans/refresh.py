@@ -1,17 +1,14 @@
 """Keep level 1 in step with the raw tables between scoring runs."""
 
-from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from gridtriage.functions.months import MONTH, Month
+from gridtriage.functions.months import Month
 from gridtriage.plans.gates import partition_count
 from gridtriage.plans.loads import Load
 from gridtriage.plans.scoring_run import LEVEL1_LOADS, LEVELS, run_scoring
-from gridtriage.sources.tables import PartitionedTable
 
 
 class Poll(NamedTuple):
@@ -57,17 +54,7 @@ def load_missing_months(
     missing = sorted(set(raw.partitions()) - set(target.partitions()))
     if missing:
         target.overwrite_partitions(load.transform(raw.read_partitions(*missing)))
+    # A raw month without rows would otherwise stay missing and hold the gate open for good.
+    for month in set(missing) - set(target.partitions()):
+        target.empty_partition(month)
     return missing
-
-
-def customer_totals(level1: PartitionedTable, loaded_now: Sequence[Month] = ()) -> DataFrame:
-    """Control totals per month of the level-1 customer table, marking the months just loaded."""
-    return (
-        level1.read()
-        .groupBy(*MONTH)
-        .agg(
-            level1.scheme.selects(loaded_now).alias("loaded_now"),
-            F.count("*").alias("row_count"),
-            F.sum("sum_of_customers").alias("customer_total"),
-        )
-    )

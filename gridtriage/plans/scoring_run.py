@@ -1,7 +1,7 @@
 """The six loads that lead from the raw snapshots to the stored criticality score.
 
 Every load replaces one partition and reads only stored, completely written partitions. So a run
-that stopped part-way is finished by starting it again, from the top or from the level it reached.
+that stopped part-way is finished by starting it again, and `resume` spares the loads it completed.
 """
 
 from collections.abc import Iterable
@@ -9,15 +9,14 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridtriage.operators.reshape import stack_labelled
-from gridtriage.operators.snapshots import Sources, newest_run
+from gridtriage.operators.snapshots import Sources
 from gridtriage.plans import levels
 from gridtriage.plans.loads import NO_MONTH, Load, TableRef, run_load
 from gridtriage.session import run_together
 from gridtriage.sources import schemas
-from gridtriage.sources.tables import PartitionedTable, Scheme
+from gridtriage.sources.schemes import Scheme
+from gridtriage.sources.tables import PartitionedTable
 
 # In the raw database.
 RAW_CUSTOMERS = TableRef(schemas.CUSTOMER_TABLE, Scheme.MONTH)
@@ -67,11 +66,16 @@ def scoring_loads(run_date: date) -> dict[TableRef, Load]:
     return {load.target: load for load in loads}
 
 
-def input_table(
-    spark: SparkSession, raw_db: str, refined_db: str, source: TableRef
-) -> PartitionedTable:
-    """Where a run expects one of its `INPUTS`."""
-    return source.at(spark, raw_db if source in RAW_INPUTS else refined_db)
+def input_tables(
+    spark: SparkSession, raw_db: str, refined_db: str, inputs: Iterable[TableRef] = INPUTS
+) -> list[PartitionedTable]:
+    """Where a run expects its inputs."""
+    return [each.at(spark, raw_db if each in RAW_INPUTS else refined_db) for each in inputs]
+
+
+def stored_sources(spark: SparkSession, raw_db: str, refined_db: str) -> Sources:
+    """All months of a run's inputs, for the reports, audits and score history."""
+    return Sources(*[table.read() for table in input_tables(spark, raw_db, refined_db)])
 
 
 def run_scoring(
@@ -80,6 +84,7 @@ def run_scoring(
     refined_db: str,
     run_date: date,
     targets: Iterable[TableRef] = TARGETS,
+    resume: bool = False,
 ) -> dict[TableRef, DataFrame]:
     """Run the loads of `targets` level by level and return the partition that each one stored.
 
@@ -89,14 +94,17 @@ def run_scoring(
     for level, tables in LEVELS.items():
         due = [table for table in tables if table in wanted]
         source_db = raw_db if level == 1 else None
-        jobs = [partial(run_load, spark, loads[t], refined_db, run_date, source_db) for t in due]
+        jobs = [
+            partial(run_load, spark, loads[table], refined_db, run_date, source_db, resume)
+            for table in due
+        ]
         stored.update(zip(due, run_together(spark, jobs)))
     return stored
 
 
 def preview_scores(sources: Sources, run_date: date) -> DataFrame:
     """The level-4 rows that a run on these sources would store, without writing any table."""
-    newest = sources.newest()
+    newest, last_issued = sources.for_run()
     customers = levels.typed_customers(newest.customers)
     survey = levels.typed_survey(newest.survey)
     level2 = [
@@ -106,20 +114,5 @@ def preview_scores(sources: Sources, run_date: date) -> DataFrame:
     # Storing would add the partition columns. The months of level 2 do not reach level 4.
     unstored, dated = Scheme.MONTH.literals(NO_MONTH), Scheme.RUN_DATE.literals((run_date,))
     quality = levels.quality_of_supply(newest.ratings, *[t.withColumns(unstored) for t in level2])
-    scores = levels.criticality(newest_run(sources.ratings), quality.withColumns(dated))
+    scores = levels.criticality(last_issued, quality.withColumns(dated))
     return scores.withColumns(dated)
-
-
-def stored_counts(spark: SparkSession, refined_db: str) -> DataFrame:
-    """Rows and distinct equipment in every filled partition of the six tables."""
-    tables = {
-        target.name: target.at(spark, refined_db)
-        .read()
-        .select(target.scheme.spec().alias("partition_spec"), "equip")
-        for target in TARGETS
-    }
-    return (
-        stack_labelled(tables, "table_name")
-        .groupBy("table_name", "partition_spec")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("equip").alias("equipment_count"))
-    )

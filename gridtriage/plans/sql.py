@@ -89,6 +89,11 @@ REGISTERED_CUSTOMER_IMPACT = registered_customer_impact()
 QUALITY_OF_SUPPLY = quality_of_supply()
 CRITICALITY_SCORES = criticality_scores()
 
+RATED_SURVEY = f"""
+SELECT equip, subst, const_yr, safety, s.file_year, s.file_month
+FROM {newest("load_serving_regulatory_compliance")} s JOIN ({NEWEST_RATING_RUN}) USING (equip)
+"""
+
 NEW_FILE_GATE = """
 SELECT *, files_today > 0 AS updated, bool_or(files_today > 0) OVER () AS gate_open
 FROM (

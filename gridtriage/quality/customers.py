@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtriage.functions import scores
-from gridtriage.functions.months import MONTH
+from gridtriage.functions.months import MONTH, month_key
 from gridtriage.functions.text import whole_number
 from gridtriage.operators.reshape import stack_labelled
 
@@ -39,17 +39,11 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def count_outliers(raw_customers: DataFrame, factor: float = 3, min_months: int = 3) -> DataFrame:
-    """Monthly counts more than `factor` times above or below the equipment's own median.
-
-    Rows are reduced to one per equipment and month first, so the window holds only months.
-    """
+    """Monthly counts more than `factor` times above or below the equipment's own median."""
     own_months = Window.partitionBy("equip")
     customers, median = F.col("customers"), F.col("median_customers")
     return (
-        raw_customers.where(F.col("equip").isNotNull())
-        .groupBy("equip", *MONTH)
-        .agg(F.max(scores.customers_served()).alias("customers"))
-        .where(customers.isNotNull())
+        _monthly_counts(raw_customers)
         .withColumns(
             {
                 "median_customers": F.median(customers).over(own_months),
@@ -59,3 +53,36 @@ def count_outliers(raw_customers: DataFrame, factor: float = 3, min_months: int
         .where(F.col("months_observed") >= min_months)
         .where((customers > median * factor) | (customers * factor < median))
     )
+
+
+def unsteady_impact(raw_customers: DataFrame, min_changes: int = 2) -> DataFrame:
+    """Equipment whose customer impact has changed repeatedly, with the range of its counts.
+
+    A narrow range means that the count hovers at a limit, so that the score moves although next
+    to nothing has changed. A wide one points to errors in the deliveries.
+    """
+    impact = scores.customer_impact("customers")
+    earlier_impact = F.lag(impact).over(Window.partitionBy("equip").orderBy(*MONTH))
+    return (
+        _monthly_counts(raw_customers)
+        .withColumn("has_changed", impact != earlier_impact)
+        .groupBy("equip")
+        .agg(
+            F.count("*").alias("months_observed"),
+            F.count_if("has_changed").alias("impact_changes"),
+            F.min("customers").alias("least_customers"),
+            F.max("customers").alias("most_customers"),
+            F.max_by(impact, month_key()).alias("latest_impact"),
+        )
+        .where(F.col("impact_changes") >= min_changes)
+    )
+
+
+def _monthly_counts(raw_customers: DataFrame) -> DataFrame:
+    """The greatest usable count per equipment and month, so a window on equip holds only months."""
+    return (
+        raw_customers.where(F.isnotnull("equip"))
+        .groupBy("equip", *MONTH)
+        .agg(F.max(scores.customers_served()).alias("customers"))
+        .where(F.isnotnull("customers"))
+    )

@@ -66,6 +66,21 @@ def unregistered_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.unregistered_equipment(snapshots, read_export(spark, data_dir, REGISTER_TABLE))
 
 
+def level2_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each feed the next run will lose, copy and fill in on the way to level 2."""
+    feeds = _read(spark, data_dir, [CUSTOMER_TABLE, SURVEY_TABLE])
+    *snapshots, registered = newest_snapshots(
+        *feeds.values(), read_export(spark, data_dir, REGISTER_TABLE)
+    )
+    return register.reconcile_level2(dict(zip(feeds, snapshots)), registered)
+
+
+def unscored_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered equipment that the next run will leave without a score, and why."""
+    (registered,) = newest_snapshots(read_export(spark, data_dir, REGISTER_TABLE))
+    return register.unscored_equipment(registered, read_export(spark, data_dir, RATINGS_TABLE))
+
+
 def register_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how much of the register each source covers."""
     return register.coverage(read_sources(spark, data_dir))
@@ -94,6 +109,11 @@ def customer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.count_outliers(read_export(spark, data_dir, CUSTOMER_TABLE))
 
 
+def unsteady_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equipment whose customer impact keeps changing from month to month."""
+    return customers.unsteady_impact(read_export(spark, data_dir, CUSTOMER_TABLE))
+
+
 def carried_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ratings, with gaps filled from the equipment's earlier months."""
     return ratings.carry_forward(read_export(spark, data_dir, RATINGS_TABLE))

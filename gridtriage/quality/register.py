@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gridtriage.functions.conditions import all_of
 from gridtriage.functions.months import (
     MONTH,
-    key_of,
     month_at,
     month_columns,
     month_key,
@@ -16,8 +15,15 @@ from gridtriage.functions.months import (
     month_position,
     year_of,
 )
-from gridtriage.operators.reshape import one_row_each, stack_labelled
-from gridtriage.operators.snapshots import Sources, months_of
+from gridtriage.operators.reshape import one_row_each, stack, stack_labelled
+from gridtriage.operators.snapshots import (
+    Sources,
+    is_of_month,
+    is_of_run,
+    months_of,
+    newest_months,
+    newest_run_date,
+)
 from gridtriage.plans.worst_case import ROW_COUNTS, quality_factors, scoring_inputs
 
 
@@ -33,20 +39,77 @@ def unregistered_equipment(snapshots: Mapping[str, DataFrame], register: DataFra
 
     `register` has all its months. Rows without an equipment number are reported as one.
     """
-    (months,) = months_of(register)
-    newest = key_of(months[-1]) if months else None
+    (newest,) = newest_months(register)
     reported = (
         stack_labelled({n: rows.select("equip") for n, rows in snapshots.items()}, "source_table")
         .groupBy("source_table", "equip")
         .agg(F.count("*").alias("row_count"))
     )
-    last_held = register.groupBy("equip").agg(F.max(month_key()).alias("last_held"))
-    last = F.col("last_held")
+    last = F.max(month_key())
+    held = register.groupBy("equip").agg(
+        year_of(last).alias("last_year"),
+        month_of(last).alias("last_month"),
+        F.bool_or(is_of_month(newest)).alias("is_registered"),
+    )
     return (
-        reported.join(last_held, "equip", "left")
-        .where(last.isNull() | (last != F.lit(newest)))
-        .select(*reported.columns, year_of(last).alias("last_year"), month_of(last).alias("last_month"))
+        reported.join(held, "equip", "left")
+        .where(~F.col("is_registered").eqNullSafe(True))
+        .select(*reported.columns, "last_year", "last_month")
+    )
+
+
+def reconcile_level2(feeds: Mapping[str, DataFrame], register: DataFrame) -> DataFrame:
+    """Per feed, how the rows of one snapshot turn into its rows in level 2.
+
+    Unnumbered and unregistered rows are lost. Repeats in the register add copied_rows, and
+    register rows that the feed does not cover add default_rows.
+    """
+    counted = (
+        stack_labelled({None: register, **feeds}, "source_table")
+        .groupBy("equip")
+        .agg(
+            F.count_if(F.isnull("source_table")).alias("in_register"),
+            *[F.count_if(F.col("source_table") == name).alias(name) for name in feeds],
+        )
+        .unpivot(["equip", "in_register"], list(feeds), "source_table", "in_feed")
     )
+    in_feed, in_register, numbered = F.col("in_feed"), F.col("in_register"), F.isnotnull("equip")
+    rows = {
+        "delivered_rows": in_feed,
+        "unnumbered_rows": F.when(~numbered, in_feed),
+        "unregistered_rows": F.when(numbered & (in_register == 0), in_feed),
+        "copied_rows": F.when(in_register > 0, in_feed * (in_register - 1)),
+        "default_rows": F.when(in_feed == 0, in_register),
+        "level2_rows": in_register * F.greatest(in_feed, F.lit(1)),
+    }
+    totals = [F.zeroifnull(F.sum(count)).alias(name) for name, count in rows.items()]
+    return counted.groupBy("source_table").agg(*totals)
+
+
+def unscored_equipment(register: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The equipment in one register snapshot that a run leaves without a score, and the `reason`.
+
+    `ratings` has all its months. Level 4 reads only the ratings of the newest run date, so even a
+    current rating counts for nothing if it was issued a few days early.
+    """
+    is_read = is_of_run(newest_run_date(ratings))
+    known = (
+        stack([register.select("equip"), ratings.select("equip", "financial", "execution_date")])
+        .groupBy("equip")
+        .agg(
+            F.bool_or(F.isnull("execution_date")).alias("is_registered"),
+            F.max("execution_date").alias("last_rated"),
+            F.count_if(is_read).alias("rows_read"),
+            F.count_if(is_read & F.isnotnull("financial")).alias("rows_scored"),
+        )
+    )
+    reason = (
+        F.when(F.isnull("last_rated"), "never_rated")
+        .when(F.col("rows_read") == 0, "not_in_newest_run")
+        .otherwise("no_financial_rating")
+    )
+    unscored = known.where(F.col("is_registered") & (F.col("rows_scored") == 0))
+    return unscored.select("equip", reason.alias("reason"), "last_rated")
 
 
 def coverage(sources: Sources) -> DataFrame:
@@ -78,9 +141,8 @@ def churn(register: DataFrame) -> DataFrame:
     presence = (
         register.select("equip", month_position(months).alias("position"))
         .distinct()
-        .withColumns(
-            {"earlier": F.lag(position).over(own_months), "later": F.lead(position).over(own_months)}
-        )
+        .withColumn("earlier", F.lag(position).over(own_months))
+        .withColumn("later", F.lead(position).over(own_months))
     )
     arrival = (
         F.when(earlier.isNull(), "added").when(earlier < position - 1, "returned").otherwise("kept")

@@ -17,7 +17,12 @@ from gridtriage.functions.sql import (
     number,
     usable_count,
 )
-from gridtriage.plans.sql import QUALITY_OF_SUPPLY
+from gridtriage.plans.sql import (
+    CRITICALITY_SCORES,
+    QUALITY_OF_SUPPLY,
+    REGISTERED_CUSTOMER_IMPACT,
+    REGISTERED_SURVEY_SCORES,
+)
 
 CUSTOMERS, SURVEY, REGISTER, RATED = SNAPSHOT_TABLES
 
@@ -128,6 +133,37 @@ LEFT JOIN (SELECT equip, max({MONTH_KEY}) AS last_held FROM {REGISTER} GROUP BY
 GROUP BY table_name, equip, last_held
 """
 
+LEVEL2_RECONCILIATION = " UNION ALL ".join(
+    f"""
+    SELECT '{feed}' AS source_table, count(*) AS delivered_rows,
+           count(*) - count(equip) AS unnumbered_rows,
+           count(equip) - count(copies) AS unregistered_rows,
+           CAST(coalesce(sum(copies - 1), 0) AS BIGINT) AS copied_rows,
+           (SELECT count(*) FROM {newest(REGISTER)} ANTI JOIN {newest(feed)} USING (equip))
+               AS default_rows,
+           (SELECT count(*) FROM ({level2})) AS level2_rows
+    FROM {newest(feed)}
+    LEFT JOIN (SELECT equip, count(*) AS copies FROM {newest(REGISTER)} GROUP BY equip)
+        USING (equip)
+    """
+    for feed, level2 in [
+        (CUSTOMERS, REGISTERED_CUSTOMER_IMPACT),
+        (SURVEY, REGISTERED_SURVEY_SCORES),
+    ]
+)
+
+UNSCORED_EQUIPMENT = f"""
+WITH level4 AS ({CRITICALITY_SCORES})
+SELECT equip,
+       CASE WHEN equip IN (SELECT equip FROM level4) THEN 'no_financial_rating'
+            WHEN last_rated IS NULL THEN 'never_rated' ELSE 'not_in_newest_run' END AS reason,
+       last_rated
+FROM (SELECT DISTINCT equip FROM {newest(REGISTER)})
+ANTI JOIN (SELECT equip FROM level4 WHERE criticality_score IS NOT NULL) USING (equip)
+LEFT JOIN (SELECT equip, max(execution_date) AS last_rated FROM {RATED} GROUP BY equip)
+    USING (equip)
+"""
+
 
 def _is_covered_by(table: str) -> str:
     return f"""EXISTS (
@@ -209,11 +245,25 @@ FULL JOIN (SELECT * FROM counts WHERE age = 1) w USING (equip)
 WHERE o.age IS NULL OR w.age IS NULL OR o.n IS DISTINCT FROM w.n
 """
 
-CUSTOMER_OUTLIERS = f"""
-WITH monthly AS (
-    SELECT equip, file_year, file_month, max({usable_count()}) AS customers
-    FROM {CUSTOMERS} GROUP BY ALL HAVING customers IS NOT NULL
+_MONTHLY_COUNTS = f"""
+SELECT equip, file_year, file_month, max({usable_count()}) AS customers
+FROM {CUSTOMERS} WHERE equip IS NOT NULL GROUP BY ALL HAVING customers IS NOT NULL
+"""
+
+UNSTEADY_IMPACT = f"""
+SELECT equip, len(impacts) AS months_observed,
+       len([i FOR i IN range(1, len(impacts)) IF impacts[i] <> impacts[i + 1]]) AS impact_changes,
+       least_customers, most_customers, impacts[-1] AS latest_impact
+FROM (
+    SELECT equip, list({impact("customers")} ORDER BY file_year, file_month) AS impacts,
+           min(customers) AS least_customers, max(customers) AS most_customers
+    FROM ({_MONTHLY_COUNTS}) GROUP BY equip
 )
+WHERE impact_changes >= 2
+"""
+
+CUSTOMER_OUTLIERS = f"""
+WITH monthly AS ({_MONTHLY_COUNTS})
 SELECT * FROM monthly JOIN (
     SELECT equip, CAST(median(customers) AS DOUBLE) AS median_customers,
            CAST(count(*) AS INTEGER) AS months_observed

@@ -6,7 +6,8 @@ from gridtriage.plans.scoring_run import preview_scores
 from gridtriage.plans.worst_case import quality_factors, scoring_inputs
 from gridtriage.reports import dominance, ranking, sensitivity, summaries
 from gridtriage.reports.scorecard import scorecard
-from gridtriage.sources.exports import EXPORT_DATE, read_sources
+from gridtriage.sources.exports import EXPORT_DATE, read_export, read_sources
+from gridtriage.sources.schemas import RATINGS_TABLE
 from gridtriage.sources.tables import WholeTable
 from gridtriage.sources.workspace import scratch_database
 
@@ -73,6 +74,12 @@ def incomplete_score_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensitivity.incomplete_score_ranges(scorecard_of(spark, data_dir))
 
 
+def scores_with_earlier_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What incompletely rated equipment would score with the ratings it last had."""
+    ratings = read_export(spark, data_dir, RATINGS_TABLE)
+    return sensitivity.scores_with_earlier_ratings(scorecard_of(spark, data_dir), ratings)
+
+
 def dominance_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet in priority layers that no choice of weights can overturn."""
     return dominance.dominance_layers(scorecard_of(spark, data_dir))

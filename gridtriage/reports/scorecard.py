@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridtriage.functions import scores
 from gridtriage.functions.nameplate import year_built
 from gridtriage.functions.text import clean_name, first_decimal
-from gridtriage.operators.snapshots import Sources, newest_run
+from gridtriage.operators.snapshots import Sources
 from gridtriage.plans.worst_case import quality_factors, scoring_inputs, worst_case_scores
 
 
@@ -16,8 +16,8 @@ def scorecard(sources: Sources, current_year: int) -> DataFrame:
     Place and nameplate data come from the newest feeds, whether the equipment is registered or
     not. A year of construction after `current_year` is taken for a placeholder.
     """
-    newest = sources.newest()
-    scored = worst_case_scores(newest_run(sources.ratings), quality_factors(scoring_inputs(newest)))
+    newest, last_issued = sources.for_run()
+    scored = worst_case_scores(last_issued, quality_factors(scoring_inputs(newest)))
     places = newest.customers.groupBy("equip").agg(
         F.max(scores.customers_served()).alias("customers"),
         F.min(clean_name("substation")).alias("substation"),

@@ -2,17 +2,18 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtriage.functions import scores
 from gridtriage.functions.conditions import any_of, listed_where
+from gridtriage.functions.months import MONTH
 from gridtriage.functions.scores import FACTORS, POINTS, SHORT_NAMES, CustomerLimits
 from gridtriage.operators.joins import lookup_join
 from gridtriage.operators.reshape import one_row_each
-from gridtriage.operators.snapshots import Sources, newest_run
+from gridtriage.operators.snapshots import Sources
 from gridtriage.plans import worst_case
-from gridtriage.sources.workspace import checkpoint
+from gridtriage.sources.workspace import checkpoint, written_copy
 
 LIMIT_SCENARIOS = {"halved": CustomerLimits(249, 2500), "doubled": CustomerLimits(999, 10000)}
 
@@ -57,9 +58,10 @@ def scores_under_other_limits(
     sources: Sources, scenarios: Mapping[str, CustomerLimits] = LIMIT_SCENARIOS
 ) -> DataFrame:
     """Per scenario, the equipment whose score would change. All scenarios share one pass."""
-    factors = worst_case.quality_factors(worst_case.scoring_inputs(sources.newest()))
+    newest, last_issued = sources.for_run()
+    factors = worst_case.quality_factors(worst_case.scoring_inputs(newest))
     scored = (
-        worst_case.rating_variants(newest_run(sources.ratings), factors)
+        worst_case.rating_variants(last_issued, factors)
         .groupBy("equip")
         .agg(
             worst_case.greatest_score().alias("base_score"),
@@ -97,3 +99,36 @@ def incomplete_score_ranges(scorecard: DataFrame) -> DataFrame:
         lowest.alias("lowest_score"),
         highest.alias("highest_score"),
     )
+
+
+def scores_with_earlier_ratings(scorecard: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Equipment that lacks a weighted rating which it once had, and its score with that put back.
+
+    `ratings` has all its months. The value taken is the greatest of the newest month that has one.
+    """
+    missing = {name: F.isnull(name) for name in scores.WEIGHTED_RATINGS}
+    incomplete = written_copy(
+        scorecard.where(any_of(missing.values())).select("equip", *worst_case.SCORE_COLUMNS),
+        "incomplete",
+    )
+
+    def last_known(name: str) -> Column:
+        return F.max(F.when(F.isnotnull(name), F.struct(*MONTH, name)))[name].alias(f"last_{name}")
+
+    earlier = (
+        ratings.join(incomplete, "equip", "left_semi")
+        .groupBy("equip")
+        .agg(*map(last_known, missing))
+    )
+    restored = {name: missing[name] & F.isnotnull(f"last_{name}") for name in missing}
+    score = scores.criticality(**{name: F.coalesce(name, f"last_{name}") for name in missing})
+    return (
+        incomplete.join(earlier, "equip")
+        .where(any_of(restored.values()))
+        .select(
+            "equip",
+            listed_where(restored).alias("restored_ratings"),
+            "criticality_score",
+            score.alias("restored_score"),
+        )
+    )

@@ -135,6 +135,22 @@ SELECT equip, concat_ws(',', {each("CASE WHEN @ IS NULL THEN '@' END", FACTORS)}
 FROM ({PUBLISHED_SCORECARD}) WHERE missing_factors <> ''
 """
 
+_WEIGHTED = ["safety", "environmental", "financial"]
+_LAST_KNOWN = "last(@ ORDER BY file_year, file_month, @) FILTER (WHERE @ IS NOT NULL) AS @"
+SCORES_WITH_EARLIER_RATINGS = f"""
+SELECT equip, restored_ratings, criticality_score, {score()} AS restored_score
+FROM (
+    SELECT equip, criticality_score, quality_of_supply_score,
+           {each("coalesce(c.@, e.@) AS @", _WEIGHTED)},
+           concat_ws(',', {each("if(c.@ IS NULL AND e.@ IS NOT NULL, '@', NULL)", _WEIGHTED)})
+               AS restored_ratings
+    FROM ({PUBLISHED_SCORECARD}) c JOIN (
+        SELECT equip, {each(_LAST_KNOWN, _WEIGHTED)} FROM fact_characteristics_l2 GROUP BY equip
+    ) e USING (equip)
+)
+WHERE restored_ratings <> ''
+"""
+
 DOMINANCE_LAYERS = f"""
 WITH RECURSIVE equipment AS (
     SELECT equip, {each("@", FACTORS)}, [{each("coalesce(@, 0)", FACTORS)}] AS p

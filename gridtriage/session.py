@@ -8,6 +8,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
@@ -46,6 +47,12 @@ def small_frame(
     return spark.createDataFrame(pa.table(columns), schema)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that Spark knows to be empty, so that unions and joins with it cost nothing."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(columns).limit(0)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for several passes. Their lineage stays, so lost blocks are recomputed."""

@@ -1,14 +1,17 @@
 """A folder of Parquet exports: one file or directory named <table>.parquet per input table."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtriage.functions.conditions import any_of
+from gridtriage.operators import snapshots
 from gridtriage.operators.snapshots import Sources
 from gridtriage.session import run_together
 from gridtriage.sources.schemas import SCHEMAS, SNAPSHOT_TABLES
+from gridtriage.sources.schemes import Scheme
 from gridtriage.sources.tables import PartitionedTable
 
 # The day as of which exports are scored unless the caller names another, so that results repeat.
@@ -27,18 +30,35 @@ def read_sources(spark: SparkSession, data_dir: str) -> Sources:
 def stream_export(
     spark: SparkSession, data_dir: str, table: str, options: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """The export's files as a stream; `options` are those of Spark's file source."""
+    """The files of an existing export as a stream; `options` are those of Spark's file source."""
+    reader = spark.readStream.schema(read_export(spark, data_dir, table).schema)
     # A plain path must be a directory, whereas a pattern may also match a single file.
-    pattern = f"{data_dir}/{{{table}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[table]).options(**(options or {})).parquet(pattern)
-
-
-def import_exports(spark: SparkSession, data_dir: str, *tables: PartitionedTable) -> None:
-    """Store the export of each table's name in that table, replacing the partitions it holds."""
-    run_together(
-        spark,
-        [
-            partial(table.overwrite_partitions, read_export(spark, data_dir, table.name))
-            for table in tables
-        ],
-    )
+    return reader.options(**(options or {})).parquet(f"{data_dir}/{{{table}.parquet}}")
+
+
+def import_exports(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Iterable[PartitionedTable],
+    newest_only: bool = False,
+) -> None:
+    """Store the export of each table's name in that table, replacing the partitions it holds.
+
+    `newest_only` leaves out the history that no regular load reads: it takes the newest month,
+    the newest run date or both, according to the table's scheme.
+    """
+
+    def store(table: PartitionedTable) -> None:
+        rows = read_export(spark, data_dir, table.name)
+        table.overwrite_partitions(_newest(rows, table.scheme) if newest_only else rows)
+
+    run_together(spark, [partial(store, table) for table in tables])
+
+
+def _newest(rows: DataFrame, scheme: Scheme) -> DataFrame:
+    wanted = []
+    if scheme is not Scheme.RUN_DATE:
+        wanted.append(snapshots.is_of_month(*snapshots.newest_months(rows)))
+    if scheme is not Scheme.MONTH:
+        wanted.append(snapshots.is_of_run(snapshots.newest_run_date(rows)))
+    return rows.where(any_of(wanted))

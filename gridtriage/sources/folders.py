@@ -1,14 +1,12 @@
 """Folders on any file system that the session can reach.
 
-Spark's own file sources hide names that start with '_' or '.', so this asks Hadoop directly.
+Spark's file sources hide empty files and names that start with '_' or '.', so this asks Hadoop.
 """
 
-import re
+from datetime import date
 
 from pyspark.sql import SparkSession
 
-GLOB_CHARACTER = re.compile(r"([\\*?\[\]{}])")
-
 
 def make_folder(spark: SparkSession, folder: str) -> bool:
     """Create the folder unless it exists, and tell whether it was created."""
@@ -16,17 +14,17 @@ def make_folder(spark: SparkSession, folder: str) -> bool:
     return not file_system.exists(path) and file_system.mkdirs(path)
 
 
-def holds_name_containing(spark: SparkSession, folder: str, text: str) -> bool:
-    """Whether an entry directly in the folder has `text` in its name; false without the folder."""
-    file_system, pattern = _resolve(spark, f"{_literal(folder)}/*{_literal(text)}*")
-    matches = file_system.globStatus(pattern)
-    return matches is not None and len(matches) > 0
-
-
-def _literal(text: str) -> str:
-    return GLOB_CHARACTER.sub(r"\\\1", text)
+def holds_entry_for(spark: SparkSession, folder: str, day: date) -> bool:
+    """Whether a name directly in the folder holds the day as yyyy-MM-dd; false without a folder."""
+    file_system, path = _resolve(spark, folder)
+    named_for_day = _hadoop(spark).GlobFilter(f"*{day.isoformat()}*")
+    return file_system.exists(path) and len(file_system.listStatus(path, named_for_day)) > 0
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _hadoop(spark).Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def _hadoop(spark: SparkSession):
+    return spark._jvm.org.apache.hadoop.fs

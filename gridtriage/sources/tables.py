@@ -7,68 +7,14 @@ that fails while its rows are being computed leaves the table as it was.
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
-from enum import Enum
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gridtriage.functions.conditions import all_of
+from gridtriage.session import no_rows
 from gridtriage.sources.folders import make_folder
-
-Partition = tuple
-"""The values of a scheme's columns, such as (2022, 9). Later partitions compare greater."""
-
-VALUE_READERS = {"int": int, "smallint": int, "date": date.fromisoformat}
-
-
-class Scheme(Enum):
-    """The columns that a table is partitioned by, with their types."""
-
-    MONTH = {"file_year": "int", "file_month": "int"}
-    RUN_DATE = {"execution_date": "date"}
-    MONTH_AND_RUN_DATE = {"file_year": "int", "file_month": "int", "execution_date": "date"}
-    DELIVERY_MONTH = {"year": "smallint", "month": "smallint"}
-
-    @property
-    def columns(self) -> list[str]:
-        return list(self.value)
-
-    @property
-    def _name_format(self) -> str:
-        return "/".join(f"{name}=%s" for name in self.columns)
-
-    def literals(self, partition: Partition) -> dict[str, Column]:
-        typed = zip(self.value.items(), partition, strict=True)
-        return {name: F.lit(value).cast(kind) for (name, kind), value in typed}
-
-    def spec(self) -> Column:
-        """The name of the row's partition, such as 'file_year=2022/file_month=9'."""
-        return F.format_string(self._name_format, *[F.col(c).cast("string") for c in self.columns])
-
-    def parse(self, spec: str) -> Partition | None:
-        """The partition with this listed name; None for a default or malformed one."""
-        values = dict(segment.split("=", 1) for segment in spec.lower().split("/"))
-        try:
-            return tuple(VALUE_READERS[kind](values[name]) for name, kind in self.value.items())
-        except (KeyError, ValueError):
-            return None
-
-    def selects(self, partitions: Sequence[Partition]) -> Column:
-        """A condition on literals, with which Spark opens only these partitions."""
-        if not partitions:
-            return F.lit(False)
-        # A metastore can apply the lists of values itself; the names rule out their mixtures.
-        conditions = [F.col(c).isin(*set(v)) for c, v in zip(self.columns, zip(*partitions))]
-        if len(partitions) > 1:
-            conditions.append(self.spec().isin([self._name_format % each for each in partitions]))
-        return all_of(conditions)
-
-    def partitions_in(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that the rows fall in: one tuple per month or day, whatever their size."""
-        return sorted(tuple(row) for row in rows.select(self.columns).distinct().collect())
+from gridtriage.sources.schemes import Partition, Scheme
 
 
 class NoPartitionError(LookupError):
@@ -91,6 +37,8 @@ def quoted(name: str) -> str:
 
 @dataclass(frozen=True)
 class Table:
+    """What both kinds of table share. Naming one does not create it."""
+
     spark: SparkSession
     database: str
     name: str
@@ -111,12 +59,28 @@ class Table:
         return self.spark.table(self.identifier)
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
-        return self.read() if self.exists() else _no_rows(self.spark, schema)
+        return self.read() if self.exists() else no_rows(self.spark, schema)
 
     def companion(self, suffix: str) -> "WholeTable":
         """The table <name>_<suffix> beside this one."""
         return WholeTable(self.spark, self.database, f"{self.name}_{suffix}")
 
+    def get_property(self, key: str) -> str | None:
+        """A table property from the catalog; None if it is unset or the table does not exist."""
+        if not self.exists():
+            return None
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect()).get(key)
+
+    def set_property(self, key: str, value: str) -> None:
+        self._alter(f"SET TBLPROPERTIES ({_text(key)} = {_text(value)})")
+
+    def unset_property(self, key: str) -> None:
+        if self.exists():
+            self._alter(f"UNSET TBLPROPERTIES IF EXISTS ({_text(key)})")
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.identifier} {change}")
+
     def _folder(self) -> str:
         create_database(self.spark, self.database)
         return f"{self.spark.catalog.getDatabase(quoted(self.database)).locationUri}/{self.name}"
@@ -128,6 +92,15 @@ class Table:
             f"USING PARQUET {partitioning} LOCATION {_text(location)}"
         )
 
+    def _require_same_columns(self, rows: DataFrame) -> None:
+        supplied = {name.lower() for name in rows.columns}
+        expected = {name.lower() for name in self.spark.table(self.identifier).columns}
+        if supplied != expected:
+            raise ValueError(
+                f"Rows do not fit table {self}: missing {sorted(expected - supplied)}, "
+                f"unknown {sorted(supplied - expected)}"
+            )
+
 
 @dataclass(frozen=True)
 class PartitionedTable(Table):
@@ -157,6 +130,10 @@ class PartitionedTable(Table):
     def read_partitions(self, *partitions: Partition) -> DataFrame:
         return self.read().where(self.scheme.selects(partitions))
 
+    def files(self, *partitions: Partition) -> set[str]:
+        """The paths of the partitions' data files. Every write gives its files new names."""
+        return set(self.read_partitions(*partitions).inputFiles()) if self.exists() else set()
+
     def create(self, schema: StructType) -> None:
         """Create the database and the table if absent, adopting partitions already in place."""
         if self.exists():
@@ -172,56 +149,35 @@ class PartitionedTable(Table):
 
         Columns are matched by name. Partition values in the rows give way to `partition`.
         """
-        # Naming the partition in the insert would clear it before the new rows exist. Going by
-        # their values keeps the old files until the commit, but for good if no row comes.
-        old_files = self._files(partition)
+        # An insert that names the partition clears it before the new rows exist, so a failure
+        # would lose it. One that goes by the rows' values keeps the old files until it commits,
+        # but also keeps them when no row comes.
+        old_files = self.files(partition)
         self.overwrite_partitions(rows.withColumns(self.scheme.literals(partition)))
-        if self._files(partition) == old_files:
+        if self.files(partition) == old_files:
             self.empty_partition(partition)
 
-    def empty_partition(self, partition: Partition) -> None:
-        """Leave the partition listed but without rows."""
-        named = zip(self.scheme.columns, partition)
-        spec = ", ".join(f"{name} = {_text(str(value))}" for name, value in named)
-        no_rows = _no_rows(self.spark, self.read().schema)
-        self._insert("OVERWRITE", no_rows, f"PARTITION ({spec})", given=self.scheme.columns)
-
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace, in one job, the partitions that the rows fall in and no others."""
-        self.create(rows.schema)
+        self._accept(rows)
         self._insert("OVERWRITE", rows, "WITH ('partitionOverwriteMode' = 'dynamic')")
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the stored rows that have these keys, rewriting only the partitions concerned.
-
-        A key must always fall in the same partition.
-        """
-        self.create(rows.schema)
-        stored = self.read_partitions(*self.scheme.partitions_in(rows))
-        merged = stored.join(rows, list(keys), "left_anti").unionByName(rows)
-        self.overwrite_partitions(merged.hint("rebalance", *self.scheme.columns))
+    def empty_partition(self, partition: Partition) -> None:
+        """Leave the partition listed but without rows."""
+        nothing = no_rows(self.spark, self.read().drop(*self.scheme.columns).schema)
+        self._insert("OVERWRITE", nothing, self.scheme.clause(partition))
 
     def append(self, rows: DataFrame) -> None:
-        self.create(rows.schema)
+        self._accept(rows)
         self._insert("INTO", rows)
 
-    def _files(self, partition: Partition) -> set[str]:
-        return set(self.read_partitions(partition).inputFiles()) if self.exists() else set()
+    def _accept(self, rows: DataFrame) -> None:
+        self.create(rows.schema)
+        self._require_same_columns(rows)
 
-    def _insert(
-        self, mode: str, rows: DataFrame, clause: str = "", given: Sequence[str] = ()
-    ) -> None:
-        supplied = {name.lower() for name in rows.columns}
-        expected = {name.lower() for name in self.spark.table(self.identifier).columns}
-        if supplied != expected:
-            raise ValueError(
-                f"Rows do not fit table {self}: missing {sorted(expected - supplied)}, "
-                f"unknown {sorted(supplied - expected)}"
-            )
-        rows.sparkSession.sql(
-            f"INSERT {mode} TABLE {self.identifier} {clause} BY NAME SELECT * FROM {{rows}}",
-            rows=rows.drop(*given),
-        )
+    def _insert(self, mode: str, rows: DataFrame, clause: str = "") -> None:
+        statement = f"INSERT {mode} TABLE {self.identifier} {clause} BY NAME SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(statement, rows=rows)
         self.spark.catalog.refreshTable(self.identifier)
 
 
@@ -229,33 +185,29 @@ class PartitionedTable(Table):
 class WholeTable(Table):
     """An unpartitioned table that changes all at once.
 
-    It alternates between two folders. New content goes to the one not in use, and only then is
-    the catalog pointed at it, so the new content may be computed from the old and a stop at any
-    moment leaves one of the two complete and readable.
+    It alternates between two folders of its own. New content goes to the one not in use, and only
+    then is the catalog pointed at it, so the new content may be computed from the old and a stop
+    at any moment leaves one of the two complete and readable.
     """
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's content and return the stored table."""
-        location = self._location()
-        spare = f"{self._folder()}/{'green' if location and location.endswith('/blue') else 'blue'}"
-        rows.write.mode("overwrite").parquet(spare)
-        if location:
-            self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {_text(spare)}")
+        folder = self._folder()
+        blue, green = f"{folder}/blue", f"{folder}/green"
+        if self.exists():
+            self._require_same_columns(rows)
+            spare = green if self._location().endswith("/blue") else blue
+            rows.write.mode("overwrite").parquet(spare)
+            self._alter(f"SET LOCATION {_text(spare)}")
         else:
-            self._create(rows.schema, spare)
+            rows.write.mode("overwrite").parquet(blue)
+            self._create(rows.schema, blue)
         return self.read()
 
-    def _location(self) -> str | None:
-        if not self.exists():
-            return None
+    def _location(self) -> str:
         (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").first()
         return unquote(json.loads(description)["location"]).rstrip("/")
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(columns).limit(0)
-
-
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as files and rows arrive.
 
 Each job returns a configured `DataStreamWriter`, to which the caller adds a checkpoint location
-and a trigger. Deliveries may be weeks late, so no job sets a watermark or drops a late row.
+and a trigger. Its first batch creates the table, and from then on the table and the checkpoint
+belong together. Deliveries may be weeks late, so no job sets a watermark or drops a late row.
 Storing the same batch twice has no effect, which lets a job resume after a stop without losing
 or doubling rows.
 """

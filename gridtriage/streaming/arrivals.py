@@ -1,4 +1,7 @@
-"""Jobs on a stream of file listings. Their tables are partitioned by delivery month."""
+"""Jobs on a stream of file listings. Their tables are partitioned by delivery month.
+
+What Spark keeps as state grows with the folders and the calendar, not with the number of files.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -11,7 +14,7 @@ from gridtriage.functions.months import delivery_month
 from gridtriage.functions.text import days_in
 from gridtriage.ingest import landing
 from gridtriage.sources.tables import PartitionedTable
-from gridtriage.streaming.sinks import store_updates
+from gridtriage.streaming.sinks import upsert_totals
 
 QUIET_MINUTES = 30
 
@@ -29,7 +32,7 @@ def watch_gates(files: DataFrame, table: PartitionedTable) -> DataStreamWriter:
         .withColumn("on_time", F.to_date("opened_at") <= F.col("file_date"))
         .withColumns(delivery_month(F.col("file_date")))
     )
-    return store_updates(openings, lambda batch: table.upsert(batch, keys))
+    return upsert_totals(openings, table, keys)
 
 
 def ingest_arrivals(
@@ -41,20 +44,22 @@ def ingest_arrivals(
     """
     keys = ["file_id", "line_no"]
 
-    def append_new_lines(arrived: DataFrame) -> None:
+    def append_new_lines(arrived: DataFrame, _batch_id: int) -> None:
         # The range of ids lets the scans skip most of what earlier files brought.
-        first, last = arrived.agg(F.min("file_id"), F.max("file_id")).first()
+        first, last, months = arrived.agg(
+            F.min("file_id"), F.max("file_id"), F.collect_set(F.struct(*table.scheme.columns))
+        ).first()
         may_be_new = F.col("file_id").between(F.lit(first), F.lit(last))
         records = landing.records(arrived, lines.where(may_be_new), columns).select(
             *keys, *columns, *table.scheme.columns
         )
-        table.create(records.schema)
-        stored = table.read_partitions(*table.scheme.partitions_in(arrived)).where(may_be_new)
-        new_records = records.join(stored, keys, "left_anti")
-        table.append(new_records.hint("rebalance", *table.scheme.columns))
+        if table.exists():
+            stored = table.read_partitions(*months).where(may_be_new)
+            records = records.join(stored, keys, "left_anti")
+        table.append(records.hint("rebalance", *table.scheme.columns))
 
     delivered = landing.with_delivery_month(landing.deliveries(files, folder))
-    return store_updates(delivered.where(F.isnotnull("year")), append_new_lines)
+    return delivered.where(F.isnotnull("year")).writeStream.foreachBatch(append_new_lines)
 
 
 def track_arrivals(
@@ -79,7 +84,7 @@ def track_arrivals(
         )
         .withColumns(delivery_month(F.col("day")))
     )
-    return store_updates(slots, lambda batch: table.upsert(batch, keys))
+    return upsert_totals(slots, table, keys)
 
 
 def bursts(slots: DataFrame, quiet_minutes: int = QUIET_MINUTES) -> DataFrame:

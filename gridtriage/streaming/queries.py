@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from gridtriage.functions.months import MONTH
-from gridtriage.functions.scores import SUPPLY_SCORES
 from gridtriage.ingest.landing import CUSTOMER_FOLDER
 from gridtriage.operators.snapshots import newest_snapshots
 from gridtriage.plans.worst_case import quality_factors, scoring_inputs
 from gridtriage.sources import schemas
 from gridtriage.sources.exports import read_export, read_sources, stream_export
-from gridtriage.sources.tables import PartitionedTable, Scheme, Table, WholeTable
+from gridtriage.sources.schemes import Scheme
+from gridtriage.sources.tables import PartitionedTable, Table, WholeTable
 from gridtriage.sources.workspace import scratch_database, scratch_folder
 from gridtriage.streaming import arrivals, scores
-from gridtriage.streaming.sinks import catch_up
+from gridtriage.streaming.sinks import LAST_BATCH, catch_up
 
 
 def gate_openings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +61,7 @@ def paired_supply_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     table = PartitionedTable(spark, _database(spark), "supply_scores", Scheme.MONTH)
     customers = stream_export(spark, data_dir, schemas.CUSTOMER_TABLE)
     survey = stream_export(spark, data_dir, schemas.SURVEY_TABLE)
-    stored = _run(scores.pair_supply_feeds(customers, survey, table), table)
-    return stored.select("equip", *MONTH, *SUPPLY_SCORES)
+    return scores.reported_by_both(_run(scores.keep_supply_scores(customers, survey, table), table))
 
 
 def _database(spark: SparkSession) -> str:
@@ -72,4 +70,4 @@ def _database(spark: SparkSession) -> str:
 
 def _run(job: DataStreamWriter, table: Table) -> DataFrame:
     catch_up(job, scratch_folder(table.spark, f"{table.name}_progress"))
-    return table.read()
+    return table.read().drop(LAST_BATCH)

@@ -1,95 +1,103 @@
-"""Jobs that score streams of customer counts, surveys and ratings."""
+"""Jobs that score streams of customer counts, surveys and ratings.
+
+Without a watermark, Spark's state would have to hold every equipment and month for ever. So these
+jobs keep none there: each merges its batches into the stored table. The two tables that are keyed
+by equip alone are rewritten whole, because a delivery covers the fleet and touches every file.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridtriage.functions import scores
 from gridtriage.functions.months import MONTH
-from gridtriage.operators.reshape import stack, stack_labelled
+from gridtriage.operators.reshape import stack
 from gridtriage.plans import levels
+from gridtriage.sources.merges import merge_into
 from gridtriage.sources.tables import PartitionedTable, WholeTable
-from gridtriage.streaming.sinks import store_updates
+from gridtriage.streaming.sinks import fold_into
 
 VERSION = (*MONTH, "execution_date")
+REPORTED = ("in_customers", "in_survey")
 
 
 def keep_customer_impact(
     customers: DataFrame, register: DataFrame, table: WholeTable
 ) -> DataStreamWriter:
-    """Keep, per registered equipment, the count and impact of the newest month it reported.
-
-    Spark's state holds the running totals per equipment and month. These only grow, so the row
-    with the latest month and then the most rows is the current one.
-    """
-    registered = register.select("equip").distinct()
-    monthly = (
-        levels.typed_customers(customers)
-        .where(F.isnotnull("equip"))
-        .groupBy("equip", *MONTH)
-        .agg(F.count("*").alias("row_count"), F.max("sum_of_customers").alias("customers"))
-        .withColumn("customer_impact", scores.customer_impact("customers"))
-    )
+    """Keep, per registered equipment, the count and impact of the newest month it reported."""
 
-    def upsert(batch: DataFrame) -> None:
-        known = stack([table.read_or_empty(batch.schema), batch])
-        current = _latest_per_equipment(known, [*MONTH, "row_count"])
-        table.replace(current.join(registered, "equip", "left_semi"))
+    def current_impact(known: DataFrame) -> DataFrame:
+        monthly = known.groupBy("equip", *MONTH).agg(
+            F.sum("row_count").alias("row_count"), F.max("customers").alias("customers")
+        )
+        return (
+            _latest_per_equipment(monthly, MONTH)
+            .join(register.select("equip").distinct(), "equip", "left_semi")
+            .withColumn("customer_impact", scores.customer_impact("customers"))
+        )
 
-    return store_updates(monthly, upsert)
+    numbered = levels.typed_customers(customers).where(F.isnotnull("equip"))
+    counts = numbered.select(
+        "equip", *MONTH, F.lit(1).alias("row_count"), F.col("sum_of_customers").alias("customers")
+    )
+    return fold_into(counts, table, current_impact)
 
 
 def keep_criticality(ratings: DataFrame, supply: DataFrame, table: WholeTable) -> DataStreamWriter:
     """Keep, per equipment, the score of its latest version of ratings.
 
-    `supply` holds the fixed level-2 scores, one row per equip. A restatement of an older month
-    never wins. Every stored value is a maximum, so the table itself is all the state there is.
+    `supply` holds the fixed level-2 scores, one row per equip. Versions are compared by month
+    first, so a late restatement of an older month never wins.
     """
 
-    def upsert(batch: DataFrame) -> None:
-        rated = batch.withColumn("quality_of_supply_score", F.greatest(*scores.QUALITY_RATINGS))
-        versions = (
-            stack([table.read_or_empty(rated.schema), rated])
-            .groupBy("equip", *VERSION)
-            .agg(*[F.max(name).alias(name) for name in scores.FACTORS])
-        )
-        current = _latest_per_equipment(versions, VERSION)
+    def current_scores(known: DataFrame) -> DataFrame:
+        greatest = [F.max(name).alias(name) for name in scores.FACTORS]
+        current = _latest_per_equipment(known.groupBy("equip", *VERSION).agg(*greatest), VERSION)
         quality = F.greatest("quality_of_supply_score", *scores.SUPPLY_SCORES)
-        table.replace(
+        return (
             current.join(supply.select("equip", *scores.SUPPLY_SCORES), "equip", "left")
             .withColumn("quality_of_supply_score", quality)
             .select(*current.columns, scores.criticality().alias("criticality_score"))
         )
 
-    return store_updates(ratings.select("equip", *VERSION, *scores.RATINGS), upsert)
+    rated = ratings.withColumn("quality_of_supply_score", F.greatest(*scores.QUALITY_RATINGS))
+    return fold_into(rated.select("equip", *VERSION, *scores.FACTORS), table, current_scores)
 
 
-def pair_supply_feeds(
+def keep_supply_scores(
     customers: DataFrame, survey: DataFrame, table: PartitionedTable
 ) -> DataStreamWriter:
-    """Keep the three supply scores of every equipment month for which both feeds have reported.
+    """Keep, per equipment and month, the greatest supply scores and which feeds have reported.
 
-    The feeds are stacked and aggregated rather than joined. State is then one row per equipment
-    and month however many rows a collective number gets, and either feed may run far ahead.
+    The feeds are stacked and aggregated rather than joined, so the rows of a collective number
+    are never paired up and either feed may run far ahead. A batch rewrites only its own months.
     """
-    keys = ["equip", *MONTH]
-    served = levels.with_customer_impact(levels.typed_customers(customers))
-    surveyed = levels.with_survey_scores(levels.typed_survey(survey))
-    reported = (
-        stack_labelled({False: served, True: surveyed}, "is_survey")
-        .where(F.isnotnull("equip"))
-        .groupBy(*keys)
-        .agg(
-            *[F.max(name).alias(name) for name in scores.SUPPLY_SCORES],
-            (F.min("is_survey") != F.max("is_survey")).alias("in_both"),
-        )
-    )
-    paired = reported.where("in_both").drop("in_both")
-    return store_updates(paired, lambda batch: table.upsert(batch, keys))
+    keys, values = ["equip", *MONTH], [*scores.SUPPLY_SCORES, *REPORTED]
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        def merge(stored: DataFrame) -> DataFrame:
+            return stack([stored, batch]).groupBy(*keys).agg(*[F.max(v).alias(v) for v in values])
+
+        table.create(batch.schema)
+        merge_into(table, table.scheme.partitions_in(batch), merge)
+
+    feeds = [
+        levels.with_customer_impact(levels.typed_customers(customers)),
+        levels.with_survey_scores(levels.typed_survey(survey)),
+    ]
+    reports = stack(feed.withColumn(flag, F.lit(True)) for feed, flag in zip(feeds, REPORTED))
+    numbered = reports.where(F.isnotnull("equip")).select(*keys, *values)
+    return numbered.writeStream.foreachBatch(store)
+
+
+def reported_by_both(supply_scores: DataFrame) -> DataFrame:
+    """The rows of `keep_supply_scores` that are no longer waiting for the other feed."""
+    return supply_scores.dropna(subset=REPORTED).select("equip", *MONTH, *scores.SUPPLY_SCORES)
 
 
-def _latest_per_equipment(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    latest = F.max_by(F.struct(*rows.drop("equip").columns), F.struct(*order))
-    return rows.groupBy("equip").agg(latest.alias("latest")).select("equip", "latest.*")
+def _latest_per_equipment(versions: DataFrame, order: Sequence[str]) -> DataFrame:
+    newest_first = Window.partitionBy("equip").orderBy(*map(F.desc, order))
+    numbered = versions.withColumn("_age", F.row_number().over(newest_first))
+    return numbered.where(F.col("_age") == 1).drop("_age")

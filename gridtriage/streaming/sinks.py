@@ -1,23 +1,48 @@
 """Hand the batches of a stream to table writes, and run a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gridtriage.operators.reshape import stack
 from gridtriage.session import cached
+from gridtriage.sources.merges import upsert
+from gridtriage.sources.tables import PartitionedTable, WholeTable
 
+LAST_BATCH = "last_batch"
 
-def store_updates(stream: DataFrame, store: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """Call `store` with each batch's new or changed rows, which it may read more than once."""
 
-    def store_batch(batch: DataFrame, _batch_id: int) -> None:
+def upsert_totals(
+    totals: DataFrame, table: PartitionedTable, keys: Sequence[str]
+) -> DataStreamWriter:
+    """Store the rows of a streaming aggregation whenever they change."""
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        # The upsert reads the batch more than once, and its state must be updated only once.
         with cached(batch):
-            # Spark commits the state of a batch only if all of it is read, which `store` need not.
-            batch.count()
-            store(batch)
+            upsert(table, batch, keys)
+
+    return totals.writeStream.outputMode("update").foreachBatch(store)
+
+
+def fold_into(
+    stream: DataFrame, table: WholeTable, reduce: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """Replace the table, batch by batch, with what `reduce` makes of its rows and the batch's.
+
+    The batch's number is stored in the same write, as `LAST_BATCH`. A batch that is delivered
+    again after a stop is recognised by it, so `reduce` may count and sum.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if table.exists() and table.read().select(LAST_BATCH).first() == (batch_id,):
+            return
+        known = stack([table.read_or_empty(batch.schema), batch])
+        table.replace(reduce(known).withColumn(LAST_BATCH, F.lit(batch_id).cast("bigint")))
 
-    return stream.writeStream.outputMode("update").foreachBatch(store_batch)
+    return stream.writeStream.foreachBatch(store)
 
 
 def catch_up(writer: DataStreamWriter, checkpoint_folder: str) -> None:
