@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtriage.history import periods, trends
 from gridtriage.history.backfill import History, backfill, score_history
+from gridtriage.history.publish import HISTORY_TABLE, PERIODS_TABLE
 from gridtriage.sources.exports import read_sources
 from gridtriage.sources.schemes import Scheme
 from gridtriage.sources.tables import PartitionedTable, WholeTable
@@ -18,13 +19,13 @@ def history_of(spark: SparkSession, data_dir: str) -> History:
 def monthly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the score history, partitioned by month, and return it."""
     database = scratch_database(spark, "history")
-    table = PartitionedTable(spark, database, "criticality_history", Scheme.MONTH)
+    table = PartitionedTable(spark, database, HISTORY_TABLE, Scheme.MONTH)
     return backfill(read_sources(spark, data_dir), table).scores
 
 
 def validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each equipment's score as periods of validity and return that table."""
-    table = WholeTable(spark, scratch_database(spark, "history"), "criticality_periods")
+    table = WholeTable(spark, scratch_database(spark, "history"), PERIODS_TABLE)
     return table.replace(periods.validity_periods(history_of(spark, data_dir)))
 
 

@@ -88,6 +88,7 @@ def criticality_scores(*limits: int) -> str:
 REGISTERED_CUSTOMER_IMPACT = registered_customer_impact()
 QUALITY_OF_SUPPLY = quality_of_supply()
 CRITICALITY_SCORES = criticality_scores()
+PREVIEWED_SCORES = CRITICALITY_SCORES
 
 RATED_SURVEY = f"""
 SELECT equip, subst, const_yr, safety, s.file_year, s.file_month

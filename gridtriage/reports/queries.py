@@ -1,26 +1,29 @@
 """The reports, run over a folder of Parquet exports."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtriage.plans.scoring_run import preview_scores
 from gridtriage.plans.worst_case import quality_factors, scoring_inputs
 from gridtriage.reports import dominance, ranking, sensitivity, summaries
-from gridtriage.reports.scorecard import scorecard
+from gridtriage.reports.scorecard import publish_scorecard, scorecard
 from gridtriage.sources.exports import EXPORT_DATE, read_export, read_sources
 from gridtriage.sources.schemas import RATINGS_TABLE
-from gridtriage.sources.tables import WholeTable
 from gridtriage.sources.workspace import scratch_database
 
 
-def scorecard_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_of(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """The scorecard, not stored, so that a report computes only the columns it uses."""
-    return scorecard(read_sources(spark, data_dir), EXPORT_DATE.year)
+    return scorecard(read_sources(spark, data_dir), run_date.year)
 
 
-def published_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_scorecard(
+    spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE
+) -> DataFrame:
     """Write the scorecard table and return it."""
-    table = WholeTable(spark, scratch_database(spark, "reports"), "equipment_scorecard")
-    return table.replace(scorecard_of(spark, data_dir))
+    database = scratch_database(spark, "reports")
+    return publish_scorecard(read_sources(spark, data_dir), database, run_date)
 
 
 def fleet_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +46,11 @@ def substation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.by_substation(scorecard_of(spark, data_dir))
 
 
-def voltage_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def voltage_age_summary(
+    spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE
+) -> DataFrame:
     """Criticality by voltage and decade of construction, for replacement planning."""
-    return summaries.by_voltage_and_age(scorecard_of(spark, data_dir))
+    return summaries.by_voltage_and_age(scorecard_of(spark, data_dir, run_date))
 
 
 def deciding_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """One row per piece of equipment: its worst-case score, place, customers, voltage and age."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,15 @@ from gridtriage.functions.nameplate import year_built
 from gridtriage.functions.text import clean_name, first_decimal
 from gridtriage.operators.snapshots import Sources
 from gridtriage.plans.worst_case import quality_factors, scoring_inputs, worst_case_scores
+from gridtriage.sources.tables import WholeTable
+
+SCORECARD_TABLE = "equipment_scorecard"
+
+
+def publish_scorecard(sources: Sources, database: str, run_date: date) -> DataFrame:
+    """Replace the scorecard table and return it."""
+    table = WholeTable(sources.ratings.sparkSession, database, SCORECARD_TABLE)
+    return table.replace(scorecard(sources, run_date.year))
 
 
 def scorecard(sources: Sources, current_year: int) -> DataFrame:

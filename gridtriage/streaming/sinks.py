@@ -37,10 +37,9 @@ def fold_into(
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if table.exists() and table.read().select(LAST_BATCH).first() == (batch_id,):
-            return
-        known = stack([table.read_or_empty(batch.schema), batch])
-        table.replace(reduce(known).withColumn(LAST_BATCH, F.lit(batch_id).cast("bigint")))
+        if not _already_holds(table, batch_id):
+            known = stack([table.read_or_empty(batch.schema), batch])
+            table.replace(reduce(known).withColumn(LAST_BATCH, F.lit(batch_id).cast("bigint")))
 
     return stream.writeStream.foreachBatch(store)
 
@@ -49,3 +48,11 @@ def catch_up(writer: DataStreamWriter, checkpoint_folder: str) -> None:
     """Process all that has arrived since the last call with this folder, then stop."""
     writer = writer.option("checkpointLocation", checkpoint_folder).trigger(availableNow=True)
     writer.start().awaitTermination()
+
+
+def _already_holds(table: WholeTable, batch_id: int) -> bool:
+    """Whether the batch was the table's last. Fails unless it is that one or the next."""
+    last = table.read().select(LAST_BATCH).first() if table.exists() else (-1,)
+    if last not in (None, (batch_id - 1,), (batch_id,)):
+        raise RuntimeError(f"Table {table} was not written with this stream's checkpoint")
+    return last == (batch_id,)
