@@ -47,3 +47,31 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request, awkward_dir) -> str:
     """Runs a test twice: on the smallest sample tables and on the awkward rows."""
     return sample_dir("sf0.001") if request.param == "sample" else awkward_dir
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes settings of the session until the test ends."""
+    usual = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            usual.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(dict(usual))
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Plan as for big tables: no automatic broadcasts, and partitions that are never merged."""
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        }
+    )

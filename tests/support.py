@@ -1,15 +1,22 @@
 """Helpers shared by the tests."""
 
+import inspect
 import math
 import os
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridtriage.session import small_frame
 from gridtriage.sources.schemas import SCHEMAS
 
 ARROW_TYPES = {
@@ -32,6 +39,25 @@ def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema([(n, ARROW_TYPES[kind]) for n, kind in columns]))
 
 
+def input_rows(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(table, rows), SCHEMAS[table])
+
+
+def of_month(year: int, month: int, *rows: dict) -> list[dict]:
+    return [{"file_year": year, "file_month": month, **row} for row in rows]
+
+
+def evaluate(spark: SparkSession, column: Column, schema: str, rows: list) -> list:
+    """The column's value on each row. A row of one column may be given as the bare value."""
+    rows = [row if isinstance(row, tuple) else (row,) for row in rows]
+    return [value for (value,) in small_frame(spark, rows, schema).select(column).collect()]
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, but every task fails as soon as it has a row to hand on."""
+    return rows.where(F.when(F.spark_partition_id() >= 0, F.raise_error("staged failure")).isNull())
+
+
 def write_exports(folder: Path, **tables: list[dict]) -> str:
     """Write a folder of exports, in which the tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -40,6 +66,15 @@ def write_exports(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def with_sql(queries: ModuleType, sql: ModuleType) -> list:
+    """Test parameters: each query with the SQL constant that has its name in upper case."""
+    return [
+        pytest.param(query, getattr(sql, name.upper()), id=name)
+        for name, query in inspect.getmembers(queries, inspect.isfunction)
+        if hasattr(sql, name.upper())
+    ]
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows of DuckDB SQL over a folder of exports."""
     with duckdb.connect() as connection:
@@ -67,10 +102,18 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert all(map(_is_close, got, wanted)), f"got {got}, wanted {wanted}"
 
 
-def executed_plan(result: DataFrame) -> str:
+def final_plan(result: DataFrame) -> str:
     """Run the DataFrame and return the plan that adaptive execution settled on."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    with redirect_stdout(StringIO()) as plan:
+        result.explain()
+    return plan.getvalue().rsplit("== Initial Plan ==", 1)[0]
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    per_task = Counter(rows.select(F.spark_partition_id()).toArrow()[0].to_pylist())
+    return max(per_task.values()) / per_task.total()
 
 
 def _without_noise(row: tuple) -> list[str]:
