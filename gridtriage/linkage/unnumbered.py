@@ -1,62 +1,40 @@
 """Propose the equipment behind customer and survey rows that lack a number.
 
-Rows are never compared pair by pair. Each is boiled down to clues: combinations of attributes in
-a form that survives abbreviation, misspelling and the two feeds' different wording. A clue votes
-if, among the equipment registered at the time that ever showed it, it singles out one. So a row
-has at most one candidate per clue, and a clue that thousands share costs a count and no more.
+Rows are never compared pair by pair. Each is boiled down to its `clues`, and a clue votes if,
+among the equipment registered at the time that ever showed it, it singles out one. So a row has
+at most one candidate per clue, and a clue that thousands share costs a count and no more.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtriage.functions import nameplate, scores
-from gridtriage.functions.conditions import all_of
 from gridtriage.functions.months import MONTH, month_key
-from gridtriage.functions.text import clean_name, empty_to_null, first_decimal, whole_number
+from gridtriage.functions.scores import SUPPLY_SCORES
+from gridtriage.linkage.clues import DESCRIBING, SIZING, clues_of
 from gridtriage.operators.joins import lookup_join
-from gridtriage.operators.reshape import one_row_each, stack, stack_labelled
+from gridtriage.operators.reshape import stack, stack_labelled
 from gridtriage.operators.snapshots import in_force, months_of
 from gridtriage.plans import levels
 from gridtriage.sources.schemas import CUSTOMER_TABLE, SURVEY_TABLE
 from gridtriage.sources.workspace import checkpoint
 
-
-class Clue(NamedTuple):
-    weight: int
-    attributes: tuple[str, ...]
-
-
-CLUES = {
-    "serial": Clue(8, ("serial",)),
-    "site_unit_voltage": Clue(4, ("site_key", "kind", "unit", "kv")),
-    "site_unit": Clue(2, ("site_key", "unit")),
-    "site_size": Clue(2, ("site_key", "kv", "size")),
-    "wording_size": Clue(2, ("wording", "kv", "size")),
-    "similar_site_unit": Clue(1, ("site_sound", "kind", "unit", "kv")),
-    "site_voltage": Clue(1, ("site_key", "kv")),
-}
-
-# Words with which either feed begins the description of an ordinary transformer.
-TRANSFORMER_WORDS = ("POWER", "TRANSFORMER", "XFMR", "BANK", "BK")
-ACCENTED, PLAIN = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝ", "AAAAAACEEEEIIIINOOOOOUUUUY"
-SHOWN = ("site", "description", "voltage", "serial_num")
+# In trials on rows whose numbers were hidden, candidates with less support were mostly wrong.
+LEAST_CONFIDENCE = 0.5
 
 
 def propose_equipment(customers: DataFrame, survey: DataFrame, register: DataFrame) -> DataFrame:
     """One row per unnumbered row of any month, with the scores it holds and its likely equipment.
 
     `confidence` is the share of the weight of the row's clues that voted for proposed_equip, and
-    matched_on names those clues. All three are null if no clue voted or the vote was tied.
+    matched_on names those clues. All three are null if the vote was weak or tied.
     """
     rows = _feed_rows(customers, survey)
     numbered = rows.where(F.isnotnull("equip"))
     unnumbered = checkpoint(
         rows.where(F.isnull("equip")).withColumn("row_id", F.monotonically_increasing_id())
     )
-    asked = _clues(unnumbered, "row_id", "delivery")
-    shown = _clues(numbered.select("equip", *SHOWN, "size").distinct(), "equip")
+    asked = clues_of(unnumbered, "row_id", "delivery")
+    shown = clues_of(numbered.select("equip", *DESCRIBING, *SIZING).distinct(), "equip")
 
     *feed_months, register_months = months_of(customers, survey, register)
     registered = in_force(register, register_months, sorted(set().union(*feed_months)))
@@ -65,8 +43,8 @@ def propose_equipment(customers: DataFrame, survey: DataFrame, register: DataFra
     return unnumbered.join(_winners(votes), "row_id", "left").select(
         "source_table",
         *MONTH,
-        *SHOWN,
-        *scores.SUPPLY_SCORES,
+        *DESCRIBING,
+        *SUPPLY_SCORES,
         "proposed_equip",
         "confidence",
         "matched_on",
@@ -74,62 +52,21 @@ def propose_equipment(customers: DataFrame, survey: DataFrame, register: DataFra
 
 
 def _feed_rows(customers: DataFrame, survey: DataFrame) -> DataFrame:
-    """Both feeds under common column names. `size` is whatever else tells units apart in a feed."""
-    served = levels.with_customer_impact(levels.typed_customers(customers)).withColumns(
-        {
-            "site": F.col("substation"),
-            "description": F.col("asset_dx"),
-            "voltage": F.col("primary_voltage"),
-            "size": first_decimal("secondary_voltage").cast("string"),
-        }
+    """Both feeds, scored, under common column names. A `delivery` is one feed's month."""
+    served = levels.with_customer_impact(levels.typed_customers(customers)).withColumnsRenamed(
+        {"substation": "site", "asset_dx": "description", "primary_voltage": "voltage"}
     )
-    surveyed = levels.with_survey_scores(levels.typed_survey(survey)).withColumns(
-        {
-            "site": F.col("subst"),
-            "description": F.col("bank_dx"),
-            "voltage": F.col("high_side_voltage"),
-            "size": F.concat(nameplate.rated_kva(), F.lit(" of "), whole_number("const_yr")),
-        }
+    surveyed = levels.with_survey_scores(levels.typed_survey(survey)).withColumnsRenamed(
+        {"subst": "site", "bank_dx": "description", "high_side_voltage": "voltage"}
     )
     rows = stack_labelled({CUSTOMER_TABLE: served, SURVEY_TABLE: surveyed}, "source_table")
     is_survey = F.col("source_table") == SURVEY_TABLE
     delivery = F.struct(month_key().alias("month"), is_survey.alias("is_survey")).alias("delivery")
     return rows.select(
-        "source_table", "equip", *MONTH, *SHOWN, "size", *scores.SUPPLY_SCORES, delivery
+        "source_table", "equip", *MONTH, *DESCRIBING, *SIZING, *SUPPLY_SCORES, delivery
     )
 
 
-def _attributes() -> dict[str, Column]:
-    site = F.translate(clean_name("site"), ACCENTED, PLAIN)
-    site_words = F.trim(F.regexp_replace(site, r"[^\p{L}\p{N}]+", " "))
-    first_word = F.upper(F.regexp_substr("description", F.lit(r"\p{L}+")))
-    return {
-        "serial": nameplate.serial_number(),
-        # Later words shrink to their initials, so 'ASH JUNCTION' and 'Ash Jct.' agree.
-        "site_key": empty_to_null(F.regexp_replace(site_words, r"( \p{L})\p{L}+", "$1")),
-        "site_sound": F.soundex(site),
-        # Other kinds agree in their first letters: 'REGULATOR' and 'REG', 'MOBILE UNIT' and 'MOB'.
-        "kind": F.when(first_word.isin(*TRANSFORMER_WORDS), "").otherwise(first_word.substr(1, 3)),
-        "unit": first_decimal("description"),
-        "wording": clean_name("description"),
-        "kv": first_decimal("voltage"),
-    }
-
-
-def _clues(rows: DataFrame, *kept: str) -> DataFrame:
-    """One row per clue whose attributes the row has, with their values hashed to a `signature`."""
-
-    def signature(name: str, clue: Clue) -> Column:
-        is_known = all_of(map(F.isnotnull, clue.attributes))
-        return F.when(is_known, F.xxhash64(F.lit(name), *clue.attributes))
-
-    each_clue = one_row_each(
-        {"clue": name, "weight": clue.weight, "signature": signature(name, clue)}
-        for name, clue in CLUES.items()
-    )
-    return rows.withColumns(_attributes()).select(*kept, each_clue).where(F.isnotnull("signature"))
-
-
 def _whereabouts(numbered: DataFrame, registered: DataFrame) -> DataFrame:
     """Per equip, the months it was registered in and the deliveries that hold its number.
 
@@ -149,12 +86,12 @@ def _single_holders(asked: DataFrame, shown: DataFrame, whereabouts: DataFrame)
     Of several holders, one still stands out if it alone is missing from that delivery.
     """
     questions = asked.groupBy("signature").agg(F.collect_set("delivery").alias("deliveries"))
-    holders = lookup_join(shown.select("signature", "equip").distinct(), questions, "signature", "inner")
+    holders = lookup_join(shown, questions, "signature", "inner")
     equip = F.col("equip")
     if_missing = F.when(~F.array_contains("reported", F.col("delivery")), equip)
 
     def sole(holder: Column) -> Column:
-        return F.when(F.count(holder) == 1, F.min(holder))
+        return F.when(F.min(holder) == F.max(holder), F.min(holder))
 
     return (
         lookup_join(holders, whereabouts, "equip", "inner")
@@ -166,23 +103,17 @@ def _single_holders(asked: DataFrame, shown: DataFrame, whereabouts: DataFrame)
 
 
 def _winners(votes: DataFrame) -> DataFrame:
-    """Per row_id, the candidate with strictly the most weight behind it."""
+    """Per row_id, the candidate that alone reaches `LEAST_CONFIDENCE`."""
     same_row = Window.partitionBy("row_id")
-    ballot = F.when(F.isnotnull("candidate"), F.col("weight"))
-    by_weight = same_row.orderBy(ballot.desc_nulls_last())
     return (
         votes.groupBy("row_id", "candidate")
         .agg(
             F.sum("weight").alias("weight"),
             F.array_join(F.sort_array(F.collect_list("clue")), ",").alias("matched_on"),
         )
-        .withColumns(
-            {
-                "confidence": F.col("weight") / F.sum("weight").over(same_row),
-                "place": F.row_number().over(by_weight),
-                "lead": ballot - F.zeroifnull(F.lead(ballot).over(by_weight)),
-            }
-        )
-        .where((F.col("place") == 1) & (F.col("lead") > 0))
+        .withColumn("confidence", F.col("weight") / F.sum("weight").over(same_row))
+        .where(F.isnotnull("candidate") & (F.col("confidence") >= LEAST_CONFIDENCE))
+        .withColumn("is_alone", F.count("*").over(same_row) == 1)
+        .where("is_alone")
         .select("row_id", F.col("candidate").alias("proposed_equip"), "confidence", "matched_on")
     )

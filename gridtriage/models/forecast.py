@@ -19,9 +19,10 @@ def rise_probabilities(history: History, months_back: int = 0) -> DataFrame:
     as_of, position = len(history.months) - months_back, F.col("position")
     score = F.col("criticality_score")
     next_score = neighbouring_month(["criticality_score"], 1)["criticality_score"]
+    rose = (next_score > score).alias("rose")
     examples = checkpoint(
         history.positioned()
-        .select("equip", position, score, (next_score > score).alias("rose"), _signs().alias("signs"))
+        .select("equip", position, score, rose, _signs().alias("signs"))
         .where(score.isNotNull())
     )
     earlier = examples.where((position < as_of) & F.isnotnull("rose"))

@@ -63,10 +63,12 @@ def with_probability(rows: DataFrame, training: DataFrame, features: str, label:
     with few-valued features the iterations do not grow with the fleet. Unless the training rows
     show both outcomes, every row gets their smoothed share of true labels.
     """
-    examples = checkpoint(training.groupBy(features, F.col(label).cast("int").alias("label")).count())
+    outcome = F.col(label).cast("int").alias("label")
+    examples = checkpoint(training.groupBy(features, outcome).count())
     seen = dict(examples.groupBy("label").sum("count").collect())
     if len(seen) < 2:
-        return rows.withColumn("probability", F.lit((seen.get(1, 0) + 1) / (sum(seen.values()) + 2)))
+        share = (seen.get(1, 0) + 1) / (sum(seen.values()) + 2)
+        return rows.withColumn("probability", F.lit(share))
 
     vector = {"_vector": array_to_vector(F.col(features).cast("array<double>"))}
     regression = LogisticRegression(featuresCol="_vector", weightCol="count", regParam=SHRINKAGE)

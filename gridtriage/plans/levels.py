@@ -6,6 +6,7 @@ de-duplicated on the way: equipment with several rows in a source gets a row for
 `gridtriage.plans.worst_case` gives one row per piece of equipment instead.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -92,6 +93,9 @@ def _for_register(feed: DataFrame, register: DataFrame) -> DataFrame:
     return salted_left_join(register.select("equip"), feed.drop(*MONTH), "equip")
 
 
-def _traced(rows: DataFrame, values, stamps, source: str) -> DataFrame:
+def _traced(
+    rows: DataFrame, values: Sequence[str], stamps: Sequence[str], source: str
+) -> DataFrame:
     """equip and `values`, followed by the `stamps` columns renamed to <stamp>_<source>."""
-    return rows.select("equip", *values, *[F.col(name).alias(f"{name}_{source}") for name in stamps])
+    renamed = [F.col(name).alias(f"{name}_{source}") for name in stamps]
+    return rows.select("equip", *values, *renamed)

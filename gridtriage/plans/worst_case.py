@@ -31,11 +31,12 @@ ROW_COUNTS = {
 
 def scoring_inputs(sources: Sources, keys: Sequence[str] = PER_EQUIPMENT) -> DataFrame:
     """The rows of all four sources, cut down to what scoring reads and told apart by `source`."""
+    customers = levels.typed_customers(sources.customers)
     survey = levels.with_survey_scores(levels.typed_survey(sources.survey))
     return stack_labelled(
         {
             "register": sources.register.select(*keys),
-            "customers": levels.typed_customers(sources.customers).select(*keys, "sum_of_customers"),
+            "customers": customers.select(*keys, "sum_of_customers"),
             "survey": survey.select(*keys, *scores.SURVEY_SCORES),
             "ratings": sources.ratings.select(*keys, *scores.RATINGS),
         },
@@ -50,16 +51,17 @@ def quality_factors(inputs: DataFrame, keys: Sequence[str] = PER_EQUIPMENT) -> D
     each quality factor and of quality_of_supply_score. As in level 2, only registered equipment
     has a customer impact and survey scores. deciding_count is the count behind that impact.
     """
-    count, is_rating = F.col("sum_of_customers"), F.col("source") == "ratings"
+    count, source = F.col("sum_of_customers"), F.col("source")
+    is_unrated = (source == "ratings") & F.coalesce(*scores.QUALITY_RATINGS).isNull()
     reduced = (
-        inputs.where(F.col("equip").isNotNull())
+        inputs.where(F.isnotnull("equip"))
         .groupBy(*keys)
         .agg(
-            *[F.count_if(F.col("source") == name).alias(n) for name, n in ROW_COUNTS.items()],
+            *[F.count_if(source == label).alias(name) for label, name in ROW_COUNTS.items()],
             # Zero has the lowest impact, even below that of a negative count.
             F.coalesce(F.max(F.when(count != 0, count)), F.max(count)).alias("deciding_count"),
             *[F.max(name).alias(name) for name in (*scores.SURVEY_SCORES, *scores.QUALITY_RATINGS)],
-            F.bool_or(is_rating & F.coalesce(*scores.QUALITY_RATINGS).isNull()).alias("has_unrated"),
+            F.bool_or(is_unrated).alias("has_unrated"),
         )
     )
 
@@ -74,7 +76,7 @@ def quality_factors(inputs: DataFrame, keys: Sequence[str] = PER_EQUIPMENT) -> D
         {
             "deciding_count": deciding_count,
             "customer_impact": scores.customer_impact(deciding_count),
-            **{name: F.when(registered, F.coalesce(name, default)) for name in scores.SURVEY_SCORES},
+            **{n: F.when(registered, F.coalesce(n, default)) for n in scores.SURVEY_SCORES},
             "level3_rows": in_ratings * level2_partners(in_customers) * level2_partners(in_survey),
         }
     ).withColumn("quality_of_supply_score", scores.quality_of_supply())

@@ -24,8 +24,9 @@ def distinct_equipment(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Rows are sketched once, by month. Years and histories are unions of those sketches.
     """
+    numbers = {name: rows.select(*MONTH, "equip") for name, rows in tables.items()}
     monthly = (
-        stack_labelled({n: rows.select(*MONTH, "equip") for n, rows in tables.items()}, "table_name")
+        stack_labelled(numbers, "table_name")
         .groupBy("table_name", *MONTH)
         .agg(
             F.count("*").alias("row_count"),

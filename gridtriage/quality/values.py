@@ -16,7 +16,9 @@ from gridtriage.sources.tables import WholeTable
 
 def is_stray(flag: str, level: int) -> Column:
     """True if a raw flag holds a mark that is neither its own level nor a way of saying unset."""
-    return ~is_blank(flag) & ~F.coalesce(whole_number(flag).isin(0, level), F.lit(False))
+    mark = F.col(flag)
+    is_plain = mark.isNull() | mark.isin("", "0", str(level))
+    return ~(is_plain | is_blank(mark) | whole_number(mark).isin(0, level).eqNullSafe(True))
 
 
 def source_rules() -> dict[str, dict[str, Column]]:

@@ -62,7 +62,8 @@ def deciding_factors(factors: DataFrame) -> DataFrame:
 
 
 def _counts() -> list[Column]:
-    return [F.count("*").alias("equipment_count"), F.count("criticality_score").alias("scored_count")]
+    scored = F.count("criticality_score")
+    return [F.count("*").alias("equipment_count"), scored.alias("scored_count")]
 
 
 def _mean_score() -> Column:

@@ -61,4 +61,5 @@ def _newest(rows: DataFrame, scheme: Scheme) -> DataFrame:
         wanted.append(snapshots.is_of_month(*snapshots.newest_months(rows)))
     if scheme is not Scheme.MONTH:
         wanted.append(snapshots.is_of_run(snapshots.newest_run_date(rows)))
-    return rows.where(any_of(wanted))
+    # The newest rows tend to lie together, which would leave every later load with few tasks.
+    return rows.where(any_of(wanted)).hint("rebalance")

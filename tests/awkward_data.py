@@ -15,7 +15,8 @@ NUMBERS += ["2501", "5000", "5001", "10001", "0042", "999999999", "0000000001",
 NUMBERS += ["+5", "1.", "12.5", "1,204", "1e3", "N/A"]
 MARKS = [None, None, None, "", " ", "0", "0.0", "1", "2", " 2", "3", "3.0", "4", "-1", "X", "\t"]
 SITES = [None, "", "  ", "ASH ROAD", " ash road", "Ash Rd", "ÉLAN", "élan ", "Z\t", "ＡＢ", "𝐀𝐁"]
-VOLTAGES = [None, "", "KV", "69", "69 kV", "69KV ", "69kvkv", "34.5", "34.50", "115/69", ".5", "UNK"]
+VOLTAGES = [None, "", "KV", "69", "69 kV", "69KV ", "69kvkv", "34.5", "34.50", "115/69"]
+VOLTAGES += [".5", "UNK"]
 YEARS = [None, "1879", "1880", "1999", "2000.0", "2022", "2023", "9999", "old"]
 FILLERS = [None, "", "UNKNOWN", "000000", "n/a"]
 
@@ -57,7 +58,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     pick = random.choice
 
     def serial() -> str | None:
-        return pick([pick(FILLERS)] * 4 + [pick(["sn{}", " SN{} "]).format(random.randrange(1, 120))])
+        filler, spelling = pick(FILLERS), pick(["sn{}", " SN{} "])
+        return pick([filler] * 4 + [spelling.format(random.randrange(1, 120))])
 
     def customer() -> dict:
         return {
@@ -149,7 +151,8 @@ def _csv_lines(random: Random, columns: tuple[str, ...], values) -> list[str]:
         equip = pick([*map(str, EQUIPMENT[:12]), " 5 ", "007", "100", "", "x", "1.0", "9" * 19])
         record = {"equip": equip, **values()}
         fields = [(record.get(name) or "").replace("\n", "") for name in layout]
-        rows.append(pick([fields] * 6 + [fields[:-2], [*fields, "surplus"], [*fields, ""], ["END"]]))
+        misshapen = [fields[:-2], [*fields, "surplus"], [*fields, ""], ["END"]]
+        rows.append(pick([fields] * 6 + misshapen))
 
     lines = []
     for row in rows * pick([0, 1, 1, 1, 1, 1, 1, 1]):

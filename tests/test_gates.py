@@ -52,7 +52,7 @@ def test_fresh_rows_gate_goes_by_the_newest_date(spark, database):
 
 def test_new_partition_gate_compares_counts(spark, database):
     for name, months in {"two": (1, 3), "other_two": (5, 7), "one": (9, 10)}.items():
-        rows = spark.range(*months).withColumns({"file_year": F.lit(2022), "file_month": F.col("id")})
+        rows = spark.range(*months).selectExpr("id", "2022 AS file_year", "id AS file_month")
         PartitionedTable(spark, database, name, Scheme.MONTH).overwrite_partitions(rows)
 
     def is_open(*pairs: tuple[str, str]) -> bool:

@@ -4,7 +4,6 @@ from itertools import pairwise
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import functions as F
 
 from gridtriage.history import incremental, periods, queries, sql
 from gridtriage.history.backfill import backfill

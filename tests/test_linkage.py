@@ -18,11 +18,11 @@ def test_job_matches_its_sql(spark, data_dir, query, expected):
 
 
 def test_unnumbered_rows_are_matched_across_feeds_and_spellings(spark, tmp_path):
-    def customer(equip, site, description):
-        return {"equip": equip, "substation": site, "asset_dx": description, "primary_voltage": "69"}
+    def customer(equip, site, text):
+        return {"equip": equip, "substation": site, "asset_dx": text, "primary_voltage": "69"}
 
-    def surveyed(equip, site, description):
-        return {"equip": equip, "subst": site, "bank_dx": description, "high_side_voltage": "69KV"}
+    def surveyed(equip, site, text):
+        return {"equip": equip, "subst": site, "bank_dx": text, "high_side_voltage": "69KV"}
 
     numbered = [
         surveyed(1, "Elan Jct.", "BK 1"),
@@ -68,4 +68,4 @@ def test_hidden_numbers_are_mostly_recovered(spark):
     hidden, answered, right = proposed.agg(
         F.count("*"), F.count("proposed_equip"), F.count_if(F.col("proposed_equip") == truth)
     ).first()
-    assert hidden > 500 and right >= 0.9 * hidden and right >= 0.97 * answered
+    assert hidden > 500 and right >= 0.9 * hidden and right >= 0.99 * answered

@@ -1,7 +1,6 @@
 """The models: accuracy on held-out labels, no leaks of the answer, and repeatable results."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from gridtriage.functions.months import key_of, month_key

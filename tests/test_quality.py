@@ -84,5 +84,5 @@ def test_heavy_keys_are_found_among_very_many_light_ones(spark, as_if_large):
         key.alias("key"), F.lit(7).alias("constant"), F.lit(None).alias("unknown")
     )
     found = {row[:2]: row[2] for row in sketches.heavy_keys(rows, rows.columns).collect()}
-    exact = {("key", "all in one task"): 4_000, ("key", "spread out"): 4_950, ("constant", "7"): size}
-    assert found == pytest.approx(exact, abs=size * 0.005)
+    exact = {("key", "all in one task"): 4_000, ("key", "spread out"): 4_950}
+    assert found == pytest.approx(exact | {("constant", "7"): size}, abs=size * 0.005)

@@ -13,7 +13,7 @@ from gridtriage.sources.tables import PartitionedTable, WholeTable
 from gridtriage.streaming import queries, sql
 from gridtriage.streaming.sinks import catch_up, fold_into
 from tests.awkward_data import awkward_tables
-from tests.support import assert_matches_sql, arrow_table, sample_dir, with_sql
+from tests.support import arrow_table, assert_matches_sql, sample_dir, with_sql
 
 ONE_FILE_AT_A_TIME = {"maxFilesPerTrigger": 1}
 
