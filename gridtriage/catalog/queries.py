@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtriage.catalog import feeds, partitions
-from gridtriage.sources.exports import import_exports, read_export
+from gridtriage.sources.exports import import_exports, read_export, read_exports
 from gridtriage.sources.schemas import PARTITION_CATALOG, SNAPSHOT_TABLES, TABLE_FEEDS
 from gridtriage.sources.schemes import Scheme
 from gridtriage.sources.tables import PartitionedTable
@@ -49,4 +49,4 @@ def tables_to_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _catalog_and_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_export(spark, data_dir, table) for table in (PARTITION_CATALOG, TABLE_FEEDS)]
+    return read_exports(spark, data_dir, PARTITION_CATALOG, TABLE_FEEDS)

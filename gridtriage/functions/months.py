@@ -16,9 +16,9 @@ def key_of(month: Month) -> int:
     return year * 100 + month_of_year
 
 
-def month_key() -> Column:
+def month_key(year: str = "file_year", month: str = "file_month") -> Column:
     """The row's month in the form of `key_of`."""
-    return F.col("file_year") * 100 + F.col("file_month")
+    return F.col(year) * 100 + F.col(month)
 
 
 def year_of(key: Column) -> Column:

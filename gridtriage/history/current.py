@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtriage.functions.months import MONTH, month_key
+from gridtriage.operators.reshape import stack_labelled
 from gridtriage.sources.tables import WholeTable
 
 CURRENT = (*MONTH, "quality_of_supply_score", "criticality_score")
@@ -23,18 +24,12 @@ def merge_monthly_scores(table: WholeTable, scores: DataFrame) -> DataFrame:
         *[F.col(column).alias(name) for column, name in zip(MONTH, FIRST_SEEN)],
         F.col("criticality_score").alias("peak_score"),
     )
-    stored = table.read_or_empty(arriving.schema).select(*arriving.columns)
-    known = stored.withColumn("is_new", F.lit(False)).unionByName(
-        arriving.withColumn("is_new", F.lit(True))
-    )
-    merged = (
-        known.groupBy("equip")
-        .agg(
-            F.max_by(F.struct(*CURRENT), F.struct(*MONTH, "is_new")).alias("current"),
-            F.min(F.struct(*FIRST_SEEN)).alias("first_seen"),
-            F.max("peak_score").alias("peak_score"),
-        )
-        .select("equip", "current.*", "first_seen.*", "peak_score")
+    known = stack_labelled({0: table.read_or_empty(arriving.schema), 1: arriving}, "arrival")
+    month_then_arrival = month_key() * 2 + F.col("arrival")
+    merged = known.groupBy("equip").agg(
+        *[F.max_by(name, month_then_arrival).alias(name) for name in CURRENT],
+        *[F.min_by(name, month_key(*FIRST_SEEN)).alias(name) for name in FIRST_SEEN],
+        F.max("peak_score").alias("peak_score"),
     )
     newest_of_all = known.agg(F.max(month_key())).scalar()
     return table.replace(merged.withColumn("active", month_key() == newest_of_all))

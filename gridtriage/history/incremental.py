@@ -1,6 +1,6 @@
 """Bring stored scores up to a later month by rescoring only the equipment whose inputs changed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtriage.functions.scores import customer_impact
@@ -21,9 +21,9 @@ def rescore(table: WholeTable, before: Sources, after: Sources) -> DataFrame:
 
     Returns the changes that were applied; see `score_changes`. Running it again finds none.
     """
-    old_inputs, new_inputs = scoring_inputs(before), scoring_inputs(after)
-    changed = written_copy(changed_equipment(old_inputs, new_inputs), "changed")
-    new_scores = _scores(new_inputs.join(changed, "equip", "left_semi"))
+    inputs = changed_inputs(scoring_inputs(before), scoring_inputs(after))
+    changed = written_copy(inputs, "changed")
+    new_scores = _scores(changed.where("in_new"))
     old_scores = table.read_or_empty(new_scores.schema).join(changed, "equip", "left_semi")
     changes = written_copy(score_changes(old_scores, new_scores), "changes")
     apply_changes(table, changes)
@@ -35,21 +35,26 @@ def score_in_full(table: WholeTable, snapshots: Sources) -> DataFrame:
     return table.replace(_scores(scoring_inputs(snapshots)))
 
 
-def changed_equipment(old_inputs: DataFrame, new_inputs: DataFrame) -> DataFrame:
-    """The equipment that has a row in one set of `scoring_inputs` and not in the other.
+def changed_inputs(old_inputs: DataFrame, new_inputs: DataFrame) -> DataFrame:
+    """All `scoring_inputs`, old or `in_new`, of the equipment that has one on only one side.
 
-    Customer counts drift every month, so they are compared by their impact.
+    Customer counts drift every month, so they are compared by their impact and one count stands
+    for all with the same. That leaves even a collective number with just a few rows.
     """
-    is_new = F.col("is_new")
+    is_new, count = F.col("is_new"), F.col("sum_of_customers")
+    has_changed = F.bool_or("is_one_sided").over(Window.partitionBy("equip"))
     return (
         stack_labelled({False: old_inputs, True: new_inputs}, "is_new")
-        .where(F.col("equip").isNotNull())
-        .withColumn("sum_of_customers", customer_impact("sum_of_customers"))
-        .groupBy(*new_inputs.columns)
-        .agg((F.min(is_new) == F.max(is_new)).alias("is_one_sided"))
-        .where("is_one_sided")
-        .select("equip")
-        .distinct()
+        .where(F.isnotnull("equip"))
+        .groupBy(*new_inputs.drop("sum_of_customers").columns, customer_impact(count))
+        .agg(
+            F.max(count).alias("sum_of_customers"),
+            F.max(is_new).alias("in_new"),
+            (F.min(is_new) == F.max(is_new)).alias("is_one_sided"),
+        )
+        .withColumn("has_changed", has_changed)
+        .where("has_changed")
+        .select(*new_inputs.columns, "in_new")
     )
 
 

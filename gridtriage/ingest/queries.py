@@ -6,7 +6,7 @@ from gridtriage.functions.months import Month
 from gridtriage.ingest import history, landing, layouts, supplements
 from gridtriage.operators.snapshots import in_month
 from gridtriage.sources import schemas
-from gridtriage.sources.exports import read_export
+from gridtriage.sources.exports import read_export, read_exports
 from gridtriage.sources.schemes import Scheme
 from gridtriage.sources.tables import PartitionedTable
 from gridtriage.sources.workspace import scratch_database
@@ -17,7 +17,7 @@ SUPPLEMENTED_MONTH = (2022, 9)
 
 def read_landing_zone(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The file listing and the files' lines."""
-    return [read_export(spark, data_dir, t) for t in (schemas.LANDING_FILES, schemas.LANDING_LINES)]
+    return read_exports(spark, data_dir, schemas.LANDING_FILES, schemas.LANDING_LINES)
 
 
 def column_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,5 +47,5 @@ def supplemented_customers(
     database = scratch_database(spark, "ingest")
     table = PartitionedTable(spark, database, "customer_count_supplemented", Scheme.MONTH)
     snapshot = in_month(read_export(spark, data_dir, schemas.CUSTOMER_TABLE), month)
-    table.overwrite_partition(supplements.unsupplemented(snapshot), month)
+    table.overwrite_partition(supplements.unsupplemented(snapshot.hint("rebalance")), month)
     return supplements.merge_supplements(table, month, *read_landing_zone(spark, data_dir))

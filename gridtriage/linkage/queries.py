@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtriage.linkage import serials, substations, unnumbered
-from gridtriage.sources.exports import read_sources
+from gridtriage.sources.exports import read_exports
+from gridtriage.sources.schemas import CUSTOMER_TABLE, RATINGS_TABLE, REGISTER_TABLE, SURVEY_TABLE
 
 
 def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equipment numbers grouped by the serial numbers that they shared."""
-    sources = read_sources(spark, data_dir)
-    return serials.identity_groups(sources.survey, sources.ratings)
+    return serials.identity_groups(*read_exports(spark, data_dir, SURVEY_TABLE, RATINGS_TABLE))
 
 
 def substation_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer feed's name for each substation spelling of the survey."""
-    sources = read_sources(spark, data_dir)
-    return substations.substation_crosswalk(sources.survey, sources.customers)
+    tables = read_exports(spark, data_dir, SURVEY_TABLE, CUSTOMER_TABLE)
+    return substations.substation_crosswalk(*tables)
 
 
 def proposed_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely equipment of every customer and survey row that lacks a number."""
-    sources = read_sources(spark, data_dir)
-    return unnumbered.propose_equipment(sources.customers, sources.survey, sources.register)
+    tables = read_exports(spark, data_dir, CUSTOMER_TABLE, SURVEY_TABLE, REGISTER_TABLE)
+    return unnumbered.propose_equipment(*tables)

@@ -5,19 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtriage.history.queries import history_of
 from gridtriage.models import clusters, forecast, imputation
 from gridtriage.reports.queries import scorecard_of
-from gridtriage.sources.exports import read_sources
+from gridtriage.sources.exports import read_exports
+from gridtriage.sources.schemas import CUSTOMER_TABLE, RATINGS_TABLE, SURVEY_TABLE
 
 
 def suggested_financial_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted financial rating for all currently rated equipment."""
-    sources = read_sources(spark, data_dir)
-    return imputation.suggest_financial_ratings(sources.ratings, sources.survey, sources.customers)
+    tables = read_exports(spark, data_dir, RATINGS_TABLE, SURVEY_TABLE, CUSTOMER_TABLE)
+    return imputation.suggest_financial_ratings(*tables)
 
 
 def estimated_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the customers served by all currently surveyed equipment."""
-    sources = read_sources(spark, data_dir)
-    return imputation.estimate_customer_counts(sources.survey, sources.customers)
+    tables = read_exports(spark, data_dir, SURVEY_TABLE, CUSTOMER_TABLE)
+    return imputation.estimate_customer_counts(*tables)
 
 
 def rise_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtriage.plans import gates
+from gridtriage.plans import gates, totals
 from gridtriage.plans import scoring_run as run
 from gridtriage.plans.loads import Load, TableRef, run_load
 from gridtriage.sources import schemas
@@ -99,6 +99,13 @@ def rated_survey(
     return load.target.at(spark, refined_db).read()
 
 
+def newest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import all months, and show which partitions a run would read and how large they are."""
+    databases = import_inputs(spark, data_dir, newest_only=False)
+    as_read = [*run.RAW_INPUTS, run.REGISTER, run.RATINGS_BY_MONTH, run.RATINGS_BY_RUN_DATE]
+    return totals.extract_counts(run.input_tables(spark, *databases, as_read))
+
+
 def new_file_gate(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """Which history folders hold a file named for the run date."""
     return gates.new_file_report(read_export(spark, data_dir, schemas.LANDING_FILES), run_date)

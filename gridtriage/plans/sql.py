@@ -4,6 +4,7 @@ from gridtriage.catalog.sql import FEED_PARTITION_COUNTS
 from gridtriage.functions.sql import (
     FLAGS,
     MONTH_KEY,
+    SNAPSHOT_TABLES,
     each,
     flag_score,
     impact,
@@ -13,6 +14,8 @@ from gridtriage.functions.sql import (
 )
 
 RUN_DATE = "DATE '2022-11-07'"
+BY_MONTH = "'file_year=' || file_year || '/file_month=' || file_month"
+BY_DATE = "'execution_date=' || execution_date"
 SURVEY_SCORES = f"""
     {flag_score("load_serving")} AS load_serving_capability_score,
     {flag_score("regulatory_compliance")} AS regulatory_compliance_score
@@ -85,11 +88,28 @@ def criticality_scores(*limits: int) -> str:
     """
 
 
+def partition_counts(*contents: tuple[str, str, str]) -> str:
+    """Control totals of each (table name, expression for the partition's name, rows)."""
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{table}' AS table_name, {spec} AS partition_spec, count(*) AS row_count,
+               count(DISTINCT equip) AS equipment_count
+        FROM ({rows}) GROUP BY partition_spec
+        """
+        for table, spec, rows in contents
+    )
+
+
 REGISTERED_CUSTOMER_IMPACT = registered_customer_impact()
 QUALITY_OF_SUPPLY = quality_of_supply()
 CRITICALITY_SCORES = criticality_scores()
 PREVIEWED_SCORES = CRITICALITY_SCORES
 
+NEWEST_EXTRACTS = partition_counts(
+    *[(table, BY_MONTH, newest(table)) for table in SNAPSHOT_TABLES],
+    ("fact_characteristics_l2", BY_DATE, NEWEST_RATING_RUN),
+)
+
 RATED_SURVEY = f"""
 SELECT equip, subst, const_yr, safety, s.file_year, s.file_month
 FROM {newest("load_serving_regulatory_compliance")} s JOIN ({NEWEST_RATING_RUN}) USING (equip)

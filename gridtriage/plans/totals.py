@@ -5,19 +5,20 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtriage.operators.reshape import stack_labelled
+from gridtriage.operators.reshape import stack
+from gridtriage.plans.loads import extract_newest
 from gridtriage.sources.schemes import Partition
 from gridtriage.sources.tables import PartitionedTable
 
 
 def stored_counts(tables: Iterable[PartitionedTable]) -> DataFrame:
     """Rows and distinct equipment in every filled partition of the tables."""
-    labelled = {
-        table.name: table.read().select(table.scheme.spec().alias("partition_spec"), "equip")
-        for table in tables
-    }
-    stacked = stack_labelled(labelled, "table_name")
-    return stacked.groupBy("table_name", "partition_spec").agg(*_counts())
+    return _counts_by_table((table, table.read()) for table in tables)
+
+
+def extract_counts(tables: Iterable[PartitionedTable]) -> DataFrame:
+    """Rows and distinct equipment in the partition that a load would read from each table."""
+    return _counts_by_table((table, extract_newest(table).rows) for table in tables)
 
 
 def customer_totals(level1: PartitionedTable, loaded_now: Sequence[Partition] = ()) -> DataFrame:
@@ -35,6 +36,15 @@ def rating_totals(ratings: PartitionedTable) -> DataFrame:
     return _per_partition(ratings, *_counts(), F.sum("financial").alias("financial_total"))
 
 
+def _counts_by_table(contents: Iterable[tuple[PartitionedTable, DataFrame]]) -> DataFrame:
+    keys = ["table_name", "partition_spec"]
+    labelled = [
+        rows.select(F.lit(table.name), table.scheme.spec(), "equip").toDF(*keys, "equip")
+        for table, rows in contents
+    ]
+    return stack(labelled).groupBy(*keys).agg(*_counts())
+
+
 def _per_partition(table: PartitionedTable, *totals: Column) -> DataFrame:
     return table.read().groupBy(*table.scheme.columns).agg(*totals)
 

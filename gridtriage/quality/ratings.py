@@ -41,25 +41,18 @@ def carry_forward(ratings: DataFrame) -> DataFrame:
 
 def restatements(ratings: DataFrame) -> DataFrame:
     """Equipment months rated on several dates, and the ratings that differ from first to last."""
-    version = F.struct("execution_date", *RATINGS)
-    changed = {name: ~F.equal_null(f"first.{name}", f"last.{name}") for name in RATINGS}
+    issued = F.col("execution_date")
+    changed = {n: ~F.equal_null(F.min_by(n, issued), F.max_by(n, issued)) for n in RATINGS}
     return (
         _greatest_ratings(ratings, "equip", *MONTH, "execution_date")
         .groupBy("equip", *MONTH)
         .agg(
             F.count("*").cast("int").alias("versions"),
-            F.min(version).alias("first"),
-            F.max(version).alias("last"),
-        )
-        .where(F.col("versions") > 1)
-        .select(
-            "equip",
-            *MONTH,
-            "versions",
-            F.col("first.execution_date").alias("first_date"),
-            F.col("last.execution_date").alias("last_date"),
+            F.min(issued).alias("first_date"),
+            F.max(issued).alias("last_date"),
             listed_where(changed).alias("changed_ratings"),
         )
+        .where(F.col("versions") > 1)
     )
 
 

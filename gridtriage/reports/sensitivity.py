@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from gridtriage.functions import scores
 from gridtriage.functions.conditions import any_of, listed_where
-from gridtriage.functions.months import MONTH
+from gridtriage.functions.months import month_key
 from gridtriage.functions.scores import FACTORS, POINTS, SHORT_NAMES, CustomerLimits
 from gridtriage.operators.joins import lookup_join
 from gridtriage.operators.reshape import one_row_each
 from gridtriage.operators.snapshots import Sources
 from gridtriage.plans import worst_case
-from gridtriage.sources.workspace import checkpoint, written_copy
+from gridtriage.sources.workspace import checkpoint
 
 LIMIT_SCENARIOS = {"halved": CustomerLimits(249, 2500), "doubled": CustomerLimits(999, 10000)}
 
@@ -106,24 +106,17 @@ def scores_with_earlier_ratings(scorecard: DataFrame, ratings: DataFrame) -> Dat
 
     `ratings` has all its months. The value taken is the greatest of the newest month that has one.
     """
-    missing = {name: F.isnull(name) for name in scores.WEIGHTED_RATINGS}
-    incomplete = written_copy(
-        scorecard.where(any_of(missing.values())).select("equip", *worst_case.SCORE_COLUMNS),
-        "incomplete",
-    )
+    names = scores.WEIGHTED_RATINGS
 
     def last_known(name: str) -> Column:
-        return F.max(F.when(F.isnotnull(name), F.struct(*MONTH, name)))[name].alias(f"last_{name}")
+        month_then_value = month_key().cast("bigint") * 2**32 + F.col(name)
+        return F.max_by(name, month_then_value).alias(f"last_{name}")
 
-    earlier = (
-        ratings.join(incomplete, "equip", "left_semi")
-        .groupBy("equip")
-        .agg(*map(last_known, missing))
-    )
-    restored = {name: missing[name] & F.isnotnull(f"last_{name}") for name in missing}
-    score = scores.criticality(**{name: F.coalesce(name, f"last_{name}") for name in missing})
+    earlier = ratings.groupBy("equip").agg(*map(last_known, names))
+    restored = {name: F.isnull(name) & F.isnotnull(f"last_{name}") for name in names}
+    score = scores.criticality(**{name: F.coalesce(name, f"last_{name}") for name in names})
     return (
-        incomplete.join(earlier, "equip")
+        scorecard.join(earlier, "equip")
         .where(any_of(restored.values()))
         .select(
             "equip",

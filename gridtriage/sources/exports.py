@@ -22,9 +22,13 @@ def read_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_exports(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    return [read_export(spark, data_dir, table) for table in tables]
+
+
 def read_sources(spark: SparkSession, data_dir: str) -> Sources:
     """All months of the four tables that scoring reads."""
-    return Sources(*(read_export(spark, data_dir, table) for table in SNAPSHOT_TABLES))
+    return Sources(*read_exports(spark, data_dir, *SNAPSHOT_TABLES))
 
 
 def stream_export(

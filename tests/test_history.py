@@ -71,7 +71,7 @@ def test_only_changes_that_can_move_a_score_lead_to_rescoring(spark):
 
     old = inputs({1: "10", 2: "499", None: "1"}, [1, 2, 3, 4], {4: None, 5: 1})
     new = inputs({1: "11.0", 2: "500"}, [1, 1, 2, 4, 6], {4: None, 5: 2})
-    assert bag(incremental.changed_equipment(old, new)) == bag([(2,), (3,), (5,), (6,)])
+    assert {row.equip for row in incremental.changed_inputs(old, new).collect()} == {2, 3, 5, 6}
 
 
 def test_current_scores_do_not_depend_on_the_order_of_arrival(spark, database):

@@ -86,6 +86,22 @@ def test_a_load_of_ones_own_may_run_twice(spark, data_dir):
     assert_matches_sql(queries.rated_survey(spark, data_dir), sql.RATED_SURVEY, data_dir)
 
 
+def test_the_newest_partitions_are_picked_from_all_that_are_listed(spark, data_dir):
+    assert_matches_sql(queries.newest_extracts(spark, data_dir), sql.NEWEST_EXTRACTS, data_dir)
+
+
+def test_tables_made_elsewhere_may_have_capitals_and_padded_months(spark, database):
+    for name, month_type in [("monthly", "STRING"), ("result", "INT")]:
+        spark.sql(
+            f"CREATE TABLE {database}.{name} (EQUIP INT, FILE_YEAR INT, FILE_MONTH {month_type}) "
+            "USING PARQUET PARTITIONED BY (FILE_YEAR, FILE_MONTH)"
+        )
+    spark.sql(f"INSERT INTO {database}.monthly VALUES (1, 2021, '12'), (2, 2022, '09')")
+    load = Load([MONTHLY], lambda rows: rows.select("equip"), TableRef("result", Scheme.MONTH))
+    for _ in range(2):
+        assert bag(run_load(spark, load, database, TODAY)) == bag([(2, 2022, 9)])
+
+
 def test_a_poll_loads_only_while_a_raw_table_is_ahead(spark, databases):
     assert refresh.refresh_if_grown(spark, *databases, TODAY) == [
         (CUSTOMER_TABLE, 3, 0, True, 3),
