@@ -1,15 +1,17 @@
 """Joins on keys of which one may hold a large share of the rows.
 
-Adaptive execution splits an oversized join partition, but not in two cases that come up here:
-when the heavy side is the optional side of an outer join (`salted_left_join`), and when the
-other side comes straight out of an aggregation (`lookup_join`).
+Adaptive execution splits an oversized join partition, but not in the cases that come up here: on
+the optional side of an outer join or in a chain of joins on one key (`salted_left_join`), and when
+the other side comes straight out of an aggregation (`lookup_join`).
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtriage.operators.reshape import stack_labelled
 from gridtriage.session import small_frame
 
 ROWS_PER_SLICE = 50_000
@@ -19,33 +21,32 @@ MOST_SPLIT_KEYS = 10_000
 
 
 def salted_left_join(
-    left: DataFrame, right: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE
+    sides: Sequence[DataFrame], key: str, rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """The rows of `left.join(right, key, "left")`, with keys that are heavy in `right` spread out.
+    """Left-join the first side to each of the others, with heavy keys spread over many tasks.
 
-    The right rows of a heavy key are dealt into slices, and its left rows meet each slice. Which
-    keys count as heavy decides only where rows are joined, never what the join returns.
+    Where a key is heavy, its rows are dealt into slices, and its rows on the other sides meet each
+    slice. Every side is shuffled once. Which keys count as heavy decides only where rows are
+    joined, never what the join returns.
     """
-    heavy = _heavy_keys(right, key, rows_per_slice)
+    heavy = _heavy_keys(sides, key, rows_per_slice)
     if heavy is None:
-        return left.join(right, key, "left")
+        return reduce(lambda joined, optional: joined.join(optional, key, "left"), sides)
 
-    # The input partition tells identical rows apart. Neither it nor the row's content depends on
-    # the order of rows, so a task that is run again deals every row into the same slice.
-    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *right.columns), "_slices")
-    sliced = right.join(heavy, key, "left").select(
-        *right.columns,
-        F.when(F.col("_slices").isNotNull(), dealt).otherwise(0).alias("_slice"),
-        F.lit(True).alias("_matched"),
-    )
-    every_slice = F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)
-    repeated = left.join(heavy, key, "left").withColumn("_slice", F.explode(every_slice))
-    return (
-        repeated.join(sliced, [key, "_slice"], "left")
-        # A heavy key has partners, so a slice of it that stayed empty must not add a row.
-        .where(F.col("_matched") | F.col("_slices").isNull())
-        .drop("_slice", "_slices", "_matched")
+    slice_names = [f"_slice_{side}" for side in range(len(sides))]
+    joined, *others = (
+        _in_slices(rows.join(heavy, key, "left"), slice_names, own)
+        for rows, own in zip(sides, slice_names)
     )
+    for side, optional in enumerate(others, 1):
+        partners = optional.drop("_slices").withColumn("_matched", F.lit(True))
+        joined = (
+            joined.join(partners, [key, *slice_names], "left")
+            # A key that is heavy on this side has partners, so an empty slice must not add a row.
+            .where(F.col("_matched") | (F.col("_slices")[side] == 1))
+            .drop("_matched")
+        )
+    return joined.drop("_slices", *slice_names)
 
 
 def lookup_join(
@@ -60,24 +61,40 @@ def lookup_join(
     return rows.join(per_key.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
 
 
-def _heavy_keys(rows: DataFrame, key: str, rows_per_slice: int) -> DataFrame | None:
-    """The keys that fill more than one slice, with their number of _slices; None if there is none.
+def _heavy_keys(sides: Sequence[DataFrame], key: str, rows_per_slice: int) -> DataFrame | None:
+    """The keys that fill more than one slice, with their _slices per side; None if there is none.
 
-    Sizes are estimated from a sample of the key column, so next to nothing is shuffled. Taking
+    Sizes are estimated from a sample of the key columns, so next to nothing is shuffled. Taking
     the `MOST_SPLIT_KEYS` heaviest bounds the broadcast; any other key holds no more than about a
     ten-thousandth of the rows and is joined unsplit.
     """
     fraction = min(1.0, SAMPLED_PER_SLICE / rows_per_slice)
-    slices = F.least(F.ceil(F.count("*") / (fraction * rows_per_slice)), F.lit(MOST_SLICES))
+    samples = {side: rows.select(key).sample(fraction, seed=0) for side, rows in enumerate(sides)}
+    filled = [F.count_if(F.col("side") == side) / (fraction * rows_per_slice) for side in samples]
+    slices = [F.least(F.floor(share) + 1, F.lit(MOST_SLICES)) for share in filled]
     heaviest = (
-        rows.select(key)
-        .sample(fraction, seed=0)
+        stack_labelled(samples, "side")
         .dropna()
         .groupBy(key)
-        .agg(slices.alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"))
+        .agg(F.array(*slices).alias("_slices"))
+        .where(F.array_max("_slices") > 1)
+        .orderBy(F.array_max("_slices").desc())
         .limit(MOST_SPLIT_KEYS)
     )
     found = heaviest.collect()
-    return F.broadcast(small_frame(rows.sparkSession, found, heaviest.schema)) if found else None
+    if not found:
+        return None
+    return F.broadcast(small_frame(heaviest.sparkSession, found, heaviest.schema))
+
+
+def _in_slices(rows: DataFrame, slice_names: Sequence[str], own: str) -> DataFrame:
+    """Put each row into one slice of its `own` side and into every slice of the others."""
+    # The input partition tells identical rows apart. Neither it nor the row's content depends on
+    # the order of rows, so a task that is run again deals every row into the same slice.
+    lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    rows = rows.withColumn("_slices", F.coalesce("_slices", F.lit([1] * len(slice_names))))
+    for side, name in enumerate(slice_names):
+        slices = F.col("_slices")[side]
+        every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+        rows = rows.withColumn(name, F.pmod(lot, slices) if name == own else every_slice)
+    return rows

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridtriage.catalog.feeds import feed_partition_counts
 from gridtriage.operators.reshape import one_row_each, stack_labelled
 from gridtriage.sources.folders import holds_entry_for
+from gridtriage.sources.workspace import checkpoint
 
 
 def has_new_file(spark: SparkSession, paths: Iterable[str], run_date: date) -> bool:
@@ -84,5 +85,5 @@ def has_new_partition(spark: SparkSession, pairs: Iterable[tuple[str, str]]) ->
 
 def new_partition_report(catalog: DataFrame, feeds: DataFrame) -> DataFrame:
     """Per distinct feed, whether a catalog listing has more partitions for its source."""
-    counted = feed_partition_counts(catalog, feeds)
-    return counted.withColumn("gate_open", counted.agg(F.bool_or("updated")).scalar())
+    counted = checkpoint(feed_partition_counts(catalog, feeds))
+    return counted.withColumn("gate_open", F.lit(not counted.where("updated").isEmpty()))

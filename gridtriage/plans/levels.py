@@ -64,9 +64,7 @@ def quality_of_supply(ratings: DataFrame, customers: DataFrame, survey: DataFram
     rated = _traced(ratings, ["serial_num", *scores.QUALITY_RATINGS], MONTH, "characteristics")
     served = _traced(customers, ["customer_impact"], MONTH, "customer")
     surveyed = _traced(survey, scores.SURVEY_SCORES, MONTH, "load_serving_regulatory")
-    # Customer rows come last: collective numbers multiply rows, which are then not shuffled again.
-    combined = salted_left_join(salted_left_join(rated, surveyed, "equip"), served, "equip")
-    return combined.select(
+    return salted_left_join([rated, served, surveyed], "equip").select(
         "equip",
         "serial_num",
         *scores.QUALITY_RATINGS,
@@ -80,7 +78,7 @@ def criticality(ratings: DataFrame, quality: DataFrame) -> DataFrame:
     """Level 4: the criticality score of all rated equipment, with the run date of each input."""
     rated = _traced(ratings, scores.WEIGHTED_RATINGS, ["execution_date"], "sap_characteristics")
     supply = _traced(quality, ["quality_of_supply_score"], ["execution_date"], "quality_of_supply")
-    return salted_left_join(rated, supply, "equip").select(
+    return salted_left_join([rated, supply], "equip").select(
         "equip",
         *scores.FACTORS,
         scores.criticality().alias("criticality_score"),
@@ -90,7 +88,7 @@ def criticality(ratings: DataFrame, quality: DataFrame) -> DataFrame:
 
 
 def _for_register(feed: DataFrame, register: DataFrame) -> DataFrame:
-    return salted_left_join(register.select("equip"), feed.drop(*MONTH), "equip")
+    return salted_left_join([register.select("equip"), feed.drop(*MONTH)], "equip")
 
 
 def _traced(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtriage.plans import gates, totals
 from gridtriage.plans import scoring_run as run
 from gridtriage.plans.loads import Load, TableRef, run_load
+from gridtriage.plans.preview import preview_scores
 from gridtriage.sources import schemas
 from gridtriage.sources.exports import EXPORT_DATE, import_exports, read_export, read_sources
 from gridtriage.sources.schemes import Scheme
@@ -40,8 +41,8 @@ def criticality_scores(
 
 
 def previewed_scores(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
-    """The scores that a run would store, computed in one plan that writes no table."""
-    return run.preview_scores(read_sources(spark, data_dir), run_date)
+    """The scores that a run would store, computed straight from the exports without any table."""
+    return preview_scores(read_sources(spark, data_dir), run_date)
 
 
 def typed_customers(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:

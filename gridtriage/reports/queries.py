@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtriage.plans.scoring_run import preview_scores
+from gridtriage.plans.preview import preview_scores
 from gridtriage.plans.worst_case import quality_factors, scoring_inputs
 from gridtriage.reports import dominance, ranking, sensitivity, summaries
 from gridtriage.reports.scorecard import publish_scorecard, scorecard

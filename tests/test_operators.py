@@ -1,6 +1,6 @@
 """The building blocks: same results as the naive way, and no task that gets a whole heavy key."""
 
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 from random import Random
 
 import pytest
@@ -12,7 +12,7 @@ from gridtriage.operators.joins import lookup_join, salted_left_join
 from gridtriage.operators.ordering import with_running_totals
 from gridtriage.operators.snapshots import in_force, months_of, newest_months
 from gridtriage.session import small_frame
-from tests.support import bag, largest_task_share
+from tests.support import bag, final_plan, largest_task_share
 
 
 @pytest.fixture
@@ -22,21 +22,33 @@ def lopsided(spark):
     return spark.range(0, 40_000, numPartitions=8).select(key.alias("key"), "id")
 
 
-def test_salted_join_returns_the_rows_of_a_plain_one(spark):
-    left = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, "d"), (None, "e")]
-    # The rows of key 2 are all alike, so most of its slices stay empty.
-    right = [(1, n) for n in range(40)] + [(2, 0)] * 40 + [(3, None), (5, 0)] + [(None, 0)] * 9
-    left = small_frame(spark, left, "key int, a string")
-    right = small_frame(spark, right, "key int, b int")
-    salted = salted_left_join(left, right, "key", rows_per_slice=3)
-    assert salted.columns == ["key", "a", "b"]
-    assert bag(salted) == bag(left.join(right, "key", "left"))
+def test_salted_join_returns_the_rows_of_plain_ones(spark):
+    # Each key has its own mixture of no, one and many rows on the three sides.
+    sizes = dict(enumerate(product([0, 1, 7], repeat=3))) | {None: (7, 7, 7)}
 
+    def side(at: int, column: str):
+        # Many rows are alike and so share a slice, which leaves other slices empty.
+        rows = [(key, n // 5 or None) for key, size in sizes.items() for n in range(size[at])]
+        return small_frame(spark, rows, f"key int, {column} int")
 
-def test_salted_join_spreads_a_heavy_key(spark, lopsided, as_if_large):
-    keys = spark.range(40_000).toDF("key")
-    assert largest_task_share(keys.join(lopsided, "key", "left")) > 0.33
-    assert largest_task_share(salted_left_join(keys, lopsided, "key", rows_per_slice=500)) < 0.15
+    a, b, c = map(side, range(3), "abc")
+    salted = salted_left_join([a, b, c], "key", rows_per_slice=2)
+    assert salted.columns == ["key", "a", "b", "c"]
+    assert bag(salted) == bag(a.join(b, "key", "left").join(c, "key", "left"))
+
+
+@pytest.mark.parametrize("heavy_side", range(3))
+def test_salted_join_spreads_a_key_that_is_heavy_anywhere(spark, lopsided, as_if_large, heavy_side):
+    sides = [spark.range(40_000).toDF("key") for _ in range(2)]
+    sides.insert(heavy_side, lopsided)
+    assert largest_task_share(salted_left_join(sides, "key", rows_per_slice=10**6)) > 0.33
+    assert largest_task_share(salted_left_join(sides, "key", rows_per_slice=500)) < 0.15
+
+
+def test_salted_join_shuffles_each_side_once(spark, lopsided, as_if_large):
+    keys = [spark.range(size).toDF("key") for size in (3, 4)]
+    plan = final_plan(salted_left_join([*keys, lopsided], "key", rows_per_slice=500))
+    assert plan.count("Exchange hashpartitioning") == 3
 
 
 def test_salted_join_loses_no_row_when_tasks_fail_and_run_again(spark, lopsided, as_if_large):
@@ -45,7 +57,7 @@ def test_salted_join_loses_no_row_when_tasks_fail_and_run_again(spark, lopsided,
         if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() < 2:
             raise RuntimeError("staged failure")
 
-    joined = salted_left_join(spark.range(3).toDF("key"), lopsided, "key", rows_per_slice=500)
+    joined = salted_left_join([spark.range(3).toDF("key"), lopsided], "key", rows_per_slice=500)
     expected = [(0, n) for n in range(0, 40_000, 2)] + [(1, 1), (2, None)]
     assert bag(joined.mapInArrow(fail_once, joined.schema)) == bag(expected)
 
