@@ -64,7 +64,8 @@ def with_probability(rows: DataFrame, training: DataFrame, features: str, label:
     show both outcomes, every row gets their smoothed share of true labels.
     """
     outcome = F.col(label).cast("int").alias("label")
-    examples = checkpoint(training.groupBy(features, outcome).count())
+    merged = training.groupBy(features, outcome).count()
+    examples = checkpoint(merged.sortWithinPartitions(features, "label"))
     seen = dict(examples.groupBy("label").sum("count").collect())
     if len(seen) < 2:
         share = (seen.get(1, 0) + 1) / (sum(seen.values()) + 2)

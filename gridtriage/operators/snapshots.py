@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtriage.functions.months import MONTH, Month, key_of, month_columns, month_key
-from gridtriage.operators.reshape import stack, stack_labelled
+from gridtriage.operators.reshape import stack_labelled
 
 
 def months_of(*tables: DataFrame) -> list[list[Month]]:
     """The months of each table, oldest first, found in one job."""
-    keys = {at: rows.select(month_key().alias("key")) for at, rows in enumerate(tables)}
+    keys = {at: rows.select(month_key().alias("key")).distinct() for at, rows in enumerate(tables)}
     calendars = [[] for _ in tables]
-    for at, key in sorted(stack_labelled(keys, "at").distinct().collect()):
+    for at, key in sorted(stack_labelled(keys, "at").collect()):
         calendars[at].append(_month(key))
     return calendars
 
@@ -134,8 +134,10 @@ class Sources(NamedTuple):
 
 def _greatest(*columns: DataFrame) -> list:
     """The greatest value in each of several one-column DataFrames."""
-    side_by_side = stack(column.toDF(f"column_{at}") for at, column in enumerate(columns))
-    return list(side_by_side.agg(*map(F.max, side_by_side.columns)).first())
+    maxima = [rows.toDF("value").agg(F.max("value")) for rows in columns]
+    # The values may differ in type, so each gets a column of its own, after its label.
+    found = stack_labelled({at: rows.toDF(f"max_{at}") for at, rows in enumerate(maxima)}, "at")
+    return [values[at] for at, *values in sorted(found.collect())]
 
 
 def _month(key: int | None) -> Month | None:

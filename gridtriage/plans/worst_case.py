@@ -6,7 +6,7 @@ input of each source. Here the sources are stacked and reduced in a single aggre
 the rows of a collective number collapse before the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from gridtriage.plans import levels
 
 PER_EQUIPMENT = ("equip",)
 SCORE_COLUMNS = (*scores.FACTORS, "criticality_score")
+WEIGHED_QUALITY = "weighed_quality"
 
 # The column that counts each source's rows.
 ROW_COUNTS = {
@@ -44,42 +45,50 @@ def scoring_inputs(sources: Sources, keys: Sequence[str] = PER_EQUIPMENT) -> Dat
     )
 
 
-def quality_factors(inputs: DataFrame, keys: Sequence[str] = PER_EQUIPMENT) -> DataFrame:
+def quality_factors(
+    inputs: DataFrame,
+    keys: Sequence[str] = PER_EQUIPMENT,
+    other_limits: Mapping[str, CustomerLimits] | None = None,
+) -> DataFrame:
     """Reduce `scoring_inputs` to one row per key, which sums up its rows in levels 2 and 3.
 
     It holds the `ROW_COUNTS`, the level3_rows that they multiply to, and the greatest value of
     each quality factor and of quality_of_supply_score. As in level 2, only registered equipment
-    has a customer impact and survey scores. deciding_count is the count behind that impact.
-    """
-    count, source = F.col("sum_of_customers"), F.col("source")
-    is_unrated = (source == "ratings") & F.coalesce(*scores.QUALITY_RATINGS).isNull()
-    reduced = (
-        inputs.where(F.isnotnull("equip"))
-        .groupBy(*keys)
-        .agg(
-            *[F.count_if(source == label).alias(name) for label, name in ROW_COUNTS.items()],
-            # Zero has the lowest impact, even below that of a negative count.
-            F.coalesce(F.max(F.when(count != 0, count)), F.max(count)).alias("deciding_count"),
-            *[F.max(name).alias(name) for name in (*scores.SURVEY_SCORES, *scores.QUALITY_RATINGS)],
-            F.bool_or(is_unrated).alias("has_unrated"),
-        )
-    )
+    has a customer impact and survey scores. Spark computes only the columns that are used.
 
-    in_register, in_customers, in_survey, in_ratings = map(F.col, ROW_COUNTS.values())
-    registered, default, one = in_register > 0, F.lit(scores.DEFAULT_FLAG_SCORE), F.lit(1)
-    deciding_count = F.when(registered, F.col("deciding_count"))
+    `WEIGHED_QUALITY` is the greatest quality that level 4 would weigh; it is null without a row in
+    level 3. Each name in `other_limits` gives another such column, under those limits.
+    """
+    in_register, in_customers, in_survey, in_ratings = map(_rows_from, ROW_COUNTS)
+    one, default = F.lit(1), F.lit(scores.DEFAULT_FLAG_SCORE)
 
     def level2_partners(feed_rows: Column) -> Column:
         return F.greatest(in_register * F.greatest(feed_rows, one), one)
 
-    return reduced.withColumns(
-        {
-            "deciding_count": deciding_count,
-            "customer_impact": scores.customer_impact(deciding_count),
-            **{n: F.when(registered, F.coalesce(n, default)) for n in scores.SURVEY_SCORES},
-            "level3_rows": in_ratings * level2_partners(in_customers) * level2_partners(in_survey),
-        }
-    ).withColumn("quality_of_supply_score", scores.quality_of_supply())
+    def if_registered(score: Column) -> Column:
+        return F.when(in_register > 0, score)
+
+    def supply(limits: CustomerLimits) -> Column:
+        impact = scores.customer_impact("sum_of_customers", limits)
+        return if_registered(F.max(F.greatest(impact, *scores.SURVEY_SCORES, default)))
+
+    rating = F.greatest(*scores.QUALITY_RATINGS)
+    # A level-3 row without any quality counts 0, which outweighs a negative rating.
+    weighed_rating = F.max(F.when(F.col("source") == "ratings", F.zeroifnull(rating)))
+    columns = {
+        **{name: _rows_from(source) for source, name in ROW_COUNTS.items()},
+        "level3_rows": in_ratings * level2_partners(in_customers) * level2_partners(in_survey),
+        "customer_impact": if_registered(F.max(scores.customer_impact("sum_of_customers"))),
+        **{name: if_registered(F.coalesce(F.max(name), default)) for name in scores.SURVEY_SCORES},
+        **{name: F.max(name) for name in scores.QUALITY_RATINGS},
+        "quality_of_supply_score": F.greatest(F.max(rating), supply(STANDARD_LIMITS)),
+        **{
+            name: F.when(F.isnotnull(weighed_rating), F.greatest(weighed_rating, supply(limits)))
+            for name, limits in {WEIGHED_QUALITY: STANDARD_LIMITS, **(other_limits or {})}.items()
+        },
+    }
+    numbered = inputs.where(F.isnotnull("equip"))
+    return numbered.groupBy(*keys).agg(*[value.alias(name) for name, value in columns.items()])
 
 
 def rating_variants(
@@ -91,19 +100,12 @@ def rating_variants(
     without a level-3 row has no factors, even if it is registered.
     """
     variants = ratings.groupBy(*keys, *scores.WEIGHTED_RATINGS).agg(F.count("*").alias("copies"))
-    return variants.join(factors.where(F.col("rating_rows") > 0), list(keys), "left")
+    return variants.join(factors.where(F.isnotnull(WEIGHED_QUALITY)), list(keys), "left")
 
 
-def greatest_score(limits: CustomerLimits = STANDARD_LIMITS) -> Column:
-    """Aggregate of `rating_variants`: the greatest score under the given customer limits."""
-    quality = F.greatest(
-        scores.customer_impact("deciding_count", limits),
-        *scores.SURVEY_SCORES,
-        *scores.QUALITY_RATINGS,
-        # A level-3 row without any quality counts 0, which outweighs a negative rating.
-        F.when(F.col("has_unrated"), 0),
-    )
-    return F.max(scores.criticality(quality_of_supply_score=quality))
+def greatest_score(quality: str = WEIGHED_QUALITY) -> Column:
+    """Aggregate of `rating_variants`: the greatest score with this column as quality of supply."""
+    return F.max(scores.criticality(quality_of_supply_score=F.col(quality)))
 
 
 def worst_case_scores(
@@ -119,3 +121,7 @@ def worst_case_scores(
             F.sum(F.col("copies") * F.greatest("level3_rows", F.lit(1))).alias("row_count"),
         )
     )
+
+
+def _rows_from(source: str) -> Column:
+    return F.count_if(F.col("source") == source)

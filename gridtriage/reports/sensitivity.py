@@ -59,13 +59,13 @@ def scores_under_other_limits(
 ) -> DataFrame:
     """Per scenario, the equipment whose score would change. All scenarios share one pass."""
     newest, last_issued = sources.for_run()
-    factors = worst_case.quality_factors(worst_case.scoring_inputs(newest))
+    factors = worst_case.quality_factors(worst_case.scoring_inputs(newest), other_limits=scenarios)
     scored = (
         worst_case.rating_variants(last_issued, factors)
         .groupBy("equip")
         .agg(
             worst_case.greatest_score().alias("base_score"),
-            F.array(*map(worst_case.greatest_score, scenarios.values())).alias("scores"),
+            F.array(*map(worst_case.greatest_score, scenarios)).alias("scores"),
         )
     )
     each_scenario = F.explode(F.map_from_arrays(F.lit(list(scenarios)), "scores"))
