@@ -17,6 +17,7 @@ from gridtriage.history.publish import publish_history
 from gridtriage.ingest.files import ingest_csv
 from gridtriage.plans import gates
 from gridtriage.plans import scoring_run as run
+from gridtriage.plans.loads import UnfinishedLoadError
 from gridtriage.plans.refresh import load_missing_months, refresh_if_grown
 from gridtriage.reports.scorecard import publish_scorecard
 from gridtriage.session import session_builder
@@ -36,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return args.run(args) or DONE
-    except NoPartitionError as error:
+    except (NoPartitionError, UnfinishedLoadError) as error:
         log.error("%s", error)
         return FAILED
 

@@ -17,8 +17,16 @@ log = logging.getLogger(__name__)
 
 # The month written when no source is partitioned by month.
 NO_MONTH = (0, 0)
-# The table property in which a load that has finished leaves its receipt.
+# The table property that holds the last load's receipt, or says that it has not finished.
 LAST_LOAD = "gridtriage.last_load"
+UNFINISHED = "unfinished"
+
+
+class UnfinishedLoadError(RuntimeError):
+    """A table that must be read may be half-written, because its last load did not finish."""
+
+    def __init__(self, table: str):
+        super().__init__(f"The last load of table {table} did not finish; run it again first")
 
 
 class TableRef(NamedTuple):
@@ -54,6 +62,8 @@ def extract_newest(table: PartitionedTable) -> Extract:
     A table that is partitioned by month alone may still be read by run date, if it has an
     execution_date column; finding the date then takes a scan of that column.
     """
+    if table.get_property(LAST_LOAD) == UNFINISHED:
+        raise UnfinishedLoadError(str(table))
     try:
         partition = table.newest_partition()
     except NoPartitionError:
@@ -85,7 +95,8 @@ def run_load(
     """Run one load and return the stored rows of the partition that it replaced.
 
     Sources are read from `raw_db` if it is named and from `refined_db` otherwise. The target is
-    always in `refined_db`. A source without any partition raises `NoPartitionError`.
+    always in `refined_db`. A source without any partition raises `NoPartitionError`, and one
+    whose own load stopped part-way raises `UnfinishedLoadError`.
 
     With `resume`, nothing is written if the target's last load finished, had the same run date
     and read the very same files.
@@ -97,7 +108,8 @@ def run_load(
         log.info("Keeping %s %s, which is complete", target, target.scheme.clause(partition))
     else:
         log.info("Loading %s %s", target, target.scheme.clause(partition))
-        target.unset_property(LAST_LOAD)
+        if target.exists():
+            target.set_property(LAST_LOAD, UNFINISHED)
         target.overwrite_partition(load.transform(*[each.rows for each in extracts]), partition)
         target.set_property(LAST_LOAD, receipt)
     return target.read_partitions(partition)

@@ -3,6 +3,7 @@
 Without a watermark, Spark's state would have to hold every equipment and month for ever. So these
 jobs keep none there: each merges its batches into the stored table. The two tables that are keyed
 by equip alone are rewritten whole, because a delivery covers the fleet and touches every file.
+An input that is not a stream is read once, when the job is set up.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ from gridtriage.operators.reshape import stack
 from gridtriage.plans import levels
 from gridtriage.sources.merges import merge_into
 from gridtriage.sources.tables import PartitionedTable, WholeTable
+from gridtriage.sources.workspace import written_copy
 from gridtriage.streaming.sinks import fold_into
 
 VERSION = (*MONTH, "execution_date")
@@ -27,6 +29,7 @@ def keep_customer_impact(
     customers: DataFrame, register: DataFrame, table: WholeTable
 ) -> DataStreamWriter:
     """Keep, per registered equipment, the count and impact of the newest month it reported."""
+    registered = written_copy(register.select("equip").distinct(), "register")
 
     def current_impact(known: DataFrame) -> DataFrame:
         monthly = known.groupBy("equip", *MONTH).agg(
@@ -34,7 +37,7 @@ def keep_customer_impact(
         )
         return (
             _latest_per_equipment(monthly, MONTH)
-            .join(register.select("equip").distinct(), "equip", "left_semi")
+            .join(registered, "equip", "left_semi")
             .withColumn("customer_impact", scores.customer_impact("customers"))
         )
 
@@ -51,13 +54,14 @@ def keep_criticality(ratings: DataFrame, supply: DataFrame, table: WholeTable) -
     `supply` holds the fixed level-2 scores, one row per equip. Versions are compared by month
     first, so a late restatement of an older month never wins.
     """
+    supply = written_copy(supply.select("equip", *scores.SUPPLY_SCORES), "supply")
 
     def current_scores(known: DataFrame) -> DataFrame:
         greatest = [F.max(name).alias(name) for name in scores.FACTORS]
         current = _latest_per_equipment(known.groupBy("equip", *VERSION).agg(*greatest), VERSION)
         quality = F.greatest("quality_of_supply_score", *scores.SUPPLY_SCORES)
         return (
-            current.join(supply.select("equip", *scores.SUPPLY_SCORES), "equip", "left")
+            current.join(supply, "equip", "left")
             .withColumn("quality_of_supply_score", quality)
             .select(*current.columns, scores.criticality().alias("criticality_score"))
         )

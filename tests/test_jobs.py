@@ -1,5 +1,8 @@
 """What holds for every job, and the plans on which the main ones rely to scale."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from gridtriage.jobs import export_jobs
@@ -22,6 +25,11 @@ LOADS = {
 ROWS_WITHOUT_INPUT = {"plans.fresh_rows_gate": 8, "quality.distinct_equipment": 4}
 
 
+def test_the_documentation_lists_exactly_the_jobs():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert sorted(re.findall(r"^\| `([\w.]+)` \|", text, re.MULTILINE)) == sorted(JOBS)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_without_input_a_load_fails_and_any_other_job_reports_nothing(spark, empty_dir, name):
     if JOBS[name] in LOADS:

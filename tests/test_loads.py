@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from gridtriage.plans import queries, refresh, sql, totals
 from gridtriage.plans import scoring_run as run
@@ -10,6 +11,7 @@ from gridtriage.plans.loads import (
     Extract,
     Load,
     TableRef,
+    UnfinishedLoadError,
     extract_newest,
     run_load,
     target_partition,
@@ -18,7 +20,7 @@ from gridtriage.session import small_frame
 from gridtriage.sources.schemas import CUSTOMER_TABLE, SURVEY_TABLE
 from gridtriage.sources.schemes import Scheme
 from gridtriage.sources.tables import NoPartitionError
-from tests.support import assert_matches_sql, bag, of_month, write_exports
+from tests.support import assert_matches_sql, bag, failing, of_month, write_exports
 
 TODAY = date(2022, 11, 7)
 MONTHLY, DAILY = TableRef("monthly", Scheme.MONTH), TableRef("daily", Scheme.RUN_DATE)
@@ -82,6 +84,20 @@ def test_a_source_without_partitions_fails_the_load_before_it_writes(spark, data
     assert not load.target.at(spark, database).exists()
 
 
+def test_a_source_is_not_read_while_its_last_load_is_unfinished(spark, database):
+    MONTHLY.at(spark, database).overwrite_partition(spark.range(1), (2022, 9))
+    upstream = Load([MONTHLY], lambda rows: rows.select("id"), DAILY)
+    downstream = Load([DAILY], lambda rows: rows, TableRef("result", Scheme.RUN_DATE))
+    run_load(spark, upstream, database, TODAY)
+    with pytest.raises(SparkRuntimeException, match="staged failure"):
+        run_load(spark, Load([MONTHLY], lambda r: failing(r.select("id")), DAILY), database, TODAY)
+
+    with pytest.raises(UnfinishedLoadError, match=f"{database}.daily"):
+        run_load(spark, downstream, database, TODAY)
+    run_load(spark, upstream, database, TODAY, resume=True)
+    assert bag(run_load(spark, downstream, database, TODAY)) == bag([(0, TODAY)])
+
+
 def test_a_load_of_ones_own_may_run_twice(spark, data_dir):
     assert_matches_sql(queries.rated_survey(spark, data_dir), sql.RATED_SURVEY, data_dir)
 
