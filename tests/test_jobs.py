@@ -20,6 +20,7 @@ LOADS = {
     plans.registered_survey_scores,
     plans.quality_of_supply,
     plans.rated_survey,
+    plans.newest_extracts,
 }
 # These report on each table that they read, even an empty one.
 ROWS_WITHOUT_INPUT = {"plans.fresh_rows_gate": 8, "quality.distinct_equipment": 4}
