@@ -41,7 +41,9 @@ def rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, what the text columns of the two raw feeds hold."""
-    return values.profile_text_columns(_read(spark, data_dir, [CUSTOMER_TABLE, SURVEY_TABLE]))
+    feeds = _read(spark, data_dir, [CUSTOMER_TABLE, SURVEY_TABLE])
+    profiles = {name: values.profile_text_columns(rows) for name, rows in feeds.items()}
+    return stack_labelled(profiles, "table_name")
 
 
 def flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,15 +24,12 @@ def distinct_equipment(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Rows are sketched once, by month. Years and histories are unions of those sketches.
     """
-    numbers = {name: rows.select(*MONTH, "equip") for name, rows in tables.items()}
-    monthly = (
-        stack_labelled(numbers, "table_name")
-        .groupBy("table_name", *MONTH)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.hll_sketch_agg("equip", HLL_LOG_REGISTERS).alias("sketch"),
-        )
-    )
+    sketched = [
+        F.count("*").alias("row_count"),
+        F.hll_sketch_agg("equip", HLL_LOG_REGISTERS).alias("sketch"),
+    ]
+    per_table = {name: rows.groupBy(*MONTH).agg(*sketched) for name, rows in tables.items()}
+    monthly = stack_labelled(per_table, "table_name")
     # A table without rows still has a history to report.
     names = monthly.sparkSession.tvf.explode(F.lit(list(tables))).toDF("table_name")
     return (

@@ -9,7 +9,7 @@ from gridtriage.functions import scores
 from gridtriage.functions.conditions import any_of, count_true, labels_where
 from gridtriage.functions.months import MONTH
 from gridtriage.functions.text import is_blank, is_whole_number, whole_number
-from gridtriage.operators.reshape import one_row_each, stack, stack_labelled
+from gridtriage.operators.reshape import one_row_each, stack
 from gridtriage.sources import schemas
 from gridtriage.sources.tables import WholeTable
 
@@ -55,28 +55,22 @@ def check_rules(rows: DataFrame, rules: Mapping[str, Column], quarantine: WholeT
     )
 
 
-def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table, month and text column: nulls, blanks, numbers, distinct values, greatest length.
+def profile_text_columns(rows: DataFrame) -> DataFrame:
+    """Per month and text column: nulls, blanks, numbers, distinct values and the greatest length.
 
     Equal values are counted first, so each is shuffled once per task and examined once.
     """
-    cells = {
-        name: rows.unpivot(
-            list(MONTH), [c for c, kind in rows.dtypes if kind == "string"], "column_name", "value"
-        )
-        for name, rows in tables.items()
-    }
-    keys = ["table_name", *MONTH, "column_name"]
+    text_columns = [name for name, kind in rows.dtypes if kind == "string"]
+    is_null = F.isnull("value")
 
     def cells_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    is_null = F.col("value").isNull()
     return (
-        stack_labelled(cells, "table_name")
-        .groupBy(*keys, "value")
+        rows.select(*MONTH, F.posexplode(F.array(*text_columns)).alias("position", "value"))
+        .groupBy(*MONTH, "position", "value")
         .count()
-        .groupBy(*keys)
+        .groupBy(*MONTH, F.get(F.lit(text_columns), "position").alias("column_name"))
         .agg(
             F.sum("count").alias("row_count"),
             cells_where(is_null).alias("null_count"),

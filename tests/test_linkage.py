@@ -17,6 +17,21 @@ def test_job_matches_its_sql(spark, data_dir, query, expected):
     assert_matches_sql(query(spark, data_dir), expected, data_dir)
 
 
+def test_names_are_linked_only_within_a_month_however_long_the_history(spark, tmp_path):
+    surveyed = {"equip": 1, "subst": "ash rd"}
+    exports = {
+        SURVEY_TABLE: of_month(2010, 1, surveyed) + of_month(2022, 1, surveyed),
+        CUSTOMER_TABLE: [
+            *of_month(2010, 1, {"equip": 1, "substation": "ASH ROAD"}),
+            *of_month(2010, 2, {"equip": 1, "substation": "A MONTH LATER"}),
+            *of_month(2015, 5, {"equip": 1, "substation": "64 MONTHS LATER"}),
+            *of_month(2022, 1, {"equip": 1, "substation": "ASH ROAD"}),
+        ],
+    }
+    crosswalk = queries.substation_crosswalk(spark, write_exports(tmp_path, **exports))
+    assert bag(crosswalk) == bag([("ASH RD", "ASH ROAD", 1, 1)])
+
+
 def test_unnumbered_rows_are_matched_across_feeds_and_spellings(spark, tmp_path):
     def customer(equip, site, text):
         return {"equip": equip, "substation": site, "asset_dx": text, "primary_voltage": "69"}
