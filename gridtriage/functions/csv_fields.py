@@ -19,11 +19,17 @@ FIELD_AND_COMMA = rf"({QUOTED}|[^,]*+),"
 def split_fields(line: ColumnOrName) -> Column:
     """Array of the line's fields. Quotes may enclose a field and are doubled inside it."""
     line = as_column(line)
-    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
-    unquoted = F.transform(as_written, _unquote)
+    unquoted = F.transform(_fields_as_written(line), _unquote)
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
+def field_count(line: ColumnOrName) -> Column:
+    """The size of `split_fields`, without the cost of making the fields."""
+    line = as_column(line)
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), F.size(_fields_as_written(line))).otherwise(commas + 1)
+
+
 def header_names(header: ColumnOrName) -> Column:
     """Array of the header's names, trimmed; an empty one is named by its position, as '_c2'."""
     return F.transform(
@@ -48,6 +54,10 @@ def pick_columns(fields: Column, positions: Column, columns: Sequence[str]) -> l
     ]
 
 
+def _fields_as_written(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
+
+
 def _unquote(field: Column) -> Column:
     inside = F.substring(field, 2, F.length(field) - 2)
     is_quoted = field.rlike(rf"\A{QUOTED}\z")

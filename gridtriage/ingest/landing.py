@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridtriage.functions.csv_fields import (
     column_positions,
+    field_count,
     header_names,
     pick_columns,
     split_fields,
@@ -17,6 +18,7 @@ from gridtriage.functions.csv_fields import (
 from gridtriage.functions.months import Month, delivery_month
 from gridtriage.functions.text import first_day_in, is_blank
 from gridtriage.sources.schemas import CUSTOMER_COLUMNS, SURVEY_COLUMNS
+from gridtriage.sources.workspace import written_copy
 
 CUSTOMER_FOLDER = "history/customer_count"
 SURVEY_FOLDER = "history/load_serving"
@@ -57,41 +59,35 @@ def with_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
     return files.join(headers, "file_id").withColumn("names", header_names("header"))
 
 
-def split_lines(headed: DataFrame, lines: DataFrame) -> DataFrame:
-    """The non-blank lines of files `with_headers`, each with the columns of its file.
-
-    Adds `fields`, is_data (false for the header) and surplus_fields, which is negative for a
-    short line. Lines meet their header block by block, so a huge file is shared among tasks.
-    """
-    each_block = F.explode(F.sequence(_block("header_line_no"), _block("last_line_no")))
-    per_block = headed.select("*", F.size("names").alias("_width"), each_block.alias("_block"))
-    return (
-        lines.where(~is_blank("line_text"))
-        .withColumn("_block", _block("line_no"))
-        .join(per_block, ["file_id", "_block"])
-        .withColumn("fields", split_fields("line_text"))
-        .withColumns(
-            {
-                "is_data": F.col("line_no") > F.col("header_line_no"),
-                "surplus_fields": F.size("fields") - F.col("_width"),
-            }
-        )
-        .drop("_block", "_width")
-    )
-
-
 def records(files: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per data line: its file's columns, line_no, line_text, surplus_fields and `columns`.
 
     Values stay untrimmed text. They are null where the file lacks the column or the line lacks
-    the field, and where the field is empty.
+    the field, and where the field is empty. surplus_fields is negative for a short line.
+
+    Lines meet their header block by block, so a huge file is shared among tasks. The headers are
+    stored first; if they prove few, Spark then has no need to shuffle the lines at all.
     """
-    headed = with_headers(files, lines).withColumn("positions", column_positions("names", columns))
-    values = pick_columns(F.col("fields"), F.col("positions"), columns)
+    headers = with_headers(files, lines).select(
+        *files.columns,
+        "header_line_no",
+        F.size("names").alias("width"),
+        column_positions("names", columns).alias("positions"),
+        F.explode(F.sequence(_block("header_line_no"), _block("last_line_no"))).alias("block"),
+    )
     return (
-        split_lines(headed, lines)
-        .where("is_data")
-        .select(*files.columns, "line_no", "line_text", "surplus_fields", *values)
+        lines.where(~is_blank("line_text"))
+        .withColumn("block", _block("line_no"))
+        .join(written_copy(headers, "headers"), ["file_id", "block"])
+        .where(F.col("line_no") > F.col("header_line_no"))
+        .withColumn("fields", split_fields("line_text"))
+        .select(
+            *files.columns,
+            "line_no",
+            "line_text",
+            (field_count("line_text") - F.col("width")).alias("surplus_fields"),
+            *pick_columns(F.col("fields"), F.col("positions"), columns),
+        )
     )
 
 

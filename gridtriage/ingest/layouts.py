@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtriage.ingest.landing import FOLDER_COLUMNS, split_lines, with_headers
+from gridtriage.functions.csv_fields import field_count, header_names
+from gridtriage.functions.text import is_blank
+from gridtriage.ingest.landing import FOLDER_COLUMNS, with_headers
 from gridtriage.operators.joins import lookup_join
 
 
@@ -45,32 +47,46 @@ def validate_deliveries(
     watched = files.where(F.col("folder").isin(*expected)).select(
         "file_id", columns_by_folder[F.col("folder")].alias("expected")
     )
-    found = F.size(F.array_intersect("expected", F.transform("names", lambda name: F.lower(name))))
-    headed = with_headers(watched, lines).withColumns(
-        {"found_columns": found, "extra_columns": F.size("names") - found}
-    )
-    shapes = (
-        split_lines(headed, lines)
-        .groupBy("file_id")
-        .agg(
-            F.max("found_columns").alias("found_columns"),
-            F.max("extra_columns").alias("extra_columns"),
-            F.count_if("is_data").alias("data_lines"),
-            F.count_if(F.col("surplus_fields") < 0).alias("short_lines"),
-            F.count_if(F.col("surplus_fields") > 0).alias("long_lines"),
-        )
-    )
+    names = F.coalesce(F.transform(header_names("header"), lambda name: F.lower(name)), F.array())
     faults = F.col("missing_columns") + F.col("short_lines") + F.col("long_lines")
     return (
-        watched.join(shapes, "file_id", "left")
-        .fillna(0)
+        watched.join(_line_shapes(lines), "file_id", "left")
+        .withColumn("names", names)
+        .withColumn("found", F.size(F.array_intersect("expected", "names")))
         .select(
             "file_id",
-            (F.size("expected") - F.col("found_columns")).alias("missing_columns"),
-            "extra_columns",
-            "data_lines",
-            "short_lines",
-            "long_lines",
+            (F.size("expected") - F.col("found")).alias("missing_columns"),
+            (F.size("names") - F.col("found")).alias("extra_columns"),
+            *[F.zeroifnull(n).alias(n) for n in ("data_lines", "short_lines", "long_lines")],
         )
         .withColumn("is_valid", (F.col("data_lines") > 0) & (faults == 0))
     )
+
+
+def _line_shapes(lines: DataFrame) -> DataFrame:
+    """Per file, its header and how many data lines it has in all, with fewer and with more fields.
+
+    Lines are counted by their number of fields before the shuffle, so a file sends only a few rows.
+    """
+    width, header_width = F.col("width"), F.col("header_width")
+
+    def lines_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("lines")))
+
+    return (
+        lines.where(~is_blank("line_text"))
+        .groupBy("file_id", field_count("line_text").alias("width"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("line_no").alias("first_no"),
+            F.min_by("line_text", "line_no").alias("first_text"),
+        )
+        .withColumn("header_width", F.min_by(width, "first_no").over(Window.partitionBy("file_id")))
+        .groupBy("file_id")
+        .agg(
+            F.min_by("first_text", "first_no").alias("header"),
+            (F.sum("lines") - 1).alias("data_lines"),
+            lines_where(width < header_width).alias("short_lines"),
+            lines_where(width > header_width).alias("long_lines"),
+        )
+    )

@@ -3,13 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtriage.functions.months import month_ordinal
 from gridtriage.functions.text import clean_name, is_blank
 from gridtriage.operators.reshape import stack
 
-# A span is as many months as there are bits in a bigint.
-MONTHS_PER_SPAN = 64
-
 
 def substation_crosswalk(survey: DataFrame, customers: DataFrame) -> DataFrame:
     """Per survey spelling, the customer spelling that most of its equipment has in the same month.
@@ -20,7 +16,7 @@ def substation_crosswalk(survey: DataFrame, customers: DataFrame) -> DataFrame:
     # An inner join, whose partitions Spark can split on either side, for the sake of collective
     # numbers that occur at every substation. Spellings without a link are added back below.
     links = (
-        surveyed.join(served, ["equip", "span"])
+        surveyed.join(served, ["equip", "file_year"])
         .where(F.col("subst_months").bitwiseAND(F.col("substation_months")) != 0)
         .groupBy("subst", "substation")
         .agg(F.count_distinct("equip").alias("shared"))
@@ -38,14 +34,12 @@ def substation_crosswalk(survey: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _names(rows: DataFrame, column: str) -> DataFrame:
-    """Each equipment's names, with the months in which it had them as bits of <column>_months.
+    """Each equipment's names per year, with the months it had them in as bits of <column>_months.
 
-    Names rarely change, so this leaves one row to be joined where there was one per month.
+    Names rarely change, so this leaves one row to be joined where there were twelve.
     """
-    span = F.floor(month_ordinal() / MONTHS_PER_SPAN).alias("span")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), month_ordinal() % MONTHS_PER_SPAN)
     return (
         rows.where(~is_blank(column))
-        .groupBy("equip", span, clean_name(column).alias(column))
-        .agg(F.bit_or(bit).alias(f"{column}_months"))
+        .groupBy("equip", "file_year", clean_name(column).alias(column))
+        .agg(F.bit_or(F.expr("shiftleft(1L, file_month)")).alias(f"{column}_months"))
     )

@@ -24,7 +24,7 @@ def test_names_are_linked_only_within_a_month_however_long_the_history(spark, tm
         CUSTOMER_TABLE: [
             *of_month(2010, 1, {"equip": 1, "substation": "ASH ROAD"}),
             *of_month(2010, 2, {"equip": 1, "substation": "A MONTH LATER"}),
-            *of_month(2015, 5, {"equip": 1, "substation": "64 MONTHS LATER"}),
+            *of_month(2011, 1, {"equip": 1, "substation": "A YEAR LATER"}),
             *of_month(2022, 1, {"equip": 1, "substation": "ASH ROAD"}),
         ],
     }

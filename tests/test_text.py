@@ -9,7 +9,7 @@ from random import Random
 
 from gridtriage.catalog.partitions import parse_partitions
 from gridtriage.functions import text
-from gridtriage.functions.csv_fields import header_names, split_fields
+from gridtriage.functions.csv_fields import field_count, header_names, split_fields
 from gridtriage.session import small_frame
 from tests.support import evaluate
 
@@ -68,6 +68,7 @@ def test_fields_survive_a_round_trip_through_a_csv_writer(spark):
         csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)
         expected[line.getvalue()] = fields
     assert read(spark, split_fields, expected) == expected
+    assert list(read(spark, field_count, expected).values()) == list(map(len, expected.values()))
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
