@@ -40,10 +40,14 @@ def header_names(header: ColumnOrName) -> Column:
     )
 
 
-def column_positions(names: ColumnOrName, columns: Sequence[str]) -> Column:
-    """Array of each column's first position among the names, from 1 and in any case; else 0."""
-    lower_names = F.transform(names, lambda name: F.lower(name))
-    return F.array(*[F.array_position(lower_names, name.lower()).cast("int") for name in columns])
+def comparable_names(header: ColumnOrName) -> Column:
+    """The `header_names` in lower case."""
+    return header_names(F.lower(header))
+
+
+def column_positions(names: str, columns: Sequence[str]) -> Column:
+    """Array of each column's first position among the `comparable_names`, from 1; 0 if absent."""
+    return F.array(*[F.array_position(names, name.lower()).cast("int") for name in columns])
 
 
 def pick_columns(fields: Column, positions: Column, columns: Sequence[str]) -> list[Column]:

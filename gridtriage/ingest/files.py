@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtriage.functions.csv_fields import column_positions, header_names, pick_columns
+from gridtriage.functions.csv_fields import column_positions, comparable_names, pick_columns
 from gridtriage.sources.schemes import Scheme
 from gridtriage.sources.tables import PartitionedTable
 from gridtriage.sources.workspace import written_copy
@@ -64,13 +64,12 @@ def _headers(spark: SparkSession, path: str) -> DataFrame:
         .where(F.col("value").rlike(VISIBLE_CHARACTER))
         .select("_metadata.file_path", "value", place_in_file.alias("place"))
         .groupBy("file_path")
-        .agg(header_names(F.min_by("value", "place")).alias("names"))
+        .agg(comparable_names(F.min_by("value", "place")).alias("names"))
     )
 
 
 def _commonest_names(headers: DataFrame, path: str) -> list[str]:
-    lower_names = F.array_distinct(F.transform("names", lambda name: F.lower(name)))
-    layouts = headers.groupBy(lower_names.alias("names")).count()
+    layouts = headers.groupBy(F.array_distinct("names").alias("names")).count()
     commonest = layouts.orderBy(F.desc("count"), "names").first()
     if commonest is None:
         raise ValueError(f"No CSV header found in {path}")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from gridtriage.functions.csv_fields import (
     column_positions,
+    comparable_names,
     field_count,
-    header_names,
     pick_columns,
     split_fields,
 )
@@ -46,7 +46,7 @@ def with_delivery_month(files: DataFrame) -> DataFrame:
 
 
 def with_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The files that have a `header`, with its `names`, header_line_no and their last_line_no."""
+    """The files that have a `header`, with its header_line_no and their last_line_no."""
     headers = (
         lines.where(~is_blank("line_text"))
         .groupBy("file_id")
@@ -56,7 +56,7 @@ def with_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
             F.max("line_no").alias("last_line_no"),
         )
     )
-    return files.join(headers, "file_id").withColumn("names", header_names("header"))
+    return files.join(headers, "file_id")
 
 
 def records(files: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -68,7 +68,8 @@ def records(files: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataF
     Lines meet their header block by block, so a huge file is shared among tasks. The headers are
     stored first; if they prove few, Spark then has no need to shuffle the lines at all.
     """
-    headers = with_headers(files, lines).select(
+    named = with_headers(files, lines).withColumn("names", comparable_names("header"))
+    headers = named.select(
         *files.columns,
         "header_line_no",
         F.size("names").alias("width"),

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtriage.functions.csv_fields import field_count, header_names
+from gridtriage.functions.csv_fields import comparable_names, field_count, header_names
 from gridtriage.functions.text import is_blank
 from gridtriage.ingest.landing import FOLDER_COLUMNS, with_headers
 from gridtriage.operators.joins import lookup_join
@@ -16,7 +16,7 @@ def column_definitions(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     is_usual marks the one that most files have; any other shows that the layout has drifted.
     """
-    definitions = F.transform("names", lambda name: F.concat(name, F.lit(" string")))
+    definitions = F.transform(header_names("header"), lambda name: F.concat(name, F.lit(" string")))
     layouts = (
         with_headers(files, lines)
         .groupBy("folder", F.array_join(definitions, ", ").alias("column_ddl"))
@@ -47,11 +47,10 @@ def validate_deliveries(
     watched = files.where(F.col("folder").isin(*expected)).select(
         "file_id", columns_by_folder[F.col("folder")].alias("expected")
     )
-    names = F.coalesce(F.transform(header_names("header"), lambda name: F.lower(name)), F.array())
     faults = F.col("missing_columns") + F.col("short_lines") + F.col("long_lines")
     return (
         watched.join(_line_shapes(lines), "file_id", "left")
-        .withColumn("names", names)
+        .withColumn("names", F.coalesce(comparable_names("header"), F.array()))
         .withColumn("found", F.size(F.array_intersect("expected", "names")))
         .select(
             "file_id",
