@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from gridtriage import jobs
 from gridtriage.functions.months import Month
+from gridtriage.history.incremental import SCORES_TABLE, rescore
 from gridtriage.history.publish import publish_history
 from gridtriage.ingest.files import ingest_csv
 from gridtriage.plans import gates
@@ -22,7 +23,7 @@ from gridtriage.plans.refresh import load_missing_months, refresh_if_grown
 from gridtriage.reports.scorecard import publish_scorecard
 from gridtriage.session import session_builder
 from gridtriage.sources.exports import import_exports
-from gridtriage.sources.tables import NoPartitionError
+from gridtriage.sources.tables import NoPartitionError, WholeTable
 
 log = logging.getLogger("gridtriage")
 
@@ -86,6 +87,13 @@ def _history(args: Namespace) -> None:
     publish_history(run.stored_sources(_spark(), args.raw_db, args.refined_db), args.refined_db)
 
 
+def _rescore(args: Namespace) -> None:
+    """bring the monthly scores up to the newest month, rescoring only what changed"""
+    sources = run.stored_sources(_spark(), args.raw_db, args.refined_db)
+    changes = rescore(WholeTable(_spark(), args.refined_db, SCORES_TABLE), sources)
+    print(f"{args.refined_db}.{SCORES_TABLE}: {changes.count()} changes")
+
+
 def _ingest_csv(args: Namespace) -> None:
     """replace one month of an external Parquet table with the rows of CSV files"""
     stored = ingest_csv(_spark(), args.database, args.table, args.path, *args.month, args.columns)
@@ -118,7 +126,7 @@ def _list_jobs(_args: Namespace) -> None:
 def _run_job(args: Namespace) -> None:
     """run one of those jobs, and show or store its result"""
     job = jobs.export_jobs()[args.name]
-    given = {"run_date": args.run_date, "month": args.month}
+    given = {"run_date": args.run_date, "month": args.month, "database": args.database}
     options = {name: value for name, value in given.items() if value and jobs.accepts(job, name)}
     result = job(_spark(), args.exports, **options)
     if args.output:
@@ -162,6 +170,7 @@ def _parser() -> ArgumentParser:
     add("catch-up", _catch_up, databases)
     add("scorecard", _scorecard, databases, dated)
     add("history", _history, databases)
+    add("rescore", _rescore, databases)
 
     ingest = add("ingest-csv", _ingest_csv)
     ingest.add_argument("path", help="a CSV file, a folder or a pattern")
@@ -186,6 +195,7 @@ def _parser() -> ArgumentParser:
     job.add_argument("name", choices=jobs.export_jobs(), metavar="NAME")
     job.add_argument("exports", help="folder of <table>.parquet")
     job.add_argument("--month", type=year_and_month, help="for jobs that work on one month")
+    job.add_argument("--database", help="for jobs that keep a table; default: a scratch database")
     job.add_argument("--output", help="new folder for the result; without it, show the first rows")
     return parser
 

@@ -3,36 +3,46 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtriage.functions.months import MONTH, Month
 from gridtriage.functions.scores import customer_impact
 from gridtriage.operators.reshape import stack_labelled
-from gridtriage.operators.snapshots import Sources
+from gridtriage.operators.snapshots import Sources, newest_months
 from gridtriage.plans.worst_case import (
     SCORE_COLUMNS,
     quality_factors,
     scoring_inputs,
     worst_case_scores,
 )
+from gridtriage.sources.schemes import Scheme
 from gridtriage.sources.tables import WholeTable
 from gridtriage.sources.workspace import written_copy
 
+SCORES_TABLE = "monthly_criticality"
 
-def rescore(table: WholeTable, before: Sources, after: Sources) -> DataFrame:
-    """Move the table from the scores of one set of snapshots to those of another.
 
-    Returns the changes that were applied; see `score_changes`. Running it again finds none.
+def rescore(table: WholeTable, sources: Sources) -> DataFrame:
+    """Move the table from the month it holds, if any, to the newest rated month.
+
+    Returns the changes that were applied; see `score_changes`. Running it again finds none. The
+    snapshots behind the stored month must be as they were scored; if not, use `score_in_full`.
     """
-    inputs = changed_inputs(scoring_inputs(before), scoring_inputs(after))
-    changed = written_copy(inputs, "changed")
+    (held,) = newest_months(table.read()) if table.exists() else (None,)
+    calendar = sources.calendar()
+    newest = max(calendar.ratings, default=None)
+    old_inputs, new_inputs = (scoring_inputs(sources.as_of(calendar, m)) for m in (held, newest))
+
+    changed = written_copy(changed_inputs(old_inputs, new_inputs), "changed")
     new_scores = _scores(changed.where("in_new"))
     old_scores = table.read_or_empty(new_scores.schema).join(changed, "equip", "left_semi")
     changes = written_copy(score_changes(old_scores, new_scores), "changes")
-    apply_changes(table, changes)
+    apply_changes(table, changes, newest)
     return changes
 
 
-def score_in_full(table: WholeTable, snapshots: Sources) -> DataFrame:
-    """Fill the table with the scores of one set of snapshots, as a start for `rescore`."""
-    return table.replace(_scores(scoring_inputs(snapshots)))
+def score_in_full(table: WholeTable, sources: Sources, month: Month) -> DataFrame:
+    """Fill the table with the scores of all equipment rated in one month."""
+    snapshots = sources.as_of(sources.calendar(), month)
+    return _store(table, _scores(scoring_inputs(snapshots)), month)
 
 
 def changed_inputs(old_inputs: DataFrame, new_inputs: DataFrame) -> DataFrame:
@@ -68,11 +78,11 @@ def score_changes(old_scores: DataFrame, new_scores: DataFrame) -> DataFrame:
     return paired.where(~old.eqNullSafe(new)).withColumn("change_type", change_type)
 
 
-def apply_changes(table: WholeTable, changes: DataFrame) -> DataFrame:
-    """Apply `score_changes` to the table and return it. Applying them twice does no harm."""
+def apply_changes(table: WholeTable, changes: DataFrame, month: Month | None) -> DataFrame:
+    """Apply the `score_changes` that lead to a month and return the table. Twice does no harm."""
     incoming = changes.where(F.col("change_type") != "delete").select("equip", "new.*")
     untouched = table.read_or_empty(incoming.schema).join(changes, "equip", "left_anti")
-    return table.replace(untouched.unionByName(incoming))
+    return _store(table, untouched.drop(*MONTH).unionByName(incoming), month)
 
 
 def change_report(changes: DataFrame) -> DataFrame:
@@ -88,3 +98,8 @@ def change_report(changes: DataFrame) -> DataFrame:
 def _scores(inputs: DataFrame) -> DataFrame:
     ratings = inputs.where(F.col("source") == "ratings")
     return worst_case_scores(ratings, quality_factors(inputs)).select("equip", *SCORE_COLUMNS)
+
+
+def _store(table: WholeTable, scores: DataFrame, month: Month | None) -> DataFrame:
+    """Every row names the table's month, so that the two change in one step."""
+    return table.replace(scores.withColumns(Scheme.MONTH.literals(month or (None, None))))

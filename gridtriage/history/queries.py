@@ -16,16 +16,16 @@ def history_of(spark: SparkSession, data_dir: str) -> History:
     return score_history(read_sources(spark, data_dir))
 
 
-def monthly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_scores(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Write the score history, partitioned by month, and return it."""
-    database = scratch_database(spark, "history")
+    database = database or scratch_database(spark, "history")
     table = PartitionedTable(spark, database, HISTORY_TABLE, Scheme.MONTH)
     return backfill(read_sources(spark, data_dir), table).scores
 
 
-def validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def validity_periods(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Write each equipment's score as periods of validity and return that table."""
-    table = WholeTable(spark, scratch_database(spark, "history"), PERIODS_TABLE)
+    table = WholeTable(spark, database or scratch_database(spark, "history"), PERIODS_TABLE)
     return table.replace(periods.validity_periods(history_of(spark, data_dir)))
 
 

@@ -43,6 +43,7 @@ def read_csv_files(
     On its own Spark would apply one file's header to all files, by position, and silently swap
     the values of a file whose columns come in another order. So fields are read by position and
     then picked by the names in their own file's header, ignoring case and surrounding spaces.
+    Lines without a visible character count as blank and are skipped.
     """
     headers = written_copy(_headers(spark, path), "headers")
     columns = columns or _commonest_names(headers, path)

@@ -30,9 +30,9 @@ def delivery_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.validate_deliveries(*read_landing_zone(spark, data_dir))
 
 
-def survey_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_history(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Ingest all delivered survey files and return the stored table."""
-    database = scratch_database(spark, "ingest")
+    database = database or scratch_database(spark, "ingest")
     table = PartitionedTable(spark, database, "load_serving_history", Scheme.DELIVERY_MONTH)
     files, lines = read_landing_zone(spark, data_dir)
     return history.ingest_history(
@@ -41,10 +41,13 @@ def survey_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supplemented_customers(
-    spark: SparkSession, data_dir: str, month: Month = SUPPLEMENTED_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    month: Month = SUPPLEMENTED_MONTH,
+    database: str | None = None,
 ) -> DataFrame:
     """Store one month's customer snapshot, merge its supplements and return the month."""
-    database = scratch_database(spark, "ingest")
+    database = database or scratch_database(spark, "ingest")
     table = PartitionedTable(spark, database, "customer_count_supplemented", Scheme.MONTH)
     snapshot = in_month(read_export(spark, data_dir, schemas.CUSTOMER_TABLE), month)
     table.overwrite_partition(supplements.unsupplemented(snapshot.hint("rebalance")), month)

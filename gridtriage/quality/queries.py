@@ -29,14 +29,16 @@ from gridtriage.sources.tables import WholeTable
 from gridtriage.sources.workspace import scratch_database
 
 
-def rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_failures(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Quarantine the rows that scoring would drop or misread, and count them by month and rule."""
-    database, rules = scratch_database(spark, "quarantine"), values.source_rules()
-    checks = [
-        partial(values.check_rules, rows, rules[name], WholeTable(spark, database, name))
-        for name, rows in _read(spark, data_dir, rules).items()
-    ]
-    return stack_labelled(dict(zip(rules, run_together(spark, checks))), "table_name")
+    database, rules = database or scratch_database(spark, "quality"), values.source_rules()
+
+    def check(table: str) -> DataFrame:
+        quarantine = WholeTable(spark, database, f"{table}_quarantine")
+        return values.check_rules(read_export(spark, data_dir, table), rules[table], quarantine)
+
+    failures = run_together(spark, [partial(check, table) for table in rules])
+    return stack_labelled(dict(zip(rules, failures)), "table_name")
 
 
 def text_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

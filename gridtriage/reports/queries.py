@@ -19,10 +19,10 @@ def scorecard_of(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DAT
 
 
 def published_scorecard(
-    spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE
+    spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE, database: str | None = None
 ) -> DataFrame:
     """Write the scorecard table and return it."""
-    database = scratch_database(spark, "reports")
+    database = database or scratch_database(spark, "reports")
     return publish_scorecard(read_sources(spark, data_dir), database, run_date)
 
 

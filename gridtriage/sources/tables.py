@@ -77,13 +77,14 @@ class Table:
     def unset_property(self, key: str) -> None:
         self._alter(f"UNSET TBLPROPERTIES IF EXISTS ({_text(key)})")
 
-    def _alter(self, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.identifier} {change}")
-
-    def _folder(self) -> str:
+    def folder(self) -> str:
+        """Where the table is or will be stored. Its database is created if absent."""
         create_database(self.spark, self.database)
         return f"{self.spark.catalog.getDatabase(quoted(self.database)).locationUri}/{self.name}"
 
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.identifier} {change}")
+
     def _create(self, schema: StructType, location: str, partition_by: Sequence[str] = ()) -> None:
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
@@ -137,7 +138,7 @@ class PartitionedTable(Table):
         """Create the database and the table if absent, adopting partitions already in place."""
         if self.exists():
             return
-        folder = self._folder()
+        folder = self.folder()
         is_new = make_folder(self.spark, folder)
         self._create(schema, folder, self.scheme.columns)
         if not is_new:
@@ -191,7 +192,7 @@ class WholeTable(Table):
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's content and return the stored table."""
-        folder = self._folder()
+        folder = self.folder()
         blue, green = f"{folder}/blue", f"{folder}/green"
         if self.exists():
             self._require_same_columns(rows)

@@ -3,7 +3,7 @@
 What Spark keeps as state grows with the folders and the calendar, not with the number of files.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -36,11 +36,16 @@ def watch_gates(files: DataFrame, table: PartitionedTable) -> DataStreamWriter:
 
 
 def ingest_arrivals(
-    files: DataFrame, lines: DataFrame, folder: str, columns: Sequence[str], table: PartitionedTable
+    files: DataFrame,
+    read_lines: Callable[[], DataFrame],
+    folder: str,
+    columns: Sequence[str],
+    table: PartitionedTable,
 ) -> DataStreamWriter:
     """Add the records of each dated delivery in the folder to its month, each line exactly once.
 
-    `lines` is not a stream, and must hold a file's lines by the time the file is listed.
+    `read_lines` is called for every batch, since a DataFrame sees only the files that existed when
+    it was made. It must find a file's lines by the time the file is listed.
     """
     keys = ["file_id", "line_no"]
 
@@ -50,7 +55,7 @@ def ingest_arrivals(
             F.min("file_id"), F.max("file_id"), F.collect_set(F.struct(*table.scheme.columns))
         ).first()
         may_be_new = F.col("file_id").between(F.lit(first), F.lit(last))
-        records = landing.records(arrived, lines.where(may_be_new), columns).select(
+        records = landing.records(arrived, read_lines().where(may_be_new), columns).select(
             *keys, *columns, *table.scheme.columns
         )
         if table.exists():

@@ -1,4 +1,10 @@
-"""The streaming jobs, run until they have caught up with a folder of Parquet exports."""
+"""The streaming jobs, run until they have caught up with a folder of Parquet exports.
+
+Each keeps its table in `database`, and its checkpoint in the folder beside that table. Called
+again with the same database, it carries on where it stopped. Without one, it starts afresh.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -6,68 +12,82 @@ from pyspark.sql.streaming import DataStreamWriter
 from gridtriage.ingest.landing import CUSTOMER_FOLDER
 from gridtriage.operators.snapshots import newest_snapshots
 from gridtriage.plans.worst_case import quality_factors, scoring_inputs
+from gridtriage.session import no_rows
 from gridtriage.sources import schemas
 from gridtriage.sources.exports import read_export, read_sources, stream_export
 from gridtriage.sources.schemes import Scheme
 from gridtriage.sources.tables import PartitionedTable, Table, WholeTable
-from gridtriage.sources.workspace import scratch_database, scratch_folder
+from gridtriage.sources.workspace import scratch_database
 from gridtriage.streaming import arrivals, scores
 from gridtriage.streaming.sinks import LAST_BATCH, catch_up
 
 
-def gate_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_openings(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """When each folder's new-file gate opened for each day."""
-    table = PartitionedTable(spark, _database(spark), "gate_openings", Scheme.DELIVERY_MONTH)
+    table = _partitioned(spark, database, "gate_openings", Scheme.DELIVERY_MONTH)
     job = arrivals.watch_gates(stream_export(spark, data_dir, schemas.LANDING_FILES), table)
     return _run(job, table).drop(*table.scheme.columns)
 
 
-def ingested_customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingested_customer_lines(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
     """The records of all customer-count files, ingested as they arrive."""
-    table = PartitionedTable(spark, _database(spark), "customer_lines", Scheme.DELIVERY_MONTH)
+    table = _partitioned(spark, database, "customer_lines", Scheme.DELIVERY_MONTH)
     files = stream_export(spark, data_dir, schemas.LANDING_FILES)
-    lines = read_export(spark, data_dir, schemas.LANDING_LINES)
+    lines = partial(read_export, spark, data_dir, schemas.LANDING_LINES)
     job = arrivals.ingest_arrivals(files, lines, CUSTOMER_FOLDER, schemas.CUSTOMER_COLUMNS, table)
     return _run(job, table)
 
 
-def delivery_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_bursts(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Each folder's arrivals in bursts, separated by more than half an hour of quiet."""
-    table = PartitionedTable(spark, _database(spark), "arrival_slots", Scheme.DELIVERY_MONTH)
+    table = _partitioned(spark, database, "arrival_slots", Scheme.DELIVERY_MONTH)
     job = arrivals.track_arrivals(stream_export(spark, data_dir, schemas.LANDING_FILES), table)
     return arrivals.bursts(_run(job, table))
 
 
-def current_customer_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_customer_impact(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
     """Each registered equipment's customer impact, from the newest count that has arrived."""
-    table = WholeTable(spark, _database(spark), "current_customer_impact")
+    table = _whole(spark, database, "live_customer_impact")
     (register,) = newest_snapshots(read_export(spark, data_dir, schemas.REGISTER_TABLE))
     customers = stream_export(spark, data_dir, schemas.CUSTOMER_TABLE)
     return _run(scores.keep_customer_impact(customers, register, table), table)
 
 
-def current_criticality(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_criticality(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
     """Each equipment's criticality, from the latest ratings that have arrived."""
-    table = WholeTable(spark, _database(spark), "current_criticality")
-    sources = read_sources(spark, data_dir)
-    unrated = sources._replace(ratings=sources.ratings.limit(0))
-    supply = quality_factors(scoring_inputs(unrated.newest()))
+    table = _whole(spark, database, "live_criticality")
     ratings = stream_export(spark, data_dir, schemas.RATINGS_TABLE)
+    unrated = read_sources(spark, data_dir)._replace(ratings=no_rows(spark, ratings.schema))
+    supply = quality_factors(scoring_inputs(unrated.newest()))
     return _run(scores.keep_criticality(ratings, supply, table), table)
 
 
-def paired_supply_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def paired_supply_scores(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
     """The supply scores of every equipment month that both raw feeds have reported."""
-    table = PartitionedTable(spark, _database(spark), "supply_scores", Scheme.MONTH)
+    table = _partitioned(spark, database, "live_supply_scores", Scheme.MONTH)
     customers = stream_export(spark, data_dir, schemas.CUSTOMER_TABLE)
     survey = stream_export(spark, data_dir, schemas.SURVEY_TABLE)
     return scores.reported_by_both(_run(scores.keep_supply_scores(customers, survey, table), table))
 
 
-def _database(spark: SparkSession) -> str:
-    return scratch_database(spark, "stream")
+def _partitioned(
+    spark: SparkSession, database: str | None, name: str, scheme: Scheme
+) -> PartitionedTable:
+    return PartitionedTable(spark, database or scratch_database(spark, "stream"), name, scheme)
+
+
+def _whole(spark: SparkSession, database: str | None, name: str) -> WholeTable:
+    return WholeTable(spark, database or scratch_database(spark, "stream"), name)
 
 
 def _run(job: DataStreamWriter, table: Table) -> DataFrame:
-    catch_up(job, scratch_folder(table.spark, f"{table.name}_progress"))
+    catch_up(job, f"{table.folder()}_progress")
     return table.read().drop(LAST_BATCH)

@@ -7,7 +7,7 @@ from gridtriage.cli import DONE, FAILED, GATE_CLOSED, main
 from gridtriage.history.sql import VALIDITY_PERIODS
 from gridtriage.plans.sql import CRITICALITY_SCORES
 from gridtriage.reports.sql import PUBLISHED_SCORECARD
-from tests.support import assert_matches_sql, sample_dir
+from tests.support import assert_matches_sql, bag, sample_dir
 
 RUN_DATE = "--run-date=2022-11-07"
 
@@ -30,9 +30,13 @@ def test_from_exports_to_all_published_tables(spark, tmp_path):
     assert main(["score", databases, RUN_DATE, "--resume"]) == DONE
     assert main(["scorecard", databases, RUN_DATE]) == DONE
     assert main(["history", databases]) == DONE
+    assert main(["rescore", databases]) == DONE
     assert_matches_sql(spark.table("cli.fact_criticality_l4"), CRITICALITY_SCORES, data_dir)
     assert_matches_sql(spark.table("cli.equipment_scorecard"), PUBLISHED_SCORECARD, data_dir)
     assert_matches_sql(spark.table("cli.criticality_periods"), VALIDITY_PERIODS, data_dir)
+    rescored = spark.table("cli.monthly_criticality").select("equip", "criticality_score")
+    active = spark.table("cli.current_criticality").where("active")
+    assert bag(rescored) == bag(active.select(rescored.columns))
 
     is_fresh = ["gate", "table", "cli.fact_criticality_l4", "--column=execution_date"]
     assert main([*is_fresh, RUN_DATE]) == DONE
@@ -60,6 +64,11 @@ def test_a_listed_job_runs_by_name(spark, awkward_dir, tmp_path, capsys):
     assert_matches_sql(spark.read.parquet(output), MONTH_GAPS, awkward_dir)
 
 
+def test_a_job_keeps_its_tables_in_a_named_database(spark, awkward_dir):
+    assert main(["job", "quality.rule_failures", awkward_dir, "--database", "audits"]) == DONE
+    assert not spark.table("audits.customer_count_quarantine").isEmpty()
+
+
 @pytest.mark.parametrize(
     "line", ["", "gate", "job unknown.job .", "ingest-csv . --database=d --table=t --month=2022-13"]
 )

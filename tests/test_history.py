@@ -1,10 +1,9 @@
 """The score history, its reports, and the tables that are kept up to date from it."""
 
-from itertools import pairwise
-
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from gridtriage.functions.months import MONTH, key_of, month_key
 from gridtriage.history import incremental, periods, queries, sql
 from gridtriage.history.backfill import backfill
 from gridtriage.history.current import merge_monthly_scores
@@ -47,15 +46,17 @@ def test_rescoring_month_after_month_keeps_up_with_the_history(
     spark, database, awkward_dir, stored_history
 ):
     sources, table = read_sources(spark, awkward_dir), WholeTable(spark, database, "scores")
-    calendar = sources.calendar()
-    for months in pairwise([None, *stored_history.months[-3:]]):
-        before, after = (sources.as_of(calendar, month) for month in months)
-        changes = incremental.rescore(table, before, after)
-        expected = bag(in_month(stored_history.scores, months[1]).select("equip", *SCORE_COLUMNS))
+    months = stored_history.months
+    for month in (months[1], months[-2], months[-1]):
+        known = Sources(*[rows.where(month_key() <= key_of(month)) for rows in sources])
+        changes = incremental.rescore(table, known)
+        scored = in_month(stored_history.scores, month)
+        expected = bag(scored.select("equip", *SCORE_COLUMNS, *MONTH))
         assert bag(table.read()) == expected
     assert {row.change_type for row in changes.collect()} == {"insert", "update", "delete"}
-    assert bag(incremental.apply_changes(table, changes)) == expected
-    assert incremental.rescore(table, before, after).isEmpty()
+    assert bag(incremental.apply_changes(table, changes, month)) == expected
+    assert incremental.rescore(table, sources).isEmpty()
+    assert bag(incremental.score_in_full(table, sources, month)) == expected
 
 
 def test_only_changes_that_can_move_a_score_lead_to_rescoring(spark):

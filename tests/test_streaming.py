@@ -7,13 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gridtriage.sources.exports import stream_export
-from gridtriage.sources.schemas import REGISTER_TABLE
+from gridtriage.sources.exports import read_export, stream_export
+from gridtriage.sources.schemas import LANDING_FILES, LANDING_LINES, REGISTER_TABLE
+from gridtriage.sources.schemes import Scheme
 from gridtriage.sources.tables import PartitionedTable, WholeTable
 from gridtriage.streaming import queries, sql
+from gridtriage.streaming.arrivals import ingest_arrivals
 from gridtriage.streaming.sinks import catch_up, fold_into
 from tests.awkward_data import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, sample_dir, with_sql
+from tests.support import arrow_table, assert_matches_sql, bag, sample_dir, with_sql
 
 ONE_FILE_AT_A_TIME = {"maxFilesPerTrigger": 1}
 
@@ -59,18 +61,38 @@ def test_job_matches_its_sql(spark, query, expected):
 
 
 @pytest.mark.parametrize("query, expected", with_sql(queries, sql))
+@pytest.mark.usefixtures("stop_after_second_batch")
 def test_late_rows_and_a_repeated_batch_change_nothing(
-    spark, pieces_dir, awkward_dir, monkeypatch, stop_after_second_batch, query, expected
+    spark, database, pieces_dir, awkward_dir, monkeypatch, query, expected
 ):
-    def stop_and_resume(writer, checkpoint_folder):
-        with pytest.raises(StreamingQueryException, match="staged stop"):
-            catch_up(writer, checkpoint_folder)
-        catch_up(writer, checkpoint_folder)
-
-    monkeypatch.setattr(queries, "catch_up", stop_and_resume)
     piecemeal = partial(stream_export, options=ONE_FILE_AT_A_TIME)
     monkeypatch.setattr(queries, "stream_export", piecemeal)
-    assert_matches_sql(query(spark, pieces_dir), expected, awkward_dir)
+    with pytest.raises(StreamingQueryException, match="staged stop"):
+        query(spark, pieces_dir, database)
+    assert_matches_sql(query(spark, pieces_dir, database), expected, awkward_dir)
+
+
+def test_files_that_land_after_the_job_was_set_up_are_ingested(spark, database, tmp_path):
+    def land(file_id: int) -> None:
+        delivery = {
+            LANDING_LINES: [{"line_no": 1, "line_text": "equip"}, {"line_no": 2, "line_text": "7"}],
+            LANDING_FILES: [{"folder": "counts", "file_name": "2022-09-01.csv"}],
+        }
+        for name, rows in delivery.items():
+            export = tmp_path / f"{name}.parquet"
+            export.mkdir(exist_ok=True)
+            rows = arrow_table(name, [{"file_id": file_id, **row} for row in rows])
+            pq.write_table(rows, export / f"{file_id}.parquet")
+
+    land(2)
+    table = PartitionedTable(spark, database, "lines", Scheme.DELIVERY_MONTH)
+    files = stream_export(spark, str(tmp_path), LANDING_FILES)
+    read_lines = partial(read_export, spark, str(tmp_path), LANDING_LINES)
+    job = ingest_arrivals(files, read_lines, "counts", ["equip"], table)
+    catch_up(job, str(tmp_path / "progress"))
+    land(1)
+    catch_up(job, str(tmp_path / "progress"))
+    assert bag(table.read()) == bag([(1, 2, "7", 2022, 9), (2, 2, "7", 2022, 9)])
 
 
 def test_a_table_is_not_fed_again_from_a_new_checkpoint(spark, database, pieces_dir, tmp_path):
