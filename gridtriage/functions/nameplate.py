@@ -16,7 +16,7 @@ def year_built(current_year: int) -> Column:
 
 def rated_kva() -> Column:
     """The base rating: 10000 for '10,000' and 7500 for '7500/9375'."""
-    return first_decimal(F.translate("base_nameplate_kva", ",", ""))
+    return first_decimal(F.replace("base_nameplate_kva", F.lit(",")))
 
 
 def serial_number() -> Column:

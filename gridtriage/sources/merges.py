@@ -36,6 +36,15 @@ def merge_into(
     _finish_merge(table)
 
 
+def merge_rows(
+    table: PartitionedTable, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> None:
+    """`merge_into` the partitions that the rows fall in, creating the table if it is absent."""
+    table.create(rows.schema)
+    # The first rows are often a whole history, and an empty table spares a pass over them.
+    merge_into(table, table.scheme.partitions_in(rows) if table.partitions() else [], merge)
+
+
 def upsert(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> None:
     """Insert the rows in place of any with the same keys, rewriting only their partitions.
 
@@ -46,8 +55,7 @@ def upsert(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> Non
         untouched = stored.join(rows, list(keys), "left_anti")
         return untouched.unionByName(rows).hint("rebalance", *table.scheme.columns)
 
-    table.create(rows.schema)
-    merge_into(table, table.scheme.partitions_in(rows), merge)
+    merge_rows(table, rows, merge)
 
 
 def _finish_merge(table: PartitionedTable) -> None:

@@ -16,7 +16,7 @@ from gridtriage.functions import scores
 from gridtriage.functions.months import MONTH
 from gridtriage.operators.reshape import stack
 from gridtriage.plans import levels
-from gridtriage.sources.merges import merge_into
+from gridtriage.sources.merges import merge_rows
 from gridtriage.sources.tables import PartitionedTable, WholeTable
 from gridtriage.sources.workspace import written_copy
 from gridtriage.streaming.sinks import fold_into
@@ -84,8 +84,7 @@ def keep_supply_scores(
         def merge(stored: DataFrame) -> DataFrame:
             return stack([stored, batch]).groupBy(*keys).agg(*[F.max(v).alias(v) for v in values])
 
-        table.create(batch.schema)
-        merge_into(table, table.scheme.partitions_in(batch), merge)
+        merge_rows(table, batch, merge)
 
     feeds = [
         levels.with_customer_impact(levels.typed_customers(customers)),
