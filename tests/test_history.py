@@ -11,7 +11,7 @@ from gridtriage.operators.snapshots import Sources, in_month
 from gridtriage.plans.worst_case import SCORE_COLUMNS, scoring_inputs
 from gridtriage.session import small_frame
 from gridtriage.sources.exports import read_sources
-from gridtriage.sources.schemas import SNAPSHOT_TABLES
+from gridtriage.sources.schemas import CUSTOMER_TABLE, SNAPSHOT_TABLES
 from gridtriage.sources.schemes import Scheme
 from gridtriage.sources.tables import PartitionedTable, WholeTable
 from gridtriage.sources.workspace import scratch_database
@@ -75,6 +75,14 @@ def test_only_changes_that_can_move_a_score_lead_to_rescoring(spark):
     assert {row.equip for row in incremental.changed_inputs(old, new).collect()} == {2, 3, 5, 6}
 
 
+def test_a_collective_number_is_rescored_from_a_few_rows(spark):
+    feeders = [{"equip": 1, "sum_of_customers": str(count)} for count in range(6_000)]
+    nothing = Sources(*[input_rows(spark, name, []) for name in SNAPSHOT_TABLES])
+    booked = nothing._replace(customers=input_rows(spark, CUSTOMER_TABLE, feeders))
+    changed = incremental.changed_inputs(scoring_inputs(nothing), scoring_inputs(booked))
+    assert sorted(row.sum_of_customers for row in changed.collect()) == [0, 499, 5000, 5999]
+
+
 def test_current_scores_do_not_depend_on_the_order_of_arrival(spark, database):
     schema = (
         "equip bigint, file_year int, file_month int, "
