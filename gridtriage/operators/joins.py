@@ -8,6 +8,7 @@ the other side comes straight out of an aggregation (`lookup_join`).
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,27 +22,34 @@ MOST_SPLIT_KEYS = 10_000
 
 
 def salted_left_join(
-    sides: Sequence[DataFrame], key: str, rows_per_slice: int = ROWS_PER_SLICE
+    sides: Sequence[DataFrame],
+    key: str,
+    rows_per_slice: int = ROWS_PER_SLICE,
+    hint: str | None = None,
 ) -> DataFrame:
     """Left-join the first side to each of the others, with heavy keys spread over many tasks.
 
     Where a key is heavy, its rows are dealt into slices, and its rows on the other sides meet each
     slice. Every side is shuffled once. Which keys count as heavy decides only where rows are
-    joined, never what the join returns.
+    joined, never what the join returns. `hint` names a join strategy for the optional sides.
     """
+
+    def left_join(joined: DataFrame, optional: DataFrame, keys: Sequence[str] = (key,)):
+        return joined.join(optional.hint(hint) if hint else optional, list(keys), "left")
+
     heavy = _heavy_keys(sides, key, rows_per_slice)
     if heavy is None:
-        return reduce(lambda joined, optional: joined.join(optional, key, "left"), sides)
+        return reduce(left_join, sides)
 
     slice_names = [f"_slice_{side}" for side in range(len(sides))]
     joined, *others = (
-        _in_slices(rows.join(heavy, key, "left"), slice_names, own)
+        _in_slices(_with_lot(rows).join(heavy, key, "left"), slice_names, own)
         for rows, own in zip(sides, slice_names)
     )
     for side, optional in enumerate(others, 1):
         partners = optional.drop("_slices").withColumn("_matched", F.lit(True))
         joined = (
-            joined.join(partners, [key, *slice_names], "left")
+            left_join(joined, partners, [key, *slice_names])
             # A key that is heavy on this side has partners, so an empty slice must not add a row.
             .where(F.col("_matched") | (F.col("_slices")[side] == 1))
             .drop("_matched")
@@ -87,14 +95,23 @@ def _heavy_keys(sides: Sequence[DataFrame], key: str, rows_per_slice: int) -> Da
     return F.broadcast(small_frame(heaviest.sparkSession, found, heaviest.schema))
 
 
+def _with_lot(rows: DataFrame) -> DataFrame:
+    """Add a _lot that tells even identical rows apart and is the same when a task is run again."""
+    try:
+        stored = rows.metadataColumn("_metadata")
+        return rows.withColumn("_lot", F.xxhash64(stored["file_path"], stored["row_index"]))
+    except AnalysisException:
+        # Computed rows have no position in a file and may come in another order next time.
+        hashable = [F.col(c).cast("string") if "map<" in kind else c for c, kind in rows.dtypes]
+        ordered = rows.sortWithinPartitions(F.xxhash64(*hashable))
+        return ordered.withColumn("_lot", F.xxhash64(F.monotonically_increasing_id()))
+
+
 def _in_slices(rows: DataFrame, slice_names: Sequence[str], own: str) -> DataFrame:
     """Put each row into one slice of its `own` side and into every slice of the others."""
-    # The input partition tells identical rows apart. Neither it nor the row's content depends on
-    # the order of rows, so a task that is run again deals every row into the same slice.
-    lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
     rows = rows.withColumn("_slices", F.coalesce("_slices", F.lit([1] * len(slice_names))))
     for side, name in enumerate(slice_names):
         slices = F.col("_slices")[side]
         every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-        rows = rows.withColumn(name, F.pmod(lot, slices) if name == own else every_slice)
-    return rows
+        rows = rows.withColumn(name, F.pmod("_lot", slices) if name == own else every_slice)
+    return rows.drop("_lot")

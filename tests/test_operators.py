@@ -12,6 +12,7 @@ from gridtriage.operators.joins import lookup_join, salted_left_join
 from gridtriage.operators.ordering import with_running_totals
 from gridtriage.operators.snapshots import in_force, months_of, newest_months
 from gridtriage.session import small_frame
+from gridtriage.sources.workspace import written_copy
 from tests.support import bag, final_plan, largest_task_share
 
 
@@ -27,7 +28,7 @@ def test_salted_join_returns_the_rows_of_plain_ones(spark):
     sizes = dict(enumerate(product([0, 1, 7], repeat=3))) | {None: (7, 7, 7)}
 
     def side(at: int, column: str):
-        # Many rows are alike and so share a slice, which leaves other slices empty.
+        # With so few rows, some slices stay empty.
         rows = [(key, n // 5 or None) for key, size in sizes.items() for n in range(size[at])]
         return small_frame(spark, rows, f"key int, {column} int")
 
@@ -45,6 +46,13 @@ def test_salted_join_spreads_a_key_that_is_heavy_anywhere(spark, lopsided, as_if
     assert largest_task_share(salted_left_join(sides, "key", rows_per_slice=500)) < 0.15
 
 
+@pytest.mark.parametrize("is_stored", [True, False])
+def test_salted_join_spreads_identical_rows_of_one_partition(spark, as_if_large, is_stored):
+    same = spark.range(0, 40_000, numPartitions=1).select(F.lit(0).cast("bigint").alias("key"))
+    sides = [spark.range(3).toDF("key"), written_copy(same, "test") if is_stored else same]
+    assert largest_task_share(salted_left_join(sides, "key", rows_per_slice=500)) < 0.15
+
+
 def test_salted_join_shuffles_each_side_once(spark, lopsided, as_if_large):
     keys = [spark.range(size).toDF("key") for size in (3, 4)]
     plan = final_plan(salted_left_join([*keys, lopsided], "key", rows_per_slice=500))
