@@ -21,6 +21,16 @@ def holds_entry_for(spark: SparkSession, folder: str, day: date) -> bool:
     return file_system.exists(path) and len(file_system.listStatus(path, named_for_day)) > 0
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written to a folder the suffix of their real format."""
+    file_system, path = _resolve(spark, folder)
+    for status in file_system.listStatus(path, _hadoop(spark).GlobFilter(f"part-*{old}")):
+        written = status.getPath()
+        renamed = _hadoop(spark).Path(path, written.getName().removesuffix(old) + new)
+        if not file_system.rename(written, renamed):
+            raise OSError(f"Could not rename {written.toString()}")
+
+
 def _resolve(spark: SparkSession, location: str):
     path = _hadoop(spark).Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
