@@ -185,8 +185,10 @@ def _logistic_regression(features: np.ndarray, labels: np.ndarray) -> np.ndarray
     while True:
         chance = sigmoid(logits(weights))
         gradient = (importance * (chance - labels)).astype(np.float32) @ design + PENALTY * weights
-        scaled = design * np.sqrt(importance * chance * (1 - chance))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + PENALTY * np.eye(len(weights)), gradient)
+        spread = np.sqrt(importance * chance * (1 - chance))[:, None]
+        scaled = map(np.multiply, np.array_split(design, 16), np.array_split(spread, 16))
+        curvature = sum((part.T @ part for part in scaled), PENALTY * np.eye(len(weights)))
+        step = np.linalg.solve(curvature, gradient)
         before = loss(weights)
         while (after := loss(weights - step)) > before:
             step /= 2
