@@ -17,8 +17,19 @@ def make_folder(spark: SparkSession, folder: str) -> bool:
 def holds_entry_for(spark: SparkSession, folder: str, day: date) -> bool:
     """Whether a name directly in the folder holds the day as yyyy-MM-dd; false without a folder."""
     file_system, path = _resolve(spark, folder)
-    named_for_day = _hadoop(spark).GlobFilter(f"*{day.isoformat()}*")
-    return file_system.exists(path) and len(file_system.listStatus(path, named_for_day)) > 0
+    if not file_system.exists(path):
+        return False
+    entries = file_system.listStatusIterator(path)
+    while entries.hasNext():
+        if day.isoformat() in entries.next().getPath().getName():
+            return True
+    return False
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder that this process named and made. Never pass any other path."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
 
 
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from gridtriage.sources.folders import remove_own_folder
 from gridtriage.sources.schemes import Partition
 from gridtriage.sources.tables import PartitionedTable
 from gridtriage.sources.workspace import scratch_folder
@@ -20,12 +21,14 @@ def merge_into(
     table: PartitionedTable,
     partitions: Sequence[Partition],
     merge: Callable[[DataFrame], DataFrame],
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Replace partitions of an existing table with what `merge` makes of their stored rows.
 
     The merged rows carry their partition columns. A partition that gets none stays as it is.
+    `arrange` may deal the saved rows to the tasks that write the table's files.
     """
-    _finish_merge(table)
+    finish_merge(table)
     merged = merge(table.read_partitions(*partitions))
     if not table.files(*partitions):
         table.overwrite_partitions(merged)
@@ -33,7 +36,8 @@ def merge_into(
     saved = scratch_folder(table.spark, "merge")
     merged.write.parquet(saved)
     table.set_property(UNFINISHED_MERGE, saved)
-    _finish_merge(table)
+    finish_merge(table, arrange)
+    remove_own_folder(table.spark, saved)
 
 
 def merge_rows(
@@ -58,7 +62,11 @@ def upsert(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> Non
     merge_rows(table, rows, merge)
 
 
-def _finish_merge(table: PartitionedTable) -> None:
+def finish_merge(
+    table: PartitionedTable, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Put into the table what a merge has saved for it, if anything."""
     if saved := table.get_property(UNFINISHED_MERGE):
-        table.overwrite_partitions(table.spark.read.schema(table.read().schema).parquet(saved))
+        rows = table.spark.read.schema(table.read().schema).parquet(saved)
+        table.overwrite_partitions(arrange(rows))
         table.unset_property(UNFINISHED_MERGE)

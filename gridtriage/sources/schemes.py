@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 Partition = tuple[int | date, ...]
 """The values of a scheme's columns, such as (2022, 9). Later partitions compare greater."""
 
-VALUE_READERS = {"int": int, "smallint": int, "date": date.fromisoformat}
+VALUE_READERS = {"bigint": int, "int": int, "smallint": int, "date": date.fromisoformat}
+VALID_YEARS, VALID_MONTHS = range(2000, 3000), range(1, 13)
 
 
 class Scheme(Enum):
@@ -20,19 +21,34 @@ class Scheme(Enum):
     RUN_DATE = {"execution_date": "date"}
     MONTH_AND_RUN_DATE = {"file_year": "int", "file_month": "int", "execution_date": "date"}
     DELIVERY_MONTH = {"year": "smallint", "month": "smallint"}
+    BATCH = {"batch": "bigint"}
 
     @property
     def columns(self) -> list[str]:
         return list(self.value)
 
     def parse(self, spec: str) -> Partition | None:
-        """The partition with this listed name; None for a default or malformed one."""
-        values = dict(segment.split("=", 1) for segment in spec.lower().split("/"))
+        """The partition with this listed name or path; None for a default or malformed one."""
+        values = spelled_values(spec)
         try:
             return tuple(VALUE_READERS[kind](values[name]) for name, kind in self.value.items())
         except (KeyError, ValueError):
             return None
 
+    def is_respelled(self, spec: str) -> bool:
+        """Whether the name spells a partition otherwise than a write would, as with 'month=09'."""
+        values = spelled_values(spec)
+        return any(values[name] != str(v) for name, v in zip(self.columns, self.parse(spec) or ()))
+
+    def is_stray(self, partition: Partition) -> bool:
+        """Whether the partition has a year outside 2000 to 2999 or a month outside 1 to 12."""
+        return any(
+            (name.endswith("date") and value.year not in VALID_YEARS)
+            or (name.endswith("year") and value not in VALID_YEARS)
+            or (name.endswith("month") and value not in VALID_MONTHS)
+            for name, value in zip(self.columns, partition, strict=True)
+        )
+
     def spec(self) -> Column:
         """The name of the row's partition, such as 'file_year=2022/file_month=9'."""
         return F.concat_ws("/", *[F.concat_ws("=", F.lit(name), name) for name in self.columns])
@@ -60,3 +76,9 @@ class Scheme(Enum):
             f"{name} = DATE '{value}'" if isinstance(value, date) else f"{name} = {value:d}"
             for name, value in zip(self.columns, partition, strict=True)
         ]
+
+
+def spelled_values(spec: str) -> dict[str, str]:
+    """The values in a partition's name as they are written, by their columns in lower case."""
+    segments = (segment.partition("=") for segment in spec.split("/"))
+    return {name.lower(): value for name, is_pair, value in segments if is_pair}

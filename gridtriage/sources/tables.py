@@ -1,11 +1,12 @@
 """External Parquet tables in the session's catalog, stored at <database>.db/<table>.
 
-Both kinds of table are created by their first write and expect one writer at a time. A write
+All kinds of table are created by their first write and expect one writer at a time. A write
 that fails while its rows are being computed leaves the table as it was.
 """
 
 import json
-from collections.abc import Sequence
+import logging
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -14,14 +15,16 @@ from pyspark.sql.types import StructType
 
 from gridtriage.session import no_rows
 from gridtriage.sources.folders import make_folder
-from gridtriage.sources.schemes import Partition, Scheme
+from gridtriage.sources.schemes import Partition, Scheme, spelled_values
+
+log = logging.getLogger(__name__)
 
 
 class NoPartitionError(LookupError):
     """A table that must be read has no partition."""
 
-    def __init__(self, table: str):
-        super().__init__(f"Table {table} has no partition to read")
+    def __init__(self, table: str, wanted: str = "partition"):
+        super().__init__(f"Table {table} has no {wanted} to read")
 
 
 def create_database(spark: SparkSession, database: str, parent: str | None = None) -> None:
@@ -37,7 +40,7 @@ def quoted(name: str) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """What both kinds of table share. Naming one does not create it."""
+    """What all kinds of table share. Naming one does not create it."""
 
     spark: SparkSession
     database: str
@@ -92,6 +95,11 @@ class Table:
             f"USING PARQUET {partitioning} LOCATION {_text(location)}"
         )
 
+    def _insert(self, mode: str, rows: DataFrame, clause: str = "") -> None:
+        statement = f"INSERT {mode} TABLE {self.identifier} {clause} BY NAME SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(statement, rows=rows)
+        self.spark.catalog.refreshTable(self.identifier)
+
     def _require_same_columns(self, rows: DataFrame) -> None:
         supplied = {name.lower() for name in rows.columns}
         expected = {name.lower() for name in self.spark.table(self.identifier).columns}
@@ -118,13 +126,24 @@ class PartitionedTable(Table):
 
     def partitions(self) -> list[Partition]:
         """The listed partitions, oldest first; none if the table does not exist."""
-        listed = self.listing().collect() if self.exists() else []
-        return sorted({self.scheme.parse(spec) for (spec,) in listed} - {None})
+        return sorted(set(map(self.scheme.parse, self._specs())) - {None})
+
+    def respelled_partitions(self) -> set[Partition]:
+        """The partitions that are listed, or also listed, under a spelling such as 'month=09'."""
+        return set(map(self.scheme.parse, filter(self.scheme.is_respelled, self._specs())))
 
-    def newest_partition(self) -> Partition:
+    def loadable_partitions(self, strict: bool = False) -> list[Partition]:
+        """The `partitions`, with a warning for each stray one. `strict` leaves those out."""
         partitions = self.partitions()
+        for stray in filter(self.scheme.is_stray, partitions):
+            log.warning("Table %s has the stray %s", self, self.scheme.clause(stray))
+        return [each for each in partitions if not (strict and self.scheme.is_stray(each))]
+
+    def newest_partition(self, strict: bool = False) -> Partition:
+        """The greatest of the `loadable_partitions`."""
+        partitions = self.loadable_partitions(strict)
         if not partitions:
-            raise NoPartitionError(str(self))
+            raise NoPartitionError(str(self), "valid partition" if strict else "partition")
         return partitions[-1]
 
     def read_partitions(self, *partitions: Partition) -> DataFrame:
@@ -158,14 +177,36 @@ class PartitionedTable(Table):
             self.empty_partition(partition)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace, in one job, the partitions that the rows fall in and no others."""
+        """Replace, in one job, the partitions that the rows fall in and no others.
+
+        Once the new rows are in place, other spellings of those partitions are dropped. If the
+        job stops just between the two, running it again drops them.
+        """
         self._accept(rows)
+        respelled = self.respelled_partitions()
+        old_files = self.files(*respelled) if respelled else set()
         self._insert("OVERWRITE", rows, "WITH ('partitionOverwriteMode' = 'dynamic')")
+        if respelled:
+            new_files = self.files(*respelled) - old_files
+            self._drop_other_spellings(set(map(self.scheme.parse, new_files)))
+
+    def overwrite_all(self, rows: DataFrame) -> None:
+        """Make the rows the table's whole content, dropping the partitions that get none."""
+        stored = self.partitions()
+        old_files = self.files(*stored)
+        self.overwrite_partitions(rows)
+        if stored:
+            rewritten = set(map(self.scheme.parse, self.files(*stored) - old_files))
+            self.drop_partitions(set(stored) - rewritten)
 
     def empty_partition(self, partition: Partition) -> None:
-        """Leave the partition listed but without rows."""
-        nothing = no_rows(self.spark, self.read().drop(*self.scheme.columns).schema)
-        self._insert("OVERWRITE", nothing, self.scheme.clause(partition))
+        """Leave the partition listed, under its plain spelling only, but without rows."""
+        self._clear(self.spark, self.scheme.clause(partition))
+        self._drop_other_spellings({partition})
+
+    def drop_partitions(self, partitions: Collection[Partition]) -> None:
+        """Take the partitions and their rows out of the table, under every spelling."""
+        self._drop([spec for spec in self._specs() if self.scheme.parse(spec) in partitions])
 
     def append(self, rows: DataFrame) -> None:
         self._accept(rows)
@@ -175,12 +216,52 @@ class PartitionedTable(Table):
         self.create(rows.schema)
         self._require_same_columns(rows)
 
-    def _insert(self, mode: str, rows: DataFrame, clause: str = "") -> None:
-        statement = f"INSERT {mode} TABLE {self.identifier} {clause} BY NAME SELECT * FROM {{rows}}"
-        rows.sparkSession.sql(statement, rows=rows)
+    def _specs(self) -> list[str]:
+        return [spec for (spec,) in self.listing().collect()] if self.exists() else []
+
+    def _clear(self, session: SparkSession, clause: str) -> None:
+        schema = self.spark.table(self.identifier).drop(*self.scheme.columns).schema
+        self._insert("OVERWRITE", no_rows(session, schema), clause)
+
+    def _drop_other_spellings(self, partitions: Collection[Partition]) -> None:
+        respelled = filter(self.scheme.is_respelled, self._specs())
+        self._drop([spec for spec in respelled if self.scheme.parse(spec) in partitions])
+
+    def _drop(self, specs: Sequence[str]) -> None:
+        if not specs:
+            return
+        # By default Spark would read '09' as 9, and so address the wrong folder.
+        literal = self.spark.newSession()
+        literal.conf.set("spark.sql.legacy.skipTypeValidationOnAlterPartition", "true")
+        clauses = [
+            f"PARTITION ({', '.join(f'{n} = {_text(v)}' for n, v in spelled_values(s).items())})"
+            for s in specs
+        ]
+        # An external table would leave the rows behind, to be adopted again some day.
+        if self.spark.catalog.getTable(self.identifier).tableType == "EXTERNAL":
+            for clause in clauses:
+                self._clear(literal, clause)
+        literal.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {', '.join(clauses)}")
         self.spark.catalog.refreshTable(self.identifier)
 
 
+@dataclass(frozen=True)
+class GrowingTable(Table):
+    """An unpartitioned table that only ever gains rows and columns."""
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows, and those of their columns that the table lacks; older rows read null."""
+        if self.exists():
+            stored = {name.lower() for name in self.spark.table(self.identifier).columns}
+            added = StructType([field for field in rows.schema if field.name.lower() not in stored])
+            if added.fields:
+                self._alter(f"ADD COLUMNS ({added.toNullable().toDDL()})")
+        else:
+            make_folder(self.spark, folder := self.folder())
+            self._create(rows.schema, folder)
+        self._insert("INTO", rows)
+
+
 @dataclass(frozen=True)
 class WholeTable(Table):
     """An unpartitioned table that changes all at once.

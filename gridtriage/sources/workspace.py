@@ -1,19 +1,25 @@
 """Working space in the folder that all executors share, so that losing one of them loses nothing.
 
-Results are read lazily from this space, so the library never clears it; leave that to the
-folder's retention policy.
+Results are read lazily from this space, so the library clears only what it writes inside
+`temporary_copies`; leave the rest to the folder's retention policy.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtriage.sources.folders import remove_own_folder
 from gridtriage.sources.tables import create_database
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -38,10 +44,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def written_copy(rows: DataFrame, label: str) -> DataFrame:
     """Like `checkpoint`, but as Parquet, so that Spark knows the size when it plans a join."""
     folder = scratch_folder(rows.sparkSession, label)
+    _temporary_folders.get([]).append(folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, every `written_copy` that this thread made inside the block."""
+    made: list[str] = []
+    outer = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in made:
+            remove_own_folder(spark, folder)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
     return f"{shared_folder(spark)}/{_unique(label)}"

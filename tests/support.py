@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
 from types import ModuleType
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -15,9 +16,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridtriage.session import small_frame
 from gridtriage.sources.schemas import SCHEMAS
+from gridtriage.sources.schemes import Scheme
+from gridtriage.sources.tables import PartitionedTable
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -66,6 +70,21 @@ def write_exports(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def adopted_table(spark: SparkSession, database: str, months: list[str]) -> PartitionedTable:
+    """A table made over folders that hold one row for each of these spellings of 2022's months."""
+    table = PartitionedTable(spark, database, "adopted", Scheme.MONTH)
+    for number, month in enumerate(months):
+        folder = Path(urlparse(table.folder()).path, "file_year=2022", f"file_month={month}")
+        folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table({"k": ["old"], "v": [month]}), folder / f"{number}.parquet")
+    table.create(StructType.fromDDL("k string, v string, file_year int, file_month int"))
+    return table
+
+
+def scratch_folders(spark: SparkSession) -> set[Path]:
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("gridtriage_*"))
+
+
 def with_sql(queries: ModuleType, sql: ModuleType) -> list:
     """Test parameters: each query with the SQL constant that has its name in upper case."""
     return [

@@ -14,7 +14,7 @@ from gridtriage.sources.merges import upsert
 from gridtriage.sources.schemes import Scheme
 from gridtriage.sources.tables import NoPartitionError, PartitionedTable, WholeTable
 from gridtriage.sources.workspace import checkpoint, shared_folder
-from tests.support import bag, failing
+from tests.support import adopted_table, bag, failing, scratch_folders
 
 SEPTEMBER, OCTOBER = (2022, 9), (2022, 10)
 STORED = [("a", "1", 2021, 12), ("b", "2", *SEPTEMBER), ("c", "3", *OCTOBER)]
@@ -94,12 +94,45 @@ def test_a_dropped_table_keeps_its_files_and_adopts_them_again(spark, database,
     assert bag(table.read()) == bag(STORED)
 
 
+@pytest.mark.parametrize("spellings", [["09"], ["9", "09", "009"]])
+@pytest.mark.parametrize("new_rows", [[("z", "9", *SEPTEMBER)], []])
+def test_overwriting_replaces_every_spelling_of_a_month(spark, database, rows, spellings, new_rows):
+    table = adopted_table(spark, database, ["08", *spellings])
+    august = table.files((2022, 8))
+    with pytest.raises(SparkRuntimeException, match="staged failure"):
+        table.overwrite_partition(failing(table.read()), SEPTEMBER)
+    assert table.read_partitions(SEPTEMBER).count() == len(spellings)
+
+    table.overwrite_partition(rows(new_rows), SEPTEMBER)
+    for _ in range(2):
+        assert bag(table.read()) == bag([("old", "08", 2022, 8), *new_rows])
+        assert table.files((2022, 8)) == august
+        spark.sql(f"DROP TABLE {table.identifier}")
+        table.create(rows([]).schema)
+
+
+def test_overwriting_everything_drops_the_partitions_that_get_no_rows(table, rows):
+    table.overwrite_all(rows([("z", "9", *SEPTEMBER), ("y", "8", 2023, 1)]))
+    assert table.partitions() == [SEPTEMBER, (2023, 1)] and table.read().count() == 2
+
+
+def test_a_stray_partition_is_reported_and_passed_over_only_if_strict(table, rows, caplog):
+    table.append(rows([("x", "0", *stray) for stray in [(9999, 12), (2022, 13), (22, 11)]]))
+    assert table.newest_partition() == (9999, 12)
+    assert f"{table} has the stray PARTITION (file_year = 2022, file_month = 13)" in caplog.text
+    assert table.newest_partition(strict=True) == OCTOBER
+    table.drop_partitions([row[2:] for row in STORED])
+    with pytest.raises(NoPartitionError, match=f"{table} has no valid partition"):
+        table.newest_partition(strict=True)
+
+
 def test_upsert_rewrites_only_the_partitions_concerned(table, rows):
-    untouched = table.files((2021, 12))
+    untouched, scratch = table.files((2021, 12)), scratch_folders(table.spark)
     changes = [("b", "new", *SEPTEMBER), ("x", "new", *OCTOBER), ("y", "new", 2023, 1)]
     upsert(table, rows(changes), ["k"])
     assert bag(table.read()) == bag([STORED[0], STORED[2], *changes])
     assert table.files((2021, 12)) == untouched
+    assert scratch_folders(table.spark) == scratch
 
 
 def test_upsert_recovers_from_a_stop_after_the_old_files_are_gone(table, rows, monkeypatch):
