@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtriage.functions.conditions import any_of
 from gridtriage.functions.months import MONTH, Month, key_of, month_columns, month_key
 from gridtriage.operators.reshape import stack_labelled
 
@@ -80,7 +81,8 @@ def in_force(rows: DataFrame, months: Sequence[Month], targets: Sequence[Month])
         F.lit([key_of(month) for month in served]), F.lit(list(served.values()))
     )
     each_target = F.explode(F.try_element_at(targets_by_month, month_key()))
-    repeated = rows.withColumn("_target", each_target).drop(*MONTH)
+    serving = rows.where(any_of(map(is_of_month, served)))
+    repeated = serving.withColumn("_target", each_target).drop(*MONTH)
     return repeated.select("*", *month_columns(F.col("_target"))).drop("_target")
 
 
@@ -132,6 +134,32 @@ class Sources(NamedTuple):
         return Sources(*map(choose, self, calendar))
 
 
+class ListedSources(Sources):
+    """Sources whose months, and perhaps last run date, are known without reading them."""
+
+    _calendar: Calendar
+    _last_run: date | None
+
+    @classmethod
+    def of(cls, tables: Sequence[DataFrame], calendar: Calendar, last_run: date | None) -> Sources:
+        sources = cls(*tables)
+        sources._calendar, sources._last_run = calendar, last_run
+        return sources
+
+    def calendar(self) -> Calendar:
+        return self._calendar
+
+    def newest(self) -> Sources:
+        return self._each(self._calendar, lambda rows, own: in_month(rows, max(own, default=None)))
+
+    def for_run(self) -> tuple[Sources, DataFrame]:
+        last_run = self._last_run or newest_run_date(self.ratings)
+        return self.newest(), self.ratings.where(is_of_run(last_run))
+
+    def _replace(self, **tables: DataFrame) -> Sources:
+        return Sources(*self)._replace(**tables)
+
+
 def _greatest(*columns: DataFrame) -> list:
     """The greatest value in each of several one-column DataFrames."""
     maxima = [rows.toDF("value").agg(F.max("value")) for rows in columns]

@@ -26,8 +26,11 @@ def typed_customers(raw: DataFrame) -> DataFrame:
 
 def typed_survey(raw: DataFrame) -> DataFrame:
     """Level 1: the load-serving and regulatory survey with its flags as numbers."""
-    flags = {flag: whole_number(flag, "int") for flag in scores.FLAGS}
-    return raw.select(*SURVEY_COLUMNS, *MONTH).withColumns(flags)
+    return with_typed_flags(raw.select(*SURVEY_COLUMNS, *MONTH))
+
+
+def with_typed_flags(survey: DataFrame) -> DataFrame:
+    return survey.withColumns({flag: whole_number(flag, "int") for flag in scores.FLAGS})
 
 
 def with_typed_count(customers: DataFrame) -> DataFrame:

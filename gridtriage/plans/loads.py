@@ -8,9 +8,10 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtriage.operators.snapshots import newest_run_date
-from gridtriage.sources.schemes import Partition, Scheme
+from gridtriage.sources.schemes import VALID_YEARS, Partition, Scheme
 from gridtriage.sources.tables import NoPartitionError, PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -56,7 +57,7 @@ class Extract(NamedTuple):
     partition: Partition
 
 
-def extract_newest(table: PartitionedTable) -> Extract:
+def extract_newest(table: PartitionedTable, strict: bool = False) -> Extract:
     """Find the table's newest partition in the catalog and read only that.
 
     A table that is partitioned by month alone may still be read by run date, if it has an
@@ -65,10 +66,12 @@ def extract_newest(table: PartitionedTable) -> Extract:
     if table.get_property(LAST_LOAD) == UNFINISHED:
         raise UnfinishedLoadError(str(table))
     try:
-        partition = table.newest_partition()
+        partition = table.newest_partition(strict)
     except NoPartitionError:
-        by_column = table.scheme is Scheme.RUN_DATE and table.exists()
-        run_date = newest_run_date(table.read()) if by_column else None
+        by_column = table.scheme is Scheme.RUN_DATE and table.exists() and not table.partitions()
+        is_valid = F.year("execution_date").between(VALID_YEARS[0], VALID_YEARS[-1])
+        may_be_read = is_valid if strict else F.lit(True)
+        run_date = newest_run_date(table.read().where(may_be_read)) if by_column else None
         if run_date is None:
             raise
         partition = (run_date,)
@@ -91,6 +94,7 @@ def run_load(
     run_date: date,
     raw_db: str | None = None,
     resume: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Run one load and return the stored rows of the partition that it replaced.
 
@@ -100,8 +104,12 @@ def run_load(
 
     With `resume`, nothing is written if the target's last load finished, had the same run date
     and read the very same files.
+
+    A stray partition, such as year 9999 or month 13, is always reported in a warning. With
+    `strict` it is also passed over; otherwise the greatest partition is read, whatever it is.
     """
-    extracts = [extract_newest(source.at(spark, raw_db or refined_db)) for source in load.sources]
+    sources = [source.at(spark, raw_db or refined_db) for source in load.sources]
+    extracts = [extract_newest(source, strict) for source in sources]
     partition = target_partition(load.target.scheme, extracts, run_date)
     target, receipt = load.target.at(spark, refined_db), _receipt(extracts, run_date)
     if resume and target.get_property(LAST_LOAD) == receipt:

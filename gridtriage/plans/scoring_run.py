@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtriage.operators.snapshots import Sources
+from gridtriage.operators.snapshots import Calendar, ListedSources, Sources
 from gridtriage.plans import levels
 from gridtriage.plans.loads import Load, TableRef, run_load
 from gridtriage.session import run_together
@@ -73,9 +73,19 @@ def input_tables(
     return [each.at(spark, raw_db if each in RAW_INPUTS else refined_db) for each in inputs]
 
 
-def stored_sources(spark: SparkSession, raw_db: str, refined_db: str) -> Sources:
-    """All months of a run's inputs, for the reports, audits and score history."""
-    return Sources(*[table.read() for table in input_tables(spark, raw_db, refined_db)])
+def stored_sources(
+    spark: SparkSession, raw_db: str, refined_db: str, strict: bool = False
+) -> Sources:
+    """All months of a run's inputs, for the reports, audits and score history.
+
+    Their months and run dates come from the catalog, as for a load, so choosing a snapshot opens
+    no file. `strict` leaves stray partitions out.
+    """
+    tables = input_tables(spark, raw_db, refined_db, [*RAW_INPUTS, REGISTER, RATINGS_BY_MONTH])
+    calendar = Calendar(*[table.loadable_partitions(strict) for table in tables])
+    run_dates = RATINGS_BY_RUN_DATE.at(spark, refined_db).loadable_partitions(strict)
+    frames = [t.read_partitions(*own) if strict else t.read() for t, own in zip(tables, calendar)]
+    return ListedSources.of(frames, calendar, *max(run_dates, default=[None]))
 
 
 def run_scoring(
@@ -85,17 +95,19 @@ def run_scoring(
     run_date: date,
     targets: Iterable[TableRef] = TARGETS,
     resume: bool = False,
+    strict: bool = False,
 ) -> dict[TableRef, DataFrame]:
     """Run the loads of `targets` level by level and return the partition that each one stored.
 
-    The loads of one level do not depend on each other and run side by side.
+    The loads of one level do not depend on each other and run side by side. See `run_load` for
+    `resume` and `strict`.
     """
     loads, wanted, stored = scoring_loads(run_date), set(targets), {}
     for level, tables in LEVELS.items():
         due = [table for table in tables if table in wanted]
         source_db = raw_db if level == 1 else None
         jobs = [
-            partial(run_load, spark, loads[table], refined_db, run_date, source_db, resume)
+            partial(run_load, spark, loads[table], refined_db, run_date, source_db, resume, strict)
             for table in due
         ]
         stored.update(zip(due, run_together(spark, jobs)))

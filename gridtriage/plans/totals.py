@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtriage.operators.reshape import stack
 from gridtriage.plans.loads import extract_newest
+from gridtriage.session import small_frame
 from gridtriage.sources.schemes import Partition
 from gridtriage.sources.tables import PartitionedTable
 
@@ -36,6 +37,30 @@ def rating_totals(ratings: PartitionedTable) -> DataFrame:
     return _per_partition(ratings, *_counts(), F.sum("financial").alias("financial_total"))
 
 
+def run_counts(runs: PartitionedTable) -> DataFrame:
+    """Rows and distinct equipment per partition."""
+    return _per_partition(runs, *_counts())
+
+
+def partition_review(source: PartitionedTable, target: PartitionedTable) -> DataFrame:
+    """Per month listed for the source of a strict load: its status, and the target's rows of it.
+
+    would_take_over marks the stray months that a load without `strict` would have preferred.
+    """
+    loaded, is_stray = source.newest_partition(strict=True), source.scheme.is_stray
+
+    def status(month: Partition) -> str:
+        return "stray" if is_stray(month) else "loaded" if month == loaded else "older"
+
+    listed = small_frame(
+        source.spark,
+        [(source.name, *month, status(month), month > loaded) for month in source.partitions()],
+        "table_name string, file_year int, file_month int, status string, would_take_over boolean",
+    )
+    counted = listed.join(_per_partition(target, *_counts()[:1]), target.scheme.columns, "left")
+    return counted.select(*listed.columns, F.zeroifnull("row_count").alias("rows_loaded"))
+
+
 def _counts_by_table(contents: Iterable[tuple[PartitionedTable, DataFrame]]) -> DataFrame:
     keys = ["table_name", "partition_spec"]
     labelled = [
