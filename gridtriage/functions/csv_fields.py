@@ -45,6 +45,14 @@ def comparable_names(header: ColumnOrName) -> Column:
     return header_names(F.lower(header))
 
 
+def first_spellings(names: Sequence[str]) -> list[str]:
+    """The names in their order, without those that differ from an earlier one only in case."""
+    spellings = {}
+    for name in names:
+        spellings.setdefault(name.lower(), name)
+    return list(spellings.values())
+
+
 def column_positions(names: str, columns: Sequence[str]) -> Column:
     """Array of each column's first position among the `comparable_names`, from 1; 0 if absent."""
     return F.array(*[F.array_position(names, name.lower()).cast("int") for name in columns])

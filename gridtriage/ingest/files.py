@@ -5,13 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtriage.functions.csv_fields import column_positions, comparable_names, pick_columns
+from gridtriage.functions.csv_fields import (
+    column_positions,
+    comparable_names,
+    first_spellings,
+    header_names,
+    pick_columns,
+    split_fields,
+)
+from gridtriage.functions.text import is_blank
 from gridtriage.sources.schemes import Scheme
 from gridtriage.sources.tables import PartitionedTable
-from gridtriage.sources.workspace import written_copy
-
-# Spark's CSV reader skips lines that hold nothing but spaces and control characters.
-VISIBLE_CHARACTER = r"[^\x00-\x20]"
+from gridtriage.sources.workspace import temporary_copies, written_copy
 
 
 def ingest_csv(
@@ -26,12 +31,14 @@ def ingest_csv(
     """Replace one month of a table with the rows of CSV files, and return the stored month.
 
     The database and the table, at <database>.db/<table>, are created if absent. Without
-    `columns`, an existing table keeps its own and a new one takes those of the commonest header.
+    `columns`, an existing table keeps its own and a new one takes those of the commonest header,
+    spelled as they were delivered.
     """
     target = PartitionedTable(spark, database, table, Scheme.DELIVERY_MONTH)
     if columns is None and target.exists():
         columns = target.read().drop(*target.scheme.columns).columns
-    target.overwrite_partition(read_csv_files(spark, input_path, columns), (year, month))
+    with temporary_copies(spark):
+        target.overwrite_partition(read_csv_files(spark, input_path, columns), (year, month))
     return target.read_partitions((year, month))
 
 
@@ -43,35 +50,48 @@ def read_csv_files(
     On its own Spark would apply one file's header to all files, by position, and silently swap
     the values of a file whose columns come in another order. So fields are read by position and
     then picked by the names in their own file's header, ignoring case and surrounding spaces.
-    Lines without a visible character count as blank and are skipped.
+    Lines are split just as in a landing zone, and only empty and all-space ones are skipped.
+
+    The files are opened once. Lines meet their header split by split, so a huge file is shared
+    among tasks, and they are never sorted.
     """
-    headers = written_copy(_headers(spark, path), "headers")
-    columns = columns or _commonest_names(headers, path)
-    width = headers.agg(F.max(F.size("names"))).first()[0] or 1
-    by_position = [f"field_{position}" for position in range(width)]
-    fields = spark.read.csv(
-        path, ", ".join(f"{name} string" for name in by_position), header=True, escape='"'
-    ).select("_metadata.file_path", F.array(*by_position).alias("fields"))
-    layouts = headers.select("file_path", column_positions("names", columns).alias("positions"))
-    return fields.join(layouts, "file_path").select(
-        pick_columns(F.col("fields"), F.col("positions"), columns)
+    lines = written_copy(
+        spark.read.text(path)
+        .where(~is_blank("value"))
+        .select(
+            "_metadata.file_path",
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("line"),
+            "value",
+        ),
+        "lines",
     )
+    splits = written_copy(
+        lines.groupBy("file_path", "split").agg(F.min("line").alias("line")), "splits"
+    )
+    first_lines = splits.groupBy("file_path").agg(F.min_by("line", "split").alias("line"))
+    headers = written_copy(lines.join(first_lines, "line", "left_semi"), "headers")
 
-
-def _headers(spark: SparkSession, path: str) -> DataFrame:
-    place_in_file = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    columns = columns or _commonest_names(headers, path)
+    layouts = headers.withColumn("names", comparable_names("value")).select(
+        "file_path",
+        F.col("line").alias("header_line"),
+        column_positions("names", columns).alias("positions"),
+    )
+    per_split = written_copy(splits.drop("line").join(layouts, "file_path"), "layouts")
     return (
-        spark.read.text(path)
-        .where(F.col("value").rlike(VISIBLE_CHARACTER))
-        .select("_metadata.file_path", "value", place_in_file.alias("place"))
-        .groupBy("file_path")
-        .agg(comparable_names(F.min_by("value", "place")).alias("names"))
+        lines.join(per_split, ["file_path", "split"])
+        .where(F.col("line") != F.col("header_line"))
+        .withColumn("fields", split_fields("value"))
+        .select(pick_columns(F.col("fields"), F.col("positions"), columns))
     )
 
 
 def _commonest_names(headers: DataFrame, path: str) -> list[str]:
-    layouts = headers.groupBy(F.array_distinct("names").alias("names")).count()
-    commonest = layouts.orderBy(F.desc("count"), "names").first()
+    layouts = headers.groupBy(comparable_names("value").alias("layout")).agg(
+        F.count("*").alias("files"), F.mode("value", deterministic=True).alias("header")
+    )
+    commonest = layouts.orderBy(F.desc("files"), "layout").select(header_names("header")).first()
     if commonest is None:
         raise ValueError(f"No CSV header found in {path}")
-    return commonest.names
+    return first_spellings(commonest[0])

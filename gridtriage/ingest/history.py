@@ -31,7 +31,7 @@ def ingest_history(
     run_together(
         table.spark,
         [
-            partial(table.overwrite_partitions, good.hint("rebalance", "year", "month")),
+            partial(table.overwrite_all, good.hint("rebalance", "year", "month")),
             partial(table.companion("quarantine").replace, bad),
             partial(table.companion("skipped").replace, skipped),
         ],

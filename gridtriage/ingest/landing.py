@@ -46,17 +46,27 @@ def with_delivery_month(files: DataFrame) -> DataFrame:
 
 
 def with_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The files that have a `header`, with its header_line_no and their last_line_no."""
-    headers = (
+    """The files that have a `header`, with its header_line_no and their last_line_no.
+
+    Only the line numbers of these files are aggregated, and only the top lines of the landing zone
+    are searched for the headers' text.
+    """
+    extents = written_copy(line_extents(files, lines), "extents")
+    top_lines = lines.where(F.col("line_no") <= extents.agg(F.max("header_line_no")).scalar())
+    headers = top_lines.select(
+        "file_id", F.col("line_no").alias("header_line_no"), F.col("line_text").alias("header")
+    )
+    return files.join(extents.join(headers, ["file_id", "header_line_no"]), "file_id")
+
+
+def line_extents(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per file, the numbers of its first and its last line that is not blank."""
+    return (
         lines.where(~is_blank("line_text"))
+        .join(files.select("file_id"), "file_id", "left_semi")
         .groupBy("file_id")
-        .agg(
-            F.min_by("line_text", "line_no").alias("header"),
-            F.min("line_no").alias("header_line_no"),
-            F.max("line_no").alias("last_line_no"),
-        )
+        .agg(F.min("line_no").alias("header_line_no"), F.max("line_no").alias("last_line_no"))
     )
-    return files.join(headers, "file_id")
 
 
 def records(files: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -64,13 +74,19 @@ def records(files: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataF
 
     Values stay untrimmed text. They are null where the file lacks the column or the line lacks
     the field, and where the field is empty. surplus_fields is negative for a short line.
+    """
+    return records_under(with_headers(files, lines), lines, columns)
+
+
+def records_under(headed: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `records` of files that have been through `with_headers`.
 
     Lines meet their header block by block, so a huge file is shared among tasks. The headers are
     stored first; if they prove few, Spark then has no need to shuffle the lines at all.
     """
-    named = with_headers(files, lines).withColumn("names", comparable_names("header"))
-    headers = named.select(
-        *files.columns,
+    file_columns = headed.drop("header", "header_line_no", "last_line_no").columns
+    headers = headed.withColumn("names", comparable_names("header")).select(
+        *file_columns,
         "header_line_no",
         F.size("names").alias("width"),
         column_positions("names", columns).alias("positions"),
@@ -83,7 +99,7 @@ def records(files: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataF
         .where(F.col("line_no") > F.col("header_line_no"))
         .withColumn("fields", split_fields("line_text"))
         .select(
-            *files.columns,
+            *file_columns,
             "line_no",
             "line_text",
             (field_count("line_text") - F.col("width")).alias("surplus_fields"),

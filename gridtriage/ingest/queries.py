@@ -1,14 +1,18 @@
 """The ingestion jobs, run over a folder of Parquet exports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtriage.functions.months import Month
-from gridtriage.ingest import history, landing, layouts, supplements
+from gridtriage.ingest import evolution, history, landing, layouts, supplements
+from gridtriage.operators.reshape import stack_labelled
 from gridtriage.operators.snapshots import in_month
+from gridtriage.session import run_together
 from gridtriage.sources import schemas
 from gridtriage.sources.exports import read_export, read_exports
 from gridtriage.sources.schemes import Scheme
-from gridtriage.sources.tables import PartitionedTable
+from gridtriage.sources.tables import GrowingTable, PartitionedTable
 from gridtriage.sources.workspace import scratch_database
 
 # The month whose supplements are taken unless the caller names another.
@@ -52,3 +56,17 @@ def supplemented_customers(
     snapshot = in_month(read_export(spark, data_dir, schemas.CUSTOMER_TABLE), month)
     table.overwrite_partition(supplements.unsupplemented(snapshot.hint("rebalance")), month)
     return supplements.merge_supplements(table, month, *read_landing_zone(spark, data_dir))
+
+
+def delivered_columns(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Store both feeds' files with whatever columns they bring, and list the stored columns."""
+    database = database or scratch_database(spark, "ingest")
+    files, lines = read_landing_zone(spark, data_dir)
+
+    def ingest(folder: str) -> DataFrame:
+        table = GrowingTable(spark, database, f"{folder.rpartition('/')[2]}_as_delivered")
+        evolution.ingest_in_batches(landing.deliveries(files, folder), lines, table)
+        return evolution.column_report(table)
+
+    reports = run_together(spark, [partial(ingest, folder) for folder in landing.FOLDER_COLUMNS])
+    return stack_labelled(dict(zip(landing.FOLDER_COLUMNS, reports)), "folder")

@@ -114,3 +114,44 @@ SELECT equip, substation, asset_dx, primary_voltage, secondary_voltage,
        {impact(number("merged.sum_of_customers"))} AS customer_impact, origin, file_id
 FROM merged
 """
+
+DELIVERED_COLUMNS = f"""
+WITH delivered AS (
+    SELECT *, list_transform(header,
+        lambda n, i: coalesce(nullif(trim(n, ' '), ''), '_c' || (i - 1))) AS names,
+        count(*) FILTER (WHERE is_data) OVER (PARTITION BY folder) AS row_count
+    FROM landing_files JOIN ({SPLIT_LINES}) USING (file_id)
+    WHERE folder IN ('history/customer_count', 'history/load_serving')
+      AND ends_with(file_name, '.csv') AND file_name[1] NOT IN ('_', '.')
+), cells AS (
+    SELECT *, unnest(names) AS spelled, generate_subscripts(names, 1) AS place FROM delivered
+), named AS (
+    SELECT folder, min((modified_at, file_id, place, spelled)) AS first_use,
+           count(DISTINCT file_id) AS file_count, any_value(row_count) AS row_count,
+           count(nullif(fields[place], '')) FILTER (WHERE is_data) AS value_count
+    FROM cells WHERE place = list_position([lower(n) FOR n IN names], lower(spelled))
+    GROUP BY folder, lower(spelled)
+)
+SELECT folder, first_use[4] AS column_name,
+       CAST(rank() OVER (PARTITION BY folder ORDER BY first_use) AS INTEGER) AS column_position,
+       first_use[2] AS first_file_id, file_count, row_count, value_count
+FROM named
+"""
+
+
+def with_deliveries(table: str, folder: str, columns, condition: str = "true") -> str:
+    """A raw table after the usable lines of its folder that meet the condition were merged."""
+    keys = "equip, file_year, file_month"
+    return f"""(
+    WITH dated AS (
+        SELECT * REPLACE (CAST(equip AS BIGINT) AS equip),
+               year({DELIVERY_DAY}) AS file_year, month({DELIVERY_DAY}) AS file_month
+        FROM ({delivered_records(folder, columns)})
+        WHERE regexp_full_match(trim(equip, ' '), '[0-9]{{1,18}}') AND {condition}
+    ), latest AS (
+        SELECT {each("@", columns)}, file_year, file_month
+        FROM dated SEMI JOIN {table} USING (file_year, file_month)
+        QUALIFY rank() OVER (PARTITION BY {keys} ORDER BY modified_at DESC, file_id DESC) = 1
+    )
+    SELECT * FROM {table} ANTI JOIN latest USING ({keys}) UNION ALL BY NAME SELECT * FROM latest
+    )"""

@@ -1,4 +1,4 @@
-"""Merge customer counts that arrive late, as CSV supplements, into their stored month."""
+"""Merge rows that arrive late, as CSV supplements, into their stored month."""
 
 from functools import partial
 
@@ -15,7 +15,7 @@ from gridtriage.session import run_together
 from gridtriage.sources.merges import merge_into
 from gridtriage.sources.schemas import CUSTOMER_COLUMNS, CUSTOMER_TABLE, TEXT_COLUMNS
 from gridtriage.sources.tables import PartitionedTable
-from gridtriage.sources.workspace import written_copy
+from gridtriage.sources.workspace import temporary_copies, written_copy
 
 KEPT, REPLACED, INSERTED = "kept", "replaced", "inserted"
 MERGED_COLUMNS = ("equip", *TEXT_COLUMNS[CUSTOMER_TABLE], "customer_impact", "origin", "file_id")
@@ -65,6 +65,44 @@ def merge_supplements(
     return table.read_partitions(month).select(*MERGED_COLUMNS)
 
 
+def merge_deliveries(
+    table: PartitionedTable,
+    folder: str,
+    files: DataFrame,
+    lines: DataFrame,
+    exact_width: bool = False,
+) -> list[Month]:
+    """Merge all dated files of a folder into the months of a raw table; return those it touched.
+
+    Per month and equipment, the usable rows of the latest file that has any take the place of all
+    stored rows. Rows without an equipment number or for a month that the table lacks go to
+    <table>_quarantine with their `reason`, as do, with `exact_width`, lines that have more or fewer
+    fields than their header. Merging again changes nothing.
+    """
+    columns, keys = table.read().drop(*MONTH).columns, ["equip", *MONTH]
+    dated = landing.with_delivery_month(landing.deliveries(files, folder)).dropna(subset="year")
+    dated = dated.withColumns({f"file_{c}": F.col(c).cast("int") for c in ("year", "month")})
+    reason = (
+        F.when(F.lit(exact_width) & (F.col("surplus_fields") != 0), "wrong number of fields")
+        .when(F.isnull("equip"), "no equipment number")
+        .when(~table.scheme.selects(table.partitions()), "month not stored")
+    )
+    with temporary_copies(table.spark):
+        records = landing.records(dated, lines, columns)
+        numbered = records.withColumn("equip", equipment_number("equip"))
+        delivered = written_copy(numbered.withColumn("reason", reason), "deliveries")
+        rejected = delivered.where(F.isnotnull("reason")).select(*QUARANTINED_COLUMNS, "reason")
+        table.companion("quarantine").replace(rejected)
+
+        usable = delivered.where(F.isnull("reason"))
+        latest_file = F.max(F.struct("modified_at", "file_id"))["file_id"].alias("file_id")
+        latest = written_copy(usable.groupBy(keys).agg(latest_file), "latest_files")
+        incoming = usable.join(latest, [*keys, "file_id"], "left_semi").select(*columns, *MONTH)
+        touched = table.scheme.partitions_in(latest)
+        merge_into(table, touched, lambda old: stack([old.join(latest, keys, "anti"), incoming]))
+    return touched
+
+
 def _deciding_files(numbered: DataFrame, stored: DataFrame) -> DataFrame:
     """Per delivered equip, the file_id that counts and the origin that its rows get."""
     in_snapshot = stored.where(F.col("origin") != INSERTED).select("equip")

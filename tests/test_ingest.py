@@ -4,14 +4,14 @@ from datetime import datetime
 
 import pytest
 
-from gridtriage.ingest import landing, queries, sql, supplements
+from gridtriage.ingest import evolution, landing, queries, sql, supplements
 from gridtriage.ingest.files import ingest_csv, read_csv_files
 from gridtriage.ingest.history import ingest_history
 from gridtriage.sources import schemas
 from gridtriage.sources.schemes import Scheme
-from gridtriage.sources.tables import PartitionedTable
+from gridtriage.sources.tables import GrowingTable, PartitionedTable
 from tests.awkward_data import awkward_tables
-from tests.support import assert_matches_sql, bag, input_rows, of_month, with_sql
+from tests.support import assert_matches_sql, bag, final_plan, input_rows, of_month, with_sql
 
 
 def write_files(folder, **contents: str) -> str:
@@ -45,7 +45,7 @@ def test_job_matches_its_sql(spark, data_dir, query, expected):
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     folder = write_files(
         tmp_path / "in",
-        plain='a,b\n1," x, ""y"""\n\n   \n2\n3,"",surplus\n#4,\\\na,b\n',
+        plain='a,b\n1," x, ""y"""\n\n   \n2\n3,"",surplus\n#4,\\\na,b\n\t\n',
         swapped="\n  \r\n B ,other,A,a\r\n5,6,7,8\r\n",
         narrow="b\n9",
         only_header="a,b\n",
@@ -53,7 +53,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         _hidden="a,b\n0,0\n",
     )
     expected = [("1", ' x, "y"'), ("2", None), ("3", None), ("#4", "\\"), ("a", "b")]
-    expected += [("7", "5"), (None, "9")]
+    expected += [("\t", None), ("7", "5"), (None, "9")]
     assert bag(read_csv_files(spark, folder, ["a", "b"])) == bag(expected)
 
 
@@ -81,7 +81,7 @@ def test_ingestion_creates_an_external_table_and_replaces_one_month(spark, tmp_p
     for folder, month in [(first, 8), (first, 9), (second, 9), (second, 9)]:
         ingest_csv(spark, "new_database", "sites", folder, 2022, month)
     stored = spark.table("new_database.sites")
-    assert stored.columns == ["equip", "site name", "year", "month"]
+    assert stored.columns == ["EQUIP", "Site Name", "year", "month"]
     assert bag(stored) == bag([("1", "x", 2022, 8), ("2", "y", 2022, 9)])
     assert spark.catalog.getTable("new_database.sites").tableType == "EXTERNAL"
     assert all("/new_database.db/sites/year=2022/month=" in file for file in stored.inputFiles())
@@ -110,6 +110,49 @@ def test_history_sets_bad_lines_and_undated_files_aside(spark, database):
     assert bag(table.companion("skipped").read().select("file_id")) == bag([(3,)])
 
 
+def test_a_misdated_file_leaves_its_old_month_once_it_is_renamed(spark, database):
+    table = PartitionedTable(spark, database, "history", Scheme.DELIVERY_MONTH)
+    for name in ("2022-08-01.csv", "2022-09-01.csv"):
+        zone = landing_zone(spark, {name: "a\n1"})
+        stored = ingest_history(*zone, landing.CUSTOMER_FOLDER, ["a"], table)
+    assert bag(stored) == bag([("1", 2022, 9)]) and table.partitions() == [(2022, 9)]
+
+
+def test_files_are_chosen_before_their_headers_are_looked_for(spark, awkward_dir):
+    files, lines = queries.read_landing_zone(spark, awkward_dir)
+    wanted = landing.deliveries(files, landing.SURVEY_FOLDER)
+    plan = final_plan(landing.line_extents(wanted, lines))
+    assert plan.rindex("HashAggregate") < plan.index("LeftSemi")
+    assert "Sort" not in plan + final_plan(landing.with_headers(wanted, lines))
+
+
+def test_new_columns_are_added_and_files_are_stored_once(spark, database, monkeypatch):
+    files, lines = landing_zone(
+        spark,
+        {
+            "first.csv": "Equip, line_no \n1,a",
+            "second.csv": "site.`name`,EQUIP,,equip,File_ID\nx,2,y,z,\nx,2,y,z,",
+            "blank.csv": " ",
+        },
+    )
+    table, append = GrowingTable(spark, database, "sites"), GrowingTable.append
+    evolution.ingest_evolving(files.where("file_id = 1"), lines, table)
+
+    def append_and_stop(*args):
+        append(*args)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(GrowingTable, "append", append_and_stop)
+        evolution.ingest_evolving(files, lines, table)
+    for _ in range(2):
+        evolution.ingest_evolving(files, lines, table)
+    stored = table.read().drop(*evolution.ORIGIN)
+    assert stored.columns == ["Equip", "line_no", "site.`name`", "_c2", "File_ID"]
+    assert bag(stored) == {("1", "a", None, None, None): 1, ("2", None, "x", "y", None): 2}
+    assert ("site.`name`", 3, 2, 1, 3, 2) in bag(evolution.column_report(table))
+
+
 def test_merging_supplements_twice_changes_one_month_once(spark, database):
     counted = [{"equip": equip, "sum_of_customers": "0"} for equip in (1, 1, 2, None)]
     snapshots = of_month(2022, 8, *counted) + of_month(2022, 9, *counted)
