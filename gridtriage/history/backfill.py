@@ -46,6 +46,6 @@ def score_history(sources: Sources) -> History:
 
 
 def backfill(sources: Sources, table: PartitionedTable) -> History:
-    """Store the score history by month. A rerun replaces each month rather than adding to it."""
-    table.overwrite_partitions(score_history(sources).scores.hint("rebalance", *MONTH))
+    """Store the score history by month. A rerun leaves exactly the months that are rated then."""
+    table.overwrite_all(score_history(sources).scores.hint("rebalance", *MONTH))
     return History.read(table)

@@ -1,17 +1,21 @@
-"""Bring stored scores up to a later month by rescoring only the equipment whose inputs changed."""
+"""Bring stored scores up to date by rescoring only the equipment whose inputs changed.
 
-from pyspark.sql import DataFrame, Window
+Each score is stored with the reduced inputs that it was computed from. So only the snapshots now
+in force are read, and rows that came late, were restated or were withdrawn count like any change.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtriage.functions import scores
 from gridtriage.functions.months import MONTH, Month
-from gridtriage.functions.scores import customer_impact
-from gridtriage.operators.reshape import stack_labelled
-from gridtriage.operators.snapshots import Sources, newest_months
+from gridtriage.operators.snapshots import Sources
 from gridtriage.plans.worst_case import (
     SCORE_COLUMNS,
+    WEIGHED_QUALITY,
     quality_factors,
+    rating_variants,
     scoring_inputs,
-    worst_case_scores,
 )
 from gridtriage.sources.schemes import Scheme
 from gridtriage.sources.tables import WholeTable
@@ -21,72 +25,62 @@ SCORES_TABLE = "monthly_criticality"
 
 
 def rescore(table: WholeTable, sources: Sources) -> DataFrame:
-    """Move the table from the month it holds, if any, to the newest rated month.
+    """Make the table hold the scores of the newest rated month, and return what has changed.
 
-    Returns the changes that were applied; see `score_changes`. Running it again finds none. The
-    snapshots behind the stored month must be as they were scored; if not, use `score_in_full`.
+    Per equip whose values differ, the result has its change_type, its `old` and `new` values as
+    structs, and its new `inputs`. Running it again finds none.
     """
-    (held,) = newest_months(table.read()) if table.exists() else (None,)
     calendar = sources.calendar()
     newest = max(calendar.ratings, default=None)
-    old_inputs, new_inputs = (scoring_inputs(sources.as_of(calendar, m)) for m in (held, newest))
+    current = reduced_inputs(sources.as_of(calendar, newest))
+    stored = table.read_or_empty(_scored(current).schema)
 
-    changed = written_copy(changed_inputs(old_inputs, new_inputs), "changed")
-    new_scores = _scores(changed.where("in_new"))
-    old_scores = table.read_or_empty(new_scores.schema).join(changed, "equip", "left_semi")
-    changes = written_copy(score_changes(old_scores, new_scores), "changes")
-    apply_changes(table, changes, newest)
-    return changes
+    old, new = F.col("old"), F.col("new")
+    change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+    rescored = written_copy(
+        changed_inputs(stored, current)
+        .withColumn("new", F.when(F.isnotnull("inputs"), F.struct(*_score_columns())))
+        .withColumn("change_type", change_type),
+        "changes",
+    )
+    apply_changes(table, rescored, newest)
+    return rescored.where(~old.eqNullSafe(new))
 
 
-def score_in_full(table: WholeTable, sources: Sources, month: Month) -> DataFrame:
+def score_in_full(table: WholeTable, sources: Sources, month: Month | None) -> DataFrame:
     """Fill the table with the scores of all equipment rated in one month."""
     snapshots = sources.as_of(sources.calendar(), month)
-    return _store(table, _scores(scoring_inputs(snapshots)), month)
+    return _store(table, _scored(reduced_inputs(snapshots)), month)
 
 
-def changed_inputs(old_inputs: DataFrame, new_inputs: DataFrame) -> DataFrame:
-    """All `scoring_inputs`, old or `in_new`, of the equipment that has one on only one side.
+def reduced_inputs(snapshots: Sources) -> DataFrame:
+    """Per rated equip, all that its score depends on: its different sets of factors, as `inputs`.
 
-    Customer counts drift every month, so they are compared by their impact and one count stands
-    for all with the same. That leaves even a collective number with just a few rows.
+    Customer counts drift every month but enter only by their impact, and repeated rows not at all.
+    That leaves even a collective number with just a few values.
     """
-    is_new, count = F.col("is_new"), F.col("sum_of_customers")
-    has_changed = F.bool_or("is_one_sided").over(Window.partitionBy("equip"))
-    return (
-        stack_labelled({False: old_inputs, True: new_inputs}, "is_new")
-        .where(F.isnotnull("equip"))
-        .groupBy(*new_inputs.drop("sum_of_customers").columns, customer_impact(count))
-        .agg(
-            F.max(count).alias("sum_of_customers"),
-            F.max(is_new).alias("in_new"),
-            (F.min(is_new) == F.max(is_new)).alias("is_one_sided"),
-        )
-        .withColumn("has_changed", has_changed)
-        .where("has_changed")
-        .select(*new_inputs.columns, "in_new")
-    )
+    variants = rating_variants(snapshots.ratings, quality_factors(scoring_inputs(snapshots)))
+    factors = F.collect_list(F.struct(*scores.FACTORS, WEIGHED_QUALITY))
+    return variants.groupBy("equip").agg(F.sort_array(factors).alias("inputs"))
 
 
-def score_changes(old_scores: DataFrame, new_scores: DataFrame) -> DataFrame:
-    """Per equip that differs, its change_type and its `old` and `new` values as structs."""
-    old, new = F.col("old"), F.col("new")
-    paired = old_scores.select("equip", F.struct(*SCORE_COLUMNS).alias("old")).join(
-        new_scores.select("equip", F.struct(*SCORE_COLUMNS).alias("new")), "equip", "full"
-    )
-    change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
-    return paired.where(~old.eqNullSafe(new)).withColumn("change_type", change_type)
+def changed_inputs(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """(equip, old, inputs) where the current `reduced_inputs` are not the stored ones."""
+    old = F.struct(*SCORE_COLUMNS).alias("old")
+    held = stored.select("equip", old, F.col("inputs").alias("was"))
+    paired = held.join(current, "equip", "full")
+    return paired.where(~F.col("was").eqNullSafe(F.col("inputs"))).drop("was")
 
 
 def apply_changes(table: WholeTable, changes: DataFrame, month: Month | None) -> DataFrame:
-    """Apply the `score_changes` that lead to a month and return the table. Twice does no harm."""
-    incoming = changes.where(F.col("change_type") != "delete").select("equip", "new.*")
+    """Apply the changes that lead to a month and return the table. Twice does no harm."""
+    incoming = changes.where(F.col("change_type") != "delete").select("equip", "new.*", "inputs")
     untouched = table.read_or_empty(incoming.schema).join(changes, "equip", "left_anti")
     return _store(table, untouched.drop(*MONTH).unionByName(incoming), month)
 
 
 def change_report(changes: DataFrame) -> DataFrame:
-    """`score_changes` with just the criticality score before and after."""
+    """The result of `rescore` with just the criticality score before and after."""
     return changes.select(
         "equip",
         "change_type",
@@ -95,11 +89,22 @@ def change_report(changes: DataFrame) -> DataFrame:
     )
 
 
-def _scores(inputs: DataFrame) -> DataFrame:
-    ratings = inputs.where(F.col("source") == "ratings")
-    return worst_case_scores(ratings, quality_factors(inputs)).select("equip", *SCORE_COLUMNS)
+def _scored(reduced: DataFrame) -> DataFrame:
+    return reduced.select("equip", *_score_columns(), "inputs")
+
+
+def _score_columns() -> list[Column]:
+    """The `SCORE_COLUMNS`, each the greatest among the row's `inputs`."""
+
+    def criticality(factors: Column) -> Column:
+        ratings = {name: factors[name] for name in scores.WEIGHTED_RATINGS}
+        return scores.criticality(**ratings, quality_of_supply_score=factors[WEIGHED_QUALITY])
+
+    inputs = F.col("inputs")
+    values = [*(inputs[name] for name in scores.FACTORS), F.transform(inputs, criticality)]
+    return [F.array_max(each).alias(name) for each, name in zip(values, SCORE_COLUMNS)]
 
 
-def _store(table: WholeTable, scores: DataFrame, month: Month | None) -> DataFrame:
+def _store(table: WholeTable, rows: DataFrame, month: Month | None) -> DataFrame:
     """Every row names the table's month, so that the two change in one step."""
-    return table.replace(scores.withColumns(Scheme.MONTH.literals(month or (None, None))))
+    return table.replace(rows.withColumns(Scheme.MONTH.literals(month or (None, None))))

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtriage.history import periods, trends
+from gridtriage.history import periods, restatement, trends
 from gridtriage.history.backfill import History, backfill, score_history
 from gridtriage.history.publish import HISTORY_TABLE, PERIODS_TABLE
+from gridtriage.ingest.queries import read_landing_zone
+from gridtriage.plans.queries import import_inputs
 from gridtriage.sources.exports import read_sources
 from gridtriage.sources.schemes import Scheme
 from gridtriage.sources.tables import PartitionedTable, WholeTable
@@ -47,3 +49,10 @@ def explained_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How equipment moves between criticality bands."""
     return trends.band_transitions(history_of(spark, data_dir))
+
+
+def restated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all CSV supplements into the stored feeds, and show what that does to the history."""
+    databases = import_inputs(spark, data_dir, newest_only=False)
+    restated = restatement.restate_history(*read_landing_zone(spark, data_dir), *databases)
+    return restatement.with_previous_scores(restated, history_of(spark, data_dir))

@@ -1,6 +1,7 @@
 """What the score history and its reports return, in DuckDB SQL over the input tables."""
 
 from gridtriage.functions.sql import FACTORS, MONTH_KEY, each, impact, in_force, number, score
+from gridtriage.ingest.sql import CUSTOMER_COLUMNS, SURVEY_COLUMNS, with_deliveries
 from gridtriage.plans.sql import QUALITY, SURVEY_SCORES, typed_survey
 
 _KEYS = "file_year, file_month, equip"
@@ -10,26 +11,42 @@ def _when_rated(table: str) -> str:
     return in_force(table, "fact_characteristics_l2")
 
 
-MONTHLY_SCORES = f"""
-WITH served AS (
-    SELECT {_KEYS}, {impact(number("sum_of_customers"))} AS customer_impact
-    FROM {_when_rated("dim_characteristics_l1")}
-    LEFT JOIN {_when_rated("customer_count")} USING ({_KEYS})
-), surveyed AS (
-    SELECT {_KEYS}, {SURVEY_SCORES}
-    FROM {_when_rated("dim_characteristics_l1")}
-    LEFT JOIN ({typed_survey(_when_rated("load_serving_regulatory_compliance"))}) USING ({_KEYS})
-), quality AS (
-    SELECT {_KEYS}, {QUALITY} AS quality_of_supply_score
-    FROM fact_characteristics_l2
-    LEFT JOIN served USING ({_KEYS}) LEFT JOIN surveyed USING ({_KEYS})
-)
-SELECT {_KEYS}, {each("max(@) AS @", [*FACTORS, "criticality_score"])}, count(*) AS row_count
-FROM (
-    SELECT *, {score()} AS criticality_score
-    FROM fact_characteristics_l2 LEFT JOIN quality USING ({_KEYS})
+def _monthly_scores(customers: str, survey: str) -> str:
+    return f"""
+    WITH served AS (
+        SELECT {_KEYS}, {impact(number("sum_of_customers"))} AS customer_impact
+        FROM {_when_rated("dim_characteristics_l1")}
+        LEFT JOIN {_when_rated(customers)} USING ({_KEYS})
+    ), surveyed AS (
+        SELECT {_KEYS}, {SURVEY_SCORES}
+        FROM {_when_rated("dim_characteristics_l1")}
+        LEFT JOIN ({typed_survey(_when_rated(survey))}) USING ({_KEYS})
+    ), quality AS (
+        SELECT {_KEYS}, {QUALITY} AS quality_of_supply_score
+        FROM fact_characteristics_l2
+        LEFT JOIN served USING ({_KEYS}) LEFT JOIN surveyed USING ({_KEYS})
+    )
+    SELECT {_KEYS}, {each("max(@) AS @", [*FACTORS, "criticality_score"])}, count(*) AS row_count
+    FROM (
+        SELECT *, {score()} AS criticality_score
+        FROM fact_characteristics_l2 LEFT JOIN quality USING ({_KEYS})
+    )
+    GROUP BY {_KEYS}
+    """
+
+
+MONTHLY_SCORES = _monthly_scores("customer_count", "load_serving_regulatory_compliance")
+
+_SCORES_WITH_DELIVERIES = _monthly_scores(
+    with_deliveries("customer_count", "history/customer_count", CUSTOMER_COLUMNS),
+    with_deliveries(
+        "load_serving_regulatory_compliance", "history/load_serving", SURVEY_COLUMNS, "fits"
+    ),
 )
-GROUP BY {_KEYS}
+RESTATED_SCORES = f"""
+SELECT restated.*, previous.criticality_score AS previous_score,
+       restated.criticality_score IS DISTINCT FROM previous_score AS changed
+FROM ({_SCORES_WITH_DELIVERIES}) restated JOIN ({MONTHLY_SCORES}) previous USING ({_KEYS})
 """
 
 # The history with each month's key, its place in the list of months and the number of months.

@@ -7,15 +7,19 @@ from gridtriage.functions.months import MONTH, key_of, month_key
 from gridtriage.history import incremental, periods, queries, sql
 from gridtriage.history.backfill import backfill
 from gridtriage.history.current import merge_monthly_scores
+from gridtriage.history.restatement import restate_history
+from gridtriage.ingest.queries import read_landing_zone
 from gridtriage.operators.snapshots import Sources, in_month
-from gridtriage.plans.worst_case import SCORE_COLUMNS, scoring_inputs
+from gridtriage.plans.queries import import_inputs
+from gridtriage.plans.scoring_run import RAW_CUSTOMERS
+from gridtriage.plans.worst_case import SCORE_COLUMNS
 from gridtriage.session import small_frame
 from gridtriage.sources.exports import read_sources
-from gridtriage.sources.schemas import CUSTOMER_TABLE, SNAPSHOT_TABLES
+from gridtriage.sources.schemas import SNAPSHOT_TABLES
 from gridtriage.sources.schemes import Scheme
 from gridtriage.sources.tables import PartitionedTable, WholeTable
 from gridtriage.sources.workspace import scratch_database
-from tests.support import assert_matches_sql, bag, failing, input_rows, with_sql
+from tests.support import assert_matches_sql, bag, failing, input_rows, of_month, with_sql
 
 
 @pytest.fixture(scope="module")
@@ -52,35 +56,65 @@ def test_rescoring_month_after_month_keeps_up_with_the_history(
         changes = incremental.rescore(table, known)
         scored = in_month(stored_history.scores, month)
         expected = bag(scored.select("equip", *SCORE_COLUMNS, *MONTH))
-        assert bag(table.read()) == expected
+        assert bag(table.read().drop("inputs")) == expected
     assert {row.change_type for row in changes.collect()} == {"insert", "update", "delete"}
-    assert bag(incremental.apply_changes(table, changes, month)) == expected
+    assert bag(incremental.apply_changes(table, changes, month).drop("inputs")) == expected
     assert incremental.rescore(table, sources).isEmpty()
-    assert bag(incremental.score_in_full(table, sources, month)) == expected
-
-
-def test_only_changes_that_can_move_a_score_lead_to_rescoring(spark):
-    def inputs(counts: dict, registered: list, safety: dict):
-        tables = [
-            [{"equip": equip, "sum_of_customers": count} for equip, count in counts.items()],
-            [],
-            [{"equip": equip} for equip in registered],
-            [{"equip": equip, "safety": rating} for equip, rating in safety.items()],
-        ]
-        frames = [input_rows(spark, name, rows) for name, rows in zip(SNAPSHOT_TABLES, tables)]
-        return scoring_inputs(Sources(*frames))
-
-    old = inputs({1: "10", 2: "499", None: "1"}, [1, 2, 3, 4], {4: None, 5: 1})
-    new = inputs({1: "11.0", 2: "500"}, [1, 1, 2, 4, 6], {4: None, 5: 2})
-    assert {row.equip for row in incremental.changed_inputs(old, new).collect()} == {2, 3, 5, 6}
-
-
-def test_a_collective_number_is_rescored_from_a_few_rows(spark):
-    feeders = [{"equip": 1, "sum_of_customers": str(count)} for count in range(6_000)]
-    nothing = Sources(*[input_rows(spark, name, []) for name in SNAPSHOT_TABLES])
-    booked = nothing._replace(customers=input_rows(spark, CUSTOMER_TABLE, feeders))
-    changed = incremental.changed_inputs(scoring_inputs(nothing), scoring_inputs(booked))
-    assert sorted(row.sum_of_customers for row in changed.collect()) == [0, 499, 5000, 5999]
+    assert bag(incremental.score_in_full(table, sources, month).drop("inputs")) == expected
+
+
+def one_month(spark, counts: list[tuple], registered: list, safety: dict, month: int = 9):
+    tables = [
+        [{"equip": equip, "sum_of_customers": count} for equip, count in counts],
+        [],
+        [{"equip": equip} for equip in registered],
+        [{"equip": equip, "safety": rating, "financial": 1} for equip, rating in safety.items()],
+    ]
+    dated = [of_month(2022, month, *rows) for rows in tables]
+    return Sources(*[input_rows(spark, *table) for table in zip(SNAPSHOT_TABLES, dated)])
+
+
+def test_only_changes_that_can_move_a_score_lead_to_rescoring(spark, database):
+    rated = dict.fromkeys(range(1, 7))
+    old = one_month(spark, [(1, "10"), (2, "499"), (None, "1")], [1, 2, 3, 4], rated | {5: 1})
+    new = one_month(spark, [(1, "11.0"), (2, "500")], [1, 1, 2, 4, 6], rated | {5: 2})
+    stored = incremental.score_in_full(WholeTable(spark, database, "scores"), old, (2022, 9))
+    changed = incremental.changed_inputs(stored, incremental.reduced_inputs(new))
+    assert {row.equip for row in changed.collect()} == {2, 3, 5, 6}
+
+
+def test_late_restated_and_withdrawn_rows_of_the_stored_month_are_rescored(spark, database):
+    table, afresh = WholeTable(spark, database, "scores"), WholeTable(spark, database, "afresh")
+    incremental.rescore(table, one_month(spark, [], [4], {1: 1, 3: 1, 4: 1, 5: 1}))
+    corrected = one_month(spark, [(4, "6000")], [4], {1: 4, 2: 4, 4: 1, 5: 1})
+    changes = incremental.rescore(table, corrected).select("equip", "change_type")
+    assert dict(changes.collect()) == {1: "update", 2: "insert", 3: "delete", 4: "update"}
+    in_full = incremental.score_in_full(afresh, corrected, (2022, 9))
+    assert sorted(table.read().collect()) == sorted(in_full.collect())
+
+
+def test_a_collective_number_is_rescored_from_a_few_values(spark):
+    booked = one_month(spark, [(1, str(count)) for count in range(6_000)], [1], {1: 2})
+    ((_, (factors,)),) = incremental.reduced_inputs(booked).collect()
+    assert (factors.safety, factors.quality_of_supply_score) == (2, 4)
+
+
+def test_a_backfill_forgets_a_month_whose_ratings_were_withdrawn(spark, database):
+    table = PartitionedTable(spark, database, "history", Scheme.MONTH)
+    for month in (8, 9):
+        history = backfill(one_month(spark, [], [], {1: 2}, month), table)
+    assert history.months == [(2022, 9)] and history.scores.count() == 1
+
+
+def test_restating_twice_changes_the_touched_months_once(spark, awkward_dir):
+    raw_db, refined_db = import_inputs(spark, awkward_dir, newest_only=False)
+    customers, stored = RAW_CUSTOMERS.at(spark, raw_db), []
+    for _ in range(2):
+        history = restate_history(*read_landing_zone(spark, awkward_dir), raw_db, refined_db)
+        quarantined = customers.companion("quarantine").read()
+        stored.append([bag(rows) for rows in (customers.read(), quarantined, history.scores)])
+    assert stored[0] == stored[1] and all(stored[0])
+    assert stored[0][0] != bag(read_sources(spark, awkward_dir).customers)
 
 
 def test_current_scores_do_not_depend_on_the_order_of_arrival(spark, database):

@@ -6,17 +6,23 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
+from gridtriage.functions.scores import RATINGS, SUPPLY_SCORES
+from gridtriage.history.incremental import rescore
 from gridtriage.plans import levels, queries, sql, totals
 from gridtriage.plans import scoring_run as run
+from gridtriage.reports.scorecard import scorecard
 from gridtriage.sources import schemas
 from gridtriage.sources.exports import EXPORT_DATE
-from gridtriage.sources.tables import NoPartitionError
+from gridtriage.sources.tables import NoPartitionError, WholeTable
+from gridtriage.sources.workspace import written_copy
 from tests.support import (
     assert_matches_sql,
     bag,
     failing,
     input_rows,
+    largest_task_share,
     of_month,
     sample_dir,
     write_exports,
@@ -91,6 +97,10 @@ def test_older_partitions_are_never_opened_and_other_days_are_kept(spark, small_
             # Deliberately corrupted for this test: reading the file would fail the run.
             Path(urlparse(file).path).write_text("not parquet")
     assert scores_of(run.run_scoring(spark, *small_fleet, EXPORT_DATE)) == bag(SMALL_FLEET_SCORES)
+    sources = run.stored_sources(spark, *small_fleet)
+    rescored = rescore(WholeTable(spark, small_fleet[1], "monthly"), sources)
+    for worst_case in (scorecard(sources, 2022), rescored.select("equip", "new.*")):
+        assert dict(worst_case["equip", "criticality_score"].collect()) == {1: 2.8, 2: 1.8, 3: 1.5}
 
     next_day = EXPORT_DATE + timedelta(days=1)
     run.run_scoring(spark, *small_fleet, next_day, run.LEVELS[4])
@@ -99,6 +109,29 @@ def test_older_partitions_are_never_opened_and_other_days_are_kept(spark, small_
     assert bag(dates) == {(EXPORT_DATE, ISSUED, EXPORT_DATE): 4, (EXPORT_DATE, ISSUED, next_day): 4}
 
 
+def test_a_strict_run_is_not_taken_over_by_a_stray_partition(spark, small_fleet):
+    stray = input_rows(spark, schemas.CUSTOMER_TABLE, [{"equip": 2, "sum_of_customers": "9000"}])
+    run.RAW_CUSTOMERS.at(spark, small_fleet[0]).overwrite_partition(stray, (9999, 13))
+    stored = run.run_scoring(spark, *small_fleet, EXPORT_DATE, strict=True)
+    assert scores_of(stored) == bag(SMALL_FLEET_SCORES)
+    for strict, rows in [(True, 3), (False, 1)]:
+        assert run.stored_sources(spark, *small_fleet, strict).newest().customers.count() == rows
+
+
+def test_identical_rows_of_a_collective_number_are_shared_among_tasks(
+    spark, database, as_if_large, configure
+):
+    configure({"spark.sql.shuffle.partitions": "64"})
+    names = ["equip", "serial_num", *RATINGS, *SUPPLY_SCORES, "quality_of_supply_score"]
+    ones = [F.lit(1).alias(name) for name in [*names, "execution_date", "file_year", "file_month"]]
+    one = written_copy(spark.range(1).select(ones), "test")
+    table = run.CUSTOMERS_L2.at(spark, database)
+    table.overwrite_partition(spark.range(0, 2_000_000, numPartitions=1).select(ones), (2022, 9))
+    many = table.read_partitions((2022, 9))
+    assert largest_task_share(levels.quality_of_supply(one, many, one)) < 0.15
+    assert largest_task_share(levels.criticality(one, many)) < 0.15
+
+
 def test_resuming_redoes_only_what_is_unfinished_or_outdated(spark, small_fleet, monkeypatch):
     raw_db, refined_db = small_fleet
     quality_of_supply = levels.quality_of_supply
