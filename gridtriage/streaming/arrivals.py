@@ -14,6 +14,7 @@ from gridtriage.functions.months import delivery_month
 from gridtriage.functions.text import days_in
 from gridtriage.ingest import landing
 from gridtriage.sources.tables import PartitionedTable
+from gridtriage.sources.workspace import temporary_copies
 from gridtriage.streaming.sinks import upsert_totals
 
 QUIET_MINUTES = 30
@@ -55,13 +56,14 @@ def ingest_arrivals(
             F.min("file_id"), F.max("file_id"), F.collect_set(F.struct(*table.scheme.columns))
         ).first()
         may_be_new = F.col("file_id").between(F.lit(first), F.lit(last))
-        records = landing.records(arrived, read_lines().where(may_be_new), columns).select(
-            *keys, *columns, *table.scheme.columns
-        )
-        if table.exists():
-            stored = table.read_partitions(*months).where(may_be_new)
-            records = records.join(stored, keys, "left_anti")
-        table.append(records.hint("rebalance", *table.scheme.columns))
+        with temporary_copies(table.spark):
+            records = landing.records(arrived, read_lines().where(may_be_new), columns).select(
+                *keys, *columns, *table.scheme.columns
+            )
+            if table.exists():
+                stored = table.read_partitions(*months).where(may_be_new)
+                records = records.join(stored, keys, "left_anti")
+            table.append(records.hint("rebalance", *table.scheme.columns))
 
     delivered = landing.with_delivery_month(landing.deliveries(files, folder))
     return delivered.where(F.isnotnull("year")).writeStream.foreachBatch(append_new_lines)

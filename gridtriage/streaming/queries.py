@@ -16,10 +16,10 @@ from gridtriage.session import no_rows
 from gridtriage.sources import schemas
 from gridtriage.sources.exports import read_export, read_sources, stream_export
 from gridtriage.sources.schemes import Scheme
-from gridtriage.sources.tables import PartitionedTable, Table, WholeTable
+from gridtriage.sources.tables import PartitionedTable, Table
 from gridtriage.sources.workspace import scratch_database
 from gridtriage.streaming import arrivals, scores
-from gridtriage.streaming.sinks import LAST_BATCH, catch_up
+from gridtriage.streaming.sinks import catch_up
 
 
 def gate_openings(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -51,7 +51,8 @@ def current_customer_impact(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Each registered equipment's customer impact, from the newest count that has arrived."""
-    table = _whole(spark, database, "live_customer_impact")
+    database = database or scratch_database(spark, "stream")
+    table = scores.customer_impact_table(spark, database, "live_customer_impact")
     (register,) = newest_snapshots(read_export(spark, data_dir, schemas.REGISTER_TABLE))
     customers = stream_export(spark, data_dir, schemas.CUSTOMER_TABLE)
     return _run(scores.keep_customer_impact(customers, register, table), table)
@@ -61,7 +62,8 @@ def current_criticality(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Each equipment's criticality, from the latest ratings that have arrived."""
-    table = _whole(spark, database, "live_criticality")
+    database = database or scratch_database(spark, "stream")
+    table = scores.criticality_table(spark, database, "live_criticality")
     ratings = stream_export(spark, data_dir, schemas.RATINGS_TABLE)
     unrated = read_sources(spark, data_dir)._replace(ratings=no_rows(spark, ratings.schema))
     supply = quality_factors(scoring_inputs(unrated.newest()))
@@ -84,10 +86,6 @@ def _partitioned(
     return PartitionedTable(spark, database or scratch_database(spark, "stream"), name, scheme)
 
 
-def _whole(spark: SparkSession, database: str | None, name: str) -> WholeTable:
-    return WholeTable(spark, database or scratch_database(spark, "stream"), name)
-
-
 def _run(job: DataStreamWriter, table: Table) -> DataFrame:
     catch_up(job, f"{table.folder()}_progress")
-    return table.read().drop(LAST_BATCH)
+    return table.read()

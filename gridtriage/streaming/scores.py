@@ -2,13 +2,13 @@
 
 Without a watermark, Spark's state would have to hold every equipment and month for ever. So these
 jobs keep none there: each merges its batches into the stored table. The two tables that are keyed
-by equip alone are rewritten whole, because a delivery covers the fleet and touches every file.
+by equip alone take each batch as a delta, so a small batch costs little however large the fleet.
 An input that is not a stream is read once, when the job is set up.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,58 +16,74 @@ from gridtriage.functions import scores
 from gridtriage.functions.months import MONTH
 from gridtriage.operators.reshape import stack
 from gridtriage.plans import levels
+from gridtriage.sources.keyed import KeyedTable
 from gridtriage.sources.merges import merge_rows
-from gridtriage.sources.tables import PartitionedTable, WholeTable
+from gridtriage.sources.tables import PartitionedTable
 from gridtriage.sources.workspace import written_copy
-from gridtriage.streaming.sinks import fold_into
 
 VERSION = (*MONTH, "execution_date")
 REPORTED = ("in_customers", "in_survey")
 
 
-def keep_customer_impact(
-    customers: DataFrame, register: DataFrame, table: WholeTable
-) -> DataStreamWriter:
-    """Keep, per registered equipment, the count and impact of the newest month it reported."""
-    registered = written_copy(register.select("equip").distinct(), "register")
+def customer_impact_table(spark: SparkSession, database: str, name: str) -> KeyedTable:
+    """Per equip, the count and impact of the newest month it reported."""
 
     def current_impact(known: DataFrame) -> DataFrame:
         monthly = known.groupBy("equip", *MONTH).agg(
             F.sum("row_count").alias("row_count"), F.max("customers").alias("customers")
         )
-        return (
-            _latest_per_equipment(monthly, MONTH)
-            .join(registered, "equip", "left_semi")
-            .withColumn("customer_impact", scores.customer_impact("customers"))
-        )
+        impact = scores.customer_impact("customers")
+        return _latest_per_equipment(monthly, MONTH).withColumn("customer_impact", impact)
+
+    return KeyedTable(spark, database, name, current_impact)
+
+
+def keep_customer_impact(
+    customers: DataFrame, register: DataFrame, table: KeyedTable
+) -> DataStreamWriter:
+    """Keep a `customer_impact_table` current for the registered equipment."""
+    registered = written_copy(register.select("equip").distinct(), "register")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(table.resolve(batch).join(registered, "equip", "left_semi"), batch_id)
 
     numbered = levels.typed_customers(customers).where(F.isnotnull("equip"))
     counts = numbered.select(
         "equip", *MONTH, F.lit(1).alias("row_count"), F.col("sum_of_customers").alias("customers")
     )
-    return fold_into(counts, table, current_impact)
+    return counts.writeStream.foreachBatch(store)
 
 
-def keep_criticality(ratings: DataFrame, supply: DataFrame, table: WholeTable) -> DataStreamWriter:
-    """Keep, per equipment, the score of its latest version of ratings.
+def criticality_table(spark: SparkSession, database: str, name: str) -> KeyedTable:
+    """Per equip, the score of its latest version of ratings.
 
-    `supply` holds the fixed level-2 scores, one row per equip. Versions are compared by month
-    first, so a late restatement of an older month never wins.
+    Versions are compared by month first, so a late restatement of an older month never wins.
     """
-    supply = written_copy(supply.select("equip", *scores.SUPPLY_SCORES), "supply")
 
     def current_scores(known: DataFrame) -> DataFrame:
-        greatest = [F.max(name).alias(name) for name in scores.FACTORS]
+        greatest = [F.max(factor).alias(factor) for factor in scores.FACTORS]
         current = _latest_per_equipment(known.groupBy("equip", *VERSION).agg(*greatest), VERSION)
-        quality = F.greatest("quality_of_supply_score", *scores.SUPPLY_SCORES)
-        return (
-            current.join(supply, "equip", "left")
+        return current.withColumn("criticality_score", scores.criticality())
+
+    return KeyedTable(spark, database, name, current_scores)
+
+
+def keep_criticality(ratings: DataFrame, supply: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """Keep a `criticality_table` current. `supply` has the fixed level-2 scores, once per equip."""
+    supply = written_copy(supply.select("equip", *scores.SUPPLY_SCORES), "supply")
+    quality = F.greatest("quality_of_supply_score", *scores.SUPPLY_SCORES)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rescored = (
+            table.resolve(batch)
+            .join(supply, "equip", "left")
             .withColumn("quality_of_supply_score", quality)
-            .select(*current.columns, scores.criticality().alias("criticality_score"))
+            .withColumn("criticality_score", scores.criticality())
         )
+        table.upsert(rescored.drop(*scores.SUPPLY_SCORES), batch_id)
 
     rated = ratings.withColumn("quality_of_supply_score", F.greatest(*scores.QUALITY_RATINGS))
-    return fold_into(rated.select("equip", *VERSION, *scores.FACTORS), table, current_scores)
+    return rated.select("equip", *VERSION, *scores.FACTORS).writeStream.foreachBatch(store)
 
 
 def keep_supply_scores(

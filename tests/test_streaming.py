@@ -6,16 +6,25 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gridtriage.sources.exports import read_export, stream_export
+from gridtriage.sources.keyed import KeyedTable
 from gridtriage.sources.schemas import LANDING_FILES, LANDING_LINES, REGISTER_TABLE
 from gridtriage.sources.schemes import Scheme
 from gridtriage.sources.tables import PartitionedTable, WholeTable
 from gridtriage.streaming import queries, sql
 from gridtriage.streaming.arrivals import ingest_arrivals
-from gridtriage.streaming.sinks import catch_up, fold_into
+from gridtriage.streaming.sinks import catch_up
 from tests.awkward_data import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, bag, sample_dir, with_sql
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    bag,
+    sample_dir,
+    scratch_folders,
+    with_sql,
+)
 
 ONE_FILE_AT_A_TIME = {"maxFilesPerTrigger": 1}
 
@@ -85,6 +94,7 @@ def test_files_that_land_after_the_job_was_set_up_are_ingested(spark, database,
             pq.write_table(rows, export / f"{file_id}.parquet")
 
     land(2)
+    scratch = scratch_folders(spark)
     table = PartitionedTable(spark, database, "lines", Scheme.DELIVERY_MONTH)
     files = stream_export(spark, str(tmp_path), LANDING_FILES)
     read_lines = partial(read_export, spark, str(tmp_path), LANDING_LINES)
@@ -93,11 +103,32 @@ def test_files_that_land_after_the_job_was_set_up_are_ingested(spark, database,
     land(1)
     catch_up(job, str(tmp_path / "progress"))
     assert bag(table.read()) == bag([(1, 2, "7", 2022, 9), (2, 2, "7", 2022, 9)])
+    assert scratch_folders(spark) == scratch
+
+
+def summing_table(spark, database: str) -> KeyedTable:
+    return KeyedTable(spark, database, "sums", lambda r: r.groupBy("id").agg(F.sum("n").alias("n")))
 
 
 def test_a_table_is_not_fed_again_from_a_new_checkpoint(spark, database, pieces_dir, tmp_path):
     register = stream_export(spark, pieces_dir, REGISTER_TABLE, ONE_FILE_AT_A_TIME)
-    job = fold_into(register, WholeTable(spark, database, "all_rows"), lambda known: known)
+    job = register.writeStream.foreachBatch(KeyedTable(spark, database, "all", lambda r: r).upsert)
     catch_up(job, str(tmp_path / "first"))
     with pytest.raises(StreamingQueryException, match="not written with this stream's checkpoint"):
         catch_up(job, str(tmp_path / "second"))
+
+
+def test_small_batches_leave_a_large_table_alone_until_they_add_up(spark, database):
+    table, scratch = summing_table(spark, database), scratch_folders(spark)
+
+    def upsert(batch_id: int, rows: int) -> list[str]:
+        table.upsert(spark.range(rows).withColumn("n", F.lit(1).cast("bigint")), batch_id)
+        return sorted(table.base.read().inputFiles())
+
+    upsert(0, 0)
+    large = upsert(1, 1_000)
+    assert upsert(2, 10) == upsert(3, 0) == upsert(4, 10) == upsert(4, 10) == large
+    assert bag(table.read().select("n")) == {(3,): 10, (1,): 990}
+    assert upsert(5, 500) == upsert(5, 500) != large
+    assert bag(table.read().select("n")) == {(4,): 10, (2,): 490, (1,): 500}
+    assert table.deltas.partitions() == [] and scratch_folders(spark) == scratch
