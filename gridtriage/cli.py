@@ -13,17 +13,20 @@ from pyspark.sql import SparkSession
 
 from gridtriage import jobs
 from gridtriage.functions.months import Month
-from gridtriage.history.incremental import SCORES_TABLE, rescore
+from gridtriage.history.incremental import SCORES_TABLE, rescore, score_in_full
 from gridtriage.history.publish import publish_history
 from gridtriage.ingest.files import ingest_csv
+from gridtriage.operators.snapshots import Sources
 from gridtriage.plans import gates
 from gridtriage.plans import scoring_run as run
 from gridtriage.plans.loads import UnfinishedLoadError
 from gridtriage.plans.refresh import load_missing_months, refresh_if_grown
 from gridtriage.reports.scorecard import publish_scorecard
 from gridtriage.session import session_builder
+from gridtriage.sources import upkeep
 from gridtriage.sources.exports import import_exports
-from gridtriage.sources.tables import NoPartitionError, WholeTable
+from gridtriage.sources.schemes import Scheme
+from gridtriage.sources.tables import NoPartitionError, PartitionedTable, WholeTable
 
 log = logging.getLogger("gridtriage")
 
@@ -55,7 +58,7 @@ def _score(args: Namespace) -> None:
     if args.exports:
         import_exports(spark, args.exports, run.input_tables(spark, *databases), newest_only=True)
     targets = [target for level in args.levels for target in run.LEVELS[level]]
-    stored = run.run_scoring(spark, *databases, args.run_date, targets, args.resume)
+    stored = run.run_scoring(spark, *databases, args.run_date, targets, args.resume, args.strict)
     for target, rows in stored.items():
         print(f"{args.refined_db}.{target.name}: {rows.count()} rows")
 
@@ -78,20 +81,36 @@ def _catch_up(args: Namespace) -> None:
 
 def _scorecard(args: Namespace) -> None:
     """write one worst-case row per piece of equipment"""
-    sources = run.stored_sources(_spark(), args.raw_db, args.refined_db)
-    publish_scorecard(sources, args.refined_db, args.run_date)
+    publish_scorecard(_sources(args), args.refined_db, args.run_date)
 
 
 def _history(args: Namespace) -> None:
     """score every past month, and write the periods of validity and the current scores"""
-    publish_history(run.stored_sources(_spark(), args.raw_db, args.refined_db), args.refined_db)
+    publish_history(_sources(args), args.refined_db)
 
 
 def _rescore(args: Namespace) -> None:
     """bring the monthly scores up to the newest month, rescoring only what changed"""
-    sources = run.stored_sources(_spark(), args.raw_db, args.refined_db)
-    changes = rescore(WholeTable(_spark(), args.refined_db, SCORES_TABLE), sources)
-    print(f"{args.refined_db}.{SCORES_TABLE}: {changes.count()} changes")
+    table, sources = WholeTable(_spark(), args.refined_db, SCORES_TABLE), _sources(args)
+    if args.full:
+        newest = max(sources.calendar().ratings, default=None)
+        print(f"{table}: {score_in_full(table, sources, newest).count()} rows")
+    else:
+        print(f"{table}: {rescore(table, sources).count()} changes")
+
+
+def _compact(args: Namespace) -> None:
+    """rewrite the partitions of a table that lie in small files or in several folders"""
+    table = PartitionedTable(_spark(), args.database, args.table, Scheme[args.scheme])
+    print(f"{table}: {len(upkeep.compact(table, args.target_mb << 20))} partitions compacted")
+
+
+def _archive(args: Namespace) -> None:
+    """move the old runs of a table that is partitioned by run date to <table>_archive"""
+    table = PartitionedTable(_spark(), args.database, args.table, Scheme.RUN_DATE)
+    archive = table.partitioned_companion("archive")
+    moved = upkeep.archive_old_runs(table, archive, args.run_date, args.keep_days)
+    print(f"{archive}: {len(moved)} runs added")
 
 
 def _ingest_csv(args: Namespace) -> None:
@@ -140,6 +159,10 @@ def _answer(is_open: bool) -> int:
     return DONE if is_open else GATE_CLOSED
 
 
+def _sources(args: Namespace) -> Sources:
+    return run.stored_sources(_spark(), args.raw_db, args.refined_db, args.strict)
+
+
 def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or session_builder().getOrCreate()
 
@@ -150,7 +173,12 @@ def year_and_month(text: str) -> Month:
 
 
 def _parser() -> ArgumentParser:
-    databases, dated = ArgumentParser(add_help=False), ArgumentParser(add_help=False)
+    databases, dated, guarded, one_table = (ArgumentParser(add_help=False) for _ in range(4))
+    guarded.add_argument(
+        "--strict", action="store_true", help="pass over partitions such as year 9999 or month 13"
+    )
+    one_table.add_argument("--database", required=True)
+    one_table.add_argument("--table", required=True)
     databases.add_argument("--raw-db", required=True, help="database of the two raw feeds")
     databases.add_argument("--refined-db", required=True, help="database of all other tables")
     dated.add_argument(
@@ -160,7 +188,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser("gridtriage", description=__doc__, fromfile_prefix_chars="@")
     add = _command_adder(parser)
 
-    score = add("score", _score, databases, dated)
+    score = add("score", _score, databases, dated, guarded)
     score.add_argument("--levels", type=int, nargs="+", choices=run.LEVELS, default=run.LEVELS)
     score.add_argument("--resume", action="store_true", help="skip loads this run has completed")
     score.add_argument("--exports", help="first import the newest snapshots from this folder")
@@ -168,14 +196,20 @@ def _parser() -> ArgumentParser:
     add("import", _import, databases).add_argument("exports", help="folder of <table>.parquet")
     add("refresh", _refresh, databases, dated)
     add("catch-up", _catch_up, databases)
-    add("scorecard", _scorecard, databases, dated)
-    add("history", _history, databases)
-    add("rescore", _rescore, databases)
+    add("scorecard", _scorecard, databases, dated, guarded)
+    add("history", _history, databases, guarded)
+    add("rescore", _rescore, databases, guarded).add_argument(
+        "--full", action="store_true", help="rescore all equipment, as after a change of the rules"
+    )
+
+    compact = add("compact", _compact, one_table)
+    compact.add_argument("--scheme", type=str.upper, choices=Scheme.__members__, default="MONTH")
+    compact.add_argument("--target-mb", type=int, default=upkeep.TARGET_FILE_BYTES >> 20)
+    archive = add("archive", _archive, one_table, dated)
+    archive.add_argument("--keep-days", type=int, required=True)
 
-    ingest = add("ingest-csv", _ingest_csv)
+    ingest = add("ingest-csv", _ingest_csv, one_table)
     ingest.add_argument("path", help="a CSV file, a folder or a pattern")
-    ingest.add_argument("--database", required=True)
-    ingest.add_argument("--table", required=True)
     ingest.add_argument("--month", type=year_and_month, required=True, help="as in 2022-09")
     ingest.add_argument("--columns", nargs="+", help="default: the table's, or the usual header's")
 
