@@ -16,7 +16,6 @@ from gridtriage.session import small_frame
 from gridtriage.sources.workspace import checkpoint
 
 STARTS = 64
-MOST_PASSES = 20
 # A pass that takes less than this share off the best start's spread is the last.
 LEAST_GAIN = 0.01
 
@@ -61,13 +60,12 @@ def _starting_centres(points: DataFrame, groups: int, seed: int) -> list[Centres
 
 def _best_grouping(points: DataFrame, starts: list[Centres]) -> Grouping:
     best = Grouping(float("inf"), [], [])
-    for _ in range(MOST_PASSES):
+    while True:
         groupings = _group(points, starts)
         previous, best = best, min([best, *groupings])
         if best.spread >= previous.spread * (1 - LEAST_GAIN):
-            break
+            return best
         starts = [grouping.means for grouping in groupings]
-    return best
 
 
 def _group(points: DataFrame, starts: list[Centres]) -> list[Grouping]:

@@ -1,65 +1,75 @@
 """Priority layers that hold whatever weights the four factors are given.
 
 One profile (set of factors) dominates another if it is at least as high in every factor and
-higher in one. A profile's layer is the length of the longest chain of dominance that ends in it.
+higher in one. The layers are peeled off one by one, each being the profiles that nothing left
+dominates.
+
+Profiles are never paired. As in a Fenwick tree, all that is at least as high as a profile in the
+first three factors is made up of a few boxes, and each profile lies in a few such boxes. A profile
+is dominated if one of the former holds a higher fourth factor, or an equal one with a greater sum.
 """
 
-import json
+from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtriage.functions.conditions import all_of
 from gridtriage.functions.scores import FACTORS
+from gridtriage.operators.joins import lookup_join
+from gridtriage.operators.ordering import with_running_totals
 from gridtriage.operators.reshape import stack
-from gridtriage.session import small_frame
 from gridtriage.sources.workspace import checkpoint
 
-PROFILES_PER_STEP = 5_000
-LAYERED = "profile array<int>, layer int"
+BOX = [f"side_{axis}" for axis in range(len(FACTORS) - 1)]
 
 
-def dominance_layers(scorecard: DataFrame, profiles_per_step: int = PROFILES_PER_STEP) -> DataFrame:
+def dominance_layers(scorecard: DataFrame) -> DataFrame:
     """Each equipment's factors and layer, 1 being dominated by nothing. Null counts 0."""
     profile = F.array(*[F.zeroifnull(name) for name in FACTORS])
     equipment = checkpoint(scorecard.select("equip", *FACTORS)).withColumn("profile", profile)
-    layers = _profile_layers(equipment.select("profile").distinct(), profiles_per_step)
-    return equipment.join(layers, "profile").drop("profile")
-
-
-def _profile_layers(profiles: DataFrame, per_step: int) -> DataFrame:
-    """Settle the profiles from the top down, a bounded number at a time.
-
-    In descending order a profile comes after all that dominate it. The rating scale allows only
-    625 profiles however large the fleet, so one step is the rule. Should stray ratings make more
-    than a step holds, the cluster pushes the waiting ones below those just settled.
-    """
-    waiting, settled = profiles.withColumn("layer", F.lit(1)), []
-    while True:
-        highest = waiting.orderBy(F.desc("profile")).limit(per_step).collect()
-        layered = _settle([row.profile for row in highest], [row.layer for row in highest])
-        settled.append(small_frame(profiles.sparkSession, layered, LAYERED))
-        if len(highest) < per_step:
-            return stack(settled)
-        rest = waiting.where(F.col("profile") < F.lit(highest[-1].profile))
-        waiting = checkpoint(rest.withColumn("layer", F.greatest("layer", _layer_below(layered))))
-
-
-def _settle(profiles: list[list[int]], least_layers: list[int]) -> list[tuple[list[int], int]]:
-    points, layers = np.array(profiles), np.array(least_layers)
-    for index, point in enumerate(points):
-        dominating = layers[:index][(points[:index] >= point).all(axis=1)]
-        layers[index] = max(layers[index], dominating.max(initial=0) + 1)
-    return list(zip(profiles, layers.tolist()))
-
-
-def _layer_below(layered: list[tuple[list[int], int]]) -> Column:
-    """One more than the deepest layer among the settled profiles that dominate the row's."""
-    as_json = json.dumps([{"profile": profile, "layer": layer} for profile, layer in layered])
-    settled = F.from_json(F.lit(as_json), f"array<struct<{LAYERED}>>")
-
-    def dominates(other: Column) -> Column:
-        return all_of(other["profile"][at] >= F.col("profile")[at] for at in range(len(FACTORS)))
-
-    return F.array_max(F.filter(settled, dominates)["layer"]) + 1
+    layers = _profile_layers(checkpoint(equipment.select("profile").distinct()))
+    return lookup_join(equipment, layers, "profile", "inner").drop("profile")
+
+
+def _profile_layers(profiles: DataFrame) -> DataFrame:
+    waiting = checkpoint(_with_ranks(profiles))
+    last_rank = waiting.agg(F.max(F.array_max("ranks"))).first()[0] or 1
+    widths = F.lit([1 << bit for bit in range(last_rank.bit_length())])
+
+    def holding(rank: Column) -> Column:
+        return F.transform(widths, lambda width: rank + F.pmod(-rank, width))
+
+    def covering(rank: Column) -> Column:
+        return F.array_remove(F.transform(widths, lambda width: rank - rank % width), 0)
+
+    def in_boxes(rows: DataFrame, sides: Callable[[Column], Column]) -> DataFrame:
+        for axis, name in enumerate(BOX):
+            rows = rows.withColumn(name, F.explode(F.array_distinct(sides(F.col("ranks")[axis]))))
+        return rows
+
+    factors = [F.col("profile")[at].cast("bigint") for at in range(len(FACTORS))]
+    strength = F.array(factors[-1], sum(factors))
+    layers = [waiting.limit(0).select("profile", F.lit(0).alias("layer"))]
+    while not waiting.isEmpty():
+        strongest = in_boxes(waiting, holding).groupBy(BOX).agg(F.max(strength).alias("strongest"))
+        judged = checkpoint(
+            lookup_join(in_boxes(waiting, covering), strongest, BOX, "inner")
+            .groupBy("profile", "ranks")
+            .agg(F.bool_or(F.col("strongest") > strength).alias("is_dominated"))
+        )
+        on_top = judged.where(~F.col("is_dominated"))
+        layers.append(on_top.select("profile", F.lit(len(layers)).alias("layer")))
+        waiting = judged.where("is_dominated")
+    return stack(layers)
+
+
+def _with_ranks(profiles: DataFrame) -> DataFrame:
+    """Add `ranks`: for each factor but the last, a number from 1 that falls as the factor rises."""
+    values = profiles.select(
+        "profile", F.posexplode(F.slice("profile", 1, len(BOX))).alias("axis", "value")
+    )
+    ranked = with_running_totals(
+        values.drop("profile").distinct(), [F.col("axis"), F.desc("value")], {"rank": F.lit(1)}
+    )
+    ranks = F.sort_array(F.collect_list("rank")).alias("ranks")
+    return lookup_join(values, ranked, ["axis", "value"], "inner").groupBy("profile").agg(ranks)

@@ -84,6 +84,19 @@ def test_a_backtest_equals_the_forecast_made_before_the_newest_month(spark, awkw
     assert bag(forecast.rise_probabilities(earlier).drop("rose")) == bag(backtest.drop("rose"))
 
 
+def test_the_forecast_covers_all_that_was_scored_in_the_newest_month(spark):
+    data_dir = sample_dir("sf0.01")
+    result = queries.rise_forecast(spark, data_dir).collect()
+    _, scored = run_sql(
+        f"""SELECT equip, criticality_score FROM ({PLACED_SCORES})
+            WHERE place = places AND criticality_score IS NOT NULL""",
+        data_dir,
+    )
+    assert bag(row[:2] for row in result) == bag(scored)
+    chances = [row.rise_probability for row in result]
+    assert 0 <= min(chances) < max(chances) <= 1
+
+
 def test_risk_profiles_are_tight_and_measured_from_their_means(spark):
     result = queries.risk_profiles(spark, sample_dir("sf0.01")).toPandas()
     points = result[list(FACTORS)]

@@ -72,6 +72,17 @@ def test_percentiles_are_within_half_a_point_of_their_rank(spark, estimated_dir)
         assert 100 * bisect_right(counts, customers) / value_count >= pct - 0.5
 
 
+def test_the_heavy_customer_keys_are_within_their_bounds(spark):
+    data_dir = sample_dir("sf0.01")
+    _, rows = run_sql("SELECT equip::VARCHAR, substation FROM customer_count", data_dir)
+    exact = bag(pair for row in rows for pair in zip(("equip", "substation"), row))
+    found = {row[:2]: row[2] for row in queries.heavy_customer_keys(spark, data_dir).collect()}
+    heavy = {key for key, n in exact.items() if n >= 0.01 * len(rows) and key[1] is not None}
+    assert heavy and heavy <= set(found)
+    for key, estimate in found.items():
+        assert abs(estimate - exact[key]) <= 0.005 * len(rows) <= exact[key]
+
+
 def test_heavy_keys_are_found_among_very_many_light_ones(spark, as_if_large):
     number, size = F.col("id"), 400_000
     key = (

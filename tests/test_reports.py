@@ -2,6 +2,7 @@
 
 from collections import Counter
 from functools import cache
+from math import ceil
 from random import Random
 
 import pytest
@@ -11,7 +12,7 @@ from gridtriage.functions.scores import FACTORS
 from gridtriage.reports import queries, ranking, sql
 from gridtriage.reports.dominance import dominance_layers
 from gridtriage.session import small_frame
-from tests.support import assert_matches_sql, bag, with_sql
+from tests.support import assert_matches_sql, bag, sample_dir, with_sql
 
 
 @pytest.mark.parametrize("query, expected", with_sql(queries, sql))
@@ -37,6 +38,16 @@ def test_the_review_sample_is_sized_fair_and_repeatable(spark):
     assert bag(ranking.review_sample(fleet, seed=1)) != bag(sample)
 
 
+def test_the_review_sample_of_the_fleet_holds_a_twentieth_of_every_band(spark):
+    data_dir = sample_dir("sf0.01")
+    fleet = bag(queries.scorecard_of(spark, data_dir).select("equip", "band", "criticality_score"))
+    sample = queries.review_sample(spark, data_dir).collect()
+    assert bag(row[:3] for row in sample) <= fleet
+    sizes = Counter(band for _, band, _ in fleet)
+    drawn = Counter((row.band, row.band_size) for row in sample)
+    assert drawn == {(band, size): ceil(size / 20) for band, size in sizes.items()}
+
+
 def test_dominance_layers_stay_exact_with_ratings_far_off_the_scale(spark):
     random = Random(0)
     fleet = [tuple(random.choices([None, *range(-3, 12)], k=4)) for _ in range(150)]
@@ -50,4 +61,4 @@ def test_dominance_layers_stay_exact_with_ratings_far_off_the_scale(spark):
     schema = ", ".join(f"{name} int" for name in ("equip", *FACTORS))
     scorecard = small_frame(spark, [(n, *factors) for n, factors in enumerate(fleet)], schema)
     expected = [(n, *factors, layer(profiles[n])) for n, factors in enumerate(fleet)]
-    assert bag(dominance_layers(scorecard, profiles_per_step=50)) == bag(expected)
+    assert bag(dominance_layers(scorecard)) == bag(expected)
