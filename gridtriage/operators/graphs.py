@@ -4,16 +4,12 @@ Both sides of every join are stored rows, so adaptive execution can broadcast a
 small and split the partition of a node with very many edges.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtriage.operators.reshape import one_row_each, stack
 from gridtriage.sources.workspace import checkpoint
 
-STEPS_PER_MERGE = 8
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node on an edge (a, b) between two different nodes.
@@ -50,26 +46,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_origin(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, distance, origin) for every node reachable from `origins` over edges (a -> b).
 
-    `origins` has one column of nodes. `origin` is the smallest one at the least distance. The
-    search is breadth first, so cycles end it and each step joins only the newly reached nodes.
+    `origins` has one column of nodes. `origin` is the smallest one at the least distance. Each step
+    passes on the distances that have just improved, over the edges and over shortcuts. Every node
+    picks one of its sources, and each step adds shortcuts twice as long along those picks, so a
+    chain takes logarithmically many steps. A shortcut is a real path, so distances stay exact.
     """
-    edges = checkpoint(edges.select(F.col("a").alias("node"), "b"))
-    start = origins.toDF("node").distinct()
-    frontier = checkpoint(start.withColumns({"distance": F.lit(0), "origin": F.col("node")}))
-    reached = [frontier]
-    for distance in count(1):
-        if frontier.isEmpty():
-            break
-        if len(reached) > STEPS_PER_MERGE:
-            reached = [checkpoint(stack(reached).hint("rebalance"))]
-        frontier = checkpoint(
-            edges.join(frontier, "node")
-            .groupBy(F.col("b").alias("node"))
-            .agg(F.lit(distance).alias("distance"), F.min("origin").alias("origin"))
-            .join(stack(reached), "node", "left_anti")
+    edges = checkpoint(edges.select("a", "b").distinct())
+    edge_count = edges.count()
+    routes = [edges.withColumn("length", F.lit(1))]
+    shortcuts, length = edges.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), 1
+
+    start = {"distance": F.lit(0), "origin": F.col("node"), "improved": F.lit(True)}
+    best = checkpoint(origins.toDF("node").distinct().withColumns(start))
+    while not (frontier := best.where("improved")).isEmpty():
+        offers = (
+            stack(routes)
+            .join(frontier.withColumnRenamed("node", "a"), "a")
+            .withColumns({"node": F.col("b"), "distance": F.col("distance") + F.col("length")})
+        )
+        best = checkpoint(
+            stack([best.withColumn("improved", F.lit(False)), offers])
+            .groupBy("node")
+            .agg(F.min(F.struct(*start)).alias("best"))
+            .select("node", "best.*")
         )
-        reached.append(frontier)
-    return stack(reached)
+        if 2 * length <= edge_count and not shortcuts.isEmpty():
+            doubled = shortcuts.toDF("a", "via").join(shortcuts.toDF("via", "b"), "via")
+            shortcuts, length = checkpoint(doubled.select("a", "b")), 2 * length
+            routes.append(shortcuts.withColumn("length", F.lit(length)))
+    return best.drop("improved")
 
 
 def _lowest_lot(edges: DataFrame, seed: int) -> DataFrame:

@@ -106,6 +106,28 @@ def test_nearest_origin_follows_long_paths_and_ends_at_cycles(spark):
     assert bag(reached) == bag([("a", 0, "a"), ("b", 0, "b"), *along_path])
 
 
+def test_a_long_chain_takes_fewer_jobs_than_it_has_steps(spark):
+    edges = small_frame(spark, [*pairwise(range(200)), (20, 150)], "a int, b int")
+    spark.sparkContext.setJobGroup("chain", "")
+    reached = bag(nearest_origin(small_frame(spark, [(0,)], "node int"), edges))
+    spark.sparkContext.setJobGroup("others", "")
+    assert reached == bag((n, n if n < 150 else n - 129, 0) for n in range(200))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain")) < 149
+
+
+def test_nearest_origin_equals_a_breadth_first_search_of_a_tangle(spark):
+    random = Random(0)
+    edges = [(n, (n + random.randint(-2, 5)) % 150) for n in range(150) for _ in range(2)]
+    found, frontier = {}, {origin: (0, origin) for origin in (3, 40, 41, 99)}
+    while frontier:
+        found |= frontier
+        offers = [(b, (found[a][0] + 1, found[a][1])) for a, b in edges if a in frontier]
+        frontier = {node: best for node, best in sorted(offers, reverse=True) if node not in found}
+    origins = small_frame(spark, [(3,), (40,), (41,), (99,)], "node int")
+    reached = nearest_origin(origins, small_frame(spark, edges, "a int, b int"))
+    assert bag(reached) == bag((node, *best) for node, best in found.items())
+
+
 def test_a_snapshot_stays_in_force_until_the_next(spark):
     stored = [("december", 2021, 12), ("march", 2022, 3), ("october", 2022, 10)]
     rows = small_frame(spark, stored, "name string, file_year int, file_month int")
