@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from gridtriage.functions.nameplate import serial_number
 from gridtriage.operators.graphs import connected_components
-from gridtriage.operators.joins import lookup_join
+from gridtriage.operators.joins import lookup_join, salted_left_join
 from gridtriage.operators.reshape import stack
-from gridtriage.sources.workspace import checkpoint
+from gridtriage.sources.workspace import checkpoint, written_copy
 
 
 def identity_groups(*tables: DataFrame) -> DataFrame:
@@ -16,15 +16,14 @@ def identity_groups(*tables: DataFrame) -> DataFrame:
     group_id is the group's smallest equip. The carriers of a serial are each linked to its
     smallest carrier rather than to one another, so links grow no faster than the rows.
     """
-    carried = checkpoint(
+    carried = written_copy(
         stack(rows.select("equip", "serial_num") for rows in tables)
         .where(F.isnotnull("equip"))
         .distinct()
-        .select("equip", serial_number().alias("serial"))
+        .select("equip", serial_number().alias("serial")),
+        "serials",
     )
-    with_serial = carried.where(F.isnotnull("serial"))
-    hubs = checkpoint(with_serial.groupBy("serial").agg(F.min("equip").alias("hub")))
-    links = with_serial.join(hubs, "serial").select("equip", "hub").toDF("a", "b")
+    hubs, links = links_to_hubs(carried)
     components = connected_components(links).withColumnRenamed("node", "equip")
 
     # Each serial is counted once, at its hub.
@@ -41,3 +40,11 @@ def identity_groups(*tables: DataFrame) -> DataFrame:
         F.sum("serials").alias("serial_count"),
     )
     return lookup_join(members, groups, "component").drop("component", "serials")
+
+
+def links_to_hubs(carried: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each serial's smallest carrier as its `hub`, and a link (a, b) to it from every carrier."""
+    with_serial = carried.where(F.isnotnull("serial"))
+    hubs = written_copy(with_serial.groupBy("serial").agg(F.min("equip").alias("hub")), "hubs")
+    links = salted_left_join([with_serial, hubs], "serial").select("equip", "hub").toDF("a", "b")
+    return hubs, links

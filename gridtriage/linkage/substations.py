@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtriage.functions.text import clean_name, is_blank
-from gridtriage.operators.reshape import stack
+from gridtriage.operators.joins import salted_left_join
+from gridtriage.sources.workspace import written_copy
 
 
 def substation_crosswalk(survey: DataFrame, customers: DataFrame) -> DataFrame:
@@ -12,25 +13,32 @@ def substation_crosswalk(survey: DataFrame, customers: DataFrame) -> DataFrame:
 
     `candidates` counts all customer spellings that it shares equipment with.
     """
-    surveyed, served = _names(survey, "subst"), _names(customers, "substation")
-    # An inner join, whose partitions Spark can split on either side, for the sake of collective
-    # numbers that occur at every substation. Spellings without a link are added back below.
+    in_same_month = F.col("subst_months").bitwiseAND(F.col("substation_months")) != 0
+    shared = F.count_distinct(F.when(in_same_month, F.col("equip")))
     links = (
-        surveyed.join(served, ["equip", "file_year"])
-        .where(F.col("subst_months").bitwiseAND(F.col("substation_months")) != 0)
-        .groupBy("subst", "substation")
-        .agg(F.count_distinct("equip").alias("shared"))
+        name_pairs(survey, customers)
+        .groupBy("subst", F.when(in_same_month, F.col("substation")).alias("substation"))
+        .agg(F.when(shared > 0, shared).alias("shared"))
     )
     strongest_first = F.when(F.isnotnull("shared"), F.struct(-F.col("shared"), "substation"))
-    return (
-        stack([links, surveyed.select("subst").distinct()])
-        .groupBy("subst")
-        .agg(
-            F.min(strongest_first)["substation"].alias("substation"),
-            F.zeroifnull(F.max("shared")).alias("shared_equipment"),
-            F.count("substation").alias("candidates"),
-        )
+    return links.groupBy("subst").agg(
+        F.min(strongest_first)["substation"].alias("substation"),
+        F.zeroifnull(F.max("shared")).alias("shared_equipment"),
+        F.count("substation").alias("candidates"),
+    )
+
+
+def name_pairs(survey: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each equipment's survey names, with the customer names that it had in the same year, if any.
+
+    A collective number occurs at every substation, so the join spreads heavy keys.
+    """
+    key = F.concat(F.col("equip").cast("string"), F.lit("/"), F.col("file_year").cast("string"))
+    surveyed, served = (
+        written_copy(names.withColumn("equip_year", key), "names")
+        for names in (_names(survey, "subst"), _names(customers, "substation"))
     )
+    return salted_left_join([surveyed, served.drop("equip", "file_year")], "equip_year")
 
 
 def _names(rows: DataFrame, column: str) -> DataFrame:

@@ -15,7 +15,7 @@ from gridtriage.operators.joins import lookup_join
 from gridtriage.operators.reshape import stack, stack_labelled
 from gridtriage.operators.snapshots import in_force, months_of
 from gridtriage.plans import levels
-from gridtriage.sources.schemas import CUSTOMER_TABLE, SURVEY_TABLE
+from gridtriage.sources.schemas import CUSTOMER_TABLE, SURVEY_TABLE, TEXT_COLUMNS
 from gridtriage.sources.workspace import checkpoint
 
 # In trials on rows whose numbers were hidden, candidates with less support were mostly wrong.
@@ -26,7 +26,8 @@ def propose_equipment(customers: DataFrame, survey: DataFrame, register: DataFra
     """One row per unnumbered row of any month, with the scores it holds and its likely equipment.
 
     `confidence` is the share of the weight of the row's clues that voted for proposed_equip, and
-    matched_on names those clues. All three are null if the vote was weak or tied.
+    matched_on names those clues. All three are null if the vote was weak or tied. `row_key` leads
+    back to the source row; see `apply_proposals`.
     """
     rows = _feed_rows(customers, survey)
     numbered = rows.where(F.isnotnull("equip"))
@@ -42,8 +43,10 @@ def propose_equipment(customers: DataFrame, survey: DataFrame, register: DataFra
     votes = lookup_join(asked, answers, ["signature", "delivery"])
     return unnumbered.join(_winners(votes), "row_id", "left").select(
         "source_table",
+        "row_key",
         *MONTH,
         *DESCRIBING,
+        *SIZING,
         *SUPPLY_SCORES,
         "proposed_equip",
         "confidence",
@@ -51,19 +54,35 @@ def propose_equipment(customers: DataFrame, survey: DataFrame, register: DataFra
     )
 
 
+def apply_proposals(rows: DataFrame, table: str, proposals: DataFrame) -> DataFrame:
+    """The rows of the named feed, with the proposed equip in place of a missing one."""
+    accepted = proposals.where(F.isnotnull("proposed_equip")).select("row_key", "proposed_equip")
+    unnumbered = rows.where(F.isnull("equip")).withColumn("row_key", row_key(table))
+    proposed = lookup_join(unnumbered, accepted.distinct(), "row_key")
+    renumbered = proposed.withColumn("equip", F.col("proposed_equip")).select(rows.columns)
+    return rows.where(F.isnotnull("equip")).union(renumbered)
+
+
+def row_key(table: str) -> Column:
+    """A digest of all that a row of the named feed holds. Rows that share it share a proposal."""
+    return F.sha2(F.concat(F.lit(table), F.to_json(F.struct(*TEXT_COLUMNS[table], *MONTH))), 256)
+
+
 def _feed_rows(customers: DataFrame, survey: DataFrame) -> DataFrame:
     """Both feeds, scored, under common column names. A `delivery` is one feed's month."""
-    served = levels.with_customer_impact(levels.typed_customers(customers)).withColumnsRenamed(
+    customers = customers.withColumn("row_key", row_key(CUSTOMER_TABLE))
+    served = levels.with_customer_impact(levels.with_typed_count(customers)).withColumnsRenamed(
         {"substation": "site", "asset_dx": "description", "primary_voltage": "voltage"}
     )
-    surveyed = levels.with_survey_scores(levels.typed_survey(survey)).withColumnsRenamed(
+    survey = survey.withColumn("row_key", row_key(SURVEY_TABLE))
+    surveyed = levels.with_survey_scores(levels.with_typed_flags(survey)).withColumnsRenamed(
         {"subst": "site", "bank_dx": "description", "high_side_voltage": "voltage"}
     )
     rows = stack_labelled({CUSTOMER_TABLE: served, SURVEY_TABLE: surveyed}, "source_table")
     is_survey = F.col("source_table") == SURVEY_TABLE
     delivery = F.struct(month_key().alias("month"), is_survey.alias("is_survey")).alias("delivery")
     return rows.select(
-        "source_table", "equip", *MONTH, *DESCRIBING, *SIZING, *SUPPLY_SCORES, delivery
+        "source_table", "row_key", "equip", *MONTH, *DESCRIBING, *SIZING, *SUPPLY_SCORES, delivery
     )
 
 

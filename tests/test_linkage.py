@@ -4,10 +4,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtriage.linkage import queries, sql
-from gridtriage.linkage.unnumbered import propose_equipment
+from gridtriage.linkage.serials import links_to_hubs
+from gridtriage.linkage.substations import name_pairs
+from gridtriage.linkage.unnumbered import apply_proposals, propose_equipment
 from gridtriage.sources.exports import read_sources
 from gridtriage.sources.schemas import CUSTOMER_TABLE, REGISTER_TABLE, SURVEY_TABLE
-from tests.support import assert_matches_sql, bag, of_month, sample_dir, with_sql, write_exports
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    largest_task_share,
+    of_month,
+    sample_dir,
+    with_sql,
+    write_exports,
+)
 
 DIGITS, LETTERS = "0123456789", "abcdefghij"
 
@@ -62,16 +72,35 @@ def test_unnumbered_rows_are_matched_across_feeds_and_spellings(spark, tmp_path)
         ("XFMR #5", None): 1,
         (None, None): 1,
     }
+    customers = read_sources(spark, str(tmp_path)).customers
+    renumbered = apply_proposals(customers, CUSTOMER_TABLE, proposed)
+    assert bag(renumbered.drop("equip")) == bag(customers.drop("equip"))
+    assert bag(renumbered["asset_dx", "equip"]) == bag(proposed["description", "proposed_equip"])
 
 
-def test_hidden_numbers_are_mostly_recovered(spark):
+def test_a_collective_number_and_a_shared_serial_are_spread(spark, as_if_large, configure):
+    # With more tasks than slices, few slices land in the same task.
+    configure({"spark.sql.shuffle.partitions": "48"})
+    many = spark.range(0, 600_000, numPartitions=2)
+    month = ["1L AS equip", "2022 AS file_year", "1 AS file_month"]
+    survey = spark.range(1).selectExpr(*month, "'ASH RD' AS subst")
+    pairs = name_pairs(survey, many.selectExpr(*month, "string(id) AS substation"))
+    _, links = links_to_hubs(many.selectExpr("id AS equip", "'SHARED' AS serial"))
+    assert largest_task_share(pairs) < 0.3 and largest_task_share(links) < 0.3
+
+
+@pytest.mark.parametrize("draw, with_collective", [(0, False), (7, True)])
+def test_hidden_numbers_are_mostly_recovered(spark, draw, with_collective):
     customers, survey, register, _ = read_sources(spark, sample_dir("sf0.01"))
     collective = customers.agg(F.mode("equip")).first()[0]
 
     def hide(rows, voltage: str):
         # The true number travels behind the voltage, in letters, where matching cannot read it.
         lot = F.xxhash64(F.lit(voltage), "equip", "file_year", "file_month")
-        is_hidden = (lot % 30 == 0) & (F.col("equip") != collective) & F.isnotnull(voltage)
+        # Hiding the collective number month by month would hide all of its rows or none.
+        row_lot = F.xxhash64(*rows.columns) if with_collective else F.lit(draw + 1)
+        lot = F.when(F.col("equip") == collective, row_lot).otherwise(lot)
+        is_hidden = (F.pmod(lot, F.lit(30)) == draw) & F.isnotnull("equip") & F.isnotnull(voltage)
         truth = F.translate(F.col("equip").cast("string"), DIGITS, LETTERS)
         marked = F.when(is_hidden, F.concat_ws("|", voltage, truth)).otherwise(F.col(voltage))
         return rows.withColumns({voltage: marked, "equip": F.when(~is_hidden, F.col("equip"))})
@@ -83,4 +112,5 @@ def test_hidden_numbers_are_mostly_recovered(spark):
     hidden, answered, right = proposed.agg(
         F.count("*"), F.count("proposed_equip"), F.count_if(F.col("proposed_equip") == truth)
     ).first()
+    print(f"{hidden} hidden, {answered} answered, {right} right")
     assert hidden > 500 and right >= 0.9 * hidden and right >= 0.99 * answered
