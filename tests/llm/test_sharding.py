@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridtriage.llm import queries
+from gridtriage.llm.__main__ import main
 from gridtriage.llm.sharding import assign_shards, jump_hash, moved_by_growth, write_shards
 from tests.llm.support import ODD_DOCUMENTS, documents, odd_documents, write_tables
-from tests.support import bag, final_plan, largest_task_share
+from tests.support import bag, final_plan, largest_task_share, sample_dir
 
 KEYS = np.random.default_rng(0).integers(1 << 64, size=50_000, dtype=np.uint64)
 
@@ -74,3 +75,10 @@ def test_one_key_is_shared_among_tasks_and_texts_are_shuffled_once(spark, as_if_
     assert largest_task_share(sharded) < 0.2
     plan = final_plan(sharded).partition("BroadcastQueryStage")[0]
     assert plan.count("Exchange") == 1
+
+
+def test_the_command_line_writes_shards_and_their_listing(spark, tmp_path):
+    shards, listing = str(tmp_path / "shards"), str(tmp_path / "listing")
+    main(["sharded_documents", sample_dir("sf0.001"), "--folder", shards, "--output", listing])
+    stored, listed = (spark.read.parquet(f)["doc_id", "shard", "slot"] for f in (shards, listing))
+    assert bag(stored) == bag(listed) and stored.count() == 200
