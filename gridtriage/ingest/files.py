@@ -70,17 +70,18 @@ def read_csv_files(
         lines.groupBy("file_path", "split").agg(F.min("line").alias("line")), "splits"
     )
     first_lines = splits.groupBy("file_path").agg(F.min_by("line", "split").alias("line"))
-    headers = written_copy(lines.join(first_lines, "line", "left_semi"), "headers")
+    headers = lines.join(first_lines, "line", "left_semi").drop("split")
+    headed_splits = written_copy(splits.drop("line").join(headers, "file_path"), "headers")
 
-    columns = columns or _commonest_names(headers, path)
-    layouts = headers.withColumn("names", comparable_names("value")).select(
+    columns = columns or _commonest_names(headed_splits.drop("split").distinct(), path)
+    layouts = headed_splits.withColumn("names", comparable_names("value")).select(
         "file_path",
+        "split",
         F.col("line").alias("header_line"),
         column_positions("names", columns).alias("positions"),
     )
-    per_split = written_copy(splits.drop("line").join(layouts, "file_path"), "layouts")
     return (
-        lines.join(per_split, ["file_path", "split"])
+        lines.join(layouts, ["file_path", "split"])
         .where(F.col("line") != F.col("header_line"))
         .withColumn("fields", split_fields("value"))
         .select(pick_columns(F.col("fields"), F.col("positions"), columns))

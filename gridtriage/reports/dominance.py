@@ -20,7 +20,7 @@ from gridtriage.operators.ordering import with_running_totals
 from gridtriage.operators.reshape import stack
 from gridtriage.sources.workspace import checkpoint
 
-BOX = [f"side_{axis}" for axis in range(len(FACTORS) - 1)]
+BOX_AXES = len(FACTORS) - 1
 
 
 def dominance_layers(scorecard: DataFrame) -> DataFrame:
@@ -32,41 +32,52 @@ def dominance_layers(scorecard: DataFrame) -> DataFrame:
 
 
 def _profile_layers(profiles: DataFrame) -> DataFrame:
-    waiting = checkpoint(_with_ranks(profiles))
-    last_rank = waiting.agg(F.max(F.array_max("ranks"))).first()[0] or 1
-    widths = F.lit([1 << bit for bit in range(last_rank.bit_length())])
-
-    def holding(rank: Column) -> Column:
-        return F.transform(widths, lambda width: rank + F.pmod(-rank, width))
-
-    def covering(rank: Column) -> Column:
-        return F.array_remove(F.transform(widths, lambda width: rank - rank % width), 0)
-
-    def in_boxes(rows: DataFrame, sides: Callable[[Column], Column]) -> DataFrame:
-        for axis, name in enumerate(BOX):
-            rows = rows.withColumn(name, F.explode(F.array_distinct(sides(F.col("ranks")[axis]))))
-        return rows
-
-    factors = [F.col("profile")[at].cast("bigint") for at in range(len(FACTORS))]
-    strength = F.array(factors[-1], sum(factors))
+    waiting = checkpoint(_with_boxes(checkpoint(_with_ranks(profiles))))
     layers = [waiting.limit(0).select("profile", F.lit(0).alias("layer"))]
     while not waiting.isEmpty():
-        strongest = in_boxes(waiting, holding).groupBy(BOX).agg(F.max(strength).alias("strongest"))
-        judged = checkpoint(
-            lookup_join(in_boxes(waiting, covering), strongest, BOX, "inner")
-            .groupBy("profile", "ranks")
-            .agg(F.bool_or(F.col("strongest") > strength).alias("is_dominated"))
+        strongest = (
+            waiting.select(F.explode("lies_in").alias("box"), "strength")
+            .groupBy("box")
+            .agg(F.max("strength").alias("strongest"))
+        )
+        asking = waiting.select("profile", "strength", F.explode("at_least_as_high").alias("box"))
+        verdicts = (
+            lookup_join(asking, strongest, "box", "inner")
+            .groupBy("profile")
+            .agg(F.bool_or(F.col("strongest") > F.col("strength")).alias("is_dominated"))
         )
+        judged = checkpoint(waiting.join(verdicts, "profile"))
         on_top = judged.where(~F.col("is_dominated"))
         layers.append(on_top.select("profile", F.lit(len(layers)).alias("layer")))
-        waiting = judged.where("is_dominated")
+        waiting = judged.where("is_dominated").drop("is_dominated")
     return stack(layers)
 
 
+def _with_boxes(ranked: DataFrame) -> DataFrame:
+    """Per profile, its strength, the boxes that it lies_in and those that are at_least_as_high."""
+    last_rank = ranked.agg(F.max(F.array_max("ranks"))).first()[0] or 1
+    widths = F.lit([1 << bit for bit in range(last_rank.bit_length())])
+
+    def boxes(side: Callable[[Column, Column], Column], *chosen: Column) -> Column:
+        if len(chosen) == BOX_AXES:
+            return F.array(F.array(*chosen))
+        rank = F.col("ranks")[len(chosen)]
+        sides = F.array_remove(F.array_distinct(F.transform(widths, lambda w: side(rank, w))), 0)
+        return F.flatten(F.transform(sides, lambda each: boxes(side, *chosen, each)))
+
+    factors = [F.col("profile")[at].cast("bigint") for at in range(len(FACTORS))]
+    return ranked.select(
+        "profile",
+        F.array(factors[-1], sum(factors)).alias("strength"),
+        boxes(lambda rank, width: rank + F.pmod(-rank, width)).alias("lies_in"),
+        boxes(lambda rank, width: rank - rank % width).alias("at_least_as_high"),
+    )
+
+
 def _with_ranks(profiles: DataFrame) -> DataFrame:
     """Add `ranks`: for each factor but the last, a number from 1 that falls as the factor rises."""
     values = profiles.select(
-        "profile", F.posexplode(F.slice("profile", 1, len(BOX))).alias("axis", "value")
+        "profile", F.posexplode(F.slice("profile", 1, BOX_AXES)).alias("axis", "value")
     )
     ranked = with_running_totals(
         values.drop("profile").distinct(), [F.col("axis"), F.desc("value")], {"rank": F.lit(1)}
