@@ -58,6 +58,10 @@ class BlockedBloomFilter:
         blocks[filled["block"].to_numpy()] = np.column_stack([filled[word] for word in words])
         return cls(hashes.sparkSession.sparkContext.broadcast(blocks.view(np.uint64)))
 
+    def false_hit_rate(self) -> float:
+        """The share of unlisted hashes that pass."""
+        return float((np.bitwise_count(self.blocks.value) / np.float32(64)).prod(axis=1).mean())
+
     def passing(self, hashes: np.ndarray) -> np.ndarray:
         """Inside a task: the indices of the hashes that may be listed, ascending."""
         blocks = self.blocks.value
@@ -92,14 +96,19 @@ class BlockedBloomFilter:
         return pa.array(flags)
 
 
-def split_by_list(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_by_list(
+    rows: DataFrame, listed: DataFrame, key: str, most_bytes: int = MOST_BYTES
+) -> tuple[DataFrame, DataFrame]:
     """Left-join wide rows to a stored list that matches few of them, in two parts.
 
-    The first part holds the rows that are surely not listed; they are never shuffled. The second
-    holds all others with the columns of `listed`, which are null for the filter's false hits.
+    The first part holds rows that are surely not listed; they are never shuffled. The second holds
+    all others with the columns of `listed`, which are null for the filter's false hits. If the
+    list is so long that most rows would pass the filter anyway, all go to the second part.
     """
-    hashed = F.xxhash64(key)
-    may_be_listed = BlockedBloomFilter.of(listed.select(hashed)).might_contain(hashed)
+    bloom = BlockedBloomFilter.of(listed.select(F.xxhash64(key)), most_bytes)
+    if bloom.false_hit_rate() > 0.5:
+        return rows.limit(0), salted_left_join([rows, listed], key)
+    may_be_listed = bloom.might_contain(F.xxhash64(key))
     possible_hits = written_copy(rows.where(may_be_listed), "possible_hits")
     return rows.where(~may_be_listed), salted_left_join([possible_hits, listed], key)
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtriage.llm import queries, sql
-from gridtriage.llm.bloom import BlockedBloomFilter
+from gridtriage.llm.bloom import BlockedBloomFilter, split_by_list
 from gridtriage.llm.urls import judge_urls
 from gridtriage.session import small_frame
 from tests.llm.support import PAGES, assert_matches_sql, with_clashing_columns, write_tables
@@ -70,4 +70,13 @@ def test_the_filter_passes_all_listed_hashes_and_few_others(spark):
     passing = listed.passing(hashes.toArrow()["hash"].to_numpy())
     assert np.array_equal(passing[:20_000], np.arange(20_000))
     assert len(passing) - 20_000 < 0.002 * 200_000
+    assert len(passing) - 20_000 == pytest.approx(listed.false_hit_rate() * 200_000, rel=0.3)
     assert BlockedBloomFilter.of(hashes.select("hash"), most_bytes=640).blocks.value.nbytes == 640
+
+
+@pytest.mark.parametrize("most_bytes, least_spared", [(10**6, 7_900), (1_500, 6_000), (64, 0)])
+def test_a_filtered_join_is_a_left_join_however_full_the_filter(spark, most_bytes, least_spared):
+    rows, listed = spark.range(10_000), spark.range(0, 10_000, 5).selectExpr("id", "-id AS value")
+    spared, joined = split_by_list(rows, listed, "id", most_bytes)
+    assert spared.count() >= least_spared
+    assert bag(joined.unionByName(spared, True)) == bag(rows.join(listed, "id", "left"))
