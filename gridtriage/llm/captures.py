@@ -14,6 +14,8 @@ from gridtriage.sources.workspace import written_copy
 
 RESPONSE_TYPES = ("response", "revisit")
 COMPANION_COLUMNS = {"request": "requests", "metadata": "metadata"}
+# A link says of a request or metadata record that it is, or that it names, a certain record.
+IS, NAMES = "is", "names"
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -24,25 +26,26 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     if there is none. Leave out the columns that are not needed, above all payloads, as they are
     shuffled along.
 
-    A request or metadata record belongs to a capture if either names the other or both name the
-    same record. One that belongs to none is left out, as are records of other types and those
-    without an id. A record that was stored twice counts once, and no rows give no rows.
+    A request or metadata record belongs to a capture if either names the other, or if it names a
+    record that this capture alone names. One that belongs to none is left out, as are records of
+    other types and those without an id. A record that was stored twice counts once, and no rows
+    give no rows.
     """
-    named = F.coalesce("concurrent_to", F.array())
-    identifiers = F.array_distinct(F.array_compact(F.array_append(named, F.col("record_id"))))
     stored = written_copy(
         records.where(F.isnotnull("record_id")).select(
-            "record_id", "record_type", identifiers.alias("links"), F.struct("*").alias("record")
+            "record_id", "record_type", "concurrent_to", F.struct("*").alias("record")
         ),
         "records",
     )
-    link = F.explode("links").alias("link")
     is_response = F.col("record_type").isin(*RESPONSE_TYPES)
     responses = stored.where(is_response).withColumn("capture_id", F.col("record_id"))
     companions = stored.where(F.col("record_type").isin(*COMPANION_COLUMNS))
+
+    naming = F.transform(F.coalesce("concurrent_to", F.array()), lambda to: _link(NAMES, to))
+    link = F.explode(F.array_append(naming, _link(IS, F.col("record_id")))).alias("link")
     member = ["record_id", "record_type", "record"]
     attached = salted_left_join(
-        [companions.select(link, *member), responses.select(link, "capture_id")], "link"
+        [companions.select(link, *member), _claimed_links(responses)], "link"
     ).where(F.isnotnull("capture_id"))
 
     return (
@@ -79,6 +82,28 @@ def metadata_field(metadata: Column, name: str) -> Column:
     return F.get(F.array_compact(values), 0)
 
 
+def _link(relation: str, record_id: Column) -> Column:
+    return F.concat(F.lit(f"{relation} "), record_id)
+
+
+def _claimed_links(responses: DataFrame) -> DataFrame:
+    """(link, capture_id): the links by which a record belongs to a capture.
+
+    Only one record is a given record, and at most two captures claim those that name it. So the
+    join never pairs many with many, even where all records name the same one.
+    """
+    named = responses.select("capture_id", F.explode("concurrent_to").alias("record_id"))
+    named_by_one = (
+        named.groupBy("record_id")
+        .agg(F.min("capture_id").alias("capture_id"), F.max("capture_id").alias("last"))
+        .where(F.col("capture_id") == F.col("last"))
+    )
+    return stack(
+        rows.select(_link(relation, F.col("record_id")).alias("link"), "capture_id")
+        for relation, rows in [(NAMES, responses), (IS, named), (NAMES, named_by_one)]
+    )
+
+
 def _records_of(*types: str) -> Column:
     found = F.collect_list(F.when(F.col("record_type").isin(*types), F.col("record")))
     return F.array_sort(

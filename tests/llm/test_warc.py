@@ -102,6 +102,14 @@ def test_records_are_joined_across_files_whichever_way_they_point(spark, tmp_pat
     )
 
 
+def test_a_record_that_all_name_does_not_tie_every_request_to_every_response(spark, tmp_path):
+    kinds = ["response", "request"] * 20
+    records = [record(kind, f"<{n}>", concurrent_to="<crawl>") for n, kind in enumerate(kinds)]
+    (tmp_path / "all.warc").write_bytes(b"".join([*records, record("metadata", "<crawl>")]))
+    captures = assemble_captures(read_records(spark, str(tmp_path)))
+    assert bag(captures.selectExpr("size(requests)", "size(metadata)")) == {(0, 1): 20}
+
+
 @pytest.mark.parametrize("chunk_bytes", [1, 7, 10_000])
 def test_damage_is_reported_and_the_records_after_it_are_read(chunk_bytes):
     # Corrupted on purpose: noise, a wrong length, a header that breaks off and a cut last record.
