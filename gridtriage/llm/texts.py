@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridtriage.functions.text import ColumnOrName
+from gridtriage.functions.text import ColumnOrName, as_column
 
 PIECE_BYTES = 1 << 18
 
@@ -24,12 +24,12 @@ HASH_BASE = 0x9E3779B97F4A7C15
 
 def text_or_empty(text: ColumnOrName = "text") -> Column:
     """The text as tasks expect it: never null, and with U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    return F.make_valid_utf8(_never_null(text))
 
 
 def utf8_bytes(text: ColumnOrName = "text") -> Column:
     """The bytes of the text; none for null."""
-    return F.coalesce(text, F.lit("")).cast("binary")
+    return _never_null(text).cast("binary")
 
 
 def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
@@ -123,5 +123,10 @@ def grouped(values: pa.Array | np.ndarray, owners: np.ndarray, owner_count: int)
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def _never_null(text: ColumnOrName) -> Column:
+    # A column of nothing but nulls may have been stored without a text type.
+    return F.coalesce(as_column(text).cast("string"), F.lit(""))
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtriage.llm.bloom import MOST_BYTES, BlockedBloomFilter
+from gridtriage.llm.texts import text_or_empty
 from gridtriage.operators.joins import salted_left_join
 from gridtriage.operators.reshape import stack
 from gridtriage.sources.workspace import written_copy
@@ -26,7 +27,7 @@ ROW_OVERHEAD_BYTES = 64
 
 def canonical_parts(url: Column) -> dict[str, Column]:
     """The `host`, with A-Z in lower case, and the `path`; both empty for null or without '://'."""
-    host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), HOST_AND_PATH, n) for n in (1, 2))
+    host, path = (F.regexp_extract(text_or_empty(url), HOST_AND_PATH, n) for n in (1, 2))
     return {"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path}
 
 
