@@ -41,7 +41,9 @@ def ingest_evolving(files: DataFrame, lines: DataFrame, table: GrowingTable) ->
         unwanted = [f"_unwanted_{n}" for n in range(len(records.columns) - len(ORIGIN + columns))]
         rows = records.toDF(*ORIGIN, *unwanted, *columns).drop(*unwanted)
         if table.exists():
-            rows = rows.join(table.read().select(ORIGIN), ORIGIN, "left_anti")
+            these_files = headed.select(F.col("file_id").alias(ORIGIN[0]))
+            stored = table.read().select(ORIGIN).join(these_files, ORIGIN[0], "left_semi")
+            rows = rows.join(stored, ORIGIN, "left_anti")
         table.append(rows)
         names = F.array_distinct(comparable_names("header")).alias("names")
         ledger.append(headed.select("file_id", "modified_at", names))
