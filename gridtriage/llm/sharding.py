@@ -12,11 +12,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtriage.llm.bloom import BlockedBloomFilter
+from gridtriage.llm.repeats import repeated_keys, with_copy_numbers
+from gridtriage.operators.reshape import stack
 from gridtriage.sources.tables import quoted
 
 # The multiplier of the linear congruential generator in the published algorithm.
 JUMP_MULTIPLIER = 2862933555777941757
 
+MOST_NEIGHBOURS = 100
+
 
 def jump_hash(keys: np.ndarray, shard_count: int) -> np.ndarray:
     """The shard of each 64-bit key: the last of its pseudo-random jumps that stays in range."""
@@ -43,29 +48,34 @@ def shard_of(key: Column, shard_count: int) -> Column:
     return jump(F.xxhash64(key))
 
 
-def assign_shards(docs: DataFrame, shard_count: int, key: str = "doc_id") -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shard_count: int, key: str = "doc_id", most_neighbours: int = MOST_NEIGHBOURS
+) -> DataFrame:
     """All rows and columns of `docs`, with `shard` and `slot` added or replaced.
 
     Rows with the same `key`, null included, share a shard. Slots number a shard's rows from 0
     without gaps, in a pseudo-random order of their ids that does not depend on how the input is
-    partitioned. Where an id repeats or is null, a hash of the text, which may be null or empty,
-    breaks the tie. No rows give no rows.
+    partitioned. Up to `most_neighbours` rows with the same id, or with none, take neighbouring
+    slots in order of a hash of their text, which may be null or empty. If there are more, they are
+    scattered over the shard, even if they are identical. No rows give no rows.
 
     Every shard is cut into stretches of its order, one per task, so neither the number of shards
-    nor a frequent key limits parallelism. A first pass reads only keys and ids to count the
-    stretches, and the rows themselves are shuffled once.
+    nor a frequent key or id limits parallelism. The stretches are counted from keys and ids alone,
+    and the rows themselves are shuffled once. Rows to be scattered are first stored and numbered.
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard = shard_of(F.col(key), shard_count)
     per_shard = ceil(tasks / shard_count)
     own_columns = [quoted(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
-    stretch_in_shard = F.shiftright(F.col("lot") * per_shard, 32)
-    placed = docs.select(
+    drawn = docs.select(
         F.struct(*own_columns).alias("document"),
         shard.alias("shard"),
-        F.shiftrightunsigned(F.xxhash64(F.lit("slot"), "doc_id"), 32).alias("lot"),
+        _lot("doc_id").alias("lot"),
         F.xxhash64("doc_id", "text").alias("tie_break"),
-    ).withColumn("stretch", (F.col("shard") * per_shard + stretch_in_shard).cast("int"))
+    )
+    stretch = F.col("shard") * per_shard + F.shiftright(F.col("lot") * per_shard, 32)
+    frequent_ids = repeated_keys(docs, ["doc_id"], most_neighbours)
+    placed = _scattered(drawn, frequent_ids).withColumn("stretch", stretch.cast("int"))
 
     up_to_here = Window.partitionBy("shard").orderBy("stretch")
     first_slot = (F.sum("count").over(up_to_here) - F.col("count")).alias("first_slot")
@@ -79,12 +89,18 @@ def assign_shards(docs: DataFrame, shard_count: int, key: str = "doc_id") -> Dat
     )
 
 
-def write_shards(docs: DataFrame, shard_count: int, folder: str, key: str = "doc_id") -> DataFrame:
+def write_shards(
+    docs: DataFrame,
+    shard_count: int,
+    folder: str,
+    key: str = "doc_id",
+    most_neighbours: int = MOST_NEIGHBOURS,
+) -> DataFrame:
     """Store `assign_shards` in a new folder, as shard=<n>/*.parquet, and return the stored rows.
 
     Each file holds consecutive slots, and the files of a shard sort by name in slot order.
     """
-    sharded = assign_shards(docs, shard_count, key)
+    sharded = assign_shards(docs, shard_count, key, most_neighbours)
     sharded.write.partitionBy("shard").parquet(folder)
     return docs.sparkSession.read.schema(sharded.schema).parquet(folder)
 
@@ -93,3 +109,19 @@ def moved_by_growth(sharded: DataFrame, new_shard_count: int, key: str = "doc_id
     """The rows of `assign_shards` that must move when shards are appended, with grown_shard."""
     grown = sharded.withColumn("grown_shard", shard_of(F.col(key), new_shard_count))
     return grown.where(F.col("grown_shard") != F.col("shard"))
+
+
+def _lot(*columns: str) -> Column:
+    """32 pseudo-random bits that give a row its place in the shard."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit("slot"), *columns), 32)
+
+
+def _scattered(drawn: DataFrame, hashed_ids: DataFrame) -> DataFrame:
+    """The same rows, where each that has one of these ids has drawn a lot of its own."""
+    if hashed_ids.isEmpty():
+        return drawn
+    # The filter's false hits draw again too, which is harmless and the same in every run.
+    may_be_listed = BlockedBloomFilter.of(hashed_ids).might_contain(F.xxhash64("document.doc_id"))
+    copies = with_copy_numbers(drawn.where(may_be_listed), ["shard", "tie_break"])
+    redrawn = copies.withColumn("lot", _lot("tie_break", "copy")).select(drawn.columns)
+    return stack([drawn.where(~may_be_listed), redrawn])

@@ -1,6 +1,7 @@
 """Shards: even, gapless, repeatable, and growing without needless moves."""
 
 from collections import defaultdict
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -77,6 +78,33 @@ def test_one_key_is_shared_among_tasks_and_texts_are_shuffled_once(spark, as_if_
     assert plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("doc_id, text", [("NULL", "string(id)"), ("0", "'the same'")])
+def test_a_frequent_id_is_shared_among_tasks_in_a_repeatable_order(spark, configure, doc_id, text):
+    def sharded(partitions: int):
+        configure({"spark.sql.shuffle.partitions": str(15 + partitions)})
+        docs = spark.range(0, 3_000, numPartitions=partitions).selectExpr(
+            f"if(id % 2 = 0, {doc_id}, id) AS doc_id", f"if(id % 2 = 0, {text}, '') AS text"
+        )
+        return assign_shards(docs, 2)
+
+    rows = sharded(1).collect()
+    assert_gapless(rows)
+    assert len(rows) == 3_000 and len({(row.doc_id, row.shard) for row in rows}) == 1_501
+    assert bag(sharded(5)) == bag(rows)
+    assert largest_task_share(sharded(1).where("slot >= 0")) < 0.15
+
+
+def test_copies_of_a_document_can_be_kept_apart(spark):
+    docs = documents(spark, [(n, f"text {n}") for n in range(500)] * 2)
+
+    def neighbouring_copies(**options) -> int:
+        rows = sorted(assign_shards(docs, 1, **options).select("slot", "doc_id").collect())
+        return sum(a.doc_id == b.doc_id for a, b in pairwise(rows))
+
+    assert neighbouring_copies() == 500
+    assert neighbouring_copies(most_neighbours=1) < 10
+
+
 def test_the_command_line_writes_shards_and_their_listing(spark, tmp_path):
     shards, listing = str(tmp_path / "shards"), str(tmp_path / "listing")
     main(["sharded_documents", sample_dir("sf0.001"), "--folder", shards, "--output", listing])
