@@ -8,6 +8,7 @@ different files, so they are joined by their identifiers and not by their order.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtriage.llm.repeats import repeated_keys
 from gridtriage.operators.joins import salted_left_join
 from gridtriage.operators.reshape import stack
 from gridtriage.sources.workspace import written_copy
@@ -28,14 +29,13 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     A request or metadata record belongs to a capture if either names the other, or if it names a
     record that this capture alone names. One that belongs to none is left out, as are records of
-    other types and those without an id. A record that was stored twice counts once, and no rows
-    give no rows.
+    other types and those without an id. A record counts once however often it was stored, and no
+    rows give no rows.
     """
-    stored = written_copy(
+    stored = _stored_once(
         records.where(F.isnotnull("record_id")).select(
             "record_id", "record_type", "concurrent_to", F.struct("*").alias("record")
-        ),
-        "records",
+        )
     )
     is_response = F.col("record_type").isin(*RESPONSE_TYPES)
     responses = stored.where(is_response).withColumn("capture_id", F.col("record_id"))
@@ -82,6 +82,14 @@ def metadata_field(metadata: Column, name: str) -> Column:
     return F.get(F.array_compact(values), 0)
 
 
+def _stored_once(records: DataFrame) -> DataFrame:
+    """A stored row per record_id; otherwise the join would pair all repeats of a capture."""
+    stored = written_copy(records, "records")
+    if repeated_keys(stored, ["record_id"]).isEmpty():
+        return stored
+    return written_copy(stored.dropDuplicates(["record_id"]), "distinct_records")
+
+
 def _link(relation: str, record_id: Column) -> Column:
     return F.concat(F.lit(f"{relation} "), record_id)
 

@@ -2,9 +2,9 @@
 
 ARCHIVED_PAGES = """
 WITH payloads AS (
-    SELECT page_id, url, strlen(coalesce(html, '')) AS size, sha256(coalesce(html, '')) AS digest,
-           min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id
-    FROM pages
+    SELECT page_id, url, strlen(html) AS size, sha256(html) AS digest,
+           min(page_id) OVER (PARTITION BY html) AS first_id
+    FROM (SELECT DISTINCT page_id, url, coalesce(html, '') AS html FROM pages)
 )
 SELECT page_id, size AS payload_bytes, digest AS payload_digest,
        if(size >= 100 AND page_id > first_id, 'revisit', 'response') AS record_type,

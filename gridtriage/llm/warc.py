@@ -68,8 +68,9 @@ def write_archives(
     with the smallest page_id gets a response; the others get a revisit that refers to it.
 
     A null html is an empty payload, a null url leaves the target out, and a page without an id is
-    never revisited. Record ids follow from the page_id and the payload, so rows that repeat both
-    are one capture. Other columns are ignored, and no rows give an archive without records.
+    never revisited. Record ids follow from the page_id, the url and the payload, so only rows that
+    repeat all three are one capture, stored several times. Other columns are ignored, and no rows
+    give an archive without records.
     """
     date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     digested = pages.select(
@@ -150,7 +151,7 @@ def _capture(
     original: dict | None,
 ) -> bytes:
     """The three records of one page, compressed one by one."""
-    capture_id = _record_id("response", page_id, digest)
+    capture_id = _record_id("response", page_id, url, digest)
 
     def record(kind: str, record_id: str, content_type: str, block: bytes, more: dict) -> bytes:
         fields = {"WARC-Type": kind, "WARC-Record-ID": record_id, "WARC-Date": date}
@@ -160,7 +161,7 @@ def _capture(
 
     def companion(kind: str, content_type: str, block: bytes) -> bytes:
         link = {"WARC-Concurrent-To": capture_id}
-        return record(kind, _record_id(kind, page_id, digest), content_type, block, link)
+        return record(kind, _record_id(kind, page_id, url, digest), content_type, block, link)
 
     address = HOST_AND_TARGET.search(url or "")
     host, target = address.groups() if address else ("", "")
@@ -173,7 +174,7 @@ def _capture(
     if original and original["page_id"] != page_id:
         kind, payload = "revisit", b""
         more["WARC-Profile"] = IDENTICAL_PAYLOAD
-        more["WARC-Refers-To"] = _record_id("response", original["page_id"], digest)
+        more["WARC-Refers-To"] = _record_id("response", **original, digest=digest)
         more["WARC-Refers-To-Target-URI"] = original["url"]
         more["WARC-Refers-To-Date"] = date
     return (
@@ -183,8 +184,8 @@ def _capture(
     )
 
 
-def _record_id(role: str, page_id: int | None, digest: str) -> str:
-    name = sha1(f"{role} {page_id} {digest}".encode(), usedforsecurity=False).digest()
+def _record_id(role: str, page_id: int | None, url: str | None, digest: str) -> str:
+    name = sha1(f"{role} {page_id} {url!a} {digest}".encode(), usedforsecurity=False).digest()
     return f"<urn:uuid:{UUID(bytes=name[:16], version=5)}>"
 
 

@@ -62,6 +62,13 @@ def test_revisits(spark, folder):
     assert set(bag(found)) == {("response", None, HALF + 1), ("revisit", 0, HALF - 1)}
 
 
+def test_a_capture_that_is_stored_again_and_again(spark, folder, tmp_path):
+    same_id = F.col("page_id") * (F.col("page_id") % 2)
+    pages = queries.read_table(spark, folder, "pages").withColumn("page_id", same_id)
+    found = queries.archived_pages(spark, write_tables(tmp_path, pages=pages))
+    assert found.agg(F.count("*"), F.sum("page_id")).first() == (HALF + 1, HALF**2)
+
+
 def test_url_rules_that_are_not_broadcast(spark, folder):
     rules = small_frame(spark, queries.URL_RULES, "rule string, verdict string")
     judged = judge_urls(queries.read_table(spark, folder, "pages"), rules, most_broadcast_bytes=0)

@@ -41,6 +41,16 @@ def test_the_report_matches_its_sql_on_odd_pages(spark, tmp_path, rows):
     assert_matches_sql(queries.archived_pages(spark, folder), sql.ARCHIVED_PAGES, folder, "pages")
 
 
+def test_pages_that_differ_only_in_their_url_are_captures_of_their_own(spark, tmp_path):
+    pages = [(None, ""), (1, "x"), (2, "y" * 100), (3, "y" * 100)]
+    urls = [None, "None", "http://a.example/", "http://a.example/"]
+    rows = [(page_id, url, html) for page_id, html in pages for url in urls]
+    folder = write_tables(tmp_path, pages=small_frame(spark, rows, PAGES))
+    report = queries.archived_pages(spark, folder)
+    assert_matches_sql(report, sql.ARCHIVED_PAGES, folder, "pages")
+    assert report.count() == len(set(rows))
+
+
 def test_the_report_matches_its_sql_on_the_sample(spark):
     folder = sample_dir("sf0.001")
     assert_matches_sql(queries.archived_pages(spark, folder), sql.ARCHIVED_PAGES, folder, "pages")
