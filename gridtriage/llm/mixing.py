@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridtriage.functions.text import ColumnOrName
 from gridtriage.llm.documents import document_key
+from gridtriage.llm.repeats import with_copy_numbers
 from gridtriage.operators.joins import salted_left_join
 from gridtriage.operators.ordering import with_running_totals
 from gridtriage.sources.workspace import written_copy
@@ -41,9 +42,14 @@ class Mixture:
     spans: DataFrame
 
     def taken(self) -> DataFrame:
-        """The `documents` with `taken`: how many of their tokens the mix holds, repeats counted."""
-        sums = self.spans.groupBy("row").agg(F.sum("token_count").alias("taken"))
-        return self.documents.join(sums, "row", "left").fillna(0, "taken").drop("row")
+        """The `documents` with `taken`: how many of their tokens the mix holds, repeats counted.
+
+        first_slot is where the schedule first reaches a document, and null if it never does.
+        """
+        uses = self.spans.groupBy("row").agg(
+            F.sum("token_count").alias("taken"), F.min("slot").alias("first_slot")
+        )
+        return self.documents.join(uses, "row", "left").fillna(0, "taken").drop("row")
 
 
 def word_count(text: ColumnOrName = "text") -> Column:
@@ -86,9 +92,7 @@ def plan_mixture(
         raise ValueError("max_epochs and block_tokens must be positive, total_share not negative")
     size = F.zeroifnull(word_count() if size is None else size).cast("bigint").alias("size")
     sized = docs.select("doc_id", "source", size, F.xxhash64("doc_id", "text").alias("lot"), *carry)
-    sized = written_copy(
-        sized.withColumns({"row": F.monotonically_increasing_id(), "key": _source_key()}), "sizes"
-    )
+    sized = with_copy_numbers(sized.withColumn("key", _source_key()), ["lot", "key"])
     sources = _targets(sized, weights, total_share, max_epochs)
     documents = salted_left_join([sized, sources], "key")
 
@@ -96,7 +100,7 @@ def plan_mixture(
         _schedule(sources, block_tokens), ["key", "block"]
     )
     return Mixture(
-        documents.drop("key", "lot", "tokens"),
+        documents.drop("key", "lot", "copy", "tokens"),
         spans.select(
             "slot", "source", "position", "row", "doc_id", "epoch", "token_start", "token_count"
         ),
@@ -202,7 +206,7 @@ def _blocks(documents: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     copies = (
         documents.where("size > 0 AND tokens > 0")
         .withColumn("epoch", F.explode(epochs))
-        .withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "lot"))
+        .withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "lot", "copy"))
     )
     placed = _with_offset(
         copies, ["key", "epoch"], _leading_bits("lot"), ["lot", "doc_id", "row"], "size", "earlier"

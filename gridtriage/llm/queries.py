@@ -142,11 +142,13 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document a mix of the sources to their target weights takes."""
+    """How many words of every document a mix to target weights takes, and from which slot on."""
     documents = read_table(spark, data_dir, "documents")
     weights = mixing.cycling_weights(documents, SOURCE_WEIGHTS)
     mixture = mixing.plan_mixture(documents, weights, MIX_SHARE, MAX_EPOCHS)
-    return mixture.taken().select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mixture.taken().select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "first_slot"
+    )
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

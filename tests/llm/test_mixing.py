@@ -40,6 +40,7 @@ def assert_meets_targets(mixed, rows):
         assert row.source_size == sizes[row.source] and 0 <= row.taken <= 2 * row.size
         assert row.target == pytest.approx(float(targets[row.source]), rel=1e-12)
         assert abs(taken[row.source] - row.target) <= 0.5
+        assert (row.first_slot is None) == (row.taken == 0)
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +90,14 @@ def test_blocks_are_equal_and_every_start_of_the_schedule_is_in_proportion(spark
     assert second and first != sorted(first) and second != first[: len(second)]
 
 
+def test_identical_rows_are_shuffled_over_the_whole_stream(spark):
+    rows = [(0, "the same")] * 1_000 + [(n, f"text {n}") for n in range(1, 1_001)]
+    weights = small_frame(spark, [("web", 1.0)], WEIGHTS)
+    mixed = plan_mixture(documents(spark, rows), weights, block_tokens=500).taken()
+    per_slot = bag(mixed.where("doc_id = 0").select("first_slot"))
+    assert list(per_slot.values()) == pytest.approx([125] * 8, abs=30)
+
+
 def test_mixed_documents_are_whole_and_near_their_targets(spark, corpus):
     weights = small_frame(spark, [("a", 1.0), ("b", 1.0), ("c", 9.0), ("d", None)], WEIGHTS)
     mixed = bag(mix_documents(documents(spark, corpus), weights, total_share=0.8))
