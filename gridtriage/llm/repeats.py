@@ -1,8 +1,10 @@
 """Find the keys that several rows share, and tell such rows apart however many there are."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtriage.llm.bloom import BlockedBloomFilter
+from gridtriage.operators.reshape import stack
 from gridtriage.sources.workspace import written_copy
 
 
@@ -35,3 +37,18 @@ def with_copy_numbers(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
     copy = F.zeroifnull(F.col("row") - F.col("origin"))
     return stored.join(origins, run, "left").select(*rows.columns, "row", copy.alias("copy"))
+
+
+def number_listed_copies(
+    rows: DataFrame, keys: list[str], hashed: Column, listed: DataFrame
+) -> DataFrame:
+    """Add the `copy` of `with_copy_numbers` to wide rows of which few need one.
+
+    Rows get it if their `hashed`, which must follow from the keys, passes a Bloom filter of the
+    `listed` hashes. All others get null, and are neither stored nor shuffled.
+    """
+    if listed.isEmpty():
+        return rows.withColumn("copy", F.lit(None).cast("bigint"))
+    may_be_listed = BlockedBloomFilter.of(listed).might_contain(hashed)
+    numbered = with_copy_numbers(rows.where(may_be_listed), keys).drop("row")
+    return stack([rows.where(~may_be_listed), numbered])

@@ -12,9 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtriage.llm.bloom import BlockedBloomFilter
-from gridtriage.llm.repeats import repeated_keys, with_copy_numbers
-from gridtriage.operators.reshape import stack
+from gridtriage.llm.repeats import number_listed_copies, repeated_keys
 from gridtriage.sources.tables import quoted
 
 # The multiplier of the linear congruential generator in the published algorithm.
@@ -67,15 +65,18 @@ def assign_shards(
     shard = shard_of(F.col(key), shard_count)
     per_shard = ceil(tasks / shard_count)
     own_columns = [quoted(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
-    drawn = docs.select(
+    dealt = docs.select(
         F.struct(*own_columns).alias("document"),
         shard.alias("shard"),
-        _lot("doc_id").alias("lot"),
         F.xxhash64("doc_id", "text").alias("tie_break"),
     )
-    stretch = F.col("shard") * per_shard + F.shiftright(F.col("lot") * per_shard, 32)
     frequent_ids = repeated_keys(docs, ["doc_id"], most_neighbours)
-    placed = _scattered(drawn, frequent_ids).withColumn("stretch", stretch.cast("int"))
+    numbered = number_listed_copies(
+        dealt, ["shard", "tie_break"], F.xxhash64("document.doc_id"), frequent_ids
+    )
+    lot = F.when(F.isnull("copy"), _lot("document.doc_id")).otherwise(_lot("tie_break", "copy"))
+    stretch = F.col("shard") * per_shard + F.shiftright(F.col("lot") * per_shard, 32)
+    placed = numbered.withColumn("lot", lot).withColumn("stretch", stretch.cast("int"))
 
     up_to_here = Window.partitionBy("shard").orderBy("stretch")
     first_slot = (F.sum("count").over(up_to_here) - F.col("count")).alias("first_slot")
@@ -114,14 +115,3 @@ def moved_by_growth(sharded: DataFrame, new_shard_count: int, key: str = "doc_id
 def _lot(*columns: str) -> Column:
     """32 pseudo-random bits that give a row its place in the shard."""
     return F.shiftrightunsigned(F.xxhash64(F.lit("slot"), *columns), 32)
-
-
-def _scattered(drawn: DataFrame, hashed_ids: DataFrame) -> DataFrame:
-    """The same rows, where each that has one of these ids has drawn a lot of its own."""
-    if hashed_ids.isEmpty():
-        return drawn
-    # The filter's false hits draw again too, which is harmless and the same in every run.
-    may_be_listed = BlockedBloomFilter.of(hashed_ids).might_contain(F.xxhash64("document.doc_id"))
-    copies = with_copy_numbers(drawn.where(may_be_listed), ["shard", "tie_break"])
-    redrawn = copies.withColumn("lot", _lot("tie_break", "copy")).select(drawn.columns)
-    return stack([drawn.where(~may_be_listed), redrawn])
