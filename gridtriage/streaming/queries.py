@@ -74,7 +74,8 @@ def paired_supply_scores(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """The supply scores of every equipment month that both raw feeds have reported."""
-    table = _partitioned(spark, database, "live_supply_scores", Scheme.MONTH)
+    database = database or scratch_database(spark, "stream")
+    table = scores.supply_scores_table(spark, database, "live_supply_scores")
     customers = stream_export(spark, data_dir, schemas.CUSTOMER_TABLE)
     survey = stream_export(spark, data_dir, schemas.SURVEY_TABLE)
     return scores.reported_by_both(_run(scores.keep_supply_scores(customers, survey, table), table))

@@ -1,9 +1,8 @@
 """Jobs that score streams of customer counts, surveys and ratings.
 
 Without a watermark, Spark's state would have to hold every equipment and month for ever. So these
-jobs keep none there: each merges its batches into the stored table. The two tables that are keyed
-by equip alone take each batch as a delta, so a small batch costs little however large the fleet.
-An input that is not a stream is read once, when the job is set up.
+jobs keep none there: their tables take each batch as a delta, and a small batch costs little
+however large the fleet. An input that is not a stream is read once, when the job is set up.
 """
 
 from collections.abc import Sequence
@@ -17,12 +16,11 @@ from gridtriage.functions.months import MONTH
 from gridtriage.operators.reshape import stack
 from gridtriage.plans import levels
 from gridtriage.sources.keyed import KeyedTable
-from gridtriage.sources.merges import merge_rows
-from gridtriage.sources.tables import PartitionedTable
 from gridtriage.sources.workspace import written_copy
 
 VERSION = (*MONTH, "execution_date")
 REPORTED = ("in_customers", "in_survey")
+SUPPLY_VALUES = (*scores.SUPPLY_SCORES, *REPORTED)
 
 
 def customer_impact_table(spark: SparkSession, database: str, name: str) -> KeyedTable:
@@ -86,28 +84,33 @@ def keep_criticality(ratings: DataFrame, supply: DataFrame, table: KeyedTable) -
     return rated.select("equip", *VERSION, *scores.FACTORS).writeStream.foreachBatch(store)
 
 
+def supply_scores_table(spark: SparkSession, database: str, name: str) -> KeyedTable:
+    """Per equip and month, the greatest supply scores and which feeds have reported."""
+
+    def greatest_values(known: DataFrame) -> DataFrame:
+        return known.groupBy("equip", *MONTH).agg(*[F.max(v).alias(v) for v in SUPPLY_VALUES])
+
+    return KeyedTable(spark, database, name, greatest_values)
+
+
 def keep_supply_scores(
-    customers: DataFrame, survey: DataFrame, table: PartitionedTable
+    customers: DataFrame, survey: DataFrame, table: KeyedTable
 ) -> DataStreamWriter:
-    """Keep, per equipment and month, the greatest supply scores and which feeds have reported.
+    """Keep a `supply_scores_table` current.
 
     The feeds are stacked and aggregated rather than joined, so the rows of a collective number
-    are never paired up and either feed may run far ahead. A batch rewrites only its own months.
+    are never paired up and either feed may run far ahead.
     """
-    keys, values = ["equip", *MONTH], [*scores.SUPPLY_SCORES, *REPORTED]
-
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        def merge(stored: DataFrame) -> DataFrame:
-            return stack([stored, batch]).groupBy(*keys).agg(*[F.max(v).alias(v) for v in values])
 
-        merge_rows(table, batch, merge)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(table.resolve(batch), batch_id)
 
     feeds = [
         levels.with_customer_impact(levels.typed_customers(customers)),
         levels.with_survey_scores(levels.typed_survey(survey)),
     ]
     reports = stack(feed.withColumn(flag, F.lit(True)) for feed, flag in zip(feeds, REPORTED))
-    numbered = reports.where(F.isnotnull("equip")).select(*keys, *values)
+    numbered = reports.where(F.isnotnull("equip")).select("equip", *MONTH, *SUPPLY_VALUES)
     return numbered.writeStream.foreachBatch(store)
 
 

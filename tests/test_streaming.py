@@ -10,17 +10,25 @@ from pyspark.sql import functions as F
 
 from gridtriage.sources.exports import read_export, stream_export
 from gridtriage.sources.keyed import KeyedTable
-from gridtriage.sources.schemas import LANDING_FILES, LANDING_LINES, REGISTER_TABLE
+from gridtriage.sources.schemas import (
+    CUSTOMER_TABLE,
+    LANDING_FILES,
+    LANDING_LINES,
+    REGISTER_TABLE,
+    SURVEY_TABLE,
+)
 from gridtriage.sources.schemes import Scheme
 from gridtriage.sources.tables import PartitionedTable, WholeTable
 from gridtriage.streaming import queries, sql
 from gridtriage.streaming.arrivals import ingest_arrivals
+from gridtriage.streaming.scores import supply_scores_table
 from gridtriage.streaming.sinks import catch_up
 from tests.awkward_data import awkward_tables
 from tests.support import (
     arrow_table,
     assert_matches_sql,
     bag,
+    of_month,
     sample_dir,
     scratch_folders,
     with_sql,
@@ -106,6 +114,26 @@ def test_files_that_land_after_the_job_was_set_up_are_ingested(spark, database,
     assert scratch_folders(spark) == scratch
 
 
+def test_a_late_survey_is_paired_without_rewriting_its_month(spark, database, tmp_path):
+    table = supply_scores_table(spark, database, "live_supply_scores")
+
+    def deliver(name: str, equipment: range) -> None:
+        export = tmp_path / f"{name}.parquet"
+        export.mkdir(exist_ok=True)
+        rows = arrow_table(name, of_month(2022, 9, *[{"equip": n} for n in equipment]))
+        pq.write_table(rows, export / f"{equipment.start}.parquet")
+
+    def paired_and_stored() -> tuple[int, list[str]]:
+        paired = queries.paired_supply_scores(spark, str(tmp_path), database)
+        return paired.count(), sorted(table.base.read().inputFiles())
+
+    deliver(CUSTOMER_TABLE, range(1_000))
+    deliver(SURVEY_TABLE, range(5))
+    paired, files = paired_and_stored()
+    deliver(SURVEY_TABLE, range(5, 15))
+    assert paired == 5 and paired_and_stored() == (15, files)
+
+
 def summing_table(spark, database: str) -> KeyedTable:
     return KeyedTable(spark, database, "sums", lambda r: r.groupBy("id").agg(F.sum("n").alias("n")))
 
