@@ -1,6 +1,7 @@
-"""Positions and running totals in one global order, without sorting everything in one task."""
+"""Positions, ranks and running totals in one global order, without sorting all in one task."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,13 @@ from gridtriage.session import small_frame
 from gridtriage.sources.workspace import checkpoint
 
 
+class Totalled(NamedTuple):
+    """Rows with their running totals, and the value at which each of these ends."""
+
+    rows: DataFrame
+    grand_totals: dict[str, int]
+
+
 def with_running_totals(
     rows: DataFrame, order: Sequence[Column], amounts: Mapping[str, Column]
 ) -> DataFrame:
@@ -19,19 +27,51 @@ def with_running_totals(
     1 numbers the rows. Rows are cut into even ranges of the order, each range is summed on its
     own, and only one row of totals per range is collected to work out where the next one starts.
     """
-    # The range bounds come from a sample, so both passes must read the same stored ranges.
-    ranged = checkpoint(
+    return _summed(_in_ranges(rows, order, amounts), order, list(amounts)).rows
+
+
+def ranked_with_totals(
+    rows: DataFrame, order: Sequence[Column], amounts: Mapping[str, Column], leading: str
+) -> Totalled:
+    """`with_running_totals`, and a `rank` that is shared by rows equal in the `leading` column.
+
+    That must be the column with which the order begins. Its ties may span any number of ranges.
+    """
+    ranked = _with_rank(_in_ranges(rows, order, amounts), order[0], leading)
+    return _summed(ranked, order, list(amounts))
+
+
+def with_group_span(numbered: DataFrame, group: str, position: str) -> DataFrame:
+    """Add group_start and group_size: the first position and row count of the row's group.
+
+    Rows with a null group form a group too.
+    """
+    keyed = numbered.withColumn("_group", F.struct(group))
+    spans = keyed.groupBy("_group").agg(
+        F.min(position).alias("group_start"), F.count("*").alias("group_size")
+    )
+    return lookup_join(keyed, spans, "_group").drop("_group")
+
+
+def _in_ranges(
+    rows: DataFrame, order: Sequence[Column], amounts: Mapping[str, Column]
+) -> DataFrame:
+    # The range bounds come from a sample, so all passes must read the same stored ranges.
+    return checkpoint(
         rows.repartitionByRange(*order)
         .withColumn("_range", F.spark_partition_id())
         .withColumns({name: F.zeroifnull(amount) for name, amount in amounts.items()})
     )
+
+
+def _summed(ranged: DataFrame, order: Sequence[Column], amounts: Sequence[str]) -> Totalled:
     range_totals = ranged.groupBy("_range").agg(*[F.sum(name) for name in amounts]).collect()
 
     starts, so_far = [], [0] * len(amounts)
     for range_id, *totals in sorted(range_totals):
         starts.append((range_id, so_far))
         so_far = [start + total for start, total in zip(so_far, totals)]
-    range_starts = small_frame(rows.sparkSession, starts, "_range int, _starts array<bigint>")
+    range_starts = small_frame(ranged.sparkSession, starts, "_range int, _starts array<bigint>")
 
     up_to_here = (
         Window.partitionBy("_range")
@@ -42,17 +82,29 @@ def with_running_totals(
         name: F.col("_starts")[index] + F.sum(name).over(up_to_here)
         for index, name in enumerate(amounts)
     }
-    started = ranged.join(F.broadcast(range_starts), "_range")
-    return started.withColumns(running).drop("_range", "_starts")
+    summed = ranged.join(F.broadcast(range_starts), "_range").withColumns(running)
+    return Totalled(summed.drop("_range", "_starts"), dict(zip(amounts, so_far)))
 
 
-def with_group_span(numbered: DataFrame, group: str, position: str) -> DataFrame:
-    """Add group_start and group_size: the first position and row count of the row's group.
-
-    Rows with a null group form a group too.
-    """
-    keyed = numbered.withColumn("_group", F.struct(group))
-    spans = keyed.groupBy("_group").agg(
-        F.min(position).alias("group_start"), F.count("*").alias("group_size")
+def _with_rank(ranged: DataFrame, direction: Column, column: str) -> DataFrame:
+    """Rank within each range, knowing the value with which the range before it ended."""
+    in_range = Window.partitionBy("_range").orderBy(direction)
+    last_ties = (
+        ranged.groupBy("_range", column)
+        .count()
+        .withColumn("_up_to_here", F.sum("count").over(in_range))
+        .groupBy("_range")
+        .agg(F.max(F.struct("_up_to_here", "count", column)))
     )
-    return lookup_join(keyed, spans, "_group").drop("_group")
+    openings, rows_before, open_value, open_rank = [], 0, None, None
+    for range_id, (size, tied, value) in sorted(last_ties.collect()):
+        openings.append((range_id, rows_before, open_rank, open_value))
+        if open_rank is None or value != open_value:
+            open_value, open_rank = value, rows_before + size - tied + 1
+        rows_before += size
+
+    schema = f"_range int, _before bigint, _open_rank bigint, _open {dict(ranged.dtypes)[column]}"
+    opened = ranged.join(F.broadcast(small_frame(ranged.sparkSession, openings, schema)), "_range")
+    continued = F.when(F.col(column).eqNullSafe(F.col("_open")), F.col("_open_rank"))
+    rank = F.coalesce(continued, F.col("_before") + F.rank().over(in_range))
+    return opened.select(*ranged.columns, rank.alias("rank"))

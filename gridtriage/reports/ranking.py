@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtriage.operators.ordering import with_group_span, with_running_totals
+from gridtriage.operators.ordering import ranked_with_totals, with_group_span, with_running_totals
 
 LISTED = ("equip", "criticality_score", "customers")
 
@@ -13,16 +13,17 @@ def fleet_ranking(scorecard: DataFrame) -> DataFrame:
 
     list_position has no ties; score_rank is shared by equal scores.
     """
-    numbered = with_running_totals(
+    ranked, grand_totals = ranked_with_totals(
         scorecard.where(F.isnotnull("criticality_score")).select(*LISTED),
         _most_urgent_first(),
         {"list_position": F.lit(1), "cumulative_customers": F.col("customers")},
+        leading="criticality_score",
     )
-    all_customers = numbered.agg(F.sum("customers")).scalar()
-    return with_group_span(numbered, "criticality_score", "list_position").select(
+    all_customers = F.lit(grand_totals["cumulative_customers"])
+    return ranked.select(
         *LISTED,
         "list_position",
-        F.col("group_start").alias("score_rank"),
+        F.col("rank").alias("score_rank"),
         "cumulative_customers",
         F.try_divide("cumulative_customers", all_customers).alias("customer_share"),
     )

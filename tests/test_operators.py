@@ -5,11 +5,12 @@ from random import Random
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridtriage.operators.graphs import connected_components, nearest_origin
 from gridtriage.operators.joins import lookup_join, salted_left_join
-from gridtriage.operators.ordering import with_running_totals
+from gridtriage.operators.ordering import ranked_with_totals, with_running_totals
 from gridtriage.operators.snapshots import in_force, months_of, newest_months
 from gridtriage.session import small_frame
 from gridtriage.sources.workspace import written_copy
@@ -86,6 +87,17 @@ def test_running_totals_cross_the_ranges(spark, as_if_large):
     assert largest_task_share(summed.where(F.col("n") > 0)) < 0.3
 
 
+@pytest.mark.parametrize("direction", [F.asc, F.desc])
+def test_ties_share_a_rank_across_ranges_after_one_shuffle(spark, as_if_large, direction):
+    values = Random(0).choices([None, *range(9)], weights=[20, 1, 1, 40, 1, 9, 1, 1, 5, 1], k=2_000)
+    rows = small_frame(spark, list(enumerate(values)), "at int, value double")
+    order = [direction("value"), F.col("at")]
+    ranked, totals = ranked_with_totals(rows, order, {"n": F.lit(1)}, leading="value")
+    expected = rows.select("at", F.rank().over(Window.orderBy(order[0])))
+    assert bag(ranked.select("at", "rank")) == bag(expected) and totals == {"n": 2_000}
+    assert final_plan(ranked).count("Exchange hashpartitioning") == 1
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain, star, ring = range(150), range(200, 260), range(-5, 0)
     edges = [*pairwise(chain), *[(star[-1], node) for node in star], *pairwise([*ring, ring[0]])]
