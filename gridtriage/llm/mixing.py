@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtriage.functions.text import ColumnOrName
-from gridtriage.llm.documents import document_key
-from gridtriage.llm.repeats import with_copy_numbers
+from gridtriage.llm.repeats import number_listed_copies, with_copy_numbers
 from gridtriage.operators.joins import salted_left_join
 from gridtriage.operators.ordering import with_running_totals
 from gridtriage.sources.workspace import written_copy
@@ -28,14 +27,21 @@ STRETCH_BITS = 12
 # Points meet the cumulative weights in cells of 2**CELL_BITS blocks.
 CELL_BITS = 10
 
+IDENTITY = ["lot", "key"]
+SPANS = "slot source position row doc_id size epoch lot token_start token_count".split()
+
+MOST_BROADCAST_BYTES = 8 << 20
+ROW_OVERHEAD_BYTES = 64
+
 
 @dataclass(frozen=True)
 class Mixture:
     """A planned mix. Both tables refer to the input rows by `row`.
 
-    documents: row, doc_id, source, size, source_size, target and the columns asked for.
-    spans: slot, source, position, row, doc_id, epoch, token_start, token_count. Read in order of
-    slot and position, the spans are the mixed stream. All blocks but a source's last are full.
+    documents: row, doc_id, source, size, source_size and target; also lot, a hash of id and text,
+    and copy, which counts identical rows from 0.
+    spans: the columns `SPANS`. Read in order of slot and position, they are the mixed stream, and
+    in order of epoch and lot that of one source. All blocks but a source's last are full.
     """
 
     documents: DataFrame
@@ -49,7 +55,8 @@ class Mixture:
         uses = self.spans.groupBy("row").agg(
             F.sum("token_count").alias("taken"), F.min("slot").alias("first_slot")
         )
-        return self.documents.join(uses, "row", "left").fillna(0, "taken").drop("row")
+        used = self.documents.join(uses, "row", "left")
+        return used.fillna(0, "taken").drop("row", "lot", "copy")
 
 
 def word_count(text: ColumnOrName = "text") -> Column:
@@ -74,14 +81,12 @@ def plan_mixture(
     size: Column | None = None,
     block_tokens: int = BLOCK_TOKENS,
     seed: int = 0,
-    carry: Sequence[Column] = (),
 ) -> Mixture:
     """Mix `docs` (doc_id, text, source) by `weights` (source, weight).
 
     The sources share `total_share` times the size of the corpus by weight. A target stops at
     `max_epochs` times its source's size, and the excess is shared among the others. Every source
-    gives its target to the nearest token. `size` counts a document's tokens, by default its words,
-    and `carry` names further columns for `Mixture.documents`.
+    gives its target to the nearest token. `size` counts a document's tokens, by default its words.
 
     A null source is a source like any other. One without a positive weight gives nothing, and one
     listed twice has its greater weight. Nothing is taken from null and empty texts. Repeated rows
@@ -91,49 +96,66 @@ def plan_mixture(
     if total_share < 0 or max_epochs <= 0 or block_tokens < 1:
         raise ValueError("max_epochs and block_tokens must be positive, total_share not negative")
     size = F.zeroifnull(word_count() if size is None else size).cast("bigint").alias("size")
-    sized = docs.select("doc_id", "source", size, F.xxhash64("doc_id", "text").alias("lot"), *carry)
-    sized = with_copy_numbers(sized.withColumn("key", _source_key()), ["lot", "key"])
+    sized = with_copy_numbers(docs.select("doc_id", "source", size, *_identity()), IDENTITY)
     sources = _targets(sized, weights, total_share, max_epochs)
     documents = salted_left_join([sized, sources], "key")
 
     spans = _blocks(documents, block_tokens, seed).join(
         _schedule(sources, block_tokens), ["key", "block"]
     )
-    return Mixture(
-        documents.drop("key", "lot", "copy", "tokens"),
-        spans.select(
-            "slot", "source", "position", "row", "doc_id", "epoch", "token_start", "token_count"
-        ),
-    )
+    return Mixture(documents.drop("key", "tokens"), spans.select(SPANS))
 
 
 def mix_documents(
-    docs: DataFrame, weights: DataFrame, total_share: float = 1.0, max_epochs: float = 2.0
+    docs: DataFrame,
+    weights: DataFrame,
+    total_share: float = 1.0,
+    max_epochs: float = 2.0,
+    seed: int = 0,
+    most_broadcast_bytes: int = MOST_BROADCAST_BYTES,
 ) -> DataFrame:
     """The rows of `docs` with all their columns, each as often as `plan_mixture` takes it.
 
     Texts stay whole: the one copy per source in which the target is reached is returned if the mix
-    takes at least half of it. Rows that are equal in id, text and source are each returned their
-    average number of times.
+    takes at least half of it.
+
+    The scheduled blocks hold a source's stream up to some copy, and a row can work out its own
+    places in that stream. So the rows need to meet only the last copy of their source, and no text
+    is shuffled unless the list of sources exceeds `most_broadcast_bytes` or rows are repeated.
     """
-    identity = F.concat(document_key(), _source_key()).alias("identity")
-    mixture = plan_mixture(docs, weights, total_share, max_epochs, carry=[identity])
-    copies = written_copy(
-        mixture.taken()
-        .where("size > 0")
-        .groupBy("identity")
-        .agg(F.floor(F.sum("taken") / F.sum("size") + 0.5).cast("int").alias("copies"))
-        .where("copies > 0"),
-        "copies",
+    mixture = plan_mixture(docs, weights, total_share, max_epochs, seed=seed)
+    last_copies = written_copy(
+        mixture.spans.where("2 * (token_start + token_count) >= size")
+        .groupBy(_source_key().alias("key"))
+        .agg(F.max(F.struct("epoch", "lot")).alias("last")),
+        "last_copies",
     )
+    worded = docs.where(F.col("text").rlike(WORD)).select(*_identity(), F.struct("*").alias("doc"))
+    repeated_lots = mixture.documents.where("copy = 1").select("lot")
+    rows = number_listed_copies(worded, IDENTITY, F.col("lot"), repeated_lots).fillna(0, "copy")
+
+    listed_bytes = last_copies.agg(F.sum(F.octet_length("key") + ROW_OVERHEAD_BYTES)).first()[0]
+    if (listed_bytes or 0) <= most_broadcast_bytes:
+        bounded = rows.join(F.broadcast(last_copies), "key", "left")
+    else:
+        bounded = salted_left_join([rows, last_copies], "key")
     return (
-        docs.select(identity, F.struct("*").alias("document"))
-        .join(copies.hint("shuffle_hash"), "identity")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("document.*")
+        bounded.withColumn("epoch", F.explode(F.sequence(F.lit(0), "last.epoch")))
+        .where(F.struct("epoch", _lot_in_epoch(seed).alias("lot")) <= F.col("last"))
+        .select("doc.*")
     )
 
 
+def _identity() -> list[Column]:
+    """The `IDENTITY` columns, in which only rows with the same id, text and source agree."""
+    return [F.xxhash64("doc_id", "text").alias("lot"), _source_key().alias("key")]
+
+
+def _lot_in_epoch(seed: int) -> Column:
+    """What orders a source's documents in one epoch."""
+    return F.xxhash64(F.lit(seed), "epoch", "lot", "copy")
+
+
 def _source_key() -> Column:
     """The source as a join key that is never null."""
     return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))

@@ -10,8 +10,9 @@ import pytest
 from gridtriage.llm import queries
 from gridtriage.llm.mixing import mix_documents, plan_mixture
 from gridtriage.session import small_frame
+from gridtriage.sources.workspace import written_copy
 from tests.llm.support import ODD_DOCUMENTS, documents, odd_documents, write_tables
-from tests.support import bag, sample_dir
+from tests.support import bag, final_plan, sample_dir
 
 WEIGHTS = "source string, weight double"
 
@@ -109,3 +110,22 @@ def test_mixed_documents_are_whole_and_near_their_targets(spark, corpus):
     rest = 0.8 * sum(words(corpus, source) for source in "abcd") - 2 * words(corpus, "c")
     expected = [rest / 2, rest / 2, 2 * words(corpus, "c"), 0]
     assert [words(mixed.elements(), s) for s in "abcd"] == pytest.approx(expected, abs=31)
+
+
+@pytest.mark.parametrize("most_broadcast_bytes", [0, 1_000])
+def test_every_row_comes_as_often_as_the_plan_takes_it(spark, corpus, most_broadcast_bytes):
+    docs = documents(spark, [*corpus, *[(None, "a b c", "b")] * 700, (7, " ", "a"), (8, "x", None)])
+    weights = small_frame(spark, [("a", 2.0), ("b", 1.6), ("c", 9.0), (None, 1.0)], WEIGHTS)
+    planned = plan_mixture(docs, weights, seed=5).taken().where("size > 0").collect()
+    copies = [(row, int(row.taken / row.size + 0.5)) for row in planned]
+    assert {count for row, count in copies if row.doc_id is None} == {1, 2}
+
+    mixed = mix_documents(docs, weights, seed=5, most_broadcast_bytes=most_broadcast_bytes)
+    expected = [(row.doc_id, row.size, row.source) for row, count in copies for _ in range(count)]
+    assert bag((n, size(text), source) for n, text, source in mixed.collect()) == bag(expected)
+
+
+def test_mixing_shuffles_no_text(spark, corpus, as_if_large):
+    docs = written_copy(documents(spark, corpus), "test")
+    plan = final_plan(mix_documents(docs, small_frame(spark, [("a", 1.0), ("b", 1.0)], WEIGHTS)))
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
