@@ -1,5 +1,6 @@
 """What the text classifiers share: the held-out third, the training sample and the predictions."""
 
+import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -47,19 +48,21 @@ def training_matrix(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The `width` features and the label of each row of a bounded sample, in order of doc_id.
 
-    The features are computed by the tasks, so no text is collected.
+    The features are computed by the tasks, so no text is collected. They travel compressed, since
+    most n-gram features of a text are zero.
     """
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
         parts = (features(texts[piece]).astype("<f4") for piece in pieces(texts))
-        return pa.array([row.tobytes() for part in parts for row in part], pa.binary())
+        rows = (row.tobytes() for part in parts for row in part)
+        return pa.array([zlib.compress(row, zlib.Z_BEST_SPEED) for row in rows], pa.binary())
 
     rows = sample.select("doc_id", "label", packed("text").alias("features")).toArrow()
     order = np.argsort(rows["doc_id"].to_numpy())
     matrix = np.empty((len(rows), width), np.float32)
     for place, row in zip(np.argsort(order), rows["features"]):
-        matrix[place] = np.frombuffer(row.as_py(), "<f4")
+        matrix[place] = np.frombuffer(zlib.decompress(row.as_py()), "<f4")
     return matrix, rows["label"].to_numpy()[order]
 
 
