@@ -8,9 +8,12 @@ again. Tiles may come in any order, so a reordered passage is covered as well as
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import groupby
 from typing import NamedTuple
 
+import numpy as np
+
+from gridtriage.llm.texts import runs_of
+
 FIRST_SEARCH_LENGTH = 16
 
 # A Mersenne prime and a base for the rolling hash.
@@ -34,46 +37,64 @@ def greedy_tiles(
     Of equally long matches, the one that starts first in the pattern, and then in the text, wins.
     """
     pattern, text, tiles = list(pattern), list(text), []
+    unmarked = np.ones(len(pattern), bool), np.ones(len(text), bool)
     search_length = max(FIRST_SEARCH_LENGTH, min_match)
     while True:
         queue = [(-tile.length, tile) for tile in _maximal_matches(pattern, text, search_length)]
         heapq.heapify(queue)
         while queue:
-            _, match = heapq.heappop(queue)
-            parts = list(_unmarked_parts(match, pattern, text))
-            if parts == [match]:
-                tiles.append(match)
-                for tokens, start in zip((pattern, text), match):
-                    tokens[start : start + match.length] = [None] * match.length
-            else:
+            p, t, length = match = heapq.heappop(queue)[1]
+            parts = _unmarked_parts(match, *unmarked)
+            if parts != [match]:
                 for part in parts:
                     if part.length >= search_length:
                         heapq.heappush(queue, (-part.length, part))
+            elif pattern[p : p + length] == text[t : t + length]:
+                tiles.append(match)
+                for tokens, flags, start in zip((pattern, text), unmarked, (p, t)):
+                    tokens[start : start + length] = [None] * length
+                    flags[start : start + length] = False
         if search_length == min_match:
             return tiles
         search_length = max(search_length // 2, min_match)
 
 
 def _maximal_matches(pattern: Tokens, text: Tokens, search_length: int) -> Iterator[Tile]:
-    """The common unmarked runs of `search_length` or more that extend neither left nor right."""
-    pattern_starts = defaultdict(list)
-    for start, hashed in _running_hashes(pattern, search_length):
-        pattern_starts[hashed].append(start)
-    if not pattern_starts:
+    """The common unmarked runs of `search_length` or more that extend neither left nor right.
+
+    A run opens where windows with equal hashes have different tokens before them, and closes on
+    the same diagonal where they have different ones after them. The windows in between are never
+    paired, so a long repetition of one token or phrase takes linear time. Since hashes can collide,
+    a run must be compared token by token before it is marked.
+    """
+    by_previous, by_next = (defaultdict(lambda: defaultdict(list)) for _ in range(2))
+    for p, hashed in _running_hashes(pattern, search_length):
+        by_previous[hashed][_token_at(pattern, p - 1)].append(p)
+        by_next[hashed][_token_at(pattern, p + search_length)].append(p)
+    if not by_previous:
         return
 
-    def agree(p: int, t: int) -> bool:
-        inside = 0 <= p < len(pattern) and 0 <= t < len(text)
-        return inside and pattern[p] is not None and pattern[p] == text[t]
+    def unlike(token: int | None, by_neighbour: dict[int | None, list[int]]) -> Iterator[int]:
+        for neighbour, starts in by_neighbour.items():
+            if token is None or neighbour != token:
+                yield from starts
 
+    opened, last_hit = {}, -1
     for t, hashed in _running_hashes(text, search_length):
-        for p in pattern_starts.get(hashed, ()):
-            if not agree(p - 1, t - 1):
-                length = 0
-                while agree(p + length, t + length):
-                    length += 1
-                if length >= search_length:
-                    yield Tile(p, t, length)
+        if hashed in by_previous:
+            if t > last_hit + 1:
+                # Whatever is still open after a gap came from a collision.
+                opened.clear()
+            last_hit = t
+            for p in unlike(_token_at(text, t - 1), by_previous[hashed]):
+                opened[t - p] = p
+            for p in unlike(_token_at(text, t + search_length), by_next[hashed]):
+                first = opened.pop(t - p, p)
+                yield Tile(first, first + t - p, p - first + search_length)
+
+
+def _token_at(tokens: Tokens, index: int) -> int | None:
+    return tokens[index] if 0 <= index < len(tokens) else None
 
 
 def _running_hashes(tokens: Tokens, length: int) -> Iterator[tuple[int, int]]:
@@ -91,9 +112,7 @@ def _running_hashes(tokens: Tokens, length: int) -> Iterator[tuple[int, int]]:
             yield end - length, hashed
 
 
-def _unmarked_parts(match: Tile, pattern: Tokens, text: Tokens) -> Iterator[Tile]:
+def _unmarked_parts(match: Tile, in_pattern: np.ndarray, in_text: np.ndarray) -> list[Tile]:
     p, t, length = match
-    free = groupby(range(length), lambda n: pattern[p + n] is not None and text[t + n] is not None)
-    for is_free, (first, *others) in free:
-        if is_free:
-            yield Tile(p + first, t + first, len(others) + 1)
+    starts, ends = runs_of(in_pattern[p : p + length] & in_text[t : t + length])
+    return [Tile(p + a, t + a, b - a) for a, b in zip(starts.tolist(), ends.tolist())]

@@ -3,10 +3,11 @@
 import re
 from itertools import product
 from random import Random
+from time import process_time
 
 import pytest
 
-from gridtriage.llm import queries
+from gridtriage.llm import queries, tiling
 from gridtriage.llm.decontamination import contamination, decontaminate, find_leaks
 from gridtriage.llm.tiling import greedy_tiles
 from gridtriage.session import small_frame
@@ -36,8 +37,10 @@ def naive_tiles(pattern: list, text: list, min_match: int) -> list[tuple[int, in
         pattern[p : p + length] = text[t : t + length] = [None] * length
 
 
+@pytest.mark.parametrize("modulus", [tiling.MODULUS, 7], ids=["wide hashes", "colliding hashes"])
 @pytest.mark.parametrize("min_match", [1, 3, 5, 20])
-def test_tiles_equal_those_found_by_trying_every_position(min_match):
+def test_tiles_equal_those_found_by_trying_every_position(monkeypatch, min_match, modulus):
+    monkeypatch.setattr(tiling, "MODULUS", modulus)
     random = Random(min_match)
     for _ in range(60):
         pattern = random.choices([0, 1, 2, -5], k=random.randrange(60))
@@ -46,6 +49,13 @@ def test_tiles_equal_those_found_by_trying_every_position(min_match):
         assert greedy_tiles(pattern, text, min_match) == naive_tiles(pattern, text, min_match)
 
 
+@pytest.mark.parametrize("phrase", [[7], [1, 2, 3]])
+def test_a_long_repetition_is_tiled_without_pairing_all_its_positions(phrase):
+    pattern, began = [*phrase * 1_000, *range(10, 50)], process_time()
+    assert greedy_tiles(pattern, phrase * 30_000, 4) == [(0, 0, 1_000 * len(phrase))]
+    assert process_time() - began < 10
+
+
 def test_no_leak_is_missed_although_all_items_share_a_template(spark):
     random = Random(0)
     template = "which of the following is true of"
