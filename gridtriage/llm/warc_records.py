@@ -7,9 +7,15 @@ from urllib.parse import quote
 MAGIC = b"WARC/1."
 BLANK_LINE = b"\r\n\r\n"
 RECORD_START = re.compile(rb"WARC/1\.[01]\r\n")
+HEADER_END = re.compile(rb"\r\n\r\n|\nWARC/1\.")
+VERSION_LINE_BYTES = len(b"WARC/1.1\r\n")
+BLOCK_LENGTH = re.compile(r"0*([0-9]{1,10})")
 CONTROL_CHARACTERS = re.compile(r"[\x00-\x1f\x7f]")
 FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 
+# The largest binary value that a row can hold.
+MOST_BLOCK_BYTES = 2**31 - 1
+
 Fields = list[tuple[str, str]]
 
 
@@ -49,33 +55,48 @@ def split_records(chunks: Iterable[bytes]) -> Iterator[tuple[int, Fields | None,
         pending.extend(chunk := next(chunks, b""))
         return bool(chunk)
 
+    def read_up_to(size: int) -> None:
+        while len(pending) < size and read_more():
+            pass
+
+    def read_until(mark: re.Pattern, start: int) -> int:
+        """Where the next mark begins, or else the stream ends. Only new bytes are searched."""
+        while not (found := mark.search(pending, start)):
+            start = max(start, len(pending) - VERSION_LINE_BYTES)
+            if not read_more():
+                return len(pending)
+        return found.start()
+
     def framed() -> tuple[Fields, int, int] | None:
         """The fields and the bounds of the block, if a whole record comes next."""
-        while (header_end := pending.find(BLANK_LINE)) < 0:
-            if not read_more():
-                return None
-        version = RECORD_START.match(pending)
-        if not version or pending.find(b"\n" + MAGIC, 0, header_end) >= 0:
+        read_up_to(VERSION_LINE_BYTES)
+        if not RECORD_START.match(pending):
+            return None
+        header_end = read_until(HEADER_END, 0)
+        if not pending.startswith(BLANK_LINE, header_end):
             return None
-        fields = parse_fields(pending[version.end() : header_end])
-        length = dict(fields).get("content-length", "")
-        if not (length.isascii() and length.isdigit()):
+        fields = parse_fields(pending[VERSION_LINE_BYTES:header_end])
+        length = _block_length(fields)
+        if length is None:
             return None
         start = header_end + len(BLANK_LINE)
-        end = start + int(length)
-        while len(pending) < end + len(BLANK_LINE) and read_more():
-            pass
-        return (fields, start, end) if pending[end : end + len(BLANK_LINE)] == BLANK_LINE else None
+        end = start + length
+        read_up_to(end + len(BLANK_LINE))
+        return (fields, start, end) if pending.startswith(BLANK_LINE, end) else None
 
     while pending or read_more():
         if record := framed():
             fields, start, end = record
             used = end + len(BLANK_LINE)
         else:
-            while not (following := RECORD_START.search(pending, 1)) and read_more():
-                pass
             fields, start = None, 0
-            used = end = following.start() if following else len(pending)
+            used = end = read_until(RECORD_START, 1)
         yield offset, fields, bytes(pending[start:end])
         del pending[:used]
         offset += used
+
+
+def _block_length(fields: Fields) -> int | None:
+    """The Content-Length, unless it is missing, no number or more than a block can hold."""
+    number = BLOCK_LENGTH.fullmatch(dict(fields).get("content-length", ""))
+    return int(number[1]) if number and int(number[1]) <= MOST_BLOCK_BYTES else None

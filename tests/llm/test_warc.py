@@ -3,6 +3,7 @@
 import gzip
 import zlib
 from pathlib import Path
+from time import process_time
 
 import pytest
 
@@ -133,3 +134,21 @@ def test_damage_is_reported_and_the_records_after_it_are_read(chunk_bytes):
     assert [bool(fields) for _, fields, _ in found] == [part is good for part in parts]
     assert [block for *_, block in found] == [QUOTING.encode() if p is good else p for p in parts]
     assert all(stream.startswith(part, offset) for part, (offset, *_) in zip(parts, found))
+
+
+@pytest.mark.parametrize("digits", [10, 5_000])
+def test_an_absurd_length_is_damage_and_does_not_load_the_rest_of_the_file(digits):
+    # Corrupted on purpose: the length is beyond that of any block.
+    absurd = record("response", "<w>", b"12345").replace(b"Length: 5", b"Length: " + b"9" * digits)
+    chunks = iter([absurd, *[record("response", "<r>")] * 100])
+    assert next(split_records(chunks)) == (0, None, absurd)
+    assert len(list(chunks)) == 99
+
+
+@pytest.mark.parametrize("opening", [b"", b"WARC/1.1\r\n"], ids=["noise", "endless header"])
+def test_long_damage_is_searched_only_once(opening):
+    # Corrupted on purpose: megabytes without a blank line, in many small chunks.
+    damage, began = [opening, *[b"WARC/1." + b"x" * 93] * 40_000, b"\n"], process_time()
+    found = list(split_records([*damage, record("response", "<r>", b"kept")]))
+    assert [block for *_, block in found] == [b"".join(damage), b"kept"]
+    assert process_time() - began < 5
