@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gridtriage.functions.text import ColumnOrName, as_column
 
 PIECE_BYTES = 1 << 18
+LATIN_1_POINTS = 256
 
 # 2**64 divided by the golden ratio. Being odd, it has an inverse modulo 2**64.
 HASH_BASE = 0x9E3779B97F4A7C15
@@ -49,25 +50,34 @@ def in_pieces(
 
 @dataclass(frozen=True)
 class Characters:
-    """Texts end to end as code points. Text i is `points[bounds[i]:bounds[i + 1]]`."""
+    """Texts end to end as code points. Text i is `points[bounds[i]:bounds[i + 1]]`.
+
+    `alphabet` is Latin-1 and the further code points that occur; no others need to be classified.
+    """
 
     points: np.ndarray
     bounds: np.ndarray
+    alphabet: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, before: str = "", after: str = "") -> "Characters":
         """The texts, each put between `before` and `after`."""
         framed = [before + text + after for text in texts.to_pylist()]
         points = np.frombuffer("".join(framed).encode("utf-32-le"), "<u4")
-        return cls(points, np.cumsum([0, *map(len, framed)]))
+        occurs = np.zeros(points.max(initial=0) + 1, bool)
+        occurs[:LATIN_1_POINTS] = occurs[points[points >= LATIN_1_POINTS]] = True
+        alphabet = np.flatnonzero(occurs).astype(np.uint32)
+        return cls(points, np.cumsum([0, *map(len, framed)]), alphabet)
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
     def mapped(self, convert: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """Per character, what `convert` makes of it, such as `np.strings.isalnum`."""
-        alphabet = np.arange(self.points.max(initial=0) + 1, dtype=np.uint32).view("U1")
-        return convert(alphabet).take(self.points)
+        converted = convert(self.alphabet.view("U1"))
+        by_point = np.empty(self.alphabet[-1] + 1, converted.dtype)
+        by_point[self.alphabet] = converted
+        return by_point.take(self.points)
 
     def folded(self) -> np.ndarray:
         """The code points in lower case, with 0 for whatever is neither a letter nor a digit."""

@@ -26,6 +26,19 @@ def test_folding_keeps_one_code_point_per_character():
     assert characters.text_at(np.arange(7)).tolist() == [0, 0, 0, 0, 0, 2, 2]
 
 
+def test_beyond_latin_1_only_the_characters_that_occur_are_classified():
+    asked = []
+
+    def is_letter(alphabet: np.ndarray) -> np.ndarray:
+        asked.extend(alphabet.tolist())
+        return np.strings.isalpha(alphabet)
+
+    letters = Characters.of(pa.array(["a🙂a", "\U0010fffd你"])).mapped(is_letter)
+    assert letters.tolist() == [True, False, True, False, True]
+    assert asked[256:] == ["你", "🙂", "\U0010fffd"]
+    assert len(Characters.of(pa.array([""])).folded()) == 0
+
+
 def test_spans_hash_alike_exactly_if_they_are_alike():
     values = np.random.default_rng(0).integers(1, 3, size=200, dtype=np.uint32)
     starts, ends = np.triu_indices(len(values), 1)
