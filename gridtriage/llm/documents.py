@@ -13,16 +13,17 @@ def document_key() -> Column:
     return F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("document_key")
 
 
-def apply_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+def apply_decisions(docs: DataFrame, decisions: DataFrame, key: Column | None = None) -> DataFrame:
     """The documents that remain after `decisions` (document_key, stays), with all their columns.
 
     A document that is not listed passes without a shuffle. One that stays is returned once, even
-    if its row is repeated, and any other is removed.
+    if its row is repeated, and any other is removed. `key` takes the place of `document_key`.
     """
     listed = written_copy(
         decisions.groupBy("document_key").agg(F.bool_or("stays").alias("stays")), "decisions"
     )
-    keyed = docs.select(document_key(), F.struct("*").alias("document"))
+    key = document_key() if key is None else key.alias("document_key")
+    keyed = docs.select(key, F.struct("*").alias("document"))
     unlisted, checked = split_by_list(keyed, listed, "document_key")
     false_hits = checked.where(F.col("stays").isNull())
     staying = checked.where("stays").dropDuplicates(["document_key"])

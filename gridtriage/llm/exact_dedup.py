@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
 from gridtriage.llm.bloom import BlockedBloomFilter
+from gridtriage.llm.documents import apply_decisions
 from gridtriage.llm.texts import pieces, starts_a_run, text_or_empty
 from gridtriage.operators.joins import salted_left_join
 from gridtriage.sources.workspace import written_copy
@@ -87,6 +88,29 @@ def exact_duplicates(
     return verdicts
 
 
+def drop_exact_duplicates(
+    docs: DataFrame,
+    keep: Literal["smallest", "largest"] = "smallest",
+    normalise: Normaliser = pc.ascii_lower,
+) -> DataFrame:
+    """The kept document of each group of `exact_duplicates`, with all its columns.
+
+    Exactly one row stays, also where rows repeat or the kept id is shared or null.
+    """
+
+    @F.arrow_udf("string")
+    def digests(batch: pa.Array) -> pa.Array:
+        texts = normalise(batch).cast(pa.binary())
+        return pa.array([sha256(text.as_py()).hexdigest() for text in texts], pa.string())
+
+    def key(digest: Column) -> Column:
+        return F.concat_ws(":", "doc_id", digest).alias("document_key")
+
+    copies = exact_duplicates(docs, keep, normalise).where(F.col("group_size") > 1)
+    decisions = copies.select(key(F.col("text_sha256")), F.col("kept").alias("stays"))
+    return apply_decisions(docs, decisions, key(digests(text_or_empty())))
+
+
 def signature(text: bytes) -> bytes:
     """The digest of the text, followed by the witness that verifies a match of digests."""
     return sha256(text).digest() + len(text).to_bytes(8, "big") + xxh3_64_digest(text)

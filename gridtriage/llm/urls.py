@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtriage.llm.bloom import MOST_BYTES, BlockedBloomFilter
+from gridtriage.llm.bloom import MOST_BYTES, BlockedBloomFilter, split_by_list
 from gridtriage.llm.texts import text_or_empty
 from gridtriage.operators.joins import salted_left_join
 from gridtriage.operators.reshape import stack
@@ -87,6 +87,23 @@ def judge_urls(
     )
 
 
+def keep_allowed(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+    """The rows of `pages` that `judge_urls` allows, repeats included, with all their columns.
+
+    Only blocked pages and the false hits of a filter of their addresses are shuffled.
+    """
+    blocked = (
+        judge_urls(pages, rules, default)
+        .where(F.col("verdict") == BLOCK)
+        .select(F.concat("host", "path").alias("address"), "verdict")
+        .distinct()
+    )
+    address = F.concat(*canonical_parts(F.col("url")).values()).alias("address")
+    addressed = pages.select(address, F.struct("*").alias("page"))
+    unlisted, checked = split_by_list(addressed, written_copy(blocked, "blocked"), "address")
+    return stack([unlisted, checked.where(F.isnull("verdict"))]).select("page.*")
+
+
 def _canonical_rules(rules: DataFrame) -> DataFrame:
     as_url = F.concat(F.lit("://"), F.regexp_replace("rule", SCHEME, ""))
     return (

@@ -7,8 +7,20 @@ import numpy as np
 import pytest
 
 from gridtriage.llm import exact_dedup, queries, sql
-from gridtriage.llm.exact_dedup import ENTRY, DigestCollisionError, exact_duplicates, merge_runs
-from tests.llm.support import ODD_DOCUMENTS, assert_matches_sql, documents, odd_documents
+from gridtriage.llm.exact_dedup import (
+    ENTRY,
+    DigestCollisionError,
+    drop_exact_duplicates,
+    exact_duplicates,
+    merge_runs,
+)
+from tests.llm.support import (
+    ODD_DOCUMENTS,
+    assert_matches_sql,
+    documents,
+    odd_documents,
+    with_clashing_columns,
+)
 from tests.support import bag, sample_dir
 
 
@@ -32,7 +44,19 @@ def test_odd_rows(spark, keep, pick):
     assert bag(found) == bag(by_grouping(ODD_DOCUMENTS, pick))
 
 
+@pytest.mark.parametrize("keep, pick", [("smallest", min), ("largest", max)])
+def test_dropping_leaves_one_whole_row_of_each_text(spark, keep, pick):
+    rows = [*ODD_DOCUMENTS, (20, "Same id", "web"), (20, "SAME ID", "web")]
+    docs = with_clashing_columns(documents(spark, rows))
+    remaining = drop_exact_duplicates(docs, keep)
+    left = remaining.collect()
+    assert remaining.dtypes == docs.dtypes and set(bag(left)) <= set(bag(docs))
+    expected = {(n, n, 1, True, digest) for _, n, *_, digest in by_grouping(rows, pick)}
+    assert bag(by_grouping(left, pick)) == bag(expected)
+
+
 def test_no_rows(spark):
+    assert drop_exact_duplicates(documents(spark, [])).collect() == []
     assert exact_duplicates(documents(spark, [])).collect() == []
 
 

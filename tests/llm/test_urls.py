@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridtriage.llm import queries, sql
 from gridtriage.llm.bloom import BlockedBloomFilter, split_by_list
-from gridtriage.llm.urls import judge_urls
+from gridtriage.llm.urls import judge_urls, keep_allowed
 from gridtriage.session import small_frame
 from tests.llm.support import PAGES, assert_matches_sql, with_clashing_columns, write_tables
 from tests.support import bag, final_plan, sample_dir
@@ -57,6 +57,21 @@ def test_a_long_list_is_exact_even_behind_an_overfull_filter(spark, most_bytes,
     assert join in final_plan(judged)
 
 
+@pytest.mark.parametrize("default", ["allow", "block"])
+def test_allowed_pages_are_kept_whole(spark, default):
+    def is_allowed(url: str | None) -> bool:
+        *_, rule, verdict = by_trying_every_rule(url, dict(queries.URL_RULES))
+        return (verdict if rule else default) == "allow"
+
+    rows = [(n % 7 or None, url, f"<p>{n}") for n, url in enumerate(URLS)] * 2
+    pages = with_clashing_columns(small_frame(spark, rows, PAGES))
+    rules = small_frame(spark, queries.URL_RULES, RULES)
+    expected = [page for page in pages.collect() if is_allowed(page.url)]
+    assert 0 < len(expected) < len(rows)
+    assert bag(keep_allowed(pages, rules, default)) == bag(expected)
+    assert keep_allowed(pages.limit(0), rules, default).collect() == []
+
+
 def test_empty_tables(spark):
     pages = small_frame(spark, [(1, "http://a.org/", None)], PAGES)
     judged = judge_urls(pages, small_frame(spark, [], RULES), default="block")
