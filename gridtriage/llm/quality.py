@@ -4,13 +4,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtriage.functions.text import ColumnOrName
-from gridtriage.llm.additive import PAIR_COUNT, AdditiveModel, fit_additive
+from gridtriage.llm.additive import PAIR_COUNT, AdditiveModel, Term, fit_additive
 from gridtriage.llm.labels import labelled_sample, score_column, training_matrix
 from gridtriage.llm.texts import Characters, SpanHasher, runs_of, starts_a_run
+from gridtriage.session import small_frame
 
 MOST_TRAINING_ROWS = 30_000
 THRESHOLD = 0.5
@@ -40,6 +41,11 @@ FEATURES = (
 SHORT_WORD_LENGTH = 3
 PHRASE_WORDS = 3
 
+STORED_MODEL = (
+    "intercept double, terms array<struct<"
+    "features: array<string>, cuts: array<array<double>>, log_odds: array<double>>>"
+)
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -73,6 +79,28 @@ def train_quality(
     return QualityModel(fit_additive(features, is_good, pair_count))
 
 
+def save_quality(spark: SparkSession, model: QualityModel, folder: str) -> None:
+    """Store the model in a new folder, as one row of Parquet that names each table's features."""
+    terms = [
+        {
+            "features": [FEATURES[feature] for feature in term.features],
+            "cuts": list(term.cuts),
+            "log_odds": term.table.ravel(),
+        }
+        for term in model.additive.terms
+    ]
+    small_frame(spark, [(model.additive.intercept, terms)], STORED_MODEL).write.parquet(folder)
+
+
+def load_quality(spark: SparkSession, folder: str) -> QualityModel:
+    """The model that `save_quality` stored. It gives exactly the same scores."""
+    stored, terms = spark.read.parquet(folder).first(), []
+    for names, cuts, log_odds in stored.terms:
+        table = np.reshape(log_odds, [len(axis) + 1 for axis in cuts])
+        terms.append(Term(tuple(map(FEATURES.index, names)), tuple(map(np.array, cuts)), table))
+    return QualityModel(AdditiveModel(stored.intercept, tuple(terms)))
+
+
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of `docs` that score at least `threshold`, with all their columns.
 

@@ -11,12 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtriage.functions.text import ColumnOrName
 from gridtriage.llm.labels import labelled_sample, score_column, sigmoid, training_matrix
 from gridtriage.llm.texts import Characters, in_pieces, starts_a_run
+from gridtriage.session import small_frame
 from gridtriage.sources.workspace import written_copy
 
 NGRAM_LENGTHS = (3, 5, 7)
@@ -32,6 +33,11 @@ HALF_COUNT, CHARACTERS_PER_COUNT = 0.5, 1000
 # Values are added up as whole numbers of this many parts, so that their order cannot matter.
 PARTS = 1000
 
+STORED_MODEL = (
+    "buckets array<bigint>, lengths array<int>, ratios array<double>, weights array<double>, "
+    "intercept double"
+)
+
 
 class Vocabulary:
     """The hashed n-grams that a model looks at."""
@@ -103,6 +109,20 @@ def train_toxicity(
     return ToxicityModel(vocabulary, ratios, np.array(weights), float(intercept))
 
 
+def save_toxicity(spark: SparkSession, model: ToxicityModel, folder: str) -> None:
+    """Store the model in a new folder, as one row of Parquet."""
+    arrays = model.vocabulary.buckets, model.vocabulary.lengths, model.ratios, model.weights
+    small_frame(spark, [(*arrays, model.intercept)], STORED_MODEL).write.parquet(folder)
+
+
+def load_toxicity(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that `save_toxicity` stored. It gives exactly the same scores."""
+    stored = spark.read.parquet(folder).first()
+    vocabulary = Vocabulary(np.array(stored.buckets, np.int64), stored.lengths)
+    ratios, weights = np.array(stored.ratios), np.array(stored.weights)
+    return ToxicityModel(vocabulary, ratios, weights, stored.intercept)
+
+
 def _ngram_values(
     texts: pa.Array, lengths: Sequence[int], feature_at: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

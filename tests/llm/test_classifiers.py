@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gridtriage.llm import queries
+from gridtriage.llm import quality, queries, toxicity
 from gridtriage.llm.additive import fit_additive
 from gridtriage.llm.labels import is_held_out, labelled_sample, predictions
 from gridtriage.llm.quality import FEATURES, text_features, train_quality
@@ -70,6 +70,24 @@ def test_odd_documents_and_labels_get_defined_scores(spark, train, labels):
     assert predictions(docs.where("doc_id = 0"), model.score(), 0.5).collect() == []
 
 
+@pytest.mark.parametrize("label_count", [0, 1_000])
+@pytest.mark.parametrize(
+    "train, save, load",
+    [
+        (train_toxicity, toxicity.save_toxicity, toxicity.load_toxicity),
+        (train_quality, quality.save_quality, quality.load_quality),
+    ],
+    ids=["toxicity", "quality"],
+)
+def test_a_stored_model_gives_the_same_scores(spark, tmp_path, train, save, load, label_count):
+    folder, stored = sample_dir("sf0.001"), str(tmp_path / "model")
+    docs, labels = (queries.read_table(spark, folder, table) for table in ("documents", "labels"))
+    model = train(docs, labels.limit(label_count))
+    save(spark, model, stored)
+    scores = docs.select(model.score(), load(spark, stored).score()).collect()
+    assert all(trained == loaded for trained, loaded in scores)
+
+
 def test_the_training_sample_keeps_its_bound_when_ids_repeat(spark):
     docs = documents(spark, [(n % 20, f"text {n}") for n in range(200)])
     labels = small_frame(spark, [(n, 1, 1) for n in range(20)] * 2, LABELS)
