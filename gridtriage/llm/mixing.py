@@ -228,7 +228,7 @@ def _blocks(documents: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     copies = (
         documents.where("size > 0 AND tokens > 0")
         .withColumn("epoch", F.explode(epochs))
-        .withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "lot", "copy"))
+        .withColumn("lot", _lot_in_epoch(seed))
     )
     placed = _with_offset(
         copies, ["key", "epoch"], _leading_bits("lot"), ["lot", "doc_id", "row"], "size", "earlier"
