@@ -6,6 +6,9 @@ stage's `docs`. All stages keep the columns that they are given, whatever these
 null text as empty, and return no rows for no rows.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtriage.llm import queries
@@ -14,7 +17,9 @@ from gridtriage.llm.mixing import cycling_weights, mix_documents
 from gridtriage.llm.quality import keep_good
 from gridtriage.llm.sharding import assign_shards
 from gridtriage.llm.simhash import drop_near_duplicates
-from gridtriage.sources.workspace import written_copy
+from gridtriage.llm.stages import Receipt, run_stages
+from gridtriage.session import session_builder
+from gridtriage.sources.workspace import scratch_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,9 +72,28 @@ STAGES = [
 ]
 
 
+def build(spark: SparkSession, sf_dir: str, folder: str) -> list[Receipt]:
+    """Store each stage's result in `folder`, the last as shard=<n>/*.parquet.
+
+    Stages that an earlier call finished in the same folder are not run again.
+    """
+    return run_stages(spark, STAGES, sf_dir, folder, partition_by=["shard"])
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages and return the sharded corpus."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = written_copy(stage(spark, docs, sf_dir), name)
-    return docs
+    return build(spark, sf_dir, scratch_folder(spark, "corpus"))[-1].read(spark)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of <table>.parquet")
+    parser.add_argument("folder", help="folder for the results; name it again to resume a run")
+    options = parser.parse_args(argv)
+    spark = session_builder().getOrCreate()
+    for receipt in build(spark, options.data_dir, options.folder):
+        print(f"{receipt.stage}\t{receipt.read(spark).count()}\t{receipt.result}")
+
+
+if __name__ == "__main__":
+    main()

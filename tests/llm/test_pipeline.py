@@ -1,6 +1,7 @@
 """The corpus pipeline: what each stage removes or adds, on planted, odd and no rows."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -67,3 +68,14 @@ def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, name):
 def test_a_stage_returns_no_rows_for_no_rows(spark, name):
     docs = odd_documents(spark).where("doc_id = 0")
     assert STAGES[name](spark, docs, sample_dir("sf0.001")).collect() == []
+
+
+def test_the_command_writes_shards_and_reports_the_same_when_run_again(spark, tmp_path, capsys):
+    reports = []
+    for _ in range(2):
+        corpus_pipeline.main([sample_dir("sf0.001"), str(tmp_path)])
+        reports.append([line.split("\t") for line in capsys.readouterr().out.splitlines()])
+    assert reports[0] == reports[1] and [name for name, *_ in reports[0]] == list(STAGES)
+    _, row_count, shards = reports[0][-1]
+    assert spark.read.parquet(shards).count() == int(row_count) > 0
+    assert len(list(Path(shards).glob("shard=*"))) == 16
