@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from gridtriage.llm.bloom import BlockedBloomFilter
 from gridtriage.llm.documents import apply_decisions, document_key
 from gridtriage.llm.texts import Characters, SpanHasher, grouped, in_pieces, runs_of, text_or_empty
-from gridtriage.llm.tiling import greedy_tiles
+from gridtriage.llm.tiling import IndexedText
 from gridtriage.operators.joins import lookup_join, salted_left_join
 from gridtriage.sources.workspace import written_copy
 
@@ -30,6 +30,8 @@ THRESHOLD = 0.5
 
 # A seed that occurs more often than this in the benchmark, as in a question template, is common.
 COMMON_SEED_COUNT = 8
+# A document meets its candidate items in portions of about so many tokens.
+TOKENS_PER_PORTION = 1 << 16
 
 LEAKS = (
     "row bigint, doc_id bigint, item_id bigint, coverage double, "
@@ -128,11 +130,10 @@ def _search(
         .select("row", "item"),
         "candidates",
     )
-    patterns = items.select("item", "item_id", F.col("tokens").alias("pattern"))
-    pairs = salted_left_join([candidates, patterns], "item").join(
+    suspects = _in_portions(candidates, items).join(
         excerpts.where(F.size("seeds") > 0).drop("seeds", "document_key"), "row"
     )
-    return excerpts, _tiled(pairs, min_match).where(F.col("coverage") >= threshold)
+    return excerpts, _tiled(suspects, min_match).where(F.col("coverage") >= threshold)
 
 
 def _numbered(rows: DataFrame, name: str) -> DataFrame:
@@ -211,19 +212,39 @@ def _excerpts(docs: DataFrame, known_seeds: BlockedBloomFilter, min_match: int)
     ).mapInArrow(excerpt, f"doc_id bigint, document_key string, {lists}")
 
 
-def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:
+def _in_portions(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """(row, items): a page that lists a whole benchmark is then not repeated for every item."""
+    tokens_so_far = F.sum(F.size("tokens")).over(Window.partitionBy("row").orderBy("item"))
+    return (
+        salted_left_join([candidates, items.drop("seeds")], "item")
+        .withColumn("portion", F.floor(tokens_so_far / TOKENS_PER_PORTION))
+        .groupBy("row", "portion")
+        .agg(F.collect_list(F.struct("item_id", "tokens")).alias("items"))
+        .drop("portion")
+    )
+
+
+def _tiled(suspects: DataFrame, min_match: int) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(LEAKS))
 
-    def measure(pair: dict) -> dict:
-        tiles = greedy_tiles(pair["pattern"], pair["tokens"], min_match)
-        spans = [(pair["starts"][t], pair["ends"][t + n - 1], p, n) for p, t, n in tiles]
-        coverage = sum(tile.length for tile in tiles) / len(pair["pattern"])
-        return pair | {"coverage": coverage, "tiles": sorted(spans)}
+    def measure(suspect: pa.StructScalar) -> Iterator[dict]:
+        document = {name: suspect[name].as_py() for name in ("row", "doc_id")}
+        starts, ends = (suspect[name].values.to_numpy() for name in ("starts", "ends"))
+        # A gap gets 0, the hash of an empty token, which no item holds.
+        excerpt = IndexedText(suspect["tokens"].values.fill_null(0).to_numpy(), min_match)
+        for item in suspect["items"].as_py():
+            tiles = excerpt.tiles(item["tokens"])
+            yield document | {
+                "item_id": item["item_id"],
+                "coverage": sum(tile.length for tile in tiles) / len(item["tokens"]),
+                "tiles": sorted((starts[t], ends[t + n - 1], p, n) for p, t, n in tiles),
+            }
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # As Python objects the tokens take ten times the room, so few pairs are open at once.
+            # As Python objects the tiles take ten times the room, so few are held at once.
             for few in pa.table(batch).to_batches(max_chunksize=64):
-                yield pa.RecordBatch.from_pylist(list(map(measure, few.to_pylist())), schema)
+                leaks = [leak for suspect in few.to_struct_array() for leak in measure(suspect)]
+                yield pa.RecordBatch.from_pylist(leaks, schema)
 
-    return pairs.mapInArrow(tile, LEAKS)
+    return suspects.mapInArrow(tile, LEAKS)

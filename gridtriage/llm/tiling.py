@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from gridtriage.llm.texts import runs_of
+from gridtriage.llm.texts import SpanHasher, runs_of
 
 FIRST_SEARCH_LENGTH = 16
 
@@ -59,6 +59,38 @@ def greedy_tiles(
         search_length = max(search_length // 2, min_match)
 
 
+class IndexedText:
+    """A text that is tiled with many patterns, each at the cost of what it shares with the text.
+
+    No tile lies outside the windows of `min_match` tokens that occur in both. The text's windows
+    are sorted once, so that a pattern can look up its own and skip the rest.
+    """
+
+    def __init__(self, tokens: Sequence[int], min_match: int):
+        self._tokens, self._min_match = np.asarray(tokens, np.int64), min_match
+        seeds = self._seeds_of(self._tokens)
+        self._seed_starts = np.argsort(seeds)
+        self._seeds = seeds[self._seed_starts]
+
+    def tiles(self, pattern: Sequence[int]) -> list[Tile]:
+        """The `greedy_tiles` of the pattern and the whole text."""
+        wanted = np.unique(self._seeds_of(np.asarray(pattern, np.int64)))
+        lows, highs = (self._seeds.searchsorted(wanted, side) for side in ("left", "right"))
+        counts = highs - lows
+        found = np.repeat(highs - counts.cumsum(), counts) + np.arange(counts.sum())
+        covered = np.unique(self._seed_starts[found, None] + np.arange(self._min_match))
+
+        gaps = np.flatnonzero(np.diff(covered) > 1) + 1
+        shared = np.insert(self._tokens[covered].astype(object), gaps, None)
+        places = np.insert(covered, gaps, -1).tolist()
+        tiles = greedy_tiles(pattern, shared, self._min_match)
+        return [tile._replace(text_start=places[tile.text_start]) for tile in tiles]
+
+    def _seeds_of(self, tokens: np.ndarray) -> np.ndarray:
+        starts = np.arange(len(tokens) - self._min_match + 1)
+        return SpanHasher(tokens.view(np.uint64)).hashes(starts, starts + self._min_match)
+
+
 def _maximal_matches(pattern: Tokens, text: Tokens, search_length: int) -> Iterator[Tile]:
     """The common unmarked runs of `search_length` or more that extend neither left nor right.
 

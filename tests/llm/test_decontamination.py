@@ -7,9 +7,9 @@ from time import process_time
 
 import pytest
 
-from gridtriage.llm import queries, tiling
+from gridtriage.llm import decontamination, queries, tiling
 from gridtriage.llm.decontamination import contamination, decontaminate, find_leaks
-from gridtriage.llm.tiling import greedy_tiles
+from gridtriage.llm.tiling import IndexedText, greedy_tiles
 from gridtriage.session import small_frame
 from tests.llm.support import ODD_DOCUMENTS, documents, odd_documents, prose
 from tests.support import bag, sample_dir
@@ -56,6 +56,35 @@ def test_a_long_repetition_is_tiled_without_pairing_all_its_positions(phrase):
     assert process_time() - began < 10
 
 
+@pytest.mark.parametrize("min_match", [1, 3, 5, 20])
+def test_an_indexed_text_gives_the_tiles_of_the_whole_text(min_match):
+    random = Random(min_match)
+    for length in range(0, 90, 3):
+        text = random.choices([0, 1, 2, 3, -(2**63)], k=length)
+        indexed = IndexedText(text, min_match)
+        for part_count in range(4):
+            cuts = [sorted(random.choices(range(90), k=2)) for _ in range(part_count)]
+            pattern = [t for a, b in cuts for t in (*text[a:b], random.choice([0, 1, 9]))]
+            assert indexed.tiles(pattern) == naive_tiles(pattern, text, min_match)
+
+
+def test_a_pattern_does_not_pay_for_the_length_of_an_indexed_text():
+    text, began = IndexedText(range(200_000), 4), process_time()
+    for start in range(0, 200_000, 200):
+        assert text.tiles(range(start, start + 40)) == [(0, start, 40)]
+    assert process_time() - began < 20
+
+
+def test_a_page_that_lists_the_whole_benchmark_leaks_every_item_once(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "TOKENS_PER_PORTION", 5_000)
+    items = [prose(n, 30) for n in range(1_000)]
+    page = "\nNext question: ".join(items)
+    benchmark = small_frame(spark, list(enumerate(items)), BENCHMARK)
+    leaks = find_leaks(documents(spark, [(1, page)]), benchmark).collect()
+    quoted = [(leak.item_id, page[t.start : t.end] + ".") for leak in leaks for t in leak.tiles]
+    assert sorted(quoted) == list(enumerate(items))
+
+
 def test_no_leak_is_missed_although_all_items_share_a_template(spark):
     random = Random(0)
     template = "which of the following is true of"
