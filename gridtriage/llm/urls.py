@@ -3,7 +3,8 @@
 A rule is a canonical URL such as `example.org/forum/`. It fits its host and all subdomains if the
 URL's path starts with its own. So each URL is expanded into the few canonical forms under which it
 could be listed, a blocked Bloom filter discards nearly all forms that are not, and an exact hash
-join with the rules removes the filter's false hits.
+join with the rules removes the filter's false hits. A filter of the listed hosts goes first, so
+that only URLs on such a host have their path cut at every length that a rule has.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -52,22 +53,20 @@ def judge_urls(
         F.sort_array(F.collect_set("path_length")).alias("path_lengths"),
         F.zeroifnull(F.sum(F.octet_length("rule") + ROW_OVERHEAD_BYTES)).alias("bytes"),
     ).first()
-    listed = BlockedBloomFilter.of(rules.select(F.xxhash64("rule")), most_filter_bytes)
-
-    passed = listed.might_contain_each(F.transform("forms", lambda form: F.xxhash64(form)))
-    probed = written_copy(
-        pages.select("page_id", "url")
+    listed_hosts, listed_urls = (
+        BlockedBloomFilter.of(rules.select(F.xxhash64(column)), most_filter_bytes)
+        for column in ("host", "rule")
+    )
+    addresses = (
+        pages.select("page_id", "url", F.monotonically_increasing_id().alias("row"))
         .withColumns(canonical_parts(F.col("url")))
-        .withColumn("forms", _listable_forms(shape.label_counts, shape.path_lengths))
-        .withColumn("passed", passed)
-        .select(
-            F.monotonically_increasing_id().alias("row"),
-            "page_id",
-            "host",
-            "path",
-            F.filter("forms", lambda _, index: F.col("passed")[index]).alias("possible_hits"),
-        ),
-        "urls",
+        .drop("url")
+    )
+    on_other_hosts, on_listed_hosts = _probed(
+        addresses, "domains", _listable_domains(shape.label_counts), listed_hosts
+    )
+    on_other_paths, probed = _probed(
+        on_listed_hosts, "possible_hits", _listable_forms(shape.path_lengths), listed_urls
     )
 
     possible_hits = probed.withColumn("rule", F.explode("possible_hits")).drop("possible_hits")
@@ -78,7 +77,7 @@ def judge_urls(
         checked = salted_left_join([possible_hits, verdicts], "rule", hint="shuffle_hash")
     precedence = F.when(F.col("verdict").isNotNull(), F.struct(F.length("rule"), "verdict", "rule"))
     decided = checked.groupBy("row", "page_id", "host", "path").agg(F.max(precedence).alias("best"))
-    return stack([decided, probed.where(F.size("possible_hits") == 0)]).select(
+    return stack([decided, on_other_hosts, on_other_paths]).select(
         "page_id",
         "host",
         "path",
@@ -113,6 +112,7 @@ def _canonical_rules(rules: DataFrame) -> DataFrame:
         .groupBy("host", "path")
         .agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocks"))
         .select(
+            "host",
             F.concat("host", "path").alias("rule"),
             F.when(F.col("blocks"), BLOCK).otherwise(ALLOW).alias("verdict"),
             F.size(F.split("host", r"\.")).alias("labels"),
@@ -121,16 +121,31 @@ def _canonical_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def _listable_forms(label_counts: list[int], path_lengths: list[int]) -> Column:
-    """Every end of the host joined to every start of the path, in the sizes that rules have."""
+def _listable_domains(label_counts: list[int]) -> Column:
+    """The ends of the host that have as many labels as some rule's host."""
     domains = F.transform(
         F.lit(label_counts).cast("array<int>"),
         lambda labels: F.call_function("substring_index", "host", F.lit("."), -labels),
     )
+    return F.array_distinct(domains)
+
+
+def _listable_forms(path_lengths: list[int]) -> Column:
+    """Each of the domains joined to the starts of the path that are as long as some rule's path."""
     lengths = F.filter(F.lit(path_lengths).cast("array<int>"), lambda n: n <= F.length("path"))
     return F.flatten(
         F.transform(
-            F.array_distinct(domains),
+            "domains",
             lambda domain: F.transform(lengths, lambda n: F.concat(domain, F.left("path", n))),
         )
     )
+
+
+def _probed(
+    rows: DataFrame, name: str, strings: Column, listed: BlockedBloomFilter
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of whose `strings` none passes the filter, and the others with those that do."""
+    passed = listed.might_contain_each(F.transform(name, lambda string: F.xxhash64(string)))
+    passing = F.array_compact(F.zip_with(passed, name, lambda hit, string: F.when(hit, string)))
+    stored = written_copy(rows.withColumn(name, strings).withColumn(name, passing), name)
+    return stored.where(F.size(name) == 0), stored.where(F.size(name) > 0)

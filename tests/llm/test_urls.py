@@ -57,6 +57,14 @@ def test_a_long_list_is_exact_even_behind_an_overfull_filter(spark, most_bytes,
     assert join in final_plan(judged)
 
 
+def test_rules_of_many_lengths_reach_their_hosts_and_no_others(spark):
+    rules = {f"{'w.' * (n % 3)}site{n}.example/{'a' * n}": "block" for n in range(0, 200, 2)}
+    urls = [f"http://w.site{n}.example/{'a' * 100}" for n in range(200)]
+    pages = small_frame(spark, [(n, url, None) for n, url in enumerate(urls)], PAGES)
+    judged = judge_urls(pages, small_frame(spark, list(rules.items()), RULES))
+    assert bag(judged) == bag((n, *by_trying_every_rule(url, rules)) for n, url in enumerate(urls))
+
+
 @pytest.mark.parametrize("default", ["allow", "block"])
 def test_allowed_pages_are_kept_whole(spark, default):
     def is_allowed(url: str | None) -> bool:
