@@ -37,7 +37,7 @@ def salted_left_join(
     def left_join(joined: DataFrame, optional: DataFrame, keys: Sequence[str] = (key,)):
         return joined.join(optional.hint(hint) if hint else optional, list(keys), "left")
 
-    heavy = _heavy_keys(sides, key, rows_per_slice)
+    heavy = heavy_keys(sides, key, rows_per_slice)
     if heavy is None:
         return reduce(left_join, sides)
 
@@ -69,7 +69,7 @@ def lookup_join(
     return rows.join(per_key.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
 
 
-def _heavy_keys(sides: Sequence[DataFrame], key: str, rows_per_slice: int) -> DataFrame | None:
+def heavy_keys(sides: Sequence[DataFrame], key: str, rows_per_slice: int) -> DataFrame | None:
     """The keys that fill more than one slice, with their _slices per side; None if there is none.
 
     Sizes are estimated from a sample of the key columns, so next to nothing is shuffled. Taking

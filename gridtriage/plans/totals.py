@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtriage.operators.counts import equipment_counts
 from gridtriage.operators.reshape import stack
 from gridtriage.plans.loads import extract_newest
 from gridtriage.session import small_frame
@@ -34,12 +35,13 @@ def customer_totals(level1: PartitionedTable, loaded_now: Sequence[Partition] =
 
 def rating_totals(ratings: PartitionedTable) -> DataFrame:
     """Rows, distinct equipment and the sum of the financial ratings per partition."""
-    return _per_partition(ratings, *_counts(), F.sum("financial").alias("financial_total"))
+    sums = {"financial_total": "financial"}
+    return equipment_counts(ratings.read(), ratings.scheme.columns, sums)
 
 
 def run_counts(runs: PartitionedTable) -> DataFrame:
     """Rows and distinct equipment per partition."""
-    return _per_partition(runs, *_counts())
+    return equipment_counts(runs.read(), runs.scheme.columns)
 
 
 def partition_review(source: PartitionedTable, target: PartitionedTable) -> DataFrame:
@@ -57,7 +59,8 @@ def partition_review(source: PartitionedTable, target: PartitionedTable) -> Data
         [(source.name, *month, status(month), month > loaded) for month in source.partitions()],
         "table_name string, file_year int, file_month int, status string, would_take_over boolean",
     )
-    counted = listed.join(_per_partition(target, *_counts()[:1]), target.scheme.columns, "left")
+    sizes = _per_partition(target, F.count("*").alias("row_count"))
+    counted = listed.join(sizes, target.scheme.columns, "left")
     return counted.select(*listed.columns, F.zeroifnull("row_count").alias("rows_loaded"))
 
 
@@ -67,12 +70,8 @@ def _counts_by_table(contents: Iterable[tuple[PartitionedTable, DataFrame]]) ->
         rows.select(F.lit(table.name), table.scheme.spec(), "equip").toDF(*keys, "equip")
         for table, rows in contents
     ]
-    return stack(labelled).groupBy(*keys).agg(*_counts())
+    return equipment_counts(stack(labelled), keys)
 
 
 def _per_partition(table: PartitionedTable, *totals: Column) -> DataFrame:
     return table.read().groupBy(*table.scheme.columns).agg(*totals)
-
-
-def _counts() -> list[Column]:
-    return [F.count("*").alias("row_count"), F.count_distinct("equip").alias("equipment_count")]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtriage.functions.months import MONTH, month_ordinal
+from gridtriage.operators.counts import equipment_counts
 from gridtriage.operators.reshape import stack_labelled
 
 
@@ -15,18 +16,17 @@ def delivery_check(tables: Mapping[str, DataFrame]) -> DataFrame:
     lag_months is the age of the snapshot that a run in that month would use. volume_ratio compares
     the row count with that of the table's previous snapshot.
     """
-    sizes = (
-        stack_labelled({name: rows.select(*MONTH, "equip") for name, rows in tables.items()}, "own")
-        .groupBy("own", *MONTH)
-        .agg(F.count("*").alias("row_count"), F.count_distinct("equip").alias("equipment_count"))
-    )
+    # Rows carry their table's position, which takes less room in the shuffle than its name.
+    numbered = {at: rows.select(*MONTH, "equip") for at, rows in enumerate(tables.values())}
+    sizes = equipment_counts(stack_labelled(numbered, "own"), ["own", *MONTH])
+    names = F.lit(list(tables))
 
     def own_or_zero(size: str) -> Column:
-        is_own = F.col("own") == F.col("table_name")
+        is_own = names[F.col("own")] == F.col("table_name")
         return F.sum(F.when(is_own, F.col(size)).otherwise(0)).alias(size)
 
     every_month = (
-        sizes.withColumn("table_name", F.explode(F.lit(list(tables))))
+        sizes.withColumn("table_name", F.explode(names))
         .groupBy("table_name", *MONTH)
         .agg(own_or_zero("row_count"), own_or_zero("equipment_count"))
     )

@@ -8,6 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gridtriage.operators.counts import equipment_counts, split_for_grouping
 from gridtriage.operators.graphs import connected_components, nearest_origin
 from gridtriage.operators.joins import lookup_join, salted_left_join
 from gridtriage.operators.ordering import ranked_with_totals, with_running_totals
@@ -24,6 +25,30 @@ def lopsided(spark):
     return spark.range(0, 40_000, numPartitions=8).select(key.alias("key"), "id")
 
 
+@pytest.mark.parametrize("rows_per_task", [5, 10**6])
+def test_equipment_counts_equal_plain_ones(spark, rows_per_task):
+    copies = {None: 3, 1: 1, -(2**63): 2, 7: 9}
+    rows = [(g, e, n or None) for g in ("a", None) for e in copies for n in range(copies[e])]
+    rows += [("unnumbered", None, None), ("heavy", 7, 4)]
+    rows = small_frame(spark, rows, "site string, equip bigint, rating int")
+    counted = equipment_counts(rows, ["site"], {"total": "rating"}, rows_per_task)
+    plain = rows.groupBy("site").agg(F.count("*"), F.count_distinct("equip"), F.sum("rating"))
+    assert counted.dtypes == plain.toDF("site", "row_count", "equipment_count", "total").dtypes
+    assert bag(counted) == bag(plain)
+    assert not bag(equipment_counts(rows.limit(0), ["site"]))
+
+
+@pytest.mark.parametrize("size", [10_000, 40_000])
+def test_rows_to_group_per_task_do_not_grow_with_the_input(lopsided, size):
+    key = F.when(F.col("id") % 10 != 1, F.col("key"))
+    rows = lopsided.where(F.col("id") < size).withColumn("key", key)
+    staying, dealt = split_for_grouping(rows, "key", rows_per_task=1_000)
+    assert bag(staying.select("key")) == {(0,): size // 2, (None,): size // 10}
+    per_task = bag(dealt.select(F.spark_partition_id()))
+    assert per_task.total() == size * 4 // 10
+    assert max(per_task.values()) <= 1_000
+
+
 def test_salted_join_returns_the_rows_of_plain_ones(spark):
     # Each key has its own mixture of no, one and many rows on the three sides.
     sizes = dict(enumerate(product([0, 1, 7], repeat=3))) | {None: (7, 7, 7)}

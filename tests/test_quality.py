@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtriage.functions.sql import each, usable_count
-from gridtriage.quality import queries, sketches, sql, values
+from gridtriage.quality import deliveries, queries, sketches, sql, values
 from gridtriage.sources.schemas import CUSTOMER_TABLE, SNAPSHOT_TABLES
 from gridtriage.sources.tables import WholeTable
 from tests.support import (
@@ -38,6 +38,23 @@ def test_failing_rows_are_quarantined_unchanged_with_all_they_break(spark, datab
     }
 
 
+def test_delivery_check_takes_a_task_per_million_rows_whatever_the_session_has(spark):
+    fleet = spark.range(0, 6_000_000, numPartitions=4).select(
+        F.xxhash64("id").alias("equip"),
+        F.lit(2022).alias("file_year"),
+        F.lit(9).alias("file_month"),
+    )
+    spark.sparkContext.setJobGroup("deliveries", "")
+    checked = bag(deliveries.delivery_check({"fleet": fleet}))
+    spark.sparkContext.setJobGroup("others", "")
+    assert checked == {("fleet", 2022, 9, 6_000_000, 6_000_000, 0, None): 1}
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("deliveries"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) >= 6
+
+
 @pytest.fixture(params=["large", "awkward"])
 def estimated_dir(request, awkward_dir) -> str:
     """The largest sample tables, on which sketches are no longer exact, and the awkward rows."""
