Score the history in tasks of a fixed size

Symptom: delivery_to_score_run spills on large tables, because the tasks that score the history hold more the more rows they read.
Evidence: On 0.11 GB the scan tasks kept every month and equipment in a hash map to turn 7,582,258 rows into 7,246,251; the scoring stages had the largest tasks, up to 155 MB.
Fix: Deal the narrow inputs by equipment into tasks of about 200,000 rows and reduce them only there; rows of a collective number are still counted before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2223 -> 2020 s, shuffle 5.61 -> 4.91 GB, spill 0.05 -> 0.00 GB, read 5.30 -> 6.17 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 805 -> 503 MB; at 6 GB of input CPU 9578 -> 8468 s, shuffle 46.29 -> 42.30 GB, spill 2.28 -> 0.31 GB, read 32.93 -> 38.14 GB, longest task 74 -> 23 s, peak JVM execution memory of a task 1141 -> 906 MB; with hot keys, at 1 GB of input CPU 1828 -> 1820 s, shuffle 4.78 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 6.79 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 805 -> 503 MB.

@@ -1,11 +1,15 @@
 """Score every past month from the snapshots that were in force then."""
 
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridtriage.functions.months import MONTH, Month, month_position
-from gridtriage.operators.snapshots import Sources
+from gridtriage.operators.dealing import ROWS_PER_TASK
+from gridtriage.operators.reshape import stack
+from gridtriage.operators.snapshots import Calendar, Sources
 from gridtriage.plans.worst_case import (
     SCORE_COLUMNS,
     quality_factors,
@@ -36,12 +40,19 @@ class History(NamedTuple):
         return self.scores.withColumn("position", month_position(self.months))
 
 
-def score_history(sources: Sources) -> History:
-    """Score all rated months in one job, each with the newest other snapshots not after it."""
+def score_history(sources: Sources, rows_per_task: int = ROWS_PER_TASK) -> History:
+    """Score all rated months in one job, each with the newest other snapshots not after it.
+
+    The inputs are dealt by equipment, so that a task scores about `rows_per_task` of them. Only
+    there is a snapshot repeated for the months that it serves. Nothing is shuffled again, neither
+    for scoring nor for a window over the months of one piece of equipment.
+    """
     calendar = sources.calendar()
-    aligned = sources.aligned_to(calendar, calendar.ratings)
-    factors = quality_factors(scoring_inputs(aligned, KEYS), KEYS)
-    scores = worst_case_scores(sources.ratings, factors, KEYS)
+    inputs = scoring_inputs(sources, KEYS, _task_count(sources, calendar, rows_per_task))
+    dealt = Sources(*[inputs.where(F.col("source") == name) for name in Sources._fields])
+    aligned = dealt.aligned_to(calendar, calendar.ratings)
+    factors = quality_factors(stack(aligned), KEYS)
+    scores = worst_case_scores(aligned.ratings, factors, KEYS, dealt=True)
     return History(scores.select(*COLUMNS), calendar.ratings)
 
 
@@ -49,3 +60,11 @@ def backfill(sources: Sources, table: PartitionedTable) -> History:
     """Store the score history by month. A rerun leaves exactly the months that are rated then."""
     table.overwrite_all(score_history(sources).scores.hint("rebalance", *MONTH))
     return History.read(table)
+
+
+def _task_count(sources: Sources, calendar: Calendar, rows_per_task: int) -> int:
+    """How many tasks the snapshots of all rated months fill, and at least one for each core."""
+    sizes = Sources(*[rows.groupBy(*MONTH).count() for rows in sources])
+    (in_all,) = stack(sizes.aligned_to(calendar, calendar.ratings)).agg(F.sum("count")).first()
+    cores = sources.ratings.sparkSession.sparkContext.defaultParallelism
+    return max(cores, ceil((in_all or 0) / rows_per_task))

@@ -8,12 +8,14 @@ the rows of a collective number collapse before the shuffle.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtriage.functions import scores
-from gridtriage.functions.scores import STANDARD_LIMITS, CustomerLimits
-from gridtriage.operators.reshape import stack_labelled
+from gridtriage.functions.conditions import all_of
+from gridtriage.functions.scores import CustomerLimits
+from gridtriage.operators.dealing import dealt_by
+from gridtriage.operators.reshape import stack, stack_labelled
 from gridtriage.operators.snapshots import Sources
 from gridtriage.plans import levels
 
@@ -30,19 +32,29 @@ ROW_COUNTS = {
 }
 
 
-def scoring_inputs(sources: Sources, keys: Sequence[str] = PER_EQUIPMENT) -> DataFrame:
-    """The rows of all four sources, cut down to what scoring reads and told apart by `source`."""
-    customers = levels.typed_customers(sources.customers)
+def scoring_inputs(
+    sources: Sources, keys: Sequence[str] = PER_EQUIPMENT, tasks: int | None = None
+) -> DataFrame:
+    """The rows of all four sources, cut down to what scoring reads and told apart by `source`.
+
+    Each row stands for its number of `copies`. With `tasks`, the rows are dealt by equipment, and
+    customer counts travel only as their customer_impact, so they cannot meet other limits.
+    """
+    customers = levels.with_customer_impact(levels.typed_customers(sources.customers))
     survey = levels.with_survey_scores(levels.typed_survey(sources.survey))
-    return stack_labelled(
-        {
-            "register": sources.register.select(*keys),
-            "customers": customers.select(*keys, "sum_of_customers"),
-            "survey": survey.select(*keys, *scores.SURVEY_SCORES),
-            "ratings": sources.ratings.select(*keys, *scores.RATINGS),
-        },
-        "source",
-    )
+    inputs = {
+        "register": sources.register.select(*keys),
+        "customers": customers.select(*keys, "sum_of_customers", "customer_impact"),
+        "survey": survey.select(*keys, *scores.SURVEY_SCORES),
+        "ratings": sources.ratings.select(*keys, *scores.RATINGS),
+    }
+
+    def with_copies(rows: DataFrame) -> DataFrame:
+        if tasks:
+            return dealt_by(rows.drop("sum_of_customers"), "equip", tasks)
+        return rows.withColumn("copies", F.lit(1))
+
+    return stack_labelled({name: with_copies(rows) for name, rows in inputs.items()}, "source")
 
 
 def quality_factors(
@@ -68,23 +80,27 @@ def quality_factors(
     def if_registered(score: Column) -> Column:
         return F.when(in_register > 0, score)
 
-    def supply(limits: CustomerLimits) -> Column:
-        impact = scores.customer_impact("sum_of_customers", limits)
+    def supply(impact: Column) -> Column:
         return if_registered(F.max(F.greatest(impact, *scores.SURVEY_SCORES, default)))
 
+    standard_impact = F.col("customer_impact")
+    impacts = {WEIGHED_QUALITY: standard_impact} | {
+        name: scores.customer_impact("sum_of_customers", limits)
+        for name, limits in (other_limits or {}).items()
+    }
     rating = F.greatest(*scores.QUALITY_RATINGS)
     # A level-3 row without any quality counts 0, which outweighs a negative rating.
     weighed_rating = F.max(F.when(F.col("source") == "ratings", F.zeroifnull(rating)))
     columns = {
         **{name: _rows_from(source) for source, name in ROW_COUNTS.items()},
         "level3_rows": in_ratings * level2_partners(in_customers) * level2_partners(in_survey),
-        "customer_impact": if_registered(F.max(scores.customer_impact("sum_of_customers"))),
+        "customer_impact": if_registered(F.max(standard_impact)),
         **{name: if_registered(F.coalesce(F.max(name), default)) for name in scores.SURVEY_SCORES},
         **{name: F.max(name) for name in scores.QUALITY_RATINGS},
-        "quality_of_supply_score": F.greatest(F.max(rating), supply(STANDARD_LIMITS)),
+        "quality_of_supply_score": F.greatest(F.max(rating), supply(standard_impact)),
         **{
-            name: F.when(F.isnotnull(weighed_rating), F.greatest(weighed_rating, supply(limits)))
-            for name, limits in {WEIGHED_QUALITY: STANDARD_LIMITS, **(other_limits or {})}.items()
+            name: F.when(F.isnotnull(weighed_rating), F.greatest(weighed_rating, supply(impact)))
+            for name, impact in impacts.items()
         },
     }
     numbered = inputs.where(F.isnotnull("equip"))
@@ -92,15 +108,22 @@ def quality_factors(
 
 
 def rating_variants(
-    ratings: DataFrame, factors: DataFrame, keys: Sequence[str] = PER_EQUIPMENT
+    ratings: DataFrame, factors: DataFrame, keys: Sequence[str] = PER_EQUIPMENT, dealt: bool = False
 ) -> DataFrame:
     """Each key's different sets of weighted ratings, with their `copies` and `quality_factors`.
 
     The three ratings of one row belong together, so they cannot be reduced one by one. Equipment
     without a level-3 row has no factors, even if it is registered.
+
+    `dealt` says that ratings and factors both come from dealt `scoring_inputs`. They then meet
+    where they lie, and the copies of one variant may be spread over several rows.
     """
-    variants = ratings.groupBy(*keys, *scores.WEIGHTED_RATINGS).agg(F.count("*").alias("copies"))
-    return variants.join(factors.where(F.isnotnull(WEIGHED_QUALITY)), list(keys), "left")
+    in_level3 = factors.where(F.isnotnull(WEIGHED_QUALITY))
+    variant = [*keys, *scores.WEIGHTED_RATINGS]
+    if dealt:
+        return _joined_in_place(ratings.select(*variant, "copies"), in_level3, keys)
+    variants = ratings.groupBy(variant).agg(F.count("*").alias("copies"))
+    return variants.join(in_level3, list(keys), "left")
 
 
 def greatest_score(quality: str = WEIGHED_QUALITY) -> Column:
@@ -109,11 +132,11 @@ def greatest_score(quality: str = WEIGHED_QUALITY) -> Column:
 
 
 def worst_case_scores(
-    ratings: DataFrame, factors: DataFrame, keys: Sequence[str] = PER_EQUIPMENT
+    ratings: DataFrame, factors: DataFrame, keys: Sequence[str] = PER_EQUIPMENT, dealt: bool = False
 ) -> DataFrame:
     """Per rated key, the greatest of each of the `SCORE_COLUMNS` and its level-4 row_count."""
     return (
-        rating_variants(ratings, factors, keys)
+        rating_variants(ratings, factors, keys, dealt)
         .groupBy(*keys)
         .agg(
             *[F.max(name).alias(name) for name in scores.FACTORS],
@@ -123,5 +146,13 @@ def worst_case_scores(
     )
 
 
+def _joined_in_place(variants: DataFrame, factors: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The left join of the two, as a window: a join would shuffle both again, by all its keys."""
+    same_key = Window.partitionBy("equip", *[key for key in keys if key != "equip"])
+    shared = {name: F.max(name).over(same_key) for name in factors.columns if name not in keys}
+    together = stack([variants, factors.where(all_of(map(F.isnotnull, keys)))])
+    return together.withColumns(shared).where(F.isnotnull("copies"))
+
+
 def _rows_from(source: str) -> Column:
-    return F.count_if(F.col("source") == source)
+    return F.sum(F.when(F.col("source") == source, F.col("copies")).otherwise(0))

@@ -1,25 +1,36 @@
 """The score history, its reports, and the tables that are kept up to date from it."""
 
+import re
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from gridtriage.functions.months import MONTH, key_of, month_key
 from gridtriage.history import incremental, periods, queries, sql
-from gridtriage.history.backfill import backfill
+from gridtriage.history.backfill import backfill, score_history
 from gridtriage.history.current import merge_monthly_scores
 from gridtriage.history.restatement import restate_history
 from gridtriage.ingest.queries import read_landing_zone
-from gridtriage.operators.snapshots import Sources, in_month
+from gridtriage.operators.dealing import HEAVY_ROWS
+from gridtriage.operators.snapshots import Calendar, ListedSources, Sources, in_month
 from gridtriage.plans.queries import import_inputs
-from gridtriage.plans.scoring_run import RAW_CUSTOMERS
+from gridtriage.plans.scoring_run import RAW_CUSTOMERS, stored_sources
 from gridtriage.plans.worst_case import SCORE_COLUMNS
 from gridtriage.session import small_frame
 from gridtriage.sources.exports import read_sources
-from gridtriage.sources.schemas import SNAPSHOT_TABLES
+from gridtriage.sources.schemas import RATINGS_TABLE, SNAPSHOT_TABLES
 from gridtriage.sources.schemes import Scheme
 from gridtriage.sources.tables import PartitionedTable, WholeTable
 from gridtriage.sources.workspace import scratch_database
-from tests.support import assert_matches_sql, bag, failing, input_rows, of_month, with_sql
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    failing,
+    final_plan,
+    input_rows,
+    of_month,
+    with_sql,
+)
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +85,49 @@ def one_month(spark, counts: list[tuple], registered: list, safety: dict, month:
     return Sources(*[input_rows(spark, *table) for table in zip(SNAPSHOT_TABLES, dated)])
 
 
+def test_scan_tasks_hold_no_groups_while_the_history_is_scored(spark, awkward_dir, as_if_large):
+    in_catalog = stored_sources(spark, *import_inputs(spark, awkward_dir, newest_only=False))
+    for sources in (read_sources(spark, awkward_dir), in_catalog):
+        plan = final_plan(score_history(sources).scores)
+        assert "Exchange" in plan and not re.search(r"Exchange .*\n.*Aggregate", plan)
+        assert "ENSURE_REQUIREMENTS" not in plan
+
+
+def test_scoring_tasks_follow_the_rows_of_all_months_that_a_snapshot_serves(spark):
+    rated = [row for month in (7, 8, 9) for row in of_month(2022, month, {"equip": 1})]
+    sources = one_month(spark, [], list(range(99)), {}, month=7)
+    sources = sources._replace(ratings=input_rows(spark, RATINGS_TABLE, rated))
+    assert score_history(sources, rows_per_task=10).scores.rdd.getNumPartitions() == 30
+
+
+def test_every_row_of_a_collective_number_counts_in_the_history(spark):
+    many = 2 * HEAVY_ROWS
+    sources = one_month(spark, [(1, str(count)) for count in range(many)], [1, 2], {})
+    rated = of_month(2022, 9, *[{"equip": 1, "financial": 1}] * many, {"equip": 2, "financial": 1})
+    history = score_history(sources._replace(ratings=input_rows(spark, RATINGS_TABLE, rated)))
+    scored = history.scores.select("equip", "criticality_score", "row_count")
+    assert bag(scored) == bag([(1, 1.5, many**3), (2, 0.6, 1)])
+
+
+def test_the_history_keeps_repeated_conflicting_and_keyless_ratings(spark):
+    high = {"safety": 4, "financial": 1, "reputation": 2}
+    conflicting = [{"equip": 1, **high}] * 2 + [{"equip": 1, "safety": 1, "financial": 3}]
+    rated = [*of_month(2022, 9, *conflicting, high, high), {"equip": 1, **high}]
+    *feeds, _ = one_month(spark, [(1, "0"), (1, "-5"), (1, None), (None, "6000")], [1], {})
+    tables = [*feeds, input_rows(spark, RATINGS_TABLE, rated)]
+    history = score_history(ListedSources.of(tables, Calendar(*[[(2022, 9)]] * 4), None))
+    assert bag(history.scores) == {
+        (2022, 9, 1, 4, None, 2, 3, 1.9, 27): 1,
+        (2022, 9, None, 4, None, None, 1, 1.3, 2): 1,
+        (None, None, 1, 4, None, None, 1, 1.3, 1): 1,
+    }
+
+
+def test_sources_without_rows_have_no_history(spark, empty_dir):
+    history = queries.history_of(spark, empty_dir)
+    assert history.months == [] and history.scores.isEmpty()
+
+
 def test_only_changes_that_can_move_a_score_lead_to_rescoring(spark, database):
     rated = dict.fromkeys(range(1, 7))
     old = one_month(spark, [(1, "10"), (2, "499"), (None, "1")], [1, 2, 3, 4], rated | {5: 1})
