@@ -1,6 +1,7 @@
 """Ingest a folder of CSV files into one month of an external Parquet table."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,16 @@ from gridtriage.functions.csv_fields import (
     split_fields,
 )
 from gridtriage.functions.text import is_blank
+from gridtriage.operators.reshape import stack
 from gridtriage.sources.schemes import Scheme
 from gridtriage.sources.tables import PartitionedTable
 from gridtriage.sources.workspace import temporary_copies, written_copy
 
+# When it fills its tasks, Spark by default counts 4 MB for every file. Files of less than a 32nd of
+# that can be packed 32 times as densely, and a task still gets no more than its usual bytes.
+PACKING = 32
+SMALL_FILE_BYTES = 4 * 2**20 // PACKING
+
 
 def ingest_csv(
     spark: SparkSession,
@@ -53,19 +60,20 @@ def read_csv_files(
     Lines are split just as in a landing zone, and only empty and all-space ones are skipped.
 
     The files are opened once. Lines meet their header split by split, so a huge file is shared
-    among tasks, and they are never sorted.
+    among tasks, and they are never sorted. Small files are read many to a task.
     """
-    lines = written_copy(
+    text = (
         spark.read.text(path)
         .where(~is_blank("value"))
         .select(
             "_metadata.file_path",
             F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("line"),
+            "_metadata.file_size",
             "value",
-        ),
-        "lines",
+        )
     )
+    packed = _small_files_packed(text).drop("file_size")
+    lines = written_copy(packed.withColumn("line", F.monotonically_increasing_id()), "lines")
     splits = written_copy(
         lines.groupBy("file_path", "split").agg(F.min("line").alias("line")), "splits"
     )
@@ -88,6 +96,15 @@ def read_csv_files(
     )
 
 
+def _small_files_packed(text: DataFrame) -> DataFrame:
+    """The same lines, each split's in their order, with those of small files in fewer tasks."""
+    is_small = F.col("file_size") < SMALL_FILE_BYTES
+    small = text.where(is_small)
+    cores = text.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(small.rdd.getNumPartitions() / PACKING))
+    return stack([text.where(~is_small), small.coalesce(tasks)])
+
+
 def _commonest_names(headers: DataFrame, path: str) -> list[str]:
     layouts = headers.groupBy(comparable_names("value").alias("layout")).agg(
         F.count("*").alias("files"), F.mode("value", deterministic=True).alias("header")

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from gridtriage.ingest import evolution, landing, queries, sql, supplements
-from gridtriage.ingest.files import ingest_csv, read_csv_files
+from gridtriage.ingest.files import SMALL_FILE_BYTES, ingest_csv, read_csv_files
 from gridtriage.ingest.history import ingest_history
 from gridtriage.sources import schemas
 from gridtriage.sources.schemes import Scheme
@@ -75,6 +75,29 @@ def test_a_file_that_is_split_among_tasks_keeps_its_header(spark, tmp_path, conf
     assert bag(read_csv_files(spark, folder, ["a", "b"])) == bag(rows)
 
 
+def reading_tasks(rows) -> int:
+    """How many tasks read the CSV files: each leaves one file of lines."""
+    return sum("gridtriage_lines_" in file for file in rows.inputFiles())
+
+
+def test_small_files_share_tasks_and_keep_their_own_headers(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    layouts = ["a,b\n1,\n1,\n", " \nb,a\n2,3", "a,b\n", "b\n\n,\n"]
+    contents = {f"f{number}": layouts[number % 4] for number in range(192)}
+    rows = read_csv_files(spark, write_files(tmp_path / "in", empty="", **contents), ["a", "b"])
+    assert bag(rows) == {("1", None): 96, ("3", "2"): 48, (None, None): 48}
+    assert reading_tasks(rows) == 6
+
+
+def test_a_large_file_among_small_ones_keeps_its_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": str(SMALL_FILE_BYTES // 4)})
+    small = {f"f{number}": "a,b\n1,2\n" for number in range(40)}
+    folder = write_files(tmp_path / "in", large="b,a\n" + "3,4\n" * SMALL_FILE_BYTES, **small)
+    rows = read_csv_files(spark, folder, ["a", "b"])
+    assert bag(rows) == {("1", "2"): 40, ("4", "3"): SMALL_FILE_BYTES}
+    assert 16 < reading_tasks(rows) < 24
+
+
 def test_ingestion_creates_an_external_table_and_replaces_one_month(spark, tmp_path):
     first = write_files(tmp_path / "first", a="EQUIP,Site Name\n1,x\n")
     second = write_files(tmp_path / "second", a="site name,remark,equip\ny,r,2\n")
