Shuffle only the values that the score weighs

Symptom: score_change_attribution shuffled about twice what it read.
Evidence: On 0.09 GB it shuffled 192 MB in four steps. Dealing the inputs by equipment removed the repeated shuffles, but both survey scores and both quality ratings still travelled, though only the worse of each pair counts.
Fix: Take the worse of each pair before the shuffle. Spark drops the single columns unless a report asks for them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 722 -> 675 s, shuffle 2.00 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.00 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 839 -> 212 MB; at 6 GB of input CPU 2907 -> 2042 s, shuffle 12.05 -> 5.17 GB, spill 0.18 -> 0.00 GB, read 3.19 -> 6.09 GB, longest task 40 -> 9 s, peak JVM execution memory of a task 885 -> 436 MB; with hot keys, at 1 GB of input CPU 583 -> 709 s, shuffle 1.67 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.42 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 839 -> 211 MB.

@@ -42,11 +42,14 @@ def scoring_inputs(
     """
     customers = levels.with_customer_impact(levels.typed_customers(sources.customers))
     survey = levels.with_survey_scores(levels.typed_survey(sources.survey))
+    # The score weighs only the worse of each pair, so the pair is shuffled only if it is asked for.
+    survey_score = F.greatest(*scores.SURVEY_SCORES).alias("survey_score")
+    quality_rating = F.greatest(*scores.QUALITY_RATINGS).alias("quality_rating")
     inputs = {
         "register": sources.register.select(*keys),
         "customers": customers.select(*keys, "sum_of_customers", "customer_impact"),
-        "survey": survey.select(*keys, *scores.SURVEY_SCORES),
-        "ratings": sources.ratings.select(*keys, *scores.RATINGS),
+        "survey": survey.select(*keys, *scores.SURVEY_SCORES, survey_score),
+        "ratings": sources.ratings.select(*keys, *scores.RATINGS, quality_rating),
     }
 
     def with_copies(rows: DataFrame) -> DataFrame:
@@ -81,14 +84,14 @@ def quality_factors(
         return F.when(in_register > 0, score)
 
     def supply(impact: Column) -> Column:
-        return if_registered(F.max(F.greatest(impact, *scores.SURVEY_SCORES, default)))
+        return if_registered(F.max(F.greatest(impact, "survey_score", default)))
 
     standard_impact = F.col("customer_impact")
     impacts = {WEIGHED_QUALITY: standard_impact} | {
         name: scores.customer_impact("sum_of_customers", limits)
         for name, limits in (other_limits or {}).items()
     }
-    rating = F.greatest(*scores.QUALITY_RATINGS)
+    rating = F.col("quality_rating")
     # A level-3 row without any quality counts 0, which outweighs a negative rating.
     weighed_rating = F.max(F.when(F.col("source") == "ratings", F.zeroifnull(rating)))
     columns = {

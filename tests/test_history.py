@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from gridtriage.functions.months import MONTH, key_of, month_key
-from gridtriage.history import incremental, periods, queries, sql
+from gridtriage.functions.scores import QUALITY_RATINGS, SURVEY_SCORES
+from gridtriage.history import incremental, periods, queries, sql, trends
 from gridtriage.history.backfill import backfill, score_history
 from gridtriage.history.current import merge_monthly_scores
 from gridtriage.history.restatement import restate_history
@@ -123,6 +124,26 @@ def test_the_history_keeps_repeated_conflicting_and_keyless_ratings(spark):
     }
 
 
+def test_explaining_changes_shuffles_only_what_the_score_weighs(spark, awkward_dir, capsys):
+    queries.explained_changes(spark, awkward_dir).explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput (.*\nArguments: .*)", capsys.readouterr().out)
+    assert shuffles and all("REPARTITION_BY_NUM" in shuffle for shuffle in shuffles)
+    assert not any(name in "".join(shuffles) for name in (*QUALITY_RATINGS, *SURVEY_SCORES))
+
+
+def test_a_missing_quality_rating_gives_way_to_the_other(spark):
+    rated = {"equip": 1, "financial": 1}
+    ratings = [
+        *of_month(2022, 7, rated | {"reputation": 3}, rated | {"reputation": 3}),
+        *of_month(2022, 8, rated | {"system_restoration": 2}, rated),
+        *of_month(2022, 9, rated),
+    ]
+    *feeds, _ = one_month(spark, [], [], {})
+    history = score_history(Sources(*feeds, input_rows(spark, RATINGS_TABLE, ratings)))
+    changes = trends.explained_changes(history).select("file_month", "new_score", "quality_effect")
+    assert bag(changes) == bag([(8, 0.9, -30), (9, 0.3, -60)])
+
+
 def test_sources_without_rows_have_no_history(spark, empty_dir):
     history = queries.history_of(spark, empty_dir)
     assert history.months == [] and history.scores.isEmpty()
